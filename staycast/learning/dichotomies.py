@@ -1,0 +1,69 @@
+"""Ordered classes as nested yes/no questions, so that one binary model can learn them all.
+
+MLlib boosts two classes only, and one model per class would mean eleven fits per fold. Instead the classes
+are halved again and again ("later than day 35? If so, later than day 56?"), and a single model answers
+every question, which it is told through two extra features. A class's probability is the product of the
+answers on the way to it. So the probabilities add up to 1, and the binary log losses of a row's questions
+add up to its multiclass log loss. See Frank and Kramer, "Ensembles of nested dichotomies", ICML 2004.
+"""
+
+from __future__ import annotations
+
+import operator
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from staycast.functions.columns import array_literal
+
+
+class Question(NamedTuple):
+    """Given that the class index is in ``range(low, high)``, is it ``cut`` or more?"""
+
+    low: int
+    cut: int
+    high: int
+
+
+def questions(high: int, low: int = 0) -> list[Question]:
+    """The questions that tell the classes in ``range(low, high)`` apart: one fewer than there are classes."""
+    if high - low < 2:
+        return []
+    cut = (low + high) // 2
+    return [Question(low, cut, high), *questions(cut, low), *questions(high, cut)]
+
+
+def path_to(class_index: int, n_classes: int) -> list[tuple[int, bool]]:
+    """The number and the right answer of each question on the way to a class."""
+    return [
+        (number, class_index >= cut)
+        for number, (low, cut, high) in enumerate(questions(n_classes))
+        if low <= class_index < high
+    ]
+
+
+def right_answers(class_index: Column, n_classes: int) -> Column:
+    """A row's path as an array of its ``question`` numbers with the 0/1 ``label`` to learn."""
+    paths = [
+        [{"question": number, "label": float(answer)} for number, answer in path_to(index, n_classes)]
+        for index in range(n_classes)
+    ]
+    return F.get(array_literal(paths, "array<struct<question: int, label: double>>"), class_index)
+
+
+def question_features(number: Column, n_classes: int) -> Column:
+    """What the model is told of a question: where it cuts, and the share of its classes above the cut."""
+    described = [[cut, (high - cut) / (high - low)] for low, cut, high in questions(n_classes)]
+    return array_literal(described, "array<double>")[number % len(described)]
+
+
+def class_probabilities(yes: list[Column], n_classes: int) -> Column:
+    """The array of class probabilities, given the probability of a yes to each question."""
+
+    def probability(class_index: int) -> Column:
+        steps = [yes[number] if answer else 1 - yes[number] for number, answer in path_to(class_index, n_classes)]
+        return reduce(operator.mul, steps)
+
+    return F.array(*map(probability, range(n_classes)))
