@@ -9,8 +9,6 @@ add up to its multiclass log loss. See Frank and Kramer, "Ensembles of nested di
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -59,11 +57,12 @@ def question_features(number: Column, n_classes: int) -> Column:
     return array_literal(described, "array<double>")[number % len(described)]
 
 
-def class_probabilities(yes: list[Column], n_classes: int) -> Column:
-    """The array of class probabilities, given the probability of a yes to each question."""
+def class_probabilities(yes: str, n_classes: int) -> Column:
+    """Aggregate: the class probabilities of a row, from its probability ``yes`` for each ``question``."""
 
-    def probability(class_index: int) -> Column:
-        steps = [yes[number] if answer else 1 - yes[number] for number, answer in path_to(class_index, n_classes)]
-        return reduce(operator.mul, steps)
+    def step(number: int, answer: bool) -> str:
+        probability = f"max(if(question = {number}, {yes}, null))"
+        return probability if answer else f"(1 - {probability})"
 
-    return F.array(*map(probability, range(n_classes)))
+    products = [" * ".join(step(*asked) for asked in path_to(index, n_classes)) for index in range(n_classes)]
+    return F.expr(f"array({', '.join(products)})")

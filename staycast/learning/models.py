@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import named
 from staycast.functions.numeric import argmax
 from staycast.functions.targets import MIN_PROBABILITY, decode_class, encode_class
 from staycast.learning import dichotomies
@@ -146,12 +147,8 @@ class BoostedClassifier(FoldModel):
             vector = array_to_vector(_with_question(F.col("values"), model.classes))
             yes = _unless_trained_on(fold, vector_to_array(F.col("probability"))[1])
             asked = model.trees.transform(asked.withColumn("features", vector)).select(*asked.columns, yes.alias(name))
-
-        def of_classes(model: FoldModel, name: str) -> Column:
-            yes = [F.expr(f"max(if(question = {number}, {name}, null))") for number in range(n_questions)]
-            return dichotomies.class_probabilities(yes, len(model.classes)).alias(name)
-
-        return asked.groupBy(*keys).agg(*map(of_classes, models, names))
+        classes = {name: dichotomies.class_probabilities(name, len(model.classes)) for model, name in zip(models, names)}
+        return asked.groupBy(*keys).agg(*named(classes))
 
     @staticmethod
     def predict_all(models: Sequence[FoldModel], rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -114,3 +114,11 @@ SURVIVAL_FOREST = Recipe(SURVIVAL, _SURVIVAL_BOOSTING, Forest())
 SPEND_BOOST = Recipe(SPEND, _SPEND_BOOSTING, _SPEND_BOOSTING)
 SPEND_SUBSAMPLED = Recipe(SPEND, _SPEND_BOOSTING, _SUBSAMPLED)
 RECIPES = (SURVIVAL_BOOST, SURVIVAL_SUBSAMPLED, SURVIVAL_FOREST, SPEND_BOOST, SPEND_SUBSAMPLED)
+
+
+def recipe_named(task: str, algorithm: str = "boost", seed: int = SEED) -> Recipe:
+    """One of the ``RECIPES``, by the names that its saved models carry."""
+    known = {(recipe.task.name, recipe.learner.algorithm): recipe for recipe in RECIPES}
+    if (task, algorithm) not in known:
+        raise ValueError(f"There is no {algorithm} model for {task}; choose from {sorted(known)}.")
+    return replace(known[task, algorithm], seed=seed)

@@ -52,7 +52,8 @@ class FeatureMatrix:
 
     def values(self, names: Sequence[str]) -> Column:
         """Several features, as an array column of ``rows``."""
-        return F.transform(array_literal(self.positions(names), "int"), lambda position: F.col("features")[position])
+        elements = ", ".join(f"features[{position}]" for position in self.positions(names))
+        return F.expr(f"cast(array({elements}) AS array<double>)")
 
     def select(self, names: Sequence[str]) -> FeatureMatrix:
         """Keep ``names``, in that order."""

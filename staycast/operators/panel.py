@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from staycast.functions.calendar import LAST_WEEK, WEEKS, in_window, week_of
 from staycast.functions.columns import array_literal, named, quoted, zeros
-from staycast.functions.numeric import finite_or_zero, ratio
+from staycast.functions.numeric import ratio
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.rollup import (
     ACTIVITY,
+    INDICATOR_STATISTICS,
     KEY,
     ROLLUPS,
     STATISTICS,
     Rollup,
     as_features,
     count_distinct_ids,
-    indicator_statistics,
 )
 from staycast.operators.vocabulary import Vocabulary
 from staycast.sources.schemas import TEST_SPLITS, TRAIN
@@ -57,7 +57,7 @@ def build_panel(
 ) -> FeatureMatrix:
     """Join the weekly roll-ups of ``logs`` onto the weeks with activity, with 0 for anything absent.
 
-    The roll-ups come out partitioned by the panel's key, so joining them takes no further shuffle.
+    The roll-ups come out partitioned by the panel's key, so merging them takes no further shuffle.
     Only the logs and columns behind the ``wanted`` features are read.
     """
     events = {rollup: rollup.events(logs[rollup.log].where(in_window())) for rollup in ROLLUPS if rollup.log in logs}
@@ -69,7 +69,7 @@ def build_panel(
 
     rows, arrays, names = activity.rows, [F.col("features")], activity.names
     for number, block in enumerate(others):
-        rows = rows.join(block.rows.withColumnRenamed("features", f"block{number}"), KEY, "left")
+        rows = rows.join(block.rows.withColumnRenamed("features", f"block{number}").hint("merge"), KEY, "left")
         arrays.append(F.coalesce(f"block{number}", zeros(len(block.names))))
         names += block.names
     panel = FeatureMatrix(rows.select(*KEY, F.concat(*arrays).alias("features")), names)
@@ -128,13 +128,11 @@ def _rollup_block(
         counts += [f"count_if({quoted(column)} = {code})" for code in range(1, len(kept) + 1)]
         names += [name for value in kept for name in indicator_names(column, value)]
 
-    hits = F.expr(f"cast(array({', '.join(counts)}) AS array<bigint>)")
-    weekly = events.withColumns(codes).groupBy(KEY).agg(statistics, hits.alias("hits"), F.count("*").alias("n_rows"))
-    indicators = F.transform(
-        "hits", lambda n: F.when(n == 0, zeros(len(STATISTICS))).otherwise(indicator_statistics(n, F.col("n_rows")))
-    )
-    features = F.concat(F.transform("features", finite_or_zero), F.flatten(indicators))
-    return FeatureMatrix(weekly.select(*KEY, features.alias("features")), tuple(names))
+    tallies = F.expr(f"cast(array({', '.join(counts)}) AS array<bigint>) AS counts"), F.expr("count(*) AS n_rows")
+    weekly = events.withColumns(codes).groupBy(KEY).agg(statistics, *tallies)
+    finite = "transform(features, value -> if(abs(value) < double('inf'), value, 0))"
+    indicators = f"flatten(transform(counts, hits -> if(hits = 0, array(0D, 0D, 0D, 0D), {INDICATOR_STATISTICS})))"
+    return FeatureMatrix(weekly.selectExpr(*KEY, f"concat({finite}, {indicators}) AS features"), tuple(names))
 
 
 def _distinct_block(events: Mapping[Rollup, DataFrame], wanted: Wanted) -> FeatureMatrix | None:

@@ -24,6 +24,8 @@ BOOKKEEPING = (*KEY, "day", "arrival_day", "line_id")
 
 # The statistics of a measure, as SQL over its values.
 STATISTICS = {"sum": "coalesce(sum({}), 0)", "mean": "avg({})", "min": "min({})", "max": "max({})"}
+# The same four for a 0/1 indicator. They all follow from how often it is 1 among a group's rows.
+INDICATOR_STATISTICS = "array(double(hits), hits / n_rows, double(hits = n_rows), sign(hits))"
 # The categories that stand for a missing hour and, where it counts, a missing code.
 NO_HOUR = "na"
 NO_CODE = "nan"
@@ -128,11 +130,6 @@ def measure_statistics(measures: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def indicator_statistics(hits: Column, n_rows: Column) -> Column:
-    """The four statistics of a 0/1 indicator as an array. They all follow from how often it is 1."""
-    return F.array(hits.cast("double"), hits / n_rows, (hits == n_rows).cast("double"), (hits > 0).cast("double"))
-
-
 def count_distinct_ids(sources: Sequence[tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
     """Exact distinct counts per account-week, given events and their id columns by feature name.
 
@@ -201,7 +198,7 @@ def _indicator_features(events: DataFrame) -> DataFrame:
     indicators = hits.join(sizes, KEY).select(
         *KEY,
         F.concat_ws("_", "column_name", "category").alias("indicator"),
-        indicator_statistics(F.col("hits"), F.col("n_rows")).alias("features"),
+        F.expr(INDICATOR_STATISTICS).alias("features"),
     )
     long = FeatureMatrix(indicators, tuple(STATISTICS)).to_long()
     return long.select(*KEY, F.concat("indicator", "feature").alias("feature"), "feature_value")

@@ -4,7 +4,7 @@ Those statements say in plain SQL what the jobs beside them return, and the test
 They share no code with the jobs, so that a mistake in one is unlikely to be in the other.
 """
 
-WEEK = "(floor((day - 1) / 7.0) + 1)::INTEGER"
+WEEK = "(floor((day::BIGINT - 1) / 7.0) + 1)::INTEGER"
 
 
 def present(column: str) -> str:

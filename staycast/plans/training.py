@@ -1,6 +1,6 @@
 """The churn job and the spend job: label, select features, train five fold models, predict.
 
-Every job here builds the feature table in its output folder unless it is there already, and then works
+A job on raw logs builds the feature table in its output folder unless it is there already, and then works
 from the written files. A rerun with the same output folder reuses all finished stages. The default
 ``budget`` is ``QUICK``; None trains with the full settings of ``staycast.learning.settings``.
 """
@@ -16,6 +16,7 @@ from staycast.learning import settings
 from staycast.learning.settings import QUICK, Budget, Recipe
 from staycast.learning.training import Training
 from staycast.operators.labels import ROW, label_spend, label_survival
+from staycast.operators.ranking import SEED
 from staycast.plans.features import ensure_features
 from staycast.session import scratch_folder
 from staycast.sources import files
@@ -51,6 +52,25 @@ def trainings_from_logs(
     return [training_from_files(spark, features.path, input_dir, output_dir, recipe) for recipe in recipes]
 
 
+def train_on_features(
+    spark: SparkSession,
+    features_dir: str,
+    input_dir: str,
+    output_dir: str,
+    task: str,
+    algorithm: str = "boost",
+    seed: int = SEED,
+    budget: Budget | None = QUICK,
+) -> DataFrame:
+    """Train on a written feature table of either layout, and return the out-of-fold and test predictions.
+
+    ``task`` is 'survival' or 'spend', and ``algorithm`` 'boost', 'subsampled' or, for survival, 'forest'.
+    ``input_dir`` only has to hold the labels and, for spend, the payments.
+    """
+    recipe = settings.recipe_named(task, algorithm, seed).within(budget)
+    return training_from_files(spark, features_dir, input_dir, output_dir, recipe).predictions
+
+
 def survival_train_predict(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
 ) -> DataFrame:

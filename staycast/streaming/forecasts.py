@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.numeric import total
 from staycast.learning.models import predict
-from staycast.learning.settings import QUICK, SPEND_BOOST, SURVIVAL_BOOST, Budget, Recipe
+from staycast.learning.settings import QUICK, Budget, recipe_named
 from staycast.operators.ensemble import ACCOUNT, forecast_from_predictions
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.panel import is_forecast_row
+from staycast.operators.ranking import SEED
 from staycast.operators.scoring import with_profit
 from staycast.plans.forecast import both_trainings, load_models
 from staycast.session import concurrently, scratch_folder
@@ -39,13 +38,15 @@ def score_feature_stream(
     features_dir: str,
     models_dir: str,
     output_dir: str | None = None,
-    recipes: Sequence[Recipe] = (SURVIVAL_BOOST, SPEND_BOOST),
+    survival_algorithm: str = "boost",
+    spend_algorithm: str = "boost",
+    seed: int = SEED,
 ) -> DataFrame:
     """Score the files of a Parquet feature table with saved models, upserting each test account's forecast."""
     table = read_manifest(spark, features_dir)
     if table.layout != "parquet":
         raise ValueError("Only a feature table in the parquet layout can be read as a stream.")
-    survival, spend = load_models(spark, models_dir, recipes)
+    survival, spend = load_models(spark, models_dir, survival_algorithm, spend_algorithm, seed)
 
     def forecast(rows: DataFrame) -> DataFrame:
         accounts = FeatureMatrix(rows, table.names)

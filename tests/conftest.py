@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from staycast.session import build_session
+from tests.helpers import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,15 @@ def tiny_dir():
 def sample_dir():
     """The sample tables with 800 accounts, enough to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """Small tables with nulls, NaN, repeats, a hot account and awkward text."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Every table, without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,5 +1,7 @@
-"""Building small input folders, and comparing results with DuckDB."""
+"""Building small input folders, comparing results, looking at outputs and stopping jobs midway."""
 
+import csv
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -7,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
+from staycast.sources import files
+from staycast.sources.outputs import COMPLETE
 from staycast.sources.schemas import ARRIVAL, TABLES
 
 ARROW_TYPES = {
@@ -74,3 +79,50 @@ def by_key(result, *keys):
     keyed = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def finished_versions(folder):
+    """The complete versions of all outputs below a folder, as relative paths."""
+    return {str(marker.parent.relative_to(folder)) for marker in Path(folder).rglob(COMPLETE)}
+
+
+def current_version(output):
+    """The folder of an output's newest complete version."""
+    return max(Path(output).glob(f"*/{COMPLETE}")).parent
+
+
+def csv_rows(folder):
+    """The header and the rows of all CSV files below a folder, as Python's own parser reads them."""
+    headers, rows = set(), []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *body = csv.reader(file)
+        headers.add(tuple(header))
+        rows += body
+    (header,) = headers
+    return list(header), rows
+
+
+def spearman(frame, left, right):
+    return frame[left].rank().corr(frame[right].rank())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(monkeypatch, part_of_path, after=False):
+    """Kill the job just before, or ``after``, it marks a version with this path complete."""
+    write_json = files.write_json
+
+    def write_or_stop(spark, path, content):
+        stop = path.endswith(COMPLETE) and part_of_path in path
+        if after or not stop:
+            write_json(spark, path, content)
+        if stop:
+            raise Stopped(f"Stopped at {path}")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped at"):
+        patch.setattr(files, "write_json", write_or_stop)
+        yield
