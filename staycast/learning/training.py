@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,6 +28,8 @@ from staycast.sources.outputs import Output
 from staycast.sources.schemas import TRAIN
 from staycast.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 # Feature values per training task. Every tree level is a Spark stage, so tiny tasks cost more than they save.
 MIN_TASK_CELLS = 250_000
 MAX_TASK_CELLS = 8_000_000
@@ -92,11 +95,12 @@ class Training:
 
     @property
     def selected(self) -> tuple[str, ...]:
-        """The features that the fold models learn from, in the order of their importance."""
-        names = tuple(name for count, name in self.importances if count > self.recipe.min_splits)
+        """The features that the fold models learn from, least important first; all if the selector found none."""
+        recipe = self.recipe
+        names = tuple(name for count, name in self.importances if count > recipe.min_splits)
         if not names:
-            raise ValueError(f"No feature has over {self.recipe.min_splits} splits; lower min_splits or add rounds.")
-        return names
+            log.warning("No %s feature has over %d splits, so all are kept.", recipe.task.name, recipe.min_splits)
+        return names or tuple(name for _, name in self.importances)
 
     def train(self, reuse: bool = True) -> dict[int, FoldModel]:
         """Fit and save the fold models side by side, with ``reuse`` only those not saved yet. Return those fitted."""

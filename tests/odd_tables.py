@@ -85,12 +85,13 @@ def _log_row(rng, log):
         return HOT_ACCOUNT if rng.random() < 1 / 3 else rng.choice(ACCOUNTS)
 
     owner, day = account(), rng.choice([*range(1, 29), *range(1, 29), -7, -1, 0, 29, 30])
+    split = rng.choice(SPLITS) if owner in (HOT_ACCOUNT, 2, 3) else _home(owner)
     choices = {
         "acc_id": [owner],
         "day": [day],
         "source_acc_id": [owner] * 9 + [None],
         "target_acc_id": [account(), account(), owner + 5, owner, None],
-        "server": SERVERS + (["only here"] if _home(owner) == "test1" else []),
+        "server": SERVERS + (["only here"] if split == "test1" else []),
         "item_type": ITEMS,
         "time": ["09:15:00", "9:05:00", "23:59:59", "n", None],
         "playtime": [0.0, 0.0, 12.5, 60.0, 240.25, NAN, None],
@@ -100,7 +101,6 @@ def _log_row(rng, log):
         "string": ["0", "1", None],
     }
     row = {name: rng.choice(choices.get(name) or choices[kind]) for name, kind in LOG_FIELDS[log].items()}
-    split = rng.choice(SPLITS) if owner in (HOT_ACCOUNT, 2, 3) else _home(owner)
     return {**row, "split": split, "arrival_day": day + rng.choice([0, 0, 0, 3, 20, 40])}
 
 

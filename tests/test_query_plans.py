@@ -55,7 +55,7 @@ def test_the_panel_is_joined_without_a_shuffle_of_its_own(spark, tiny_dir, plan_
 
 def test_entry_flags_and_components_share_one_shuffle_by_account(spark, tiny_dir, plan_of):
     plan = plan_of(features.feature_histories(read_logs(spark, tiny_dir)).rows)
-    assert len(re.findall(r"Exchange hashpartitioning\(acc_id", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(acc_id#\w+, \d+\)", plan)) == 1
 
 
 def test_a_panel_of_one_feature_reads_one_log_and_one_measure(spark, tiny_dir, plan_of):
