@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from staycast.learning.settings import QUICK
+from staycast.learning.settings import MEDIUM, QUICK
 from staycast.operators.matrix import MissingFeatureError
 from staycast.plans import (
     cohorts,
@@ -57,12 +57,13 @@ JOB_MODULES = (
     streamed_weekly,
     streamed_forecasts,
 )
-BUDGETS = {"quick": QUICK, "full": None}
+BUDGETS = {"quick": QUICK, "medium": MEDIUM, "full": None}
 # How a parameter becomes an option, by its annotation. Parameters of other types keep their defaults.
 OPTIONS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
     "Layout": {"choices": ("csv", "parquet")},
@@ -121,10 +122,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    session, *others = signature.parameters.values()
+    others = list(signature.parameters.values())[1:]
     return (
         not function.__name__.startswith("_")
-        and session.annotation == "SparkSession"
+        and list(signature.parameters)[:1] == ["spark"]
         and signature.return_annotation == "DataFrame"
         and all(other.annotation in OPTIONS or other.default is not other.empty for other in others)
     )

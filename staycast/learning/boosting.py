@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -12,7 +14,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.learning.settings import Boosting
-from staycast.session import concurrently
+from staycast.session import cached, concurrently
 
 BoostedTrees = GBTClassificationModel | GBTRegressionModel
 # The loss over some rows after each round of a model.
@@ -65,13 +67,15 @@ def boost(
         seed=seed,
     )
     rounds = min(FIRST_ATTEMPT * settings.patience, settings.max_rounds)
-    while True:
-        model = estimator.setMaxIter(rounds).fit(examples)
-        train, valid = concurrently(examples.sparkSession, lambda curve: curve(model), [train_curve, valid_curve])
-        best, last = stopping_point(valid, settings.patience)
-        if last - best >= settings.patience or rounds == settings.max_rounds:
-            return first_rounds(model, best), Losses(train[:last], valid[:last], best)
-        rounds = min(2 * rounds, settings.max_rounds)
+    with cached(examples):
+        while True:
+            model = estimator.setMaxIter(rounds).fit(examples)
+            curves = [partial(train_curve, model), partial(valid_curve, model)]
+            train, valid = concurrently(examples.sparkSession, operator.call, curves)
+            best, last = stopping_point(valid, settings.patience)
+            if last - best >= settings.patience or rounds == settings.max_rounds:
+                return first_rounds(model, best), Losses(train[:last], valid[:last], best)
+            rounds = min(2 * rounds, settings.max_rounds)
 
 
 def first_rounds(model: BoostedTrees, rounds: int) -> BoostedTrees:

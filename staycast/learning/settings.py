@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from staycast.operators.ranking import SEED
-from staycast.operators.sampling import FOLDS
+from staycast.operators.sampling import BIN_CAP, FOLDS, TARGET_CUTOFF
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,14 @@ class Budget:
     max_rounds: int
     patience: int
     max_depth: int
+    max_bins: int
     trees: int
     min_splits: int
 
 
 # Seconds instead of hours. So few trees split so rarely that every feature they use at all is selected.
-QUICK = Budget(max_rounds=10, patience=3, max_depth=4, trees=40, min_splits=0)
+QUICK = Budget(max_rounds=10, patience=3, max_depth=4, max_bins=64, trees=40, min_splits=0)
+MEDIUM = Budget(max_rounds=200, patience=50, max_depth=5, max_bins=64, trees=200, min_splits=10)
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class Boosting:
             max_rounds=min(self.max_rounds, budget.max_rounds),
             patience=min(self.patience, budget.patience),
             max_depth=min(self.max_depth, budget.max_depth),
+            max_bins=min(self.max_bins, budget.max_bins),
         )
 
 
@@ -79,7 +82,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class Recipe:
-    """A whole training run: ``selector`` picks the features on the first fold, ``learner`` fits every fold."""
+    """A whole training run: ``selector`` picks the features on the first fold, ``learner`` fits every fold.
+
+    Folds split account-weeks by default, so a model has seen other weeks of the accounts it is validated
+    on. With ``whole_accounts`` it has not, which gives a more sober estimate for new accounts.
+    """
 
     task: Task
     selector: Boosting
@@ -87,6 +94,9 @@ class Recipe:
     min_splits: int = 25
     folds: int = FOLDS
     seed: int = SEED
+    whole_accounts: bool = False
+    bin_cap: int = BIN_CAP
+    target_cutoff: float = TARGET_CUTOFF
 
     def __post_init__(self) -> None:
         if isinstance(self.learner, Forest) and self.task != SURVIVAL:

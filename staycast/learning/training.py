@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import LAST_WEEK
@@ -67,15 +67,18 @@ class Training:
     @cached_property
     def sets(self) -> DataFrame:
         """Each fold's 'train' and 'valid' account-weeks with their ``target``."""
-        task, folds, seed = self.recipe.task, self.recipe.folds, self.recipe.seed
+        recipe = self.recipe
+        folds = recipe.folds, recipe.seed, recipe.whole_accounts
 
         def write(folder: str) -> None:
-            draw = survival_training_sets if task == SURVIVAL else spend_training_sets
-            used = draw(self.labelled, folds, seed).where(IS_USED)
-            used.select("fold", "row_role", *ROW, F.col(task.target).alias("target")).write.parquet(f"{folder}/rows")
+            if recipe.task == SURVIVAL:
+                roles = survival_training_sets(self.labelled, *folds)
+            else:
+                roles = spend_training_sets(self.labelled, *folds, recipe.bin_cap, recipe.target_cutoff)
+            target = F.col(recipe.task.target).alias("target")
+            roles.where(IS_USED).select("fold", "row_role", *ROW, target).write.parquet(f"{folder}/rows")
 
-        version = self._stage("training_sets").ensure(files.fingerprint(self.source, folds, seed), write)
-        return self.spark.read.parquet(f"{version.path}/rows")
+        return self.spark.read.parquet(f"{self._stage('training_sets').ensure(self._sets_tag, write).path}/rows")
 
     @cached_property
     def importances(self) -> list[tuple[int, str]]:
@@ -83,14 +86,14 @@ class Training:
         recipe, names = self.recipe, self.features.names
 
         def write(folder: str) -> None:
-            counts = split_counts(fit_model(recipe.task, self._folds(names, [0])[0], recipe.selector, recipe.seed).trees)
+            first_fold = self._folds(names, [0])[0]
+            counts = split_counts(fit_model(recipe.task, first_fold, recipe.selector, recipe.seed).trees)
             ranked = sorted((counts[position], name) for position, name in enumerate(names))
             table = small_table(self.spark, ranked, "Value bigint, Feature string")
             write_csv(table.coalesce(1), f"{folder}/feature_importance")
             files.write_json(self.spark, f"{folder}/importances.json", ranked)
 
-        tag = files.fingerprint(self.source, recipe.folds, recipe.seed, recipe.selector)
-        version = self._stage("importances").ensure(tag, write)
+        version = self._stage("importances").ensure(files.fingerprint(self._sets_tag, recipe.selector), write)
         return [(count, name) for count, name in files.read_json(self.spark, f"{version.path}/importances.json")]
 
     @property
@@ -154,6 +157,18 @@ class Training:
         per_fold = prediction_columns(self.recipe.folds)
         return self.predictions.where(F.col("split") != TRAIN).select("split", "acc_id", *per_fold)
 
+    @property
+    def _sets_tag(self) -> str:
+        recipe = self.recipe
+        draw = recipe.folds, recipe.seed, recipe.whole_accounts, recipe.bin_cap, recipe.target_cutoff
+        return files.fingerprint(self.source, *draw)
+
+    @cached_property
+    def _set_sizes(self) -> list[Row]:
+        """The rows per fold, role and, for survival, class: at most 22 counts per fold."""
+        bucket = F.col("target") if self.recipe.task == SURVIVAL else F.lit(None)
+        return self.sets.groupBy("fold", "row_role", bucket.alias("bucket")).agg(F.count("*").alias("n")).collect()
+
     def _predict(self) -> DataFrame:
         actual, per_fold = self.recipe.task.reported_as, prediction_columns(self.recipe.folds)
         matrix = self.features.select(self.models[0].features)
@@ -175,11 +190,9 @@ class Training:
         sets = self.sets.where(F.col("fold").isin(*numbers))
         features = self.features.where(F.col("split") == TRAIN).select(names).rows
         rows = materialize(features.join(sets, ROW))
-        bucket = F.col("target") if self.recipe.task == SURVIVAL else F.lit(None)
-        counts = sets.groupBy("fold", "row_role", bucket.alias("bucket")).agg(F.count("*").alias("n")).collect()
 
         def sample(number: int, role: str) -> Sample:
-            sizes = {count.bucket: count.n for count in counts if (count.fold, count.row_role) == (number, role)}
+            sizes = {row.bucket: row.n for row in self._set_sizes if (row.fold, row.row_role) == (number, role)}
             size = sum(sizes.values())
             part = rows.where((F.col("fold") == number) & (F.col("row_role") == role))
             if role == "train":

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staycast.functions.calendar import WEEKS
 from staycast.functions.columns import any_of, array_literal, zeros
 from staycast.operators.matrix import FeatureMatrix, feature_name
+from staycast.operators.rollup import KEY
 from staycast.session import materialize
 
 WEEK_COLUMNS = tuple(f"week{week}" for week in WEEKS)
@@ -84,39 +85,41 @@ class Components:
 
     def standardize(self, histories: Histories) -> DataFrame:
         """One row per account and feature with the z-score of each week; 0 in a constant week."""
-        position, scales = F.col("position"), _inverse(self.deviations)
-        scores = self._scaled(histories, [F.col(week) for week in WEEK_COLUMNS], position, scales)
-        columns = [score.alias(f"z{week}") for week, score in zip(WEEKS, scores)]
-        return histories.series().select(*histories.owner, feature_name(self.names).alias("feature"), *columns)
+        position = F.col("position")
+        scores = [
+            ((F.col(column) - _lookup(mean, position)) * _lookup(scale, position)).alias(f"z{week}")
+            for week, column, mean, scale in zip(WEEKS, WEEK_COLUMNS, self.means.T, _inverse(self.deviations).T)
+        ]
+        feature = feature_name(self.names).alias("feature")
+        return self._checked(histories).series().select(*histories.owner, feature, *scores)
 
     def scores(self, histories: Histories) -> DataFrame:
         """One row per account and feature with its component score."""
-        score = self._score(histories, [F.col(week) for week in WEEK_COLUMNS], F.col("position"))
-        feature = feature_name(self.score_names)
-        return histories.series().select(*histories.owner, feature.alias("feature"), score.alias("score"))
+        score = self._score([F.col(week) for week in WEEK_COLUMNS], F.col("position"))
+        feature = feature_name(self.score_names).alias("feature")
+        return self._checked(histories).series().select(*histories.owner, feature, score.alias("score"))
 
     def extend_panel(self, histories: Histories) -> FeatureMatrix:
         """The panel behind ``histories``, with the account's scores appended to each of its rows."""
+        first, *later = WEEK_COLUMNS
         scores = F.transform(
-            WEEK_COLUMNS[0],
-            lambda _, position: self._score(histories, [F.col(week)[position] for week in WEEK_COLUMNS], position),
+            first, lambda value, position: self._score([value, *[F.col(week)[position] for week in later]], position)
         )
-        scored = histories.with_week_arrays().select(*histories.owner, "weeks", scores.alias("scores"))
+        scored = self._checked(histories).with_week_arrays().select(*histories.owner, "weeks", scores.alias("scores"))
         rows = scored.select(*histories.owner, "scores", F.inline_outer("weeks"))
-        rows = rows.select("split", "acc_id", "week", F.concat("features", "scores").alias("features"))
-        return FeatureMatrix(rows, (*self.names, *self.score_names))
+        features = F.concat("features", "scores").alias("features")
+        return FeatureMatrix(rows.select(*KEY, features), (*self.names, *self.score_names))
 
-    def _score(self, histories: Histories, values: list[Column], position: Column) -> Column:
-        return sum(self._scaled(histories, values, position, self.loadings * _inverse(self.deviations)), F.lit(0.0))
+    def _score(self, weeks: list[Column], position: Column) -> Column:
+        """The score of the feature at ``position``, with the standardising folded into its weights."""
+        weights = self.loadings * _inverse(self.deviations)
+        intercept = _lookup(0.0 - (weights * self.means).sum(axis=1), position)
+        return sum((value * _lookup(weight, position) for value, weight in zip(weeks, weights.T)), intercept)
 
-    def _scaled(self, histories: Histories, values: list[Column], position: Column, scales: np.ndarray) -> list[Column]:
-        """Each week's value, centred and multiplied by the scale of the feature at ``position``."""
+    def _checked(self, histories: Histories) -> Histories:
         if histories.names != self.names:
             raise ValueError("The components were fitted on other features, or on another order of them.")
-        return [
-            (value - array_literal(mean, "double")[position]) * array_literal(scale, "double")[position]
-            for value, mean, scale in zip(values, self.means.T.tolist(), scales.T.tolist())
-        ]
+        return histories
 
 
 def fit_components(histories: Histories) -> Components:
@@ -177,6 +180,10 @@ def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
     return means, covariances
 
 
+def _lookup(per_feature: np.ndarray, position: Column) -> Column:
+    return array_literal(per_feature.tolist(), "double")[position]
+
+
 def _inverse(deviations: np.ndarray) -> np.ndarray:
     return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,19 +23,9 @@ PANEL_COUNTS = ("com_char_idsize", "ple_pledge_idnunique")
 MEMBERSHIP = [*KEY, "pledge_id"]
 
 
-def with_ids_once(events: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Move ``ids`` onto rows of their own, one per account-week and value, so that ``count`` counts distinct ids.
-
-    Each event may hold at most one of the ids. On a stream, Spark keeps one small state entry per value,
-    spread over all tasks, where a set per account-week would pile a hot account's ids up in one.
-    """
-    first_sightings = events.select(*KEY, *ids).dropna(how="all", subset=list(ids)).dropDuplicates()
-    return union_by_name([events.drop(*ids), first_sightings])
-
-
-def guild_memberships(pledges: DataFrame) -> DataFrame:
-    """Each account-week's guilds within the window, once each."""
-    return PLEDGE.events(pledges.where(in_window())).select(MEMBERSHIP).dropna().dropDuplicates()
+def guild_sightings(pledges: DataFrame) -> DataFrame:
+    """The account-week and guild of each row of the window that names a guild."""
+    return PLEDGE.events(pledges.where(in_window())).select(MEMBERSHIP).dropna()
 
 
 def panel_contributions(logs: Mapping[str, DataFrame], new_memberships: DataFrame) -> DataFrame:

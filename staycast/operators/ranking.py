@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import named
@@ -32,20 +32,23 @@ def shuffle_key(keys: Sequence[str], seed: int, purpose: str) -> Column:
 def with_offset(
     rows: DataFrame, groups: Sequence[str], slice_column: str, order: Sequence[str], weight: Column
 ) -> DataFrame:
-    """Add ``offset``: the total ``weight`` of the rows before this one in its group.
+    """Add ``offset``, the total ``weight`` of the rows before this one in its group, and ``group_weight``.
 
     ``slice_column`` must not decrease along ``order``.
     """
-    slices = [*groups, slice_column]
+    slices, group = [*groups, slice_column], Window.partitionBy(*groups)
 
-    def weight_before(window: Window, weights: Column | str) -> Column:
+    def weight_before(window: WindowSpec, weights: Column | str) -> Column:
         return F.coalesce(F.sum(weights).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     sizes = rows.groupBy(*slices).agg(F.sum(weight).alias("size"))
-    start = weight_before(Window.partitionBy(*groups).orderBy(slice_column), "size")
-    local = weight_before(Window.partitionBy(*slices).orderBy(*order), weight)
-    placed = rows.join(sizes.select(*slices, start.alias("slice_start")), slices)
-    return placed.select(*rows.columns, (F.col("slice_start") + local).alias("offset"))
+    starts = sizes.select(
+        *slices,
+        weight_before(group.orderBy(slice_column), "size").alias("slice_start"),
+        F.sum("size").over(group).alias("group_weight"),
+    )
+    offset = F.col("slice_start") + weight_before(Window.partitionBy(*slices).orderBy(*order), weight)
+    return rows.join(starts, slices).select(*rows.columns, offset.alias("offset"), "group_weight")
 
 
 def with_random_rank(
@@ -70,16 +73,15 @@ def sorted_values(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``sorted_values``: ``n_values`` and each named quantile, interpolated linearly."""
-    totals = values.groupBy(*groups).agg(F.sum("weight").alias("n_values"))
-    placed = with_offset(values, groups, "slice", ["value"], F.col("weight")).join(totals, list(groups))
+    placed = with_offset(values, groups, "slice", ["value"], F.col("weight"))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("offset") <= position, F.col("value")))
 
     def quantile(share: float) -> Column:
-        position = share * (F.col("n_values") - 1)
+        position = share * (F.col("group_weight") - 1)
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (position - F.floor(position)) * (above - below)
 
     columns = {name: quantile(share) for name, share in quantiles.items()}
-    return placed.groupBy(*groups, "n_values").agg(*named(columns))
+    return placed.groupBy(*groups, F.col("group_weight").alias("n_values")).agg(*named(columns))

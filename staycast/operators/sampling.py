@@ -44,7 +44,7 @@ def undersample(rows: DataFrame, within: Sequence[str] = (), seed: int = SEED) -
     smallest = F.min(F.count("*")).over(Window.partitionBy(*within))
     sizes = rows.groupBy(*classes).agg(smallest.alias("sample_size"))
     ranked = with_random_rank(rows, [*within, *ROW], classes, seed, "undersample")
-    # There is one size per bucket and fold: 55 rows at most.
+    # There are at most eleven sizes on each side of each fold.
     sized = ranked.join(F.broadcast(sizes), classes)
     return sized.select(*rows.columns, "sample_size", (F.col("rank") < F.col("sample_size")).alias("in_sample"))
 
@@ -74,24 +74,39 @@ def cap_bins(
     return rows.join(chosen, keys, "left").select(*rows.columns, drawn.alias("drawn"), in_sample.alias("in_sample"))
 
 
-def survival_training_sets(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Each row's ``row_role`` in each stratified fold: 'valid', 'train' in the balanced sample, or 'unused'."""
-    rows = _for_each_fold(assign_folds(labelled.select(*ROW, "bucket"), ROW, ["bucket"], folds, seed), folds)
-    sampled = undersample(rows, ["fold", "held_out"], seed)
+def survival_training_sets(
+    labelled: DataFrame, folds: int = FOLDS, seed: int = SEED, whole_accounts: bool = False
+) -> DataFrame:
+    """Each row's ``row_role`` in each fold: 'valid', 'train' in the balanced sample, or 'unused'.
+
+    The folds are stratified by class, unless they are to hold ``whole_accounts``.
+    """
+    rows = _for_each_fold(labelled.select(*ROW, "bucket"), ["bucket"], folds, seed, whole_accounts)
     role = F.when(F.col("held_out"), "valid").when(F.col("in_sample"), "train").otherwise("unused")
-    return sampled.select("fold", *ROW, "bucket", role.alias("row_role"))
+    return undersample(rows, ["fold", "held_out"], seed).select("fold", *ROW, "bucket", role.alias("row_role"))
 
 
-def spend_training_sets(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def spend_training_sets(
+    labelled: DataFrame,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    whole_accounts: bool = False,
+    cap: int = BIN_CAP,
+    cutoff: float = TARGET_CUTOFF,
+) -> DataFrame:
     """Each row's ``row_role`` in each fold: 'valid', 'train', 'cut' if drawn but too large, or 'unused'."""
-    rows = _for_each_fold(assign_folds(with_target_bin(labelled), ROW, (), folds, seed), folds)
-    sampled = cap_bins(rows, ["fold", "held_out"], seed)
+    rows = _for_each_fold(with_target_bin(labelled), [], folds, seed, whole_accounts)
+    sampled = cap_bins(rows, ["fold", "held_out"], seed, cap, cutoff)
     role = F.when(F.col("held_out"), "valid").when(F.col("in_sample"), "train").when(F.col("drawn"), "cut")
     return sampled.select("fold", *ROW, "total_amount_spent", "target_bin", role.otherwise("unused").alias("row_role"))
 
 
-def _for_each_fold(assigned: DataFrame, folds: int) -> DataFrame:
+def _for_each_fold(weeks: DataFrame, strata: Sequence[str], folds: int, seed: int, whole_accounts: bool) -> DataFrame:
     """Repeat each row for every ``fold``, with ``held_out`` true in its own. Samples never mix the two sides."""
+    if whole_accounts:
+        assigned = assign_account_folds(weeks, folds, seed)
+    else:
+        assigned = assign_folds(weeks, ROW, strata, folds, seed)
     rows = materialize(assigned).withColumnRenamed("fold", "own_fold")
     repeated = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
     return repeated.withColumn("held_out", F.col("fold") == F.col("own_fold")).drop("own_fold")

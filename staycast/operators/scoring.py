@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import LAST_WEEK
@@ -23,7 +25,7 @@ class KeyMismatchError(ValueError):
 
 
 def with_profit(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to each forecast row whether it is ``labelled``, its ``actual_days`` and the terms of its offer.
+    """Add to each forecast row whether it is ``labelled``, the actual values and the terms of its offer.
 
     The terms are null without a label or where a value is missing. The forecasts may be a stream.
     """
@@ -36,9 +38,8 @@ def with_profit(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     terms = offer_terms(
         nan_to_null("survival_time"), nan_to_null("amount_spent"), F.col("actual_days"), F.col("actual_spend")
     )
-    return forecasts.join(actual, "acc_id", "left").select(
-        *forecasts.columns, F.col("has_label").isNotNull().alias("labelled"), "actual_days", *named(terms)
-    )
+    known = F.col("has_label").isNotNull().alias("labelled"), "actual_days", "actual_spend"
+    return forecasts.join(actual, "acc_id", "left").select(*forecasts.columns, *known, *named(terms))
 
 
 def submitted_accounts(forecasts: DataFrame) -> DataFrame:
@@ -56,6 +57,22 @@ def account_offers(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     return with_profit(submitted_accounts(forecasts).where("forecast_rows = 1"), labels).where("labelled")
 
 
+def profit_by_offer_scale(forecasts: DataFrame, labels: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Each submission's cost and profit if all its offers were ``offer_percent`` of their size.
+
+    ``is_best`` marks the most profitable scale, the smallest on ties. Accounts that cannot be scored are left out.
+    """
+    offers = account_offers(forecasts, labels).where("cost IS NOT NULL")
+    scaled = offers.withColumn("offer_percent", F.explode(array_literal(sorted(set(percents)), "int")))
+    spend = F.col("amount_spent") * F.col("offer_percent") / 100
+    terms = offer_terms(F.col("survival_time"), spend, F.col("actual_days"), F.col("actual_spend"))
+    totals = scaled.groupBy("submission", "offer_percent").agg(
+        F.sum(terms["cost"]).alias("total_cost"), F.sum(terms["profit"]).alias("total_profit")
+    )
+    best_first = Window.partitionBy("submission").orderBy(F.desc("total_profit"), "offer_percent")
+    return totals.withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
 def score_submissions(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     """Each submission's ``expected_profit``. One whose accounts do not match the labels' is rejected with null."""
     totals = (
@@ -93,17 +110,21 @@ def key_problems(forecasts: DataFrame, labels: DataFrame, max_listed: int = MAX_
 
 def log_loss_by_fold(class_scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Each fold's multiclass ``log_loss`` and ``accuracy`` over its usable scores of labelled accounts."""
-    true_class = encode_class(survival_bucket(F.col("survival_time")))
-    truths = known_survival(labels).select("acc_id", true_class.alias("true_class"))
-    scored = with_votes(class_scores).where("class_index IS NOT NULL").join(truths, "acc_id")
-    probability = F.greatest(F.get("class_probs", "true_class"), F.lit(MIN_PROBABILITY))
+    scored = _labelled_votes(class_scores, labels)
+    probability = F.greatest(F.get("class_probs", encode_class(F.col("bucket"))), F.lit(MIN_PROBABILITY))
     return scored.groupBy("fold").agg(
         F.count("*").alias("n_rows"),
         F.avg(-F.log(probability)).alias("log_loss"),
-        F.avg((F.col("class_index") == F.col("true_class")).cast("int")).alias("accuracy"),
+        F.avg((F.col("vote") == F.col("bucket")).cast("int")).alias("accuracy"),
     )
 
 
+def confusion(class_scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``n_votes`` for each pair of true ``bucket`` and ``vote``, and their ``share`` of that bucket's votes."""
+    counts = _labelled_votes(class_scores, labels).groupBy("bucket", "vote").agg(F.count("*").alias("n_votes"))
+    return counts.withColumn("share", F.col("n_votes") / F.sum("n_votes").over(Window.partitionBy("bucket")))
+
+
 def rmse_by_fold(spend_scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Each fold's ``rmse`` against the last week's spend target, and the ``baseline_rmse`` of guessing its mean."""
     target = F.col("amount_spent") * spend_days(F.col("survival_time"), F.lit(LAST_WEEK))
@@ -115,6 +136,11 @@ def rmse_by_fold(spend_scores: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _labelled_votes(class_scores: DataFrame, labels: DataFrame) -> DataFrame:
+    truths = known_survival(labels).select("acc_id", survival_bucket(F.col("survival_time")).alias("bucket"))
+    return with_votes(class_scores).where("class_index IS NOT NULL").join(truths, "acc_id")
+
+
 def _owed_accounts(forecasts: DataFrame, labels: DataFrame, max_listed: int) -> DataFrame:
     """The rows that complete submissions would hold. Each is either in the forecasts or in the report."""
     submissions = forecasts.select("submission").distinct()

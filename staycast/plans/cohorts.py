@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import LAST_WEEK, in_window, week_of
+from staycast.functions.columns import named
 from staycast.functions.targets import HORIZON
 from staycast.operators.labels import complete_labels
 from staycast.sources.schemas import TRAIN
@@ -14,15 +15,44 @@ from staycast.sources.tables import read_labels, read_log
 
 def entry_cohort_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Churn and spend of the labelled training accounts by the week they entered: why entry flags are features."""
+    outcomes = {
+        "n_accounts": F.count("*"),
+        f"n_active_week{LAST_WEEK}": F.count_if(F.col("last_week") == LAST_WEEK),
+        "churn_rate": F.avg((F.col("survival_time") < HORIZON).cast("int")),
+        "mean_survival_time": F.avg("survival_time"),
+        "mean_amount_spent": F.avg("amount_spent"),
+    }
+    return _labelled_accounts(spark, input_dir).groupBy("entry_week").agg(*named(outcomes))
+
+
+def retention_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each entry week and day after the window: who left that day, and the accounts and spend still there.
+
+    Where the spend curve lies below the account curve, the payers are leaving first. The curves end the
+    day before the horizon, since an account that reaches it counts as staying.
+    """
+    exits = (
+        _labelled_accounts(spark, input_dir)
+        .groupBy("entry_week", "survival_time")
+        .agg(F.count("*").alias("accounts"), F.sum("amount_spent").alias("spend"))
+    )
+    days = exits.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(HORIZON - 1))))
+
+    def sum_where(condition: str, column: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col(column)).otherwise(0))
+
+    return days.groupBy("entry_week", "day").agg(
+        sum_where("survival_time = day", "accounts").alias("n_churned"),
+        sum_where("survival_time > day", "accounts").alias("n_retained"),
+        (sum_where("survival_time > day", "accounts") / F.sum("accounts")).alias("account_share"),
+        F.try_divide(sum_where("survival_time > day", "spend"), F.sum("spend")).alias("spend_share"),
+    )
+
+
+def _labelled_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fully labelled accounts that played in the training split, with their entry week and last week there."""
     played = read_log(spark, input_dir, "activity").where(in_window())
     accounts = played.groupBy("acc_id").agg(
         F.min(week_of()).alias("entry_week"), F.max(F.when(F.col("split") == TRAIN, week_of())).alias("last_week")
     )
-    labelled = accounts.where("last_week IS NOT NULL").join(complete_labels(read_labels(spark, input_dir)), "acc_id")
-    return labelled.groupBy("entry_week").agg(
-        F.count("*").alias("n_accounts"),
-        F.count_if(F.col("last_week") == LAST_WEEK).alias(f"n_active_week{LAST_WEEK}"),
-        F.avg((F.col("survival_time") < HORIZON).cast("int")).alias("churn_rate"),
-        F.avg("survival_time").alias("mean_survival_time"),
-        F.avg("amount_spent").alias("mean_amount_spent"),
-    )
+    return accounts.where("last_week IS NOT NULL").join(complete_labels(read_labels(spark, input_dir)), "acc_id")

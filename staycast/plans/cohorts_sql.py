@@ -10,3 +10,10 @@ ENTRY_COHORT_OUTCOMES = f"""
     FROM (SELECT acc_id, max(week) AS last_week FROM ({TRAIN_ROWS}) GROUP BY acc_id)
     JOIN ({ENTRY_WEEKS}) USING (acc_id) JOIN ({COMPLETE_LABELS}) USING (acc_id)
     GROUP BY entry_week"""
+
+RETENTION_CURVES = f"""
+    SELECT entry_week, day::INTEGER AS day, count(*) FILTER (survival_time = day) AS n_churned,
+        count(*) FILTER (survival_time > day) AS n_retained, avg((survival_time > day)::INTEGER) AS account_share,
+        sum(if(survival_time > day, amount_spent, 0)) / nullif(sum(amount_spent), 0) AS spend_share
+    FROM ({COMPLETE_LABELS}) JOIN ({ENTRY_WEEKS}) USING (acc_id), range(1, 64) AS days(day)
+    WHERE acc_id IN (SELECT acc_id FROM ({TRAIN_ROWS})) GROUP BY ALL"""

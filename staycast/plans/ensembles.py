@@ -44,6 +44,11 @@ def survival_log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     return scoring.log_loss_by_fold(_class_scores(spark, input_dir), read_labels(spark, input_dir))
 
 
+def survival_confusion(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which classes the stored churn models mistake for which, counted over the votes of all folds."""
+    return scoring.confusion(_class_scores(spark, input_dir), read_labels(spark, input_dir))
+
+
 def spend_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each stored spend model's root mean squared error, beside that of a constant guess."""
     return scoring.rmse_by_fold(_spend_scores(spark, input_dir), read_labels(spark, input_dir))

@@ -4,6 +4,7 @@ from staycast.plans.common_sql import COMPLETE_LABELS, PANEL_ROWS, PROFIT, bucke
 
 _BUCKETS = "[1, 7, 14, 21, 28, 35, 42, 49, 56, 63, 64]"
 _SPEND = f"SELECT acc_id, fold, {present('total_spend')} AS spend FROM legacy_spend_scores"
+_TRUTHS = f"SELECT acc_id, {bucket('survival_time')} AS truth FROM account_labels WHERE survival_time IS NOT NULL"
 
 
 def _by_fold(value: str) -> str:
@@ -38,11 +39,15 @@ LOG_LOSSES = f"""
         avg(-ln(greatest(class_probs[list_position({_BUCKETS}, truth)], 1e-15))) AS log_loss,
         avg((survival_time = truth)::INTEGER) AS accuracy
     FROM ({DECODED_CLASSES}) JOIN legacy_class_scores USING (acc_id, fold)
-    JOIN (
-        SELECT acc_id, {bucket("survival_time")} AS truth FROM account_labels WHERE survival_time IS NOT NULL
-    ) USING (acc_id)
+    JOIN ({_TRUTHS}) USING (acc_id)
     WHERE class_index IS NOT NULL GROUP BY fold"""
 
+SURVIVAL_CONFUSION = f"""
+    SELECT truth AS bucket, survival_time AS vote, count(*) AS n_votes,
+        count(*) / sum(count(*)) OVER (PARTITION BY truth) AS share
+    FROM ({DECODED_CLASSES}) JOIN ({_TRUTHS}) USING (acc_id)
+    WHERE survival_time IS NOT NULL GROUP BY truth, survival_time"""
+
 SPEND_ERRORS = f"""
     SELECT fold, count(*) AS n_rows, sqrt(avg((spend - target) ** 2)) AS rmse, stddev_pop(target) AS baseline_rmse
     FROM ({_SPEND})

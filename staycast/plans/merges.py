@@ -36,7 +36,7 @@ def merge_load(spark: SparkSession, logs: Mapping[str, DataFrame], load: int, ou
     Guilds are counted exactly by keeping the memberships seen so far in a table of their own.
     """
     panel, seen = panel_table(spark, output_dir), Output.under(spark, output_dir, "guild_memberships")
-    change, memberships = f"load{load}", increments.guild_memberships(logs["pledge"])
+    change, memberships = f"load{load}", increments.guild_sightings(logs["pledge"]).distinct()
 
     def write_new_memberships(folder: str) -> None:
         earlier = seen.read_all("rows", memberships.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from staycast.operators.panel import entry_weeks
 from staycast.sources.schemas import FORECAST, TABLES, conform
 from staycast.sources.tables import read_file, read_labels, read_log, read_table
 
+OFFER_PERCENTS = (25, 50, 75, 100, 150, 200, 300, 500, 1_000)
+
 
 def expected_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each submission's expected profit. One with missing, extra or repeated accounts is rejected on its own."""
@@ -60,5 +63,14 @@ def profit_by_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def offer_scale_sweep(spark: SparkSession, input_dir: str, percents: Sequence[int] = OFFER_PERCENTS) -> DataFrame:
+    """How each submission's profit would change if all its offers were smaller or larger.
+
+    An offer that is too small loses far more than one that is too large, so the most accurate spend
+    forecast is rarely the most profitable one.
+    """
+    return scoring.profit_by_offer_scale(*_forecasts_and_labels(spark, input_dir), percents)
+
+
 def _forecasts_and_labels(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, input_dir, "submitted_forecasts"), read_labels(spark, input_dir)

@@ -42,3 +42,14 @@ COHORT_PROFITS = f"""
         sum(if(tp = 64, 0, 0.3 * ap)) AS total_cost, sum(profit) AS total_profit
     FROM ({FORECASTS_WITH_LABELS}) LEFT JOIN ({ENTRY_WEEKS}) USING (acc_id)
     WHERE copies = 1 AND profit IS NOT NULL GROUP BY ALL"""
+
+OFFER_SCALE_PROFITS = f"""
+    SELECT *, row_number() OVER (PARTITION BY submission ORDER BY total_profit DESC, offer_percent) = 1 AS is_best
+    FROM (
+        SELECT submission, offer_percent, sum(if(tp = 64, 0, 0.3 * ap)) AS total_cost, sum({PROFIT}) AS total_profit
+        FROM (
+            SELECT * REPLACE (ap * offer_percent / 100 AS ap)
+            FROM ({FORECASTS_WITH_LABELS}), unnest([25, 50, 75, 100, 150, 200, 300, 500, 1000]) AS scales(offer_percent)
+            WHERE copies = 1 AND profit IS NOT NULL
+        ) GROUP BY ALL
+    )"""

@@ -8,6 +8,7 @@ from the written files. A rerun with the same output folder reuses all finished
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ def train_on_features(
     task: str,
     algorithm: str = "boost",
     seed: int = SEED,
+    whole_accounts: bool = False,
     budget: Budget | None = QUICK,
 ) -> DataFrame:
     """Train on a written feature table of either layout, and return the out-of-fold and test predictions.
@@ -67,7 +69,7 @@ def train_on_features(
     ``task`` is 'survival' or 'spend', and ``algorithm`` 'boost', 'subsampled' or, for survival, 'forest'.
     ``input_dir`` only has to hold the labels and, for spend, the payments.
     """
-    recipe = settings.recipe_named(task, algorithm, seed).within(budget)
+    recipe = replace(settings.recipe_named(task, algorithm, seed), whole_accounts=whole_accounts).within(budget)
     return training_from_files(spark, features_dir, input_dir, output_dir, recipe).predictions
 
 

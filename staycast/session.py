@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 
 def build_session(app_name: str = "staycast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

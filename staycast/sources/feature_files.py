@@ -52,7 +52,8 @@ def write_features(matrix: FeatureMatrix, folder: str, layout: Layout) -> None:
         with exact_names(wide):
             write_csv(wide, f"{folder}/rows", ["split"])
     else:
-        matrix.rows.write.partitionBy("split").parquet(f"{folder}/rows")
+        # Sorted by week, large files let a reader of the last week skip most of their row groups.
+        matrix.rows.sortWithinPartitions("split", "week").write.partitionBy("split").parquet(f"{folder}/rows")
     files.write_json(matrix.rows.sparkSession, f"{folder}/{MANIFEST}", {"layout": layout, "names": matrix.names})
 
 

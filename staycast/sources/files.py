@@ -5,11 +5,20 @@ from __future__ import annotations
 import hashlib
 import json
 from contextlib import closing
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Signature(NamedTuple):
+    """Enough about a path to notice that it was rewritten or added to, without reading it."""
+
+    path: str
+    n_bytes: int
+    n_files: int
+    modified: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -48,11 +57,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
-def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
-    """The path with its bytes, file count and time of change: enough to notice that it was rewritten."""
+def signature(spark: SparkSession, path: str) -> Signature:
+    """Summarise a file, or a folder with all below it."""
     file_system, location = _locate(spark, path)
     content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    return status.getPath().toString(), content.getLength(), content.getFileCount(), status.getModificationTime()
+    return Signature(str(status.getPath()), content.getLength(), content.getFileCount(), status.getModificationTime())
 
 
 def fingerprint(*parts: Any) -> str:

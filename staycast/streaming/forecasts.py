@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import named
 from staycast.functions.numeric import total
 from staycast.learning.models import predict
 from staycast.learning.settings import QUICK, Budget, recipe_named
@@ -21,16 +22,27 @@ from staycast.streaming.job import StreamJob
 
 
 def stream_expected_profit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A running profit per submission. Every row counts, since a submission is not complete while it arrives."""
-    job = StreamJob.under(spark, output_dir, "profit_stream")
-    offers = with_profit(job.read(input_dir, "submitted_forecasts"), read_labels(spark, input_dir))
-    totals = offers.groupBy("submission").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~F.col("labelled")).alias("n_unknown"),
-        F.count("profit").alias("n_scored"),
-        total("profit").alias("running_profit"),
-    )
-    return job.upsert(totals, ["submission"])
+    """A running profit per submission. Every row counts, since a submission is not complete while it arrives.
+
+    Each batch is totalled as a batch query and added to the stored totals. Unlike a stateful stream, that
+    keeps adaptive execution, which splits the join with the labels if one account is repeated without end.
+    """
+    job, labels = StreamJob.under(spark, output_dir, "profit_stream"), read_labels(spark, input_dir)
+    totals = {
+        "n_rows": F.count("*"),
+        "n_unknown": F.count_if(~F.col("labelled")),
+        "n_scored": F.count("profit"),
+        "running_profit": total("profit"),
+    }
+
+    def add_batch(forecasts: DataFrame) -> DataFrame:
+        batch = with_profit(forecasts, labels).groupBy("submission").agg(*named(totals))
+        stored = job.table(["submission"]).read()
+        if stored is None:
+            return batch
+        return batch.unionByName(stored).groupBy("submission").agg(*[F.sum(name).alias(name) for name in totals])
+
+    return job.upsert(job.read(input_dir, "submitted_forecasts"), ["submission"], add_batch)
 
 
 def score_feature_stream(

@@ -8,7 +8,7 @@ watermarks: rows arrive weeks late and must still count, and the window's accoun
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +25,17 @@ from staycast.sources.tables import input_fingerprint, read_table
 # The files waiting at the start are spread over at least this many batches, of at most so many files each.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State grows with the accounts, so it is kept off the heap unless the session chooses a store itself.
-ROCKSDB = {
-    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming job's folder, which holds its checkpoint and its stored table."""
+    """A streaming job's folder, which holds its checkpoint and its stored table, and the folders it watches."""
 
     spark: SparkSession
     folder: str
+    watched: list[files.Signature] = field(default_factory=list)
 
     @classmethod
     def under(cls, spark: SparkSession, output_dir: str | None, name: str) -> StreamJob:
@@ -63,9 +60,10 @@ class StreamJob:
         return self.watch(f"{version.path}/rows", TABLES[table])
 
     def watch(self, path: str, columns: Columns) -> DataFrame:
-        """The Parquet files of a folder as a stream."""
-        waiting = len(self.spark.read.schema(ddl(columns)).parquet(path).inputFiles())
-        per_batch = min(max(1, waiting // BATCHES), MAX_FILES_PER_BATCH)
+        """The Parquet files of a folder as a stream. None is skipped for being older than the others."""
+        backlog = files.signature(self.spark, path)
+        self.watched.append(backlog)
+        per_batch = min(max(1, backlog.n_files // BATCHES), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", per_batch)
         return reader.option("maxFileAge", "36500d").parquet(path).select(*columns)
 
@@ -77,15 +75,19 @@ class StreamJob:
             .trigger(availableNow=True)
             .foreachBatch(lambda rows, number: write_batch(rows, f"batch{number}"))
         )
-        with session_settings(self.spark, {} if self.spark.conf.get(STATE_STORE, None) else ROCKSDB):
+        with session_settings(self.spark, self._state_settings()):
             query = writer.start()
         query.awaitTermination()
 
+    def table(self, keys: Sequence[str]) -> KeyedTable:
+        """The job's stored table."""
+        return KeyedTable(Output(self.spark, f"{self.folder}/table"), keys)
+
     def upsert(
         self, stream: DataFrame, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """Upsert each batch's rows, after ``prepare``, into the job's table, and return that table."""
-        table = KeyedTable(Output(self.spark, f"{self.folder}/table"), keys)
+        table = self.table(keys)
 
         def write_batch(rows: DataFrame, batch: str) -> None:
             if table.has_applied(batch):
@@ -98,6 +100,16 @@ class StreamJob:
         stored = table.read()
         return prepare(self.spark.createDataFrame([], stream.schema)) if stored is None else stored
 
+    def _state_settings(self) -> dict[str, str]:
+        """Defaults for what the session leaves open. State grows with the accounts, so it is kept off the heap."""
+        by_size = sum(source.n_bytes for source in self.watched) // INPUT_BYTES_PER_STATE_PARTITION
+        defaults = {
+            "spark.sql.shuffle.partitions": str(max(self.spark.sparkContext.defaultParallelism, by_size)),
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+
 
 def _write_deliveries(rows: DataFrame, path: str) -> None:
     if "arrival_day" in rows.columns:

@@ -12,13 +12,14 @@ from staycast.operators import increments
 from staycast.operators.rollup import ACTIVITY, KEY, TRADE_SOURCE, TRADE_TARGET, measure_statistics
 from staycast.session import concurrently
 from staycast.sources.schemas import LOG_NAMES
+from staycast.streaming.distinct import first_sightings, with_ids_once
 from staycast.streaming.job import StreamJob
 
 
 def stream_activity_weekly(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account-week's activity features and its party experience per minute played."""
     job = StreamJob.under(spark, output_dir, "activity_stream")
-    events = increments.with_ids_once(ACTIVITY.events(job.read(input_dir, "activity_log")), ["char_id"])
+    events = with_ids_once(ACTIVITY.events(job.read(input_dir, "activity_log")), ["char_id"])
     weeks = events.groupBy(KEY).agg(
         F.count("day").alias("n_rows"),
         F.bit_count(F.bit_or(day_bit())).cast("bigint").alias("daynunique"),
@@ -36,7 +37,7 @@ def stream_trade_weekly(spark: SparkSession, input_dir: str, output_dir: str | N
     trades = job.read(input_dir, "trade_log")
     sales = TRADE_SOURCE.events(trades).selectExpr(*KEY, "true AS sold", "item_amount", "target_acc_id AS buyer")
     purchases = TRADE_TARGET.events(trades).selectExpr(*KEY, "false AS sold", "item_amount", "source_acc_id AS seller")
-    events = increments.with_ids_once(union_by_name([sales, purchases]), ["buyer", "seller"])
+    events = with_ids_once(union_by_name([sales, purchases]), ["buyer", "seller"])
     sold, amount = F.col("sold"), F.col("item_amount")
     weeks = events.groupBy(KEY).agg(
         F.count_if(sold).alias("n_sold"),
@@ -56,7 +57,7 @@ def stream_weekly_panel(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     job = StreamJob.under(spark, output_dir, "panel_stream")
     logs = dict(zip(LOG_NAMES, concurrently(spark, lambda log: job.read(input_dir, f"{log}_log"), LOG_NAMES)))
-    contributions = increments.panel_contributions(logs, increments.guild_memberships(logs["pledge"]))
+    contributions = increments.panel_contributions(logs, first_sightings(increments.guild_sightings(logs["pledge"])))
     panel = increments.visible_panel(contributions.groupBy(KEY).agg(*increments.panel_totals()))
     spend_rate = ratio("pay_amount_spentsum", "act_playtimesum")
     return job.upsert(panel.withColumn("derivepay_amount_spentsum", spend_rate), KEY)

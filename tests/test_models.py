@@ -106,6 +106,6 @@ def test_a_budget_only_lowers_the_cost_of_a_recipe():
     full, quick = settings.SPEND_BOOST.within(None), settings.SPEND_BOOST.within(settings.QUICK)
     assert (full.learner.max_rounds, full.learner.patience, full.learner.max_depth) == (50_000, 1_000, 8)
     assert (full.min_splits, quick.min_splits) == (25, 0)
-    assert replace(quick.learner, max_rounds=50_000, patience=1_000, max_depth=8) == full.learner
+    assert replace(quick.learner, max_rounds=50_000, patience=1_000, max_depth=8, max_bins=255) == full.learner
     with pytest.raises(ValueError, match="no forest model for spend"):
         settings.recipe_named("spend", "forest")

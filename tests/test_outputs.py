@@ -36,7 +36,7 @@ def test_a_stage_runs_again_only_when_its_tag_changes(spark, tmp_path):
     assert len(runs) == 3
 
 
-def test_folder_names_may_hold_pattern_characters(spark, tmp_path):
+def test_folder_names_may_hold_spaces(spark, tmp_path):
     output = Output(spark, str(tmp_path / "run 7 + more"))
     output.replace(spark.range(2))
     assert output.read_all("rows", "id bigint").count() == 2
