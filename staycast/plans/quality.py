@@ -12,10 +12,10 @@ from staycast.operators import quality
 from staycast.operators.narrowing import narrow, profile_ranges
 from staycast.plans.features import shared_panel
 from staycast.session import concurrently
-from staycast.sources.feature_files import exact_names
 from staycast.sources.outputs import Output
 from staycast.sources.schemas import ARRIVAL, conform
 from staycast.sources.tables import read_labels, read_log, read_logs, small_table
+from staycast.sources.wide_csv import exact_names
 
 
 def log_quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,9 +14,9 @@ from staycast.sources.schemas import TEST_SPLITS, Columns, ddl
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str, divided_by: Sequence[str] = (), **options: object) -> None:
     """Write a new folder of CSV files, one per task, each with the header."""
-    rows.write.options(**DIALECT).partitionBy(*divided_by).csv(path)
+    rows.write.options(**DIALECT, **options).partitionBy(*divided_by).csv(path)
 
 
 def write_test_splits(rows: DataFrame, folder: str, name: str) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -12,12 +11,11 @@ from staycast.functions.calendar import WEEKS
 from staycast.operators.components import Components
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.rollup import KEY
-from staycast.session import session_settings
 from staycast.sources import files
-from staycast.sources.csv_files import read_csv, write_csv
 from staycast.sources.outputs import resolve
 from staycast.sources.schemas import ddl
 from staycast.sources.tables import small_table
+from staycast.sources.wide_csv import read_wide_csv, write_wide_csv
 
 # 'csv' has one column per feature, for people and other tools. 'parquet' has one array column, which is
 # many times smaller and faster, for the jobs that follow.
@@ -38,19 +36,10 @@ class Manifest(NamedTuple):
     names: tuple[str, ...]
 
 
-def exact_names(*tables: DataFrame) -> AbstractContextManager:
-    """A block in which ``tables`` can be written even if their column names differ only in case."""
-    if all(len({name.lower() for name in table.columns}) == len(table.columns) for table in tables):
-        return nullcontext()
-    return session_settings(tables[0].sparkSession, {"spark.sql.caseSensitive": "true"})
-
-
 def write_features(matrix: FeatureMatrix, folder: str, layout: Layout) -> None:
     """Write the rows, divided by split, and the ordered feature names beside them."""
     if layout == "csv":
-        wide = matrix.to_wide()
-        with exact_names(wide):
-            write_csv(wide, f"{folder}/rows", ["split"])
+        write_wide_csv(matrix, f"{folder}/rows")
     else:
         # Sorted by week, large files let a reader of the last week skip most of their row groups.
         matrix.rows.sortWithinPartitions("split", "week").write.partitionBy("split").parquet(f"{folder}/rows")
@@ -69,14 +58,9 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
 def read_features(spark: SparkSession, path: str) -> FeatureMatrix:
     """Read what ``write_features`` wrote, in either layout."""
     rows_path, layout, names = read_manifest(spark, path)
-    if layout == "parquet":
-        return FeatureMatrix(spark.read.schema(ddl(PACKED_COLUMNS)).parquet(rows_path).select(*KEY, "features"), names)
-
-    values = {f"c{position}": "double" for position in range(len(names))}
-    columns = {"acc_id": "bigint", "week": "int", **values, "split": "string"}
-    header_spans_lines = any("\n" in name or "\r" in name for name in names)
-    rows = read_csv(spark, rows_path, columns, multiLine=header_spans_lines, maxColumns=len(columns))
-    return FeatureMatrix(rows.selectExpr(*KEY, f"array({', '.join(values)}) AS features"), names)
+    if layout == "csv":
+        return read_wide_csv(spark, rows_path, names)
+    return FeatureMatrix(spark.read.schema(ddl(PACKED_COLUMNS)).parquet(rows_path).select(*KEY, "features"), names)
 
 
 def write_components(spark: SparkSession, components: Components, path: str) -> None:

@@ -37,6 +37,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def first_file(spark: SparkSession, path: str, suffix: str) -> str | None:
+    """Any one file at or below a path whose name ends in ``suffix``, found without listing them all."""
+    file_system, location = _locate(spark, path)
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        if (name := str(found.next().getPath())).endswith(suffix):
+            return name
+    return None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     file_system, location = _locate(spark, path)
@@ -57,6 +67,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the start of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def signature(spark: SparkSession, path: str) -> Signature:
     """Summarise a file, or a folder with all below it."""
     file_system, location = _locate(spark, path)

@@ -76,7 +76,7 @@ def input_fingerprint(spark: SparkSession, input_dir: str, tables: Iterable[str]
 
 def read_file(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """A file or folder of Parquet, or of CSV with a header and the types of ``columns``."""
-    if path.rstrip("/").endswith(".parquet") or files.glob(spark, f"{path}/*.parquet"):
+    if path.rstrip("/").endswith(".parquet") or files.first_file(spark, path, ".parquet"):
         return _read_parquet(spark, path, columns)
     rows = read_csv_by_header(spark, path, columns)
     if "split" in columns:

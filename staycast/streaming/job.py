@@ -107,6 +107,7 @@ class StreamJob:
             "spark.sql.shuffle.partitions": str(max(self.spark.sparkContext.defaultParallelism, by_size)),
             "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
 

@@ -10,7 +10,7 @@ from staycast.operators.vocabulary import fit_vocabulary
 from staycast.plans import features, features_sql, panel_sql
 from staycast.plans.quality import narrow_tables, narrow_types
 from staycast.plans.rollups import activity_weekly
-from staycast.sources.feature_files import read_components, read_features, read_manifest
+from staycast.sources.feature_files import read_components, read_features, read_manifest, write_features
 from staycast.sources.schemas import LOG_NAMES, SPLITS
 from staycast.sources.tables import read_log, read_logs, small_table
 from tests.helpers import (
@@ -92,6 +92,28 @@ def test_the_panel_is_written_with_a_column_per_feature(spark, odd_dir, tmp_path
     assert written == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    "names",
+    [
+        pytest.param(("a.b", "A.B", "with, comma", 'a "quote"', " spaces ", "élixir\\", "`tick`"), id="quoted"),
+        pytest.param(("two\nlines", "1,2\n3,4", "\x01"), id="line breaks"),
+        pytest.param(tuple(f"{'long ' * 100}{number}" for number in range(300)), id="long header"),
+    ],
+)
+def test_any_names_and_every_bit_of_the_values_survive_csv(spark, tmp_path, names):
+    values = np.random.default_rng(0).normal(size=(3, len(names))) * [[1e-300], [1], [1e300]]
+    rows = [(split, -(2**60), 4, row.tolist()) for split, row in zip(sorted(SPLITS), values)]
+    table = small_table(spark, rows, "split string, acc_id bigint, week int, features array<double>")
+    write_features(FeatureMatrix(table, names), str(tmp_path), "csv")
+    assert csv_rows(tmp_path)[0] == ["acc_id", "week", *names]
+    stored = read_features(spark, str(tmp_path))
+    assert stored.names == names and sorted(map(tuple, stored.rows.collect())) == rows
+
+    (tmp_path / "rows" / "split=train" / "short.csv").write_text("1,4,0.5\n")
+    with pytest.raises(Exception, match="does not have the header's"):
+        read_features(spark, str(tmp_path)).rows.collect()
+
+
 def test_scoring_vectors_come_with_their_sorted_names(spark, odd_dir, tmp_path):
     vector = features.scoring_feature_vectors(spark, odd_dir, str(tmp_path)).first()
     names = read_manifest(spark, str(tmp_path / "scoring_vectors")).names
