@@ -87,4 +87,5 @@ def first_rounds(model: BoostedTrees, rounds: int) -> BoostedTrees:
 
 def split_counts(model: BoostedTrees) -> Counter[int]:
     """How many tree nodes split on each feature position."""
-    return Counter(int(position) for tree in model.trees for position in SPLIT.findall(tree.toDebugString))
+    descriptions = (tree.toDebugString() for tree in model._java_obj.trees())
+    return Counter(int(position) for description in descriptions for position in SPLIT.findall(description))

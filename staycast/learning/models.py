@@ -147,8 +147,8 @@ class BoostedClassifier(FoldModel):
             vector = array_to_vector(_with_question(F.col("values"), model.classes))
             yes = _unless_trained_on(fold, vector_to_array(F.col("probability"))[1])
             asked = model.trees.transform(asked.withColumn("features", vector)).select(*asked.columns, yes.alias(name))
-        classes = {name: dichotomies.class_probabilities(name, len(model.classes)) for model, name in zip(models, names)}
-        return asked.groupBy(*keys).agg(*named(classes))
+        arrays = {name: dichotomies.class_probabilities(name, len(model.classes)) for model, name in zip(models, names)}
+        return asked.groupBy(*keys).agg(*named(arrays))
 
     @staticmethod
     def predict_all(models: Sequence[FoldModel], rows: DataFrame, keys: Sequence[str]) -> DataFrame:

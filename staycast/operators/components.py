@@ -148,7 +148,8 @@ def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
     """Weekly means and population covariances per feature, with exact zeros for a constant week.
 
     Spark aggregates the series that are not all zero, and the zeros are added in closed form. The first
-    feature keeps its zeros, so that its count is the number of accounts.
+    feature keeps its zeros, so that its count is the number of accounts. A week whose variance overflows
+    counts as constant, so that one absurd value cannot spoil every account's score.
     """
     size = len(WEEK_COLUMNS)
     means, covariances = np.zeros((len(histories.names), size)), np.zeros((len(histories.names), size, size))
@@ -174,9 +175,11 @@ def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
         share = n / accounts
         covariance = np.zeros((size, size))
         covariance[upper] = covariance[upper[::-1]] = triangle
-        varies = (low != high) | ((high != 0) & (n < accounts))
-        means[position] = share * mean
-        covariances[position] = share * (covariance + (1 - share) * np.outer(mean, mean)) * np.outer(varies, varies)
+        with np.errstate(over="ignore", invalid="ignore"):
+            covariance = share * (covariance + (1 - share) * np.outer(mean, mean))
+        varies = ((low != high) | ((high != 0) & (n < accounts))) & np.isfinite(covariance.diagonal())
+        means[position] = np.nan_to_num(share * mean)
+        covariances[position] = np.where(np.outer(varies, varies), covariance, 0.0)
     return means, covariances
 
 

@@ -36,11 +36,6 @@ ACTIVITY_MEASURES = tuple(
 Wanted = Callable[[str], bool]
 
 
-def active_weeks(activity: DataFrame) -> DataFrame:
-    """The keys of the panel: each split, account and week of the window with activity."""
-    return activity.where(in_window()).select("split", "acc_id", week_of().alias("week")).distinct()
-
-
 def train_weeks(activity: DataFrame) -> DataFrame:
     """The account and week of each panel row of the training split."""
     training = activity.where(in_window() & (F.col("split") == TRAIN))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import named
 from staycast.functions.numeric import total
 from staycast.learning.models import predict
-from staycast.learning.settings import QUICK, Budget, recipe_named
+from staycast.learning.settings import QUICK, Budget
 from staycast.operators.ensemble import ACCOUNT, forecast_from_predictions
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.panel import is_forecast_row
@@ -16,6 +16,7 @@ from staycast.operators.ranking import SEED
 from staycast.operators.scoring import with_profit
 from staycast.plans.forecast import both_trainings, load_models
 from staycast.session import concurrently, scratch_folder
+from staycast.sources import files
 from staycast.sources.feature_files import PACKED_COLUMNS, read_manifest
 from staycast.sources.tables import read_labels
 from staycast.streaming.job import StreamJob
@@ -54,7 +55,10 @@ def score_feature_stream(
     spend_algorithm: str = "boost",
     seed: int = SEED,
 ) -> DataFrame:
-    """Score the files of a Parquet feature table with saved models, upserting each test account's forecast."""
+    """Score the files of a Parquet feature table with saved models, upserting each test account's forecast.
+
+    Another version of the table or of the models starts a stream of its own, so that forecasts never mix them.
+    """
     table = read_manifest(spark, features_dir)
     if table.layout != "parquet":
         raise ValueError("Only a feature table in the parquet layout can be read as a stream.")
@@ -65,7 +69,8 @@ def score_feature_stream(
         combined = forecast_from_predictions(predict(survival, accounts), predict(spend, accounts))
         return combined.select(*ACCOUNT, "survival_time", "mean_total_spend", "amount_spent")
 
-    job = StreamJob.under(spark, output_dir, "forecast_stream")
+    inputs = files.fingerprint(table.rows_path, [model.trees.uid for model in (*survival, *spend)])
+    job = StreamJob.under(spark, output_dir, f"forecast_stream/{inputs}")
     return job.upsert(job.watch(table.rows_path, PACKED_COLUMNS).where(is_forecast_row()), ACCOUNT, forecast)
 
 

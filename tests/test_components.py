@@ -66,6 +66,11 @@ def test_ties_go_to_the_largest_entry_of_the_earliest_week(covariance, loading):
     assert leading_vector(*np.linalg.eigh(covariance)) == pytest.approx(loading / np.linalg.norm(loading))
 
 
+def test_a_week_whose_variance_overflows_is_left_out(spark):
+    histories = histories_of(spark, [[[1], [1e200], [0], [0]], [[3], [0], [0], [0]]])
+    assert sorted(row.score for row in fit_components(histories).scores(histories).collect()) == pytest.approx([-1, 1])
+
+
 def test_a_fit_refuses_other_features(spark):
     components = fit_components(histories_of(spark, np.ones((2, 4, 1))))
     with pytest.raises(ValueError, match="other features"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staycast.operators import ranking
 from staycast.operators.sampling import spend_training_sets, survival_training_sets
 from staycast.plans import labels_sql, sampling
+from staycast.plans.labels import survival_rows
 from staycast.session import session_settings
 from staycast.sources.tables import small_table
 from tests.helpers import by_key, current_version, run_sql, spearman
@@ -128,6 +129,12 @@ def test_draws_do_not_depend_on_order_or_partitions(spark, draw):
         assert sorted(draw(labelled.orderBy(F.desc("week"), F.desc("acc_id"))).collect()) == first
 
 
+def test_training_sets_of_whole_accounts_never_train_on_a_validated_account(spark, odd_dir):
+    rows = survival_training_sets(survival_rows(spark, odd_dir), whole_accounts=True).toPandas()
+    validated = (rows.row_role == "valid").groupby([rows.fold, rows.acc_id])
+    assert (validated.any() == validated.all()).all() and (rows.row_role == "train").any()
+
+
 def test_the_sliced_rank_equals_a_window_over_the_whole_group(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5) AS class")
     ranked = ranking.with_random_rank(rows, ["id"], ["class"], 7, "test")

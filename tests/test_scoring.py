@@ -43,10 +43,11 @@ def test_key_problems_are_the_same_when_the_submissions_are_too_many_to_list(spa
 
 
 def test_labels_worked_out_by_hand(spark, tmp_path):
+    payments = {1: 1, 8: 2, 22: 4, 29: 8}
     folder = write_tables(
         tmp_path,
         activity_log=[{"acc_id": 1, "day": day} for day in (1, 2, 15, 28)],
-        payment_log=[{"acc_id": 1, "day": day, "amount_spent": paid} for day, paid in ((1, 1), (8, 2), (22, 4), (29, 8))],
+        payment_log=[{"acc_id": 1, "day": day, "amount_spent": paid} for day, paid in payments.items()],
         account_labels=[{"acc_id": 1, "survival_time": 40, "amount_spent": 0.5}],
     )
     survival = [(1, 1, 61, 56, 2), (1, 3, 47, 42, 1), (1, 4, 40, 35, 0)]

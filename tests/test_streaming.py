@@ -66,7 +66,7 @@ def test_a_single_file_is_streamed_in_batches_and_must_not_change(spark, tmp_pat
     rows = [{"acc_id": 1, "day": 20}, {"acc_id": 1, "day": 9}, {"acc_id": 1, "day": 2, "arrival_day": 15}]
     folder, output = write_tables(tmp_path / "in", activity_log=rows), str(tmp_path / "out")
     for _ in range(2):
-        assert list(map(tuple, weekly.stream_entry_week(spark, folder, output).collect())) == [(1, 2, 20, 1, 3, 3, False)]
+        assert weekly.stream_entry_week(spark, folder, output).collect() == [(1, 2, 20, 1, 3, 3, False)]
     assert len(finished_versions(tmp_path / "out" / "entry_stream" / "table")) == 3
 
     write_tables(folder, activity_log=rows[:1])
