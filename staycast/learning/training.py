@@ -98,12 +98,16 @@ class Training:
 
     @property
     def selected(self) -> tuple[str, ...]:
-        """The features that the fold models learn from, least important first; all if the selector found none."""
-        recipe = self.recipe
-        names = tuple(name for count, name in self.importances if count > recipe.min_splits)
-        if not names:
-            log.warning("No %s feature has over %d splits, so all are kept.", recipe.task.name, recipe.min_splits)
-        return names or tuple(name for _, name in self.importances)
+        """The features that the fold models learn from, least important first.
+
+        On little data the selector may stop before any feature has enough splits. Then those that it used
+        at all are kept, and failing that every feature.
+        """
+        for min_splits in (self.recipe.min_splits, 0):
+            if names := tuple(name for count, name in self.importances if count > min_splits):
+                return names
+            log.warning("No %s feature has over %d splits; keeping more.", self.recipe.task.name, min_splits)
+        return self.features.names
 
     def train(self, reuse: bool = True) -> dict[int, FoldModel]:
         """Fit and save the fold models side by side, with ``reuse`` only those not saved yet. Return those fitted."""

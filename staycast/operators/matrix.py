@@ -52,8 +52,9 @@ class FeatureMatrix:
 
     def values(self, names: Sequence[str]) -> Column:
         """Several features, as an array column of ``rows``."""
-        elements = ", ".join(f"features[{position}]" for position in self.positions(names))
-        return F.expr(f"cast(array({elements}) AS array<double>)")
+        positions = array_literal(self.positions(names), "int")
+        # The outer transform binds the array once. Named in the inner lambda, it would be rebuilt for each position.
+        return F.transform(F.array("features"), lambda row: F.transform(positions, lambda position: row[position]))[0]
 
     def select(self, names: Sequence[str]) -> FeatureMatrix:
         """Keep ``names``, in that order."""

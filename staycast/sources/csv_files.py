@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import quoted
 from staycast.session import concurrently
 from staycast.sources.schemas import TEST_SPLITS, Columns, ddl
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# How other tools spell a missing number, in any case.
+MISSING_NUMBERS = ("", "nan", "na", "n/a", "null", "none")
 
 
 def write_csv(rows: DataFrame, path: str, divided_by: Sequence[str] = (), **options: object) -> None:
@@ -34,18 +36,41 @@ def read_csv(spark: SparkSession, path: str, columns: Columns, **options: object
 
 
 def read_csv_by_header(spark: SparkSession, path: str, known: Columns) -> DataFrame:
-    """Read files whose header decides the columns. Only the types that are not ``known`` are inferred."""
-    found = spark.read.options(**DIALECT).csv(path)
-    if not set(found.columns) <= set(known):
-        found = spark.read.options(**DIALECT, inferSchema=True).csv(path)
-    return read_csv(spark, path, {name: known.get(name, inferred) for name, inferred in found.dtypes})
+    """Read another tool's files, whose header decides the columns. A malformed line fails the job.
+
+    A column that is not ``known`` is a double if it holds only numbers, and text otherwise.
+    """
+    texts = spark.read.options(**DIALECT, mode="FAILFAST").csv(path)
+    types = {name: known.get(name) for name in texts.columns}
+    if further := [name for name, sql_type in types.items() if sql_type is None]:
+        has_text = texts.agg(*[F.bool_or(_is_malformed(name, "double")) for name in further]).first()
+        types |= {name: "string" if is_text else "double" for name, is_text in zip(further, has_text)}
+
+    def typed(name: str) -> Column:
+        if types[name] == "string":
+            return F.col(quoted(name))
+        problem = F.raise_error(F.concat(F.lit(f"{path}: {name} must be {types[name]} but holds "), quoted(name)))
+        return F.when(_is_malformed(name, types[name]), problem).otherwise(_number(name, types[name])).alias(name)
+
+    return texts.select(*map(typed, types))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in a folder, in the layout of the ``log_lines`` table."""
-    encoded_name = F.regexp_replace("_metadata.file_name", re.escape("+"), "%2B")
+    # Spark gives the name as part of a URI, where a plus is not a space.
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return spark.read.text(folder).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.url_decode(encoded_name).alias("file_name"),
         F.col("value").alias("line_text"),
     )
+
+
+def _number(name: str, sql_type: str) -> Column:
+    """A text column as numbers. Data frames write a whole number as '12.0' if its column has gaps."""
+    text = F.col(quoted(name))
+    return (text if sql_type == "double" else F.regexp_replace(text, r"\.0*\z", "")).try_cast(sql_type)
+
+
+def _is_malformed(name: str, sql_type: str) -> Column:
+    return _number(name, sql_type).isNull() & ~F.lower(quoted(name)).isin(*MISSING_NUMBERS)

@@ -40,6 +40,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def first_file(spark: SparkSession, path: str, suffix: str) -> str | None:
     """Any one file at or below a path whose name ends in ``suffix``, found without listing them all."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     found = file_system.listFiles(location, True)
     while found.hasNext():
         if (name := str(found.next().getPath())).endswith(suffix):

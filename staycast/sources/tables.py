@@ -1,7 +1,7 @@
 """The input folder of a job.
 
-It holds each table as ``{table}.parquet``. Logs and labels may instead be CSV files with a header, named
-``{split}_{log}.csv`` and ``train_label.csv``. The output of the ingest job is an input folder too.
+It holds each table as ``{table}.parquet``. Logs, labels and forecasts may instead be CSV files with a header,
+named as in ``CSV_NAMES``. The output of the ingest job is an input folder too.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from staycast.sources.schemas import LOG_NAMES, SPLITS, TABLES, Columns, conform
 CSV_NAMES = {
     **{f"{log}_log": [f"{split}_{log}.csv" for split in SPLITS] for log in LOG_NAMES},
     "account_labels": ["train_label.csv"],
+    "submitted_forecasts": ["submitted_forecasts.csv"],
 }
 
 
@@ -33,7 +34,7 @@ def locate(spark: SparkSession, input_dir: str, table: str) -> list[str]:
     if files.exists(spark, f"{input_dir}/{table}.parquet"):
         return [f"{input_dir}/{table}.parquet"]
     folder = resolve(spark, input_dir)
-    for names in ([f"{table}.parquet"], CSV_NAMES.get(table, [f"{table}.csv"])):
+    for names in ([f"{table}.parquet"], CSV_NAMES.get(table, [])):
         paths = [f"{folder}/{name}" for name in names if files.exists(spark, f"{folder}/{name}")]
         if paths:
             return paths

@@ -102,7 +102,7 @@ def test_any_text_survives_the_trade_files(spark, tmp_path):
 
 
 def test_raw_csv_files_are_an_input_folder(spark, tmp_path):
-    (tmp_path / "train_payment.csv").write_text("day,acc_id,amount_spent,bonus\n3,1,0.5,2\n4,1,,3\n")
+    (tmp_path / "train_payment.csv").write_text("day,acc_id,amount_spent,bonus\n3,1,0.5,2\n4.0,1,nan,3\n4,1,N/A,NA\n")
     (tmp_path / "test2_payment.csv").write_text("acc_id,day,amount_spent,bonus\n2,8,1,0.5\n")
     (tmp_path / "train_label.csv").write_text("acc_id,survival_time,amount_spent\n1,64,0\n")
     weeks = by_key(payment_weekly(spark, str(tmp_path)), "split", "acc_id", "week")
@@ -113,6 +113,14 @@ def test_raw_csv_files_are_an_input_folder(spark, tmp_path):
     assert tuple(read_labels(spark, str(tmp_path)).first()) == (1, 64, 0.0)
 
 
+def test_a_malformed_number_in_a_raw_file_is_named(spark, tmp_path):
+    (tmp_path / "train_payment.csv").write_text("acc_id,day,amount_spent,shop\n1,7.5,1,web\n")
+    payments = read_log(spark, str(tmp_path), "payment")
+    assert dict(payments.dtypes)["shop"] == "string"
+    with pytest.raises(Exception, match="train_payment.csv: day must be int but holds 7.5"):
+        payments.collect()
+
+
 def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
     spark.sql("SELECT 1 AS acc_id, '3' AS day, 'train' AS split").write.parquet(str(tmp_path / "payment_log.parquet"))
     with pytest.raises(SchemaError, match="payment_log: day must be int but is string; amount_spent .* missing"):

@@ -32,6 +32,9 @@ def test_csv_files_and_tables_are_scored_alike(spark, odd_dir, tmp_path):
     (score,) = score_files(spark, str(tmp_path / "mine.csv"), str(tmp_path / "labels.csv")).collect()
     assert tuple(score) == ("mine.csv", 7, True, 0, pytest.approx(TOTAL))
 
+    with pytest.raises(FileNotFoundError, match="absent.csv does not exist"):
+        score_files(spark, str(tmp_path / "absent.csv"), str(tmp_path / "labels.csv"))
+
     scores = score_files(spark, f"{odd_dir}/submitted_forecasts.parquet", f"{odd_dir}/account_labels.parquet")
     assert_matches_sql(scores, scoring_sql.EXPECTED_PROFITS, odd_dir)
 
