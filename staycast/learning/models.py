@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import Model
@@ -28,6 +28,9 @@ from staycast.learning.settings import SURVIVAL, Boosting, Forest, Task
 from staycast.operators.ensemble import prediction_columns
 from staycast.operators.matrix import FeatureMatrix
 
+# The leaves that a classifier's tree should have room for even on a small sample.
+MIN_LEAVES = 6
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -120,11 +123,14 @@ class BoostedClassifier(FoldModel):
             asked = sample.rows.select("features", F.inline(answers))
             return _examples(asked, _with_question(F.col("features"), classes), F.col("label"))
 
+        def n_examples(sample: Sample) -> int:
+            paths = {bucket: dichotomies.path_to(index, len(classes)) for index, bucket in enumerate(classes)}
+            return sum(size * len(paths.get(bucket, ())) for bucket, size in sample.class_sizes.items())
+
         def curve(sample: Sample) -> LossCurve:
-            sizes = [sample.class_sizes.get(bucket, 0) for bucket in classes]
-            asked = sum(size * len(dichotomies.path_to(index, len(classes))) for index, size in enumerate(sizes))
             # A class that the training sample lacks has no probability, so its rows take the greatest loss.
-            unlearned = (sample.size - sum(sizes)) * -math.log(MIN_PROBABILITY)
+            n_unlearned = sum(size for bucket, size in sample.class_sizes.items() if bucket not in classes)
+            asked, unlearned = n_examples(sample), n_unlearned * -math.log(MIN_PROBABILITY)
 
             def losses(trees: GBTClassificationModel) -> list[float]:
                 # MLlib reports the mean deviance per question, which is twice the log loss.
@@ -133,6 +139,10 @@ class BoostedClassifier(FoldModel):
 
             return losses
 
+        # A row is one example per question, so leaves need that many times more, as far as the sample affords it.
+        wanted = settings.min_leaf_rows * math.ceil(math.log2(len(classes)))
+        affordable = max(settings.min_leaf_rows, n_examples(fold.train) // MIN_LEAVES)
+        settings = replace(settings, min_leaf_rows=min(wanted, affordable))
         trees, losses = boost(GBTClassifier, examples(fold.train), curve(fold.train), curve(fold.valid), settings, seed)
         return cls(trees, fold.names, classes, losses)
 

@@ -12,6 +12,7 @@ from staycast.operators import quality
 from staycast.operators.narrowing import narrow, profile_ranges
 from staycast.plans.features import shared_panel
 from staycast.session import concurrently
+from staycast.sources.feature_files import read_features
 from staycast.sources.outputs import Output
 from staycast.sources.schemas import ARRIVAL, conform
 from staycast.sources.tables import read_labels, read_log, read_logs, small_table
@@ -57,5 +58,10 @@ def narrow_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_d
 
 
 def narrow_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``narrow_tables`` for the five logs."""
+    """Write the five logs with the smallest numeric types that hold them, and return those types."""
     return narrow_tables(spark, {f"{name}_log": log for name, log in read_logs(spark, input_dir).items()}, output_dir)
+
+
+def narrow_features(spark: SparkSession, features_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a feature table as compact Parquet with one narrow column per feature, and return their types."""
+    return narrow_tables(spark, {"features": read_features(spark, features_dir).to_wide()}, output_dir)

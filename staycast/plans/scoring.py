@@ -23,7 +23,7 @@ def expected_profit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def score_files(spark: SparkSession, forecasts_path: str, labels_path: str) -> DataFrame:
-    """``expected_profit`` for two paths, each a Parquet table or CSV with a header.
+    """The expected profit of forecasts against labels, each a Parquet table or CSV with a header.
 
     Forecasts without a ``submission`` column are one submission, named after their path.
     """

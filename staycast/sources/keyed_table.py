@@ -41,8 +41,8 @@ class KeyedTable:
         """Insert or replace ``rows``, all or nothing. A ``change`` that was applied before is skipped."""
         if self.has_applied(change):
             return
-        versions = self.output.versions()
-        rows, live = rows.withColumn("table_version", F.lit(len(versions))), _since_snapshot(versions)
+        live = _since_snapshot(self.output.versions())
+        rows = rows.withColumn("table_version", F.lit(live[-1].number + 1 if live else 1))
         if len(live) >= self.compact_after:
             rows, change = self._newest(self._scan(live).unionByName(rows)), change + SNAPSHOT
         with self.output.publish(change) as folder:

@@ -8,7 +8,7 @@ import pytest
 from staycast.operators.matrix import FeatureMatrix, MissingFeatureError
 from staycast.operators.vocabulary import fit_vocabulary
 from staycast.plans import features, features_sql, panel_sql
-from staycast.plans.quality import narrow_tables, narrow_types
+from staycast.plans.quality import narrow_features, narrow_tables, narrow_types
 from staycast.plans.rollups import activity_weekly
 from staycast.sources.feature_files import read_components, read_features, read_manifest, write_features
 from staycast.sources.schemas import LOG_NAMES, SPLITS
@@ -24,6 +24,7 @@ from tests.helpers import (
     write_tables,
 )
 
+PACKED = "split string, acc_id bigint, week int, features array<double>"
 WORKED_WEEK = [
     {"acc_id": 1, "day": 1, "char_id": 10, "server": "aa", "playtime": 2.0, "game_money_change": -3.0, "fishing": 1.0},
     {"acc_id": 1, "day": 1, "char_id": 11, "server": "ab", "playtime": 4.0, "game_money_change": 1.0},
@@ -103,7 +104,7 @@ def test_the_panel_is_written_with_a_column_per_feature(spark, odd_dir, tmp_path
 def test_any_names_and_every_bit_of_the_values_survive_csv(spark, tmp_path, names):
     values = np.random.default_rng(0).normal(size=(3, len(names))) * [[1e-300], [1], [1e300]]
     rows = [(split, -(2**60), 4, row.tolist()) for split, row in zip(sorted(SPLITS), values)]
-    table = small_table(spark, rows, "split string, acc_id bigint, week int, features array<double>")
+    table = small_table(spark, rows, PACKED)
     write_features(FeatureMatrix(table, names), str(tmp_path), "csv")
     assert csv_rows(tmp_path)[0] == ["acc_id", "week", *names]
     stored = read_features(spark, str(tmp_path))
@@ -152,3 +153,10 @@ def test_any_table_can_be_narrowed(spark, tmp_path):
     types = ["tinyint", "smallint", "bigint", "bigint", "float", "double", "double"]
     assert {name: row.narrow_type for name, row in report.items()} == dict(zip(wide.columns, types))
     assert pq.read_table(current_version(tmp_path / "narrow") / "wide.parquet").column_names == wide.columns
+
+
+def test_a_written_feature_table_can_be_narrowed(spark, tmp_path):
+    table = small_table(spark, [("train", 1, 4, [0.5, 2.0])], PACKED)
+    write_features(FeatureMatrix(table, ("a.b", "c")), str(tmp_path / "features"), "parquet")
+    report = narrow_features(spark, str(tmp_path / "features"), str(tmp_path)).select("column_name", "narrow_type")
+    assert dict(report.collect()) == {"acc_id": "tinyint", "week": "tinyint", "a.b": "float", "c": "float"}
