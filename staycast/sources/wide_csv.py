@@ -20,6 +20,7 @@ from staycast.session import session_settings
 from staycast.sources import files
 from staycast.sources.csv_files import write_csv
 from staycast.sources.schemas import SchemaError
+from staycast.sources.tables import small_table
 
 # Options under which the CSV writer copies a single text column, and its name, to the file unchanged.
 # It does not if the text holds one of the reserved characters.
@@ -51,7 +52,10 @@ def write_wide_csv(matrix: FeatureMatrix, path: str) -> None:
 def read_wide_csv(spark: SparkSession, path: str, names_if_empty: tuple[str, ...] = ()) -> FeatureMatrix:
     """Read such files, taking the features from their header. Any other header or number of cells is an error."""
     first_file = files.first_file(spark, path, ".csv")
-    columns, header_lines = _read_header(spark, first_file) if first_file else ([*ROW, *names_if_empty], [])
+    if first_file is None:
+        no_rows = small_table(spark, [], "split string, acc_id bigint, week int, features array<double>")
+        return FeatureMatrix(no_rows, names_if_empty)
+    columns, header_lines = _read_header(spark, first_file)
     if columns[: len(ROW)] != ROW:
         raise SchemaError(f"{first_file}: the first columns must be {ROW}")
     names = tuple(columns[len(ROW) :])
