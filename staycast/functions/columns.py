@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,15 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row.
+
+    The optimizer moves a column's definition to where it is read. If that is inside a lambda, it is
+    computed again for every element, unless it is bound to a lambda variable as here.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def zeros(length: int) -> Column:
     """A constant array of ``length`` doubles that are all 0."""
     return F.array_repeat(F.lit(0.0), length)

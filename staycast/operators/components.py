@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import WEEKS
-from staycast.functions.columns import any_of, array_literal, zeros
+from staycast.functions.columns import any_of, array_literal, let, zeros
 from staycast.operators.matrix import FeatureMatrix, feature_name
 from staycast.operators.rollup import KEY
 from staycast.session import materialize
@@ -101,10 +101,12 @@ class Components:
 
     def extend_panel(self, histories: Histories) -> FeatureMatrix:
         """The panel behind ``histories``, with the account's scores appended to each of its rows."""
-        first, *later = WEEK_COLUMNS
-        scores = F.transform(
-            first, lambda value, position: self._score([value, *[F.col(week)[position] for week in later]], position)
-        )
+
+        def scores_of(weeks: Column) -> Column:
+            values = [weeks[week] for week in WEEK_COLUMNS]
+            return F.transform(values[0], lambda _, at: self._score([value[at] for value in values], at))
+
+        scores = let(F.struct(*WEEK_COLUMNS), scores_of)
         scored = self._checked(histories).with_week_arrays().select(*histories.owner, "weeks", scores.alias("scores"))
         rows = scored.select(*histories.owner, "scores", F.inline_outer("weeks"))
         features = F.concat("features", "scores").alias("features")

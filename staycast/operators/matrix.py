@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import array_literal, quoted
+from staycast.functions.columns import array_literal, let, quoted
 from staycast.session import materialize
 
 
@@ -53,8 +53,7 @@ class FeatureMatrix:
     def values(self, names: Sequence[str]) -> Column:
         """Several features, as an array column of ``rows``."""
         positions = array_literal(self.positions(names), "int")
-        # The outer transform binds the array once. Named in the inner lambda, it would be rebuilt for each position.
-        return F.transform(F.array("features"), lambda row: F.transform(positions, lambda position: row[position]))[0]
+        return let(F.col("features"), lambda features: F.transform(positions, lambda position: features[position]))
 
     def select(self, names: Sequence[str]) -> FeatureMatrix:
         """Keep ``names``, in that order."""

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether a job survives a thousand times the data."""
 
+import operator
 import re
+from itertools import accumulate
 
 import pytest
 
+from staycast.operators.components import Histories, fit_components
+from staycast.operators.panel import activity_measures, with_playstyle_ratios
 from staycast.operators.sampling import spend_training_sets, survival_training_sets
 from staycast.plans import components, ensembles, exploration, features, labels, quality, rollups, sampling, scoring
 from staycast.session import session_settings
-from staycast.sources.tables import read_logs
+from staycast.sources.tables import read_log, read_logs
 
 
 @pytest.fixture
@@ -78,3 +82,18 @@ def test_no_class_is_sorted_in_one_piece(spark, tiny_dir, plan_of):
     plan = plan_of(survival_training_sets(labels.survival_rows(spark, tiny_dir)))
     row_windows = [line for line in plan.splitlines() if "Window [" in line and "shuffle_key" in line]
     assert row_windows and all("slice#" in line for line in row_windows)
+
+
+def lambda_bodies(plan):
+    for start in re.finditer(r"lambdafunction\(", plan):
+        depths = accumulate((character == "(") - (character == ")") for character in plan[start.end() :])
+        yield plan[start.end() : start.end() + operator.indexOf(depths, -1)]
+
+
+def test_no_array_is_rebuilt_for_each_of_its_elements(spark, tiny_dir, plan_of):
+    measures = activity_measures(read_log(spark, tiny_dir, "activity"))
+    histories = Histories.of(measures).materialized()
+    table = fit_components(histories).extend_panel(histories)
+    for matrix in (table, table.select(table.names[::-1]), with_playstyle_ratios(measures)):
+        bodies = list(lambda_bodies(plan_of(matrix.rows)))
+        assert bodies and not [body for body in bodies if "filter(" in body or "concat(" in body]
