@@ -7,20 +7,23 @@ def _steps(cells: str, owner: str = "acc_id", fitted_on: str = "true") -> str:
     """The tables ``moments``, ``standardized``, ``loadings`` and ``scores`` of some panel cells.
 
     Squaring a covariance matrix until it settles leaves the projection onto its leading eigenvectors. The
-    loading is the column of that projection with the largest diagonal entry.
+    loading is the column of that projection with the largest diagonal entry. Squaring also magnifies float
+    errors, so the means are compensated: plain ones are enough to break a tie between eigenvalues.
     """
     return f"""
         WITH RECURSIVE series AS MATERIALIZED (
             SELECT {owner}, feature, w::INTEGER AS w, sum(if(week = w, feature_value, 0)) AS v
             FROM ({cells}), range(1, 5) AS weeks(w) GROUP BY ALL
+        ), means AS (
+            SELECT feature, w, favg(v) AS week_mean FROM series WHERE {fitted_on} GROUP BY ALL
         ), moments AS MATERIALIZED (
-            SELECT feature, w, avg(v) AS week_mean, if(min(v) = max(v), 0, stddev_pop(v)) AS week_stddev
-            FROM series WHERE {fitted_on} GROUP BY ALL
+            SELECT feature, w, week_mean, if(min(v) = max(v), 0, sqrt(favg((v - week_mean) ** 2))) AS week_stddev
+            FROM series JOIN means USING (feature, w) WHERE {fitted_on} GROUP BY ALL
         ), standardized AS MATERIALIZED (
             SELECT {owner}, feature, list(if(week_stddev = 0, 0, (v - week_mean) / week_stddev) ORDER BY w) AS z
             FROM series JOIN moments USING (feature, w) GROUP BY ALL
         ), covariances AS MATERIALIZED (
-            SELECT feature, [{", ".join(f"avg(z[{i}] * z[{j}])" for i in range(1, 5) for j in range(1, 5))}] AS c
+            SELECT feature, [{", ".join(f"favg(z[{i}] * z[{j}])" for i in range(1, 5) for j in range(1, 5))}] AS c
             FROM standardized WHERE {fitted_on} GROUP BY feature
         ), powers(feature, m, previous) AS (
             SELECT feature, [c[n + 1] + (n % 5 = 0)::DOUBLE FOR n IN range(16)], c FROM covariances
@@ -28,10 +31,10 @@ def _steps(cells: str, owner: str = "acc_id", fitted_on: str = "true") -> str:
             SELECT feature, [
                 list_sum([m[n // 4 * 4 + k + 1] * m[k * 4 + n % 4 + 1] FOR k IN range(4)]) / list_dot_product(m, m)
                 FOR n IN range(16)], m
-            FROM powers WHERE list_distance(m, previous) > 1e-10
+            FROM powers WHERE list_distance(m, previous) > 1e-8
         ), leading_columns AS (
             SELECT feature, arg_min(m[i * 4 + 1:i * 4 + 4], i) AS u FROM powers, range(4) AS columns(i)
-            WHERE list_distance(m, previous) <= 1e-10 AND m[i * 5 + 1] >= greatest(m[1], m[6], m[11], m[16]) - 1e-9
+            WHERE list_distance(m, previous) <= 1e-8 AND m[i * 5 + 1] >= greatest(m[1], m[6], m[11], m[16]) - 1e-9
             GROUP BY feature
         ), loadings AS MATERIALIZED (
             SELECT feature, [entry / sqrt(list_dot_product(u, u)) FOR entry IN u] AS loading FROM leading_columns
