@@ -66,6 +66,14 @@ def test_ties_go_to_the_largest_entry_of_the_earliest_week(covariance, loading):
     assert leading_vector(*np.linalg.eigh(covariance)) == pytest.approx(loading / np.linalg.norm(loading))
 
 
+def test_a_rare_feature_with_three_equal_weeks_keeps_its_tie(spark):
+    values = np.zeros((2_000, 4, 1))
+    for week, accounts in enumerate([22, 22, 19, 22]):
+        values[100 * week : 100 * week + accounts, week] = 1
+    loading = fit_components(histories_of(spark, values)).loadings[0]
+    assert loading == pytest.approx(np.array([2, -1, 0, -1]) / 6**0.5, abs=1e-9)
+
+
 def test_a_week_whose_variance_overflows_is_left_out(spark):
     histories = histories_of(spark, [[[1], [1e200], [0], [0]], [[3], [0], [0], [0]]])
     assert sorted(row.score for row in fit_components(histories).scores(histories).collect()) == pytest.approx([-1, 1])
