@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -71,21 +72,21 @@ OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and options and return a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="staycast", description="Churn and spend forecasting from game logs.")
+    parser = argparse.ArgumentParser(prog="staycast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         purpose = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=purpose.splitlines()[0], description=purpose, argument_default=argparse.SUPPRESS
@@ -101,9 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one of the jobs in ``modules`` and print the first rows of its result."""
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     name, shown, report_dir = options.pop("job"), options.pop("show"), options.pop("report_dir", None)
     if "budget" in options:
@@ -111,7 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"staycast {name}")
     try:
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
     except (FileNotFoundError, SchemaError, MissingFeatureError) as error:
         parser.exit(1, f"staycast {name}: {error}\n")
     if report_dir:

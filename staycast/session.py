@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -43,6 +48,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/staycast-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, unless it came as an archive, which Spark has sent already."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"{package.name}-code.zip"
+    if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
+        return
+    content, path = io.BytesIO(), f"{scratch_folder(spark)}/{name}"
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.uri(spark, path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -55,11 +55,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document to a new file."""
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and in full, as libraries other than Spark need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(json.dumps(content, ensure_ascii=False, indent=1).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document to a new file."""
+    write_bytes(spark, path, json.dumps(content, ensure_ascii=False, indent=1).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

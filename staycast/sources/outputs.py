@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staycast.session import scratch_folder
+from staycast.session import scratch_folder, session_settings
 from staycast.sources import files
 
 COMPLETE = "_COMPLETE"
@@ -104,6 +104,17 @@ def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, and release the shuffle files that took.
+
+    Like a checkpoint it outlives any executor. Unlike one, it is read only in the columns and parts that are
+    asked for, and Spark knows its true size when it chooses a join.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_table(rows, scratch_folder(spark), divided_by)
+
+
 def resolve(spark: SparkSession, path: str) -> str:
     """The current version's folder if ``path`` is an output of another job, else ``path`` itself."""
     versions = Output(spark, path).versions()
