@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
-from staycast.llm.dom import HEADINGS, Block, Page
+from staycast.llm.dom import HEADINGS, Block, Element, Page
 
 CONTENT = "content"
 # The parts of a page that HTML has elements for.
@@ -41,6 +41,8 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»')")
 _NUMBER = re.compile(r"\d")
 # Elements that only arrange the blocks of the container around them.
 _ARRANGING = frozenset("blockquote dd dl dt figure li ol p pre tbody thead tr ul".split()) | HEADINGS
+# Stands for the box of text that lies directly in its container.
+_BARE_TEXT = Element("text", 0, 0, "", False, False, None)
 _NOWHERE: frozenset[str] = frozenset()
 
 
@@ -55,25 +57,28 @@ def block_features(page: Page) -> list[list[str]]:
     after_headline = range(0 if headline is None else headline + 1, len(blocks))
     lead = next((place for place in after_headline if plain[place] and _is_prose(blocks[place])), None)
     story = _inside(page, None if None in (headline, lead) else _common_ancestor(page, headline, lead))
-    lead_tag = lead is not None and elements[elements[blocks[lead].element].box].tag
+    boxes = [elements[block.element].box for block in blocks]
+    boxes = [_BARE_TEXT if box == container else elements[box] for box, container in zip(boxes, containers)]
+    lead_tag = lead is not None and boxes[lead].tag
 
     described = []
     for place, block in enumerate(blocks):
-        box, around = elements[elements[block.element].box], parts[block.element]
-        order = "unknown" if headline is None else "before" if place < headline else "after" if place > headline else "at"
+        box, around = boxes[place], parts[block.element]
+        order = None if headline is None else (place > headline) - (place < headline)
         setting = ("content" if around else "unmarked") if plain[place] else "furniture"
         region = f"{core[block.element]:d}{story[block.element]:d}"
         beside_lead = lead is not None and containers[place] == containers[lead]
         links = f"links={round(3 * block.link_share)}"
         described.append([
             f"tag={box.tag}",
-            f"parent={elements[box.parent].tag}",
+            f"container={elements[containers[place]].tag}",
             *[f"within={part}" for part in sorted(around)],
             f"setting={setting}",
             f"{setting},headline={order}",
             f"{setting},region={region}",
             f"{setting},beside_lead={beside_lead},like_lead={box.tag == lead_tag}",
             f"region={region},tag={box.tag},named={bool(box.names)}",
+            f"tag={box.tag},named={bool(box.names)},like_lead={box.tag == lead_tag}",
             f"region={region},{links}",
             links,
             *_text_features(block.text),
@@ -120,12 +125,13 @@ def _is_prose(block: Block) -> bool:
 
 
 def _headline(page: Page) -> int | None:
-    """The heading that opens the page's title, else the longest within it, else the last top-level one."""
+    """The block that has most of the page's title, else the last top-level heading. Links and plain text rank last."""
     ranked = []
     for place, block in enumerate(page.blocks):
         tag = page.elements[page.elements[block.element].box].tag
-        if tag in HEADINGS and ((in_title := block.text in page.title) or tag == "h1"):
-            ranked.append((block.link_share < 0.5, in_title * len(block.text), -place if in_title else place, place))
+        shared = len(block.text) if block.text in page.title else 0
+        if tag == "h1" or (shared and tag in HEADINGS) or 2 * shared > len(page.title):
+            ranked.append((block.link_share < 0.5, tag in HEADINGS, shared, -place if shared else place, place))
     return max(ranked)[-1] if ranked else None
 
 

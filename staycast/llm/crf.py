@@ -29,7 +29,7 @@ class ChainModel:
         labels: Sequence[Sequence[int]],
         n_labels: int = 2,
         steps: int = 120,
-        shrinkage: float = 1.0,
+        shrinkage: float = 0.3,
     ) -> ChainModel:
         """Maximise the conditional likelihood of the labels, less ``shrinkage`` times half the squared weights."""
         names = sorted({name for chain in chains for position in chain for name in position})

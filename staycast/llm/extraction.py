@@ -6,6 +6,7 @@ A labelled page is HTML in which ``data-label="main"`` marks the elements that h
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable, Iterator
 from importlib import resources
 from itertools import compress, product
@@ -34,7 +35,7 @@ def starter_pages() -> list[str]:
 
 
 def train_extractor(
-    pages: DataFrame, labelled: Iterable[str] | None = None, max_pages: int = 64, max_page_bytes: int = 100_000
+    pages: DataFrame, labelled: Iterable[str] | None = None, max_pages: int = 24, max_page_bytes: int = 100_000
 ) -> ChainModel:
     """Learn from ``labelled`` pages, by default the starter pages, and from a sample of the ``html`` of ``pages``.
 
@@ -104,18 +105,31 @@ def _labelled(page: Page) -> Page:
 
 
 def _variants(page: Page) -> Iterator[Page]:
-    """A page with and without its telling tags, its telling names and the bulk of its article.
+    """A page as it is, restyled, and with a brief article; each with and without its telling tags and names.
 
     So the model learns to use each kind of evidence where the others are missing.
     """
     n_main = np.cumsum(_labels(page))
     brief = [block for block, main, count in zip(page.blocks, _labels(page), n_main) if not main or count <= 2]
-    for no_tags, no_names, blocks in product((False, True), (False, True), (page.blocks, brief)):
+    versions = page, _restyled(page), page._replace(blocks=brief)
+    for version, no_tags, no_names in product(versions, (False, True), (False, True)):
         elements = [
             element._replace(
                 tag="div" if no_tags and element.tag in PART_OF_TAG else element.tag,
                 names="x" if no_names and element.names else element.names,
             )
-            for element in page.elements
+            for element in version.elements
         ]
-        yield Page(page.title, elements, blocks)
+        yield version._replace(elements=elements)
+
+
+def _restyled(page: Page) -> Page:
+    """The page with its article's blocks cut short here and there, and its paragraphs in other elements."""
+    draw, elements, blocks = random.Random(page.title), list(page.elements), list(page.blocks)
+    for place, block in compress(enumerate(page.blocks), _labels(page)):
+        element = elements[block.element]
+        if element.tag == "p":
+            tag, length = draw.choice(["p", "div", "li", "h2", "blockquote", None]), draw.choice([8, 30, None, None])
+            elements[block.element] = element._replace(tag=tag or "p")
+            blocks[place] = block._replace(text=block.text[:length], element=block.element if tag else element.parent)
+    return Page(page.title, elements, blocks)
