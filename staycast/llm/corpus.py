@@ -11,8 +11,6 @@ from staycast.sources.outputs import stored
 
 # What identifies a document. The hash tells apart different texts that share an id.
 DOCUMENT = ("doc_id", "text_hash")
-# The tasks that one key's rows are spread over in a salted join.
-SALTS = 256
 
 
 def read_corpus(spark: SparkSession, input_dir: str, table: str = "documents") -> DataFrame:
@@ -37,17 +35,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a table with a row or a few per ``key``, even if one key holds most of the rows.
-
-    The rows of a key are dealt over ``SALTS`` tasks by their ``spread_by`` columns. The key's partner is
-    copied only to the salts that occur, so rare keys are not multiplied.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    partners = salted.select(key, "salt").distinct().join(per_key, key)
-    return salted.join(partners, [key, "salt"], how).drop("salt")
-
-
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for the ``rejected`` documents."""
     return join_on(_wrapped(docs), rejected.select(*DOCUMENT), DOCUMENT, "left_anti").select("row.*")

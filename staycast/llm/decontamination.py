@@ -178,7 +178,8 @@ def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _entries(words: Column, length: int) -> Column:
     """Stretches of ``length`` words that cover an item. The last reaches back so as not to be shorter."""
-    starts, latest = F.sequence(F.lit(0), F.size(words) - 1, F.lit(length)), F.greatest(F.size(words) - length, F.lit(0))
+    starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(length))
+    latest = F.greatest(F.size(words) - length, F.lit(0))
     return F.transform(starts, lambda start: F.slice(words, F.least(start, latest) + 1, length))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import let
-from staycast.llm.corpus import DOCUMENT, identified, join_on, kept_once, salted_join
+from staycast.llm.corpus import DOCUMENT, identified, join_on, kept_once
+from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 # A chunk may end after a full stop or a line break.

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, SpanHasher, portions, ranges, run_heads
 from staycast.llm.batches import Columns, map_batches, map_texts
-from staycast.llm.corpus import DOCUMENT, identified, join_on, salted_join
+from staycast.llm.corpus import DOCUMENT, identified, join_on
 from staycast.llm.run_index import MAX_SYMBOLS, RunIndex
+from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 _PLACE = (*DOCUMENT, "start")
@@ -46,7 +47,8 @@ class RepeatSearch:
     @property
     def seed_lengths(self) -> list[int]:
         """Ever longer seeds for crowded fragments. The last is the whole window, which nothing can crowd."""
-        return sorted({math.ceil(self.min_length / 3), self.min_length + 1 - math.isqrt(self.min_length), self.min_length})
+        window = self.min_length
+        return sorted({math.ceil(window / 3), window + 1 - math.isqrt(window), window})
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

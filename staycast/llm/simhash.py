@@ -24,7 +24,8 @@ from xxhash import xxh64_intdigest
 from staycast.llm.arrays import Ragged
 from staycast.llm.batches import Columns, map_batches, map_texts
 from staycast.llm.components import connected_components, smallest_reachable
-from staycast.llm.corpus import DOCUMENT, identified, kept_once, salted_join
+from staycast.llm.corpus import DOCUMENT, identified, kept_once
+from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 
@@ -94,7 +95,8 @@ def tiles_of(distinct: DataFrame, settings: SimHash) -> DataFrame:
         for number, mask in enumerate(lane_masks(settings.radius, n_lanes))
     ]
     ordered = (
-        distinct.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(lanes)).alias("lane"))
+        distinct.withColumn("lane", F.explode(F.array(lanes)))
+        .withColumn("ones", F.bit_count("fingerprint"))
         .repartitionByRange("lane", "ones", "fingerprint")
         .sortWithinPartitions("lane", "ones", "fingerprint")
         .withColumn("place", F.monotonically_increasing_id())

@@ -43,7 +43,8 @@ def write_token_files(
     shards_uri = files.uri(spark, f"{folder}/shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        task, remaining = TaskContext.get().partitionId(), in_portions(batches, "text", min(ENCODING_BYTES, shard_tokens))
+        task = TaskContext.get().partitionId()
+        remaining = in_portions(batches, "text", min(ENCODING_BYTES, shard_tokens))
         for part, first in zip(count(), remaining):
             name, encoder = f"{task:06d}-{part:04d}-{uuid.uuid4().hex[:12]}.bin", tokenizer.encoder
             shard = ShardWriter(f"{shards_uri}/{name}", encoder.dtype)

@@ -50,7 +50,8 @@ class ShardWriter:
         index_start = self.n_tokens * self._dtype.itemsize
         with self._file as file:
             file.write(boundaries + EliasFano.encode((doc_ids - doc_ids[:1]).view(np.uint64)).to_bytes())
-            file.write(_FOOTER.pack(index_start, index_start + len(boundaries), first or 0, self._dtype.itemsize, MAGIC))
+            starts = index_start, index_start + len(boundaries)
+            file.write(_FOOTER.pack(*starts, first or 0, self._dtype.itemsize, MAGIC))
         return first, last
 
 

@@ -9,14 +9,16 @@ training. Nothing is divided by length, since one insult makes a long text as to
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, tally
-from staycast.llm.batches import map_batches, map_texts
+from staycast.llm.batches import Columns, map_batches, map_texts
 from staycast.llm.corpus import identified, without
 from staycast.llm.factorization import FactorizationMachine, Fitting
 from staycast.llm.words import Words
@@ -73,11 +75,11 @@ def train_toxicity_model(
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64(F.lit(fitting.seed), "doc_id")).limit(max_rows)
     labelled = identified(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    examples = map_texts(labelled, lambda texts: {"terms": _distinct(_term_hashes(texts)).to_lists()}, "terms array<int>")
+    examples = map_texts(labelled, _term_sets, "terms array<int>")
     examples = stored(examples.distinct())
     terms = _telling_terms(examples, max_terms, min_evidence)
 
-    def narrow(batches):
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             features = _numbered(Ragged.of_arrow(batch["terms"]), terms).to_lists()
             yield {"text_hash": batch["text_hash"], "toxic": batch["toxic"], "features": features}
@@ -109,6 +111,10 @@ def _term_hashes(texts: Ragged) -> list[Ragged]:
     return [Ragged(part.values & _TERM_MASK, part.offsets) for part in parts]
 
 
+def _term_sets(texts: Ragged) -> Columns:
+    return {"terms": _distinct(_term_hashes(texts)).to_lists()}
+
+
 def _distinct(parts: list[Ragged]) -> Ragged:
     pairs, _ = tally(np.concatenate([part.owners << 32 | part.values for part in parts]))
     return Ragged.of_owners(pairs & _TERM_MASK, pairs >> 32, len(parts[0]))

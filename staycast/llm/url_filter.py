@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import any_of, array_literal, named
-from staycast.llm.corpus import join_on, or_empty, salted_join
+from staycast.llm.corpus import join_on, or_empty
+from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 ALLOW, BLOCK = "allow", "block"
