@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,12 +24,13 @@ ENCODING_BYTES = 4 << 20
 # Longer pre-tokens hardly ever come twice, and are not worth remembering.
 SHORT_BYTES = 32
 _REMEMBERED = 1 << 19
-_ENCODED_AT_ONCE = 4_096
+# From this code point on there are letters that compose with their neighbours.
+_ALPHABETS_END = 0x1100
 
 _SPACE, _BREAK, _SOLID, _ALPHANUMERIC, _STOP = 1, 2, 4, 8, 16
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _MAY_OPEN_SPACE = b"\xc2\xe1\xe2\xe3"
-_PROBE = "It's 2,024.5 o'clock:  yes!?\n\nNo.\nCafé ÀΣ,\tx\r\n  y  z 中文. end \n"
+_PROBE = "It's 2,024.5 o'clock:  yes!?\n\nNo.\nCafé ÀΣ,\tx\r\n  y \N{NO-BREAK SPACE}z 中文. camelCaseURL end \n"
 
 
 class PreTokens(NamedTuple):
@@ -57,7 +58,12 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kinds = _byte_kinds(bytes(token.encode()[0] for token in added))
         self._known: dict[bytes, bytes] = {}
-        self._check_boundaries(_PROBE + "".join(f"a\n\n{token} b  {token}{token}.\n" for token in added))
+        probe = _PROBE + "".join(f"a\n\n{token} b  {token}{token}.\n" for token in added)
+        self._spelling = _letter_spelling(self._tokenizer)
+        if not self._agrees_on(probe):
+            self._spelling = {}
+            if not self._agrees_on(probe):
+                raise ValueError("This tokenizer merges across white space or punctuation, which is not supported.")
 
     def pre_tokens(self, texts: Ragged) -> PreTokens:
         """Cut UTF-8 texts into pre-tokens."""
@@ -75,7 +81,7 @@ class Encoder:
 
     def count(self, pre_tokens: Sequence[bytes]) -> list[int]:
         """The number of pieces in each pre-token."""
-        return [len(encoding) for encoding in self._encodings(pre_tokens)]
+        return [len(ids) for ids in self._encode(pre_tokens)]
 
     def ids(self, pre_tokens: PreTokens, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
@@ -89,8 +95,8 @@ class Encoder:
         pre_tokens = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, pre_tokens))
         missing = [position for position, ids in enumerate(found) if ids is None]
-        for position, encoding in zip(missing, self._encodings([pre_tokens[position] for position in missing])):
-            found[position] = np.array(encoding.ids, self.dtype).tobytes()
+        for position, ids in zip(missing, self._encode([pre_tokens[position] for position in missing])):
+            found[position] = array(self.dtype.char, ids).tobytes()
             if len(pre_tokens[position]) <= SHORT_BYTES:
                 self._known[pre_tokens[position]] = found[position]
         if len(self._known) > _REMEMBERED * 5 // 4:
@@ -98,14 +104,19 @@ class Encoder:
                 self._known.popitem()
         return found
 
-    def _encodings(self, pre_tokens: Sequence[bytes]) -> Iterator:
-        for some in batched(map(decoded, pre_tokens), _ENCODED_AT_ONCE):
-            yield from self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    def _encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
+        """A plain word is known to be one pre-token, so it goes straight to the model, at a third of the cost."""
+        merge, letters = self._tokenizer.model.tokenize, frozenset(map(chr, self._spelling)) - {" "}
+        for text in map(decoded, pre_tokens):
+            if (word := text.removeprefix(" ")) and letters.issuperset(word):
+                yield [piece.id for piece in merge(text.translate(self._spelling))]
+            else:
+                yield self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _check_boundaries(self, probe: str) -> None:
+    def _agrees_on(self, probe: str) -> bool:
         in_parts = self.ids(self.pre_tokens(Ragged.of_lists([probe.encode()], np.uint8)), 0)
-        if in_parts.values[:-1].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
-            raise ValueError("This tokenizer merges across white space or punctuation, which is not supported.")
+        self._known.clear()
+        return in_parts.values[:-1].tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
 
 
 @dataclass(frozen=True)
@@ -140,6 +151,18 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands a leading space and each alphabetic letter to its model, found by asking it."""
+
+    def handed_on(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    contexts = {ord(" "): " a"} | {point: f"a{chr(point)}a" for point in range(_ALPHABETS_END) if chr(point).isalpha()}
+    parts = {point: handed_on(context) for point, context in contexts.items()}
+    return {point: one[0].removesuffix("a").removeprefix("a") for point, one in parts.items() if len(one) == 1}
+
+
 def _byte_kinds(added_token_starts: bytes) -> np.ndarray:
     """Flags per byte. A solid byte opens neither white space nor an added token."""
     kinds = np.zeros(256, np.uint8)
