@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from contextlib import closing
 from typing import Any, NamedTuple
 
@@ -55,6 +56,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name in ``parent``. That folder alone is removed when the application ends."""
+    folder = f"{parent}/staycast-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme and in full, as libraries other than Spark need it."""
     file_system, location = _locate(spark, path)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staycast.session import scratch_folder, session_settings
+from staycast.session import scratch_folder, session_settings, shared_folder
 from staycast.sources import files
 
 COMPLETE = "_COMPLETE"
@@ -104,15 +104,20 @@ def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, and release the shuffle files that took.
+def temporary_table(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, which lasts as long as the application.
 
     Like a checkpoint it outlives any executor. Unlike one, it is read only in the columns and parts that are
     asked for, and Spark knows its true size when it chooses a join.
     """
     spark = rows.sparkSession
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return write_table(rows, scratch_folder(spark), divided_by)
+    return write_table(rows, f"{files.make_temporary_folder(spark, shared_folder(spark))}/rows", divided_by)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """A ``temporary_table`` whose shuffle files are released at once. For jobs that run one step at a time."""
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return temporary_table(rows)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
