@@ -48,7 +48,7 @@ def map_texts(
         for batch in in_portions(batches, "text", portion_bytes):
             columns = work(Ragged.of_arrow(batch["text"]))
             others = batch.drop_columns("text")
-            others = others.take(columns["owner"]) if "owner" in columns else others
+            others = others.take(pa.array(columns["owner"], pa.int64())) if "owner" in columns else others
             yield {**dict(zip(others.column_names, others.columns)), **columns}
 
     schema = StructType([*carried, *StructType.fromDDL(added)])
