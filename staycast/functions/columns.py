@@ -40,11 +40,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def zeros(length: int) -> Column:
-    """A constant array of ``length`` doubles that are all 0."""
-    return F.array_repeat(F.lit(0.0), length)
-
-
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, with null in the columns that one of them lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import WEEKS
-from staycast.functions.columns import any_of, array_literal, let, zeros
-from staycast.operators.matrix import FeatureMatrix, feature_name
+from staycast.functions.columns import any_of, array_literal, let
+from staycast.operators.matrix import FeatureMatrix, SparseMatrix, densified, feature_name
 from staycast.operators.rollup import KEY
 from staycast.session import materialize
 
@@ -27,14 +27,14 @@ TIE = 1e-9
 
 @dataclass(frozen=True)
 class Histories:
-    """A panel with each account's rows gathered in ``weeks``: at most one per split and week."""
+    """A sparse panel with each account's rows gathered in ``weeks``: at most one per split and week."""
 
     rows: DataFrame
     owner: tuple[str, ...]
     names: tuple[str, ...]
 
     @classmethod
-    def of(cls, panel: FeatureMatrix, owner: tuple[str, ...] = ("acc_id",)) -> Histories:
+    def of(cls, panel: SparseMatrix, owner: tuple[str, ...] = ("acc_id",)) -> Histories:
         """Gather a panel by account. Splits are pooled unless ``split`` is part of ``owner``."""
         week = F.struct(*[column for column in panel.rows.columns if column not in owner])
         return cls(panel.rows.groupBy(*owner).agg(F.collect_list(week).alias("weeks")), owner, panel.names)
@@ -47,26 +47,33 @@ class Histories:
         """Keep the accounts that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_week_arrays(self) -> DataFrame:
-        """Add one feature array per week: the sum of the account's rows of that week, or zeros."""
-        weeks = {column: self._week_array(week) for column, week in zip(WEEK_COLUMNS, WEEKS)}
-        return self.rows.withColumns(weeks)
+    def courses(self) -> Column:
+        """A map from feature positions to the account's four weekly values, summed over its splits.
+
+        It has the features that are not 0 in some week, and always the first, by which accounts can be counted.
+        """
+
+        def add(known: Column, row: Column) -> Column:
+            def added(_: Column, course: Column, value: Column) -> Column:
+                earlier = [F.coalesce(course[name], F.lit(0.0)) for name in WEEK_COLUMNS]
+                sums = [F.when(row["week"] == week, old + value).otherwise(old) for week, old in zip(WEEKS, earlier)]
+                return F.when(value.isNull(), course).otherwise(_course(sums))
+
+            return F.map_zip_with(known, row["features"], added)
+
+        # Splits are added in a fixed order, so that rounding never differs between two runs.
+        in_order = F.array_sort("weeks", _by_split) if "split" not in self.owner else F.col("weeks")
+        return F.aggregate(in_order, F.create_map(F.lit(0), _course([F.lit(0.0)] * len(WEEKS))), add)
 
     def series(self) -> DataFrame:
-        """One row per account and feature ``position``, with a column per week."""
-        first, *later = WEEK_COLUMNS
-        cells = self.with_week_arrays().select(*self.owner, *later, F.posexplode_outer(first).alias("position", first))
-        return cells.selectExpr(*self.owner, "position", first, *[f"{week}[position] AS {week}" for week in later])
+        """One row per account and ``position`` in its ``courses``, with a column per week."""
+        cells = self.rows.select(*self.owner, F.explode(self.courses()).alias("position", "course"))
+        return cells.select(*self.owner, "position", "course.*")
 
     def nonzero_series(self) -> DataFrame:
-        """The series that are not 0 throughout. Most are, since most features are rare categories."""
+        """The series that are not 0 throughout."""
         return self.series().where(any_of(F.col(week) != 0 for week in WEEK_COLUMNS))
 
-    def _week_array(self, week: int) -> Column:
-        rows = F.filter("weeks", lambda row: row["week"] == week)["features"]
-        summed = F.aggregate(F.sort_array(rows), zeros(len(self.names)), _add_arrays)
-        return F.when(F.size(rows) == 1, rows[0]).otherwise(summed)
-
 
 @dataclass(frozen=True, eq=False)
 class Components:
@@ -85,38 +92,42 @@ class Components:
 
     def standardize(self, histories: Histories) -> DataFrame:
         """One row per account and feature with the z-score of each week; 0 in a constant week."""
-        position = F.col("position")
+        position, everywhere = F.col("position"), F.sequence(F.lit(0), F.lit(len(self.names) - 1))
+        courses = let(self._checked(histories).courses(), lambda known: F.transform(everywhere, lambda at: known[at]))
+        series = histories.rows.select(*histories.owner, F.posexplode(courses).alias("position", "course"))
+        values = [F.coalesce(F.col("course")[column], F.lit(0.0)) for column in WEEK_COLUMNS]
         scores = [
-            ((F.col(column) - _lookup(mean, position)) * _lookup(scale, position)).alias(f"z{week}")
-            for week, column, mean, scale in zip(WEEKS, WEEK_COLUMNS, self.means.T, _inverse(self.deviations).T)
+            ((value - _lookup(mean, position)) * _lookup(scale, position)).alias(f"z{week}")
+            for week, value, mean, scale in zip(WEEKS, values, self.means.T, _inverse(self.deviations).T)
         ]
-        feature = feature_name(self.names).alias("feature")
-        return self._checked(histories).series().select(*histories.owner, feature, *scores)
+        return series.select(*histories.owner, feature_name(self.names).alias("feature"), *scores)
 
     def scores(self, histories: Histories) -> DataFrame:
         """One row per account and feature with its component score."""
-        score = self._score([F.col(week) for week in WEEK_COLUMNS], F.col("position"))
-        feature = feature_name(self.score_names).alias("feature")
-        return self._checked(histories).series().select(*histories.owner, feature, score.alias("score"))
+        score = F.posexplode(self._scores(histories)).alias("position", "score")
+        cells = histories.rows.select(*histories.owner, score)
+        return cells.select(*histories.owner, feature_name(self.score_names).alias("feature"), "score")
 
     def extend_panel(self, histories: Histories) -> FeatureMatrix:
-        """The panel behind ``histories``, with the account's scores appended to each of its rows."""
+        """The panel behind ``histories``, with the account's scores appended to each of its rows.
 
-        def scores_of(weeks: Column) -> Column:
-            values = [weeks[week] for week in WEEK_COLUMNS]
-            return F.transform(values[0], lambda _, at: self._score([value[at] for value in values], at))
-
-        scores = let(F.struct(*WEEK_COLUMNS), scores_of)
-        scored = self._checked(histories).with_week_arrays().select(*histories.owner, "weeks", scores.alias("scores"))
+        Only here do rows become dense, since even a feature that is always 0 has a score.
+        """
+        scored = histories.rows.select(*histories.owner, "weeks", self._scores(histories).alias("scores"))
         rows = scored.select(*histories.owner, "scores", F.inline_outer("weeks"))
-        features = F.concat("features", "scores").alias("features")
+        features = F.concat(densified(F.col("features"), len(self.names)), "scores").alias("features")
         return FeatureMatrix(rows.select(*KEY, features), (*self.names, *self.score_names))
 
-    def _score(self, weeks: list[Column], position: Column) -> Column:
-        """The score of the feature at ``position``, with the standardising folded into its weights."""
+    def _scores(self, histories: Histories) -> Column:
+        """An account's score of every feature, with the standardising folded into weights and intercepts."""
         weights = self.loadings * _inverse(self.deviations)
-        intercept = _lookup(0.0 - (weights * self.means).sum(axis=1), position)
-        return sum((value * _lookup(weight, position) for value, weight in zip(weeks, weights.T)), intercept)
+        intercepts = array_literal((0.0 - (weights * self.means).sum(axis=1)).tolist(), "double")
+
+        def weighted(position: Column, course: Column) -> Column:
+            return sum(course[week] * _lookup(weight, position) for week, weight in zip(WEEK_COLUMNS, weights.T))
+
+        sums = densified(F.transform_values(self._checked(histories).courses(), weighted), len(self.names))
+        return F.zip_with(intercepts, sums, lambda intercept, total: intercept + total)
 
     def _checked(self, histories: Histories) -> Histories:
         if histories.names != self.names:
@@ -150,16 +161,14 @@ def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
     """Weekly means and population covariances per feature, with exact zeros for a constant week.
 
     Spark aggregates the series that are not all zero, and the zeros are added in closed form. The first
-    feature keeps its zeros, so that its count is the number of accounts. A week whose variance overflows
-    counts as constant, so that one absurd value cannot spoil every account's score.
+    feature keeps its zeros, so that its count is the number of accounts. Values so large that their
+    variance overflows are an error.
     """
     size = len(WEEK_COLUMNS)
     means, covariances = np.zeros((len(histories.names), size)), np.zeros((len(histories.names), size, size))
     pairs = list(combinations_with_replacement(WEEK_COLUMNS, 2))
-    counted = (F.col("position") == 0) | any_of(F.col(week) != 0 for week in WEEK_COLUMNS)
     summaries = (
         histories.series()
-        .where(counted)
         .groupBy("position")
         .agg(
             F.count("*").alias("n"),
@@ -179,8 +188,10 @@ def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
         covariance[upper] = covariance[upper[::-1]] = triangle
         with np.errstate(over="ignore", invalid="ignore"):
             covariance = share * (covariance + (1 - share) * np.outer(mean, mean))
-        varies = ((low != high) | ((high != 0) & (n < accounts))) & np.isfinite(covariance.diagonal())
-        means[position] = np.nan_to_num(share * mean)
+        if not np.isfinite(covariance).all():
+            raise OverflowError(f"{histories.names[position]} has values too large for their variance to be computed.")
+        varies = (low != high) | ((high != 0) & (n < accounts))
+        means[position] = share * mean
         covariances[position] = np.where(np.outer(varies, varies), covariance, 0.0)
     return means, covariances
 
@@ -193,5 +204,9 @@ def _inverse(deviations: np.ndarray) -> np.ndarray:
     return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
 
 
-def _add_arrays(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
+def _course(values: list[Column]) -> Column:
+    return F.struct(*[value.alias(week) for value, week in zip(values, WEEK_COLUMNS)])
+
+
+def _by_split(left: Column, right: Column) -> Column:
+    return (left["split"] > right["split"]).cast("int") - (left["split"] < right["split"]).cast("int")

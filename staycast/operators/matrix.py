@@ -1,10 +1,11 @@
-"""Tables with hundreds of features, held in one array column."""
+"""Tables with hundreds of features, held in one column: an array, or a map of those that are not 0."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ class MissingFeatureError(LookupError):
 
 
 @dataclass(frozen=True)
-class FeatureMatrix:
-    """Rows of key columns and a ``features`` array of doubles, with the names of its elements.
+class NamedFeatures:
+    """Rows of key columns and a ``features`` column, with the name that belongs to each position in it.
 
     Spark plans and compiles a handful of columns far faster than 1,500. And since the names are data and
     not identifiers, they may hold any character and differ only in case, as category values do.
@@ -46,6 +47,47 @@ class FeatureMatrix:
             raise MissingFeatureError(f"The feature table lacks {missing}")
         return [index[name] for name in names]
 
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def materialized(self) -> Self:
+        """The same matrix, computed once for several readers."""
+        return replace(self, rows=materialize(self.rows))
+
+
+class SparseMatrix(NamedFeatures):
+    """``features`` maps the positions of the values that are not 0 to those values.
+
+    Most features are rare categories, so this is the form that is shuffled and stored between steps.
+    """
+
+    def value(self, name: str) -> Column:
+        """One feature, as a column of ``rows``."""
+        return F.coalesce(F.try_element_at("features", F.lit(self.positions([name])[0])), F.lit(0.0))
+
+    def extend(self, names: Sequence[str], cells: Column) -> SparseMatrix:
+        """Append the features ``names``. ``cells`` has a ``key``, counted from 0 among them, and a ``value`` each."""
+        present = F.filter(cells, lambda entry: entry["key"].isNotNull() & (entry["value"] != 0))
+        added = F.transform(present, lambda entry: cell(entry["key"] + len(self.names), entry["value"]))
+        features = F.map_concat("features", F.map_from_entries(added))
+        return SparseMatrix(self.rows.withColumn("features", features), (*self.names, *names))
+
+    def dense(self) -> FeatureMatrix:
+        """The same features with their zeros."""
+        features = densified(F.col("features"), len(self.names))
+        return FeatureMatrix(self.rows.withColumn("features", features), self.names)
+
+    def to_long(self, start: int = 0) -> DataFrame:
+        """One row per key and feature that is not 0, from position ``start`` on, with its name as ``feature``."""
+        cells = self.rows.select(*self.keys, F.explode_outer("features").alias("position", "feature_value"))
+        feature = feature_name(self.names).alias("feature")
+        return cells.where(F.col("position") >= start).select(*self.keys, feature, "feature_value")
+
+
+class FeatureMatrix(NamedFeatures):
+    """``features`` is an array of doubles with an element for every name."""
+
     def value(self, name: str) -> Column:
         """One feature, as a column of ``rows``."""
         return F.col("features")[self.positions([name])[0]]
@@ -65,13 +107,10 @@ class FeatureMatrix:
         """Append the features ``names``, given as an array of doubles."""
         return FeatureMatrix(self.rows.withColumn("features", F.concat("features", values)), (*self.names, *names))
 
-    def where(self, condition: Column) -> FeatureMatrix:
-        """Keep the rows that meet a condition."""
-        return FeatureMatrix(self.rows.where(condition), self.names)
-
-    def materialized(self) -> FeatureMatrix:
-        """The same matrix, computed once for several readers."""
-        return FeatureMatrix(materialize(self.rows), self.names)
+    def sparse(self) -> SparseMatrix:
+        """The same features without their zeros."""
+        cells = F.filter(numbered(F.col("features")), lambda entry: entry["value"] != 0)
+        return SparseMatrix(self.rows.withColumn("features", F.map_from_entries(cells)), self.names)
 
     def cells(self) -> DataFrame:
         """One row per key and feature, with its ``position`` and ``feature_value``."""
@@ -93,6 +132,30 @@ def feature_name(names: Sequence[str]) -> Column:
     return array_literal(names, "string")[F.col("position")]
 
 
+def cell(key: Column, value: Column) -> Column:
+    """An entry of a sparse row."""
+    return F.struct(key.alias("key"), value.alias("value"))
+
+
+def numbered(values: Column, first: Column | int = 0) -> Column:
+    """The elements of an array as cells, with keys counted from ``first``."""
+    return F.transform(values, lambda value, position: cell(position + first, value))
+
+
+def densified(sparse: Column, width: int) -> Column:
+    """A map from positions to doubles as an array, made by filling the gaps between its entries with zeros."""
+
+    def filled(keys: Column, values: Column) -> Column:
+        def up_to(value: Column, n: Column) -> Column:
+            gap = keys[n] - F.coalesce(F.get(keys, n - 1), F.lit(-1)) - 1
+            return F.array_append(F.array_repeat(F.lit(0.0), gap), value)
+
+        return F.slice(F.flatten(F.transform(values, up_to)), 1, width)
+
+    cells = F.array_append(F.sort_array(F.map_entries(sparse)), cell(F.lit(width), F.lit(0.0)))
+    return let(cells, lambda ordered: let(ordered["key"], lambda keys: filled(keys, ordered["value"])))
+
+
 def count_nonzero(values: Column) -> Column:
     """How many elements of an array of doubles are not 0."""
     return F.size(F.array_remove(values, 0.0))

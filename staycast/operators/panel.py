@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import LAST_WEEK, WEEKS, in_window, week_of
-from staycast.functions.columns import array_literal, named, quoted, zeros
-from staycast.functions.numeric import ratio
-from staycast.operators.matrix import FeatureMatrix
+from staycast.functions.columns import array_literal, let, named, quoted, union_by_name
+from staycast.functions.numeric import is_finite, ratio
+from staycast.operators.matrix import SparseMatrix, cell, numbered
 from staycast.operators.rollup import (
     ACTIVITY,
-    INDICATOR_STATISTICS,
     KEY,
     ROLLUPS,
     STATISTICS,
     Rollup,
     as_features,
     count_distinct_ids,
+    indicator_statistics,
 )
 from staycast.operators.vocabulary import Vocabulary
 from staycast.sources.schemas import TEST_SPLITS, TRAIN
+from staycast.sources.tables import small_table
 
 PLAYTIME = "act_playtimesum"
+RATIO_PREFIX = "derive"
 ENTRY_FLAGS = tuple(f"enter_week{week}" for week in WEEKS)
 # The statistics of the four measures that the activity log reports directly.
 ACTIVITY_MEASURES = tuple(
@@ -36,6 +40,15 @@ ACTIVITY_MEASURES = tuple(
 Wanted = Callable[[str], bool]
 
 
+class Indicator(NamedTuple):
+    """A category of the roll-up numbered ``side``, and the position of each of its statistics, if wanted."""
+
+    side: int
+    column: str
+    category: str
+    positions: list[int | None]
+
+
 def train_weeks(activity: DataFrame) -> DataFrame:
     """The account and week of each panel row of the training split."""
     training = activity.where(in_window() & (F.col("split") == TRAIN))
@@ -49,29 +62,42 @@ def is_forecast_row() -> Column:
 
 def build_panel(
     logs: Mapping[str, DataFrame], vocabulary: Vocabulary, wanted: Wanted = lambda name: True
-) -> FeatureMatrix:
-    """Join the weekly roll-ups of ``logs`` onto the weeks with activity, with 0 for anything absent.
+) -> SparseMatrix:
+    """Join the weekly roll-ups of ``logs`` onto the weeks with activity. Anything absent or not finite is 0.
 
-    The roll-ups come out partitioned by the panel's key, so merging them takes no further shuffle.
-    Only the logs and columns behind the ``wanted`` features are read.
+    The roll-ups come out partitioned by the panel's key, so merging them takes no further shuffle. Only the logs
+    and columns behind the ``wanted`` features are read, and a category costs only the rows that have it.
     """
     events = {rollup: rollup.events(logs[rollup.log].where(in_window())) for rollup in ROLLUPS if rollup.log in logs}
-    blocks = {
-        rollup: _rollup_block(rollup, rows, vocabulary.get(rollup.log, {}), wanted) for rollup, rows in events.items()
-    }
-    activity = blocks.pop(ACTIVITY)
-    others = [block for block in (*blocks.values(), _distinct_block(events, wanted)) if block and block.names]
-
-    rows, arrays, names = activity.rows, [F.col("features")], activity.names
-    for number, block in enumerate(others):
-        rows = rows.join(block.rows.withColumnRenamed("features", f"block{number}").hint("merge"), KEY, "left")
-        arrays.append(F.coalesce(f"block{number}", zeros(len(block.names))))
-        names += block.names
-    panel = FeatureMatrix(rows.select(*KEY, F.concat(*arrays).alias("features")), names)
-    return panel.select([name for name in names if wanted(name)])
-
-
-def activity_measures(activity: DataFrame) -> FeatureMatrix:
+    names, blocks, parts, indicators, sizes = [], [], [], [], []
+    for side, (rollup, rows) in enumerate(events.items()):
+        aggregates = {rollup.panel_name(name): aggregate for name, aggregate in rollup.aggregates(rows).items()}
+        aggregates, start = {name: aggregate for name, aggregate in aggregates.items() if wanted(name)}, len(names)
+        names += aggregates
+        indicators += _place_indicators(side, rollup, vocabulary.get(rollup.log, {}), wanted, names)
+        is_needed = rollup == ACTIVITY or len(names) > start
+        sizes.append(F.col(f"n_rows{side}") if is_needed else F.lit(None))
+        if is_needed:
+            statistics = as_features(list(aggregates.values())).alias(f"statistics{side}")
+            blocks.append(rows.groupBy(KEY).agg(statistics, F.count("*").alias(f"n_rows{side}")))
+            parts.append(numbered(F.col(f"statistics{side}"), start))
+
+    sources = [(rows, _wanted_ids(rollup, wanted)) for rollup, rows in events.items()]
+    if counted := [name for _, ids in sources for name in ids]:
+        blocks.append(count_distinct_ids(sources).select(*KEY, as_features(counted).alias("distinct_ids")))
+        parts.append(numbered(F.col("distinct_ids"), len(names)))
+        names += counted
+    if indicators:
+        blocks.append(_category_hits(list(events.values()), indicators))
+        parts.append(F.flatten(F.transform("hits", lambda hit: _indicator_cells(hit, F.array(*sizes)))))
+
+    rows = reduce(lambda left, right: left.join(right.hint("merge"), KEY, "left"), blocks)
+    cells = F.flatten(F.array_compact(F.array(*parts)))
+    kept = F.filter(cells, lambda it: it["key"].isNotNull() & (it["value"] != 0) & is_finite(it["value"]))
+    return SparseMatrix(rows.select(*KEY, F.map_from_entries(kept).alias("features")), tuple(names))
+
+
+def activity_measures(activity: DataFrame) -> SparseMatrix:
     """The panel of ``ACTIVITY_MEASURES`` alone."""
     return build_panel({"activity": activity}, {}, lambda name: name in ACTIVITY_MEASURES)
 
@@ -81,11 +107,17 @@ def is_total(name: str) -> bool:
     return name.endswith("sum")
 
 
-def with_playstyle_ratios(panel: FeatureMatrix) -> FeatureMatrix:
+def with_playstyle_ratios(panel: SparseMatrix) -> SparseMatrix:
     """Add each weekly total per minute played, which tells how an account plays from how much."""
     totals = [name for name in panel.names if is_total(name) and name != PLAYTIME]
-    ratios = F.transform(panel.values(totals), lambda total: ratio(total, panel.value(PLAYTIME)))
-    return panel.extend([f"derive{name}" for name in totals], ratios)
+    numbers = {name: number for number, name in enumerate(totals)}
+    ratio_at = array_literal([numbers.get(name) for name in panel.names], "int")
+
+    def per_minute(playtime: Column) -> Column:
+        entries = F.map_entries("features")
+        return F.transform(entries, lambda entry: cell(ratio_at[entry["key"]], ratio(entry["value"], playtime)))
+
+    return panel.extend([RATIO_PREFIX + name for name in totals], let(panel.value(PLAYTIME), per_minute))
 
 
 def entry_weeks(activity: DataFrame) -> DataFrame:
@@ -94,47 +126,62 @@ def entry_weeks(activity: DataFrame) -> DataFrame:
     return entries.select("*", *named(_entry_flags(F.col("entry_week"))))
 
 
-def with_entry_flags(panel: FeatureMatrix) -> FeatureMatrix:
+def with_entry_flags(panel: SparseMatrix) -> SparseMatrix:
     """Add flags for the account's first panel week. An account has at most one row per split and week."""
-    flags = _entry_flags(F.min("week").over(Window.partitionBy("acc_id")))
-    return panel.extend(list(flags), as_features(list(flags.values())))
+    first_week = F.min("week").over(Window.partitionBy("acc_id"))
+    entered = SparseMatrix(panel.rows.withColumn("entry", first_week), panel.names)
+    flagged = entered.extend(ENTRY_FLAGS, F.array(cell(F.col("entry") - WEEKS[0], F.lit(1.0))))
+    return SparseMatrix(flagged.rows.drop("entry"), flagged.names)
 
 
 def _entry_flags(entry_week: Column) -> dict[str, Column]:
     return {flag: (entry_week == week).cast("int") for flag, week in zip(ENTRY_FLAGS, WEEKS)}
 
 
-def _rollup_block(
-    rollup: Rollup, events: DataFrame, categories: Mapping[str, Sequence[str]], wanted: Wanted
-) -> FeatureMatrix:
-    """A roll-up's statistics and indicators from one aggregation, which keeps one count per category."""
+def _wanted_ids(rollup: Rollup, wanted: Wanted) -> dict[str, str]:
+    ids = {rollup.panel_name(name): column for name, column in rollup.distinct_features().items()}
+    return {name: column for name, column in ids.items() if wanted(name)}
 
-    def indicator_names(column: str, value: str) -> list[str]:
-        return [rollup.panel_name(f"{column}_{value}{statistic}") for statistic in STATISTICS]
 
-    aggregates = {rollup.panel_name(name): aggregate for name, aggregate in rollup.aggregates(events).items()}
-    names = [name for name in aggregates if wanted(name)]
-    statistics = as_features([aggregates[name] for name in names])
-
-    codes, counts = {}, []
+def _place_indicators(
+    side: int, rollup: Rollup, categories: Mapping[str, Sequence[str]], wanted: Wanted, names: list[str]
+) -> list[Indicator]:
+    """Append the wanted statistics of each category to ``names``, and return where they went."""
+    placed = []
     for column, values in categories.items():
-        kept = [value for value in values if any(map(wanted, indicator_names(column, value)))]
-        codes[column] = F.array_position(array_literal(kept, "string"), F.col(quoted(column)))
-        counts += [f"count_if({quoted(column)} = {code})" for code in range(1, len(kept) + 1)]
-        names += [name for value in kept for name in indicator_names(column, value)]
-
-    tallies = F.expr(f"cast(array({', '.join(counts)}) AS array<bigint>) AS counts"), F.expr("count(*) AS n_rows")
-    weekly = events.withColumns(codes).groupBy(KEY).agg(statistics, *tallies)
-    finite = "transform(features, value -> if(abs(value) < double('inf'), value, 0))"
-    indicators = f"flatten(transform(counts, hits -> if(hits = 0, array(0D, 0D, 0D, 0D), {INDICATOR_STATISTICS})))"
-    return FeatureMatrix(weekly.selectExpr(*KEY, f"concat({finite}, {indicators}) AS features"), tuple(names))
-
-
-def _distinct_block(events: Mapping[Rollup, DataFrame], wanted: Wanted) -> FeatureMatrix | None:
-    """The distinct counts of all logs together, so that they share their two shuffles."""
-    sources = []
-    for rollup, rows in events.items():
-        ids = {rollup.panel_name(name): column for name, column in rollup.distinct_features().items()}
-        sources.append((rows, {name: column for name, column in ids.items() if wanted(name)}))
-    names = tuple(name for _, ids in sources for name in ids)
-    return FeatureMatrix(count_distinct_ids(sources).select(*KEY, as_features(names)), names) if names else None
+        for value in values:
+            four = [rollup.panel_name(f"{column}_{value}{statistic}") for statistic in STATISTICS]
+            positions = {name: position for position, name in enumerate(filter(wanted, four), len(names))}
+            names += positions
+            if positions:
+                placed.append(Indicator(side, column, value, [positions.get(name) for name in four]))
+    return placed
+
+
+def _category_hits(events: Sequence[DataFrame], indicators: Sequence[Indicator]) -> DataFrame:
+    """Per account-week, the ``hits``: the categories that it has, each with its number of rows ``n``.
+
+    All logs share one count, whatever the size of the vocabulary.
+    """
+    columns = list(dict.fromkeys((indicator.side, indicator.column) for indicator in indicators))
+
+    def stacked(side: int) -> DataFrame:
+        cells = [f"{number}, {quoted(column)}" for number, (of_side, column) in enumerate(columns) if of_side == side]
+        return events[side].selectExpr(*KEY, f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, category)")
+
+    codes = [(columns.index((it.side, it.column)), it.category, code) for code, it in enumerate(indicators)]
+    # The vocabulary was collected behind a check of its size.
+    known = F.broadcast(small_table(events[0].sparkSession, codes, "column_no int, category string, code int"))
+    coded = union_by_name(map(stacked, sorted({side for side, _ in columns}))).join(known, ["column_no", "category"])
+    described = [{"side": indicator.side, "positions": indicator.positions} for indicator in indicators]
+    layouts = array_literal(described, "struct<side: int, positions: array<int>>")
+    hits = F.transform(
+        F.collect_list(F.struct("code", "n")),
+        lambda hit: F.struct(layouts[hit["code"]].alias("of"), hit["n"].alias("n")),
+    )
+    return coded.groupBy(*KEY, "code").agg(F.count("*").alias("n")).groupBy(KEY).agg(hits.alias("hits"))
+
+
+def _indicator_cells(hit: Column, sizes: Column) -> Column:
+    statistics = indicator_statistics(hit["n"], sizes[hit["of"]["side"]])
+    return F.zip_with(hit["of"]["positions"], statistics, cell)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from staycast.functions.calendar import LAST_WEEK, in_window, week_bit, week_of
-from staycast.functions.columns import any_of, named, quoted
+from staycast.functions.columns import any_of, named, quoted, union_by_name
 from staycast.functions.numeric import nan_to_null
 from staycast.operators.matrix import FeatureMatrix, feature_name
 from staycast.operators.rollup import ACTIVITY, KEY, ROLLUPS, category_columns
@@ -18,15 +18,18 @@ from staycast.sources.schemas import TRAIN
 
 
 def log_defects(log: DataFrame) -> DataFrame:
-    """Per split: the log's rows, and those that are repeated, out of the window, late or incomplete."""
-    content = [quoted(name) for name in log.columns if name != "arrival_day"]
-    ids = [name for name in log.columns if name.endswith("_id")]
+    """Per split: the log's rows, and those that are repeated, out of the window, late or incomplete.
+
+    ``late_rows`` is null for a log without ``arrival_day``, such as one from CSV files.
+    """
+    content = [name for name in log.columns if name not in ("arrival_day", "line_id")]
+    ids = [name for name in content if name.endswith("_id")]
     numeric = [field.name for field in log.schema if isinstance(field.dataType, NumericType)]
-    measures = [name for name in numeric if name not in (*ids, "arrival_day")]
+    measures = [name for name in content if name in numeric and name not in ids]
 
-    distinct = log.groupBy(content).agg(
-        F.count("*").alias("copies"), F.count_if(F.col("arrival_day") > F.col("day")).alias("late_copies")
-    )
+    late = F.count_if(F.col("arrival_day") > F.col("day")) if "arrival_day" in log.columns else F.lit(None)
+    copies = F.count("*").alias("copies"), late.cast("bigint").alias("late_copies")
+    distinct = log.groupBy(*map(quoted, content)).agg(*copies)
 
     def rows_where(condition):
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
@@ -43,6 +46,11 @@ def log_defects(log: DataFrame) -> DataFrame:
     return distinct.groupBy("split").agg(*named(counts))
 
 
+def defect_report(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The defects of several logs, each under its ``log_name``."""
+    return union_by_name(log_defects(log).select(F.lit(name).alias("log_name"), "*") for name, log in logs.items())
+
+
 def join_loss(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per log side and split: the rows and account-weeks that the panel drops for lack of activity."""
     played = logs["activity"].where(in_window()).withColumn("week", week_of())

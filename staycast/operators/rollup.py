@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -24,8 +24,6 @@ BOOKKEEPING = (*KEY, "day", "arrival_day", "line_id")
 
 # The statistics of a measure, as SQL over its values.
 STATISTICS = {"sum": "coalesce(sum({}), 0)", "mean": "avg({})", "min": "min({})", "max": "max({})"}
-# The same four for a 0/1 indicator. They all follow from how often it is 1 among a group's rows.
-INDICATOR_STATISTICS = "array(double(hits), hits / n_rows, double(hits = n_rows), sign(hits))"
 # The categories that stand for a missing hour and, where it counts, a missing code.
 NO_HOUR = "na"
 NO_CODE = "nan"
@@ -121,15 +119,20 @@ def category_columns(log: DataFrame) -> list[str]:
     return [name for name, sql_type in log.dtypes if sql_type == "string" and name not in BOOKKEEPING]
 
 
-def measure_statistics(measures: Sequence[str]) -> dict[str, Column]:
-    """Aggregates for the sum, mean, minimum and maximum of each measure, skipping null and NaN."""
+def measure_statistics(measures: Sequence[str], where: str = "true") -> dict[str, Column]:
+    """Aggregates for the sum, mean, minimum and maximum of each measure in some rows, skipping null and NaN."""
     return {
-        f"{measure}{statistic}": F.expr(sql.format(f"nanvl(double({quoted(measure)}), null)"))
+        f"{measure}{statistic}": F.expr(sql.format(f"if({where}, nanvl(double({quoted(measure)}), null), null)"))
         for measure in measures
         for statistic, sql in STATISTICS.items()
     }
 
 
+def indicator_statistics(hits: Column, n_rows: Column) -> Column:
+    """The four ``STATISTICS`` of a 0/1 indicator, which all follow from how often it is 1 among a group's rows."""
+    return F.array(hits.cast("double"), hits / n_rows, (hits == n_rows).cast("double"), F.sign(hits))
+
+
 def count_distinct_ids(sources: Sequence[tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
     """Exact distinct counts per account-week, given events and their id columns by feature name.
 
@@ -177,13 +180,29 @@ def weekly_features(log: DataFrame, rollup: Rollup) -> DataFrame:
 
 
 def trade_sides(trades: DataFrame) -> DataFrame:
-    """Selling and buying statistics side by side, null on a side where the account did not trade."""
+    """Selling and buying statistics side by side, null on a side where the account did not trade.
 
-    def side(rollup: Rollup) -> DataFrame:
-        weekly = weekly_statistics(trades, rollup)
-        return weekly.toDF(*KEY, *map(replace(rollup, prefix="").panel_name, weekly.columns[len(KEY) :]))
-
-    return side(TRADE_SOURCE).join(side(TRADE_TARGET), KEY, "full")
+    Each trade becomes a row for its seller and one for its buyer, each with the columns of its own side filled
+    in. So both sides share their scans and aggregations, and need no join with each other.
+    """
+    sides = [replace(rollup, prefix="") for rollup in (TRADE_SOURCE, TRADE_TARGET)]
+    measures = sides[0].measures(sides[0].events(trades))
+    parties = trades.select("*", F.posexplode(F.array(*[side.account for side in sides])).alias("side", "acc_id"))
+    parties = parties.where("acc_id IS NOT NULL").withColumn("week", week_of())
+
+    aggregates, ids, columns = {}, {}, []
+    for number, side in enumerate(sides):
+        own, days = F.col("side") == number, side.panel_name("daynunique")
+        statistics = measure_statistics(measures, f"side = {number}")
+        statistics = {side.panel_name(name): aggregate for name, aggregate in statistics.items()}
+        own_ids = {side.panel_name(name): F.when(own, F.col(it)) for name, it in side.distinct_features().items()}
+        aggregates |= {days: F.bit_count(F.bit_or(F.when(own, day_bit()))).cast("bigint"), **statistics}
+        ids |= own_ids
+        traded = F.isnotnull(days)
+        columns += [F.when(traded, F.col(quoted(name))).alias(name) for name in (days, *own_ids, *statistics)]
+    counts = count_distinct_ids([(parties.select(*KEY, *named(ids)), {name: name for name in ids})])
+    weekly = parties.groupBy(KEY).agg(*named(aggregates)).join(counts, KEY, "left").fillna(0, list(ids))
+    return weekly.select(*KEY, *columns)
 
 
 def as_features(columns: Sequence[Column | str]) -> Column:
@@ -193,12 +212,13 @@ def as_features(columns: Sequence[Column | str]) -> Column:
 
 def _indicator_features(events: DataFrame) -> DataFrame:
     cells = events.unpivot(KEY, [quoted(name) for name in category_columns(events)], "column_name", "category")
-    hits = cells.where("category IS NOT NULL").groupBy(*KEY, "column_name", "category").agg(F.count("*").alias("hits"))
-    sizes = events.groupBy(KEY).agg(F.count("*").alias("n_rows"))
-    indicators = hits.join(sizes, KEY).select(
+    hits = cells.groupBy(*KEY, "column_name", "category").agg(F.count("*").alias("hits"))
+    # With null among them, the counts of a column's categories add up to the account-week's rows.
+    sized = hits.withColumn("n_rows", F.sum("hits").over(Window.partitionBy(*KEY, "column_name")))
+    indicators = sized.where("category IS NOT NULL").select(
         *KEY,
         F.concat_ws("_", "column_name", "category").alias("indicator"),
-        F.expr(INDICATOR_STATISTICS).alias("features"),
+        indicator_statistics(F.col("hits"), F.col("n_rows")).alias("features"),
     )
     long = FeatureMatrix(indicators, tuple(STATISTICS)).to_long()
     return long.select(*KEY, F.concat("indicator", "feature").alias("feature"), "feature_value")

@@ -17,8 +17,9 @@ from staycast.sources.schemas import SPLITS
 Vocabulary = Mapping[str, Mapping[str, list[str]]]
 
 # Each shared category adds ten or more columns to the feature table. Beyond this many, a text column is
-# an identifier and not a category, and the job stops instead of collecting it.
+# an identifier and not a category, and the job stops instead of collecting it. The setting raises it for any job.
 MAX_SHARED_CATEGORIES = 10_000
+MAX_CATEGORIES_SETTING = "spark.staycast.maxSharedCategories"
 
 
 def count_categories(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -31,12 +32,17 @@ def count_categories(logs: Mapping[str, DataFrame]) -> DataFrame:
     return categories.withColumn("is_common", F.least(*counts) > 0)
 
 
-def fit_vocabulary(logs: Mapping[str, DataFrame], max_categories: int = MAX_SHARED_CATEGORIES) -> Vocabulary:
+def fit_vocabulary(logs: Mapping[str, DataFrame], max_categories: int | None = None) -> Vocabulary:
     """Collect the shared categories, which decide the columns of the panel."""
     shared = count_categories(logs).where("is_common").select("log_name", "column_name", "category")
+    if max_categories is None:
+        max_categories = int(shared.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(MAX_SHARED_CATEGORIES)))
     found = shared.orderBy(shared.columns).limit(max_categories + 1).collect()
     if len(found) > max_categories:
-        raise ValueError(f"The splits share more than {max_categories} categories; drop the column that holds ids.")
+        raise ValueError(
+            f"The splits share more than {max_categories} categories. "
+            f"Drop the column that holds ids, or raise {MAX_CATEGORIES_SETTING}."
+        )
     vocabulary: dict[str, dict[str, list[str]]] = defaultdict(dict)
     for log, column, category in found:
         vocabulary[log].setdefault(column, []).append(category)

@@ -47,7 +47,7 @@ def approx_active_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_class_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate quartiles of the activity measures per survival class, to screen for those that differ."""
-    measures = activity_measures(read_log(spark, input_dir, "activity").where(F.col("split") == TRAIN))
+    measures = activity_measures(read_log(spark, input_dir, "activity").where(F.col("split") == TRAIN)).dense()
     labelled = FeatureMatrix(label_survival(measures.rows, read_labels(spark, input_dir)), measures.names)
     value = F.col("feature_value")
     summaries = (

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from staycast.operators import panel
 from staycast.operators.components import SCORE_PREFIX, Histories, fit_components
-from staycast.operators.matrix import FeatureMatrix, count_nonzero
+from staycast.operators.matrix import FeatureMatrix, SparseMatrix, count_nonzero
+from staycast.operators.quality import defect_report
 from staycast.operators.rollup import KEY
-from staycast.operators.vocabulary import fit_vocabulary
+from staycast.operators.vocabulary import Vocabulary, fit_vocabulary
+from staycast.plans.ingest import log_files_ingest
+from staycast.session import scratch_folder
 from staycast.sources import files
-from staycast.sources.feature_files import Layout, read_features, write_components, write_features
+from staycast.sources.feature_files import FeatureFit, Layout, read_features, write_feature_fit, write_features
 from staycast.sources.outputs import Output, Version
 from staycast.sources.tables import input_fingerprint, read_log, read_logs
 
@@ -32,14 +35,20 @@ HEADLINE_FEATURES = {
 }
 
 
-def shared_panel(logs: Mapping[str, DataFrame], wanted: panel.Wanted = lambda name: True) -> FeatureMatrix:
+def shared_panel(logs: Mapping[str, DataFrame], wanted: panel.Wanted = lambda name: True) -> SparseMatrix:
     """The panel of ``logs`` over the categories that all splits share."""
     return panel.build_panel(logs, fit_vocabulary(logs), wanted)
 
 
-def feature_histories(logs: Mapping[str, DataFrame]) -> Histories:
-    """Every feature that gets a component score, gathered by account."""
-    return Histories.of(panel.with_entry_flags(panel.with_playstyle_ratios(shared_panel(logs))))
+def feature_histories(logs: Mapping[str, DataFrame], vocabulary: Vocabulary | None = None) -> Histories:
+    """Every feature that gets a component score, gathered by account; by default over the logs' shared categories."""
+    weeks = shared_panel(logs) if vocabulary is None else panel.build_panel(logs, vocabulary)
+    return Histories.of(panel.with_entry_flags(panel.with_playstyle_ratios(weeks)))
+
+
+def apply_feature_fit(logs: Mapping[str, DataFrame], fit: FeatureFit) -> FeatureMatrix:
+    """The feature table of new logs, with exactly the features, means and loadings of an earlier one."""
+    return fit.components.extend_panel(feature_histories(logs, fit.vocabulary))
 
 
 def ensure_features(spark: SparkSession, input_dir: str, output_dir: str | None, layout: Layout = "parquet") -> Version:
@@ -47,10 +56,11 @@ def ensure_features(spark: SparkSession, input_dir: str, output_dir: str | None,
     logs = read_logs(spark, input_dir)
 
     def write(folder: str) -> None:
-        histories = feature_histories(logs).materialized()
+        vocabulary = fit_vocabulary(logs)
+        histories = feature_histories(logs, vocabulary).materialized()
         components = fit_components(histories)
         write_features(components.extend_panel(histories), folder, layout)
-        write_components(spark, components, f"{folder}/components")
+        write_feature_fit(spark, FeatureFit(vocabulary, components), folder)
 
     source = input_fingerprint(spark, input_dir, [f"{log}_log" for log in logs])
     return Output.under(spark, output_dir, "features").ensure(files.fingerprint(source, layout), write)
@@ -59,17 +69,35 @@ def ensure_features(spark: SparkSession, input_dir: str, output_dir: str | None,
 def feature_table_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = "csv"
 ) -> DataFrame:
-    """Write the whole feature table per split, and return a summary of every row as read back from the files.
+    """Write the whole feature table per split, and return a summary of every row as read back from the files."""
+    return row_summaries(read_features(spark, ensure_features(spark, input_dir, output_dir, layout).path))
+
+
+def csv_feature_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = "csv"
+) -> DataFrame:
+    """The whole feature job straight from a folder of ``{split}_{log}.csv`` files.
+
+    The output ``logs`` gets the accepted rows and a quarantine with the file, line number, text and reason of
+    each rejected line. ``log_quality`` gets the defects of the accepted rows, and ``features`` their table.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    log_files_ingest(spark, input_dir, output_dir)
+    Output.under(spark, output_dir, "log_quality").replace(defect_report(read_logs(spark, f"{output_dir}/logs")))
+    return feature_table_build(spark, f"{output_dir}/logs", output_dir, layout)
+
+
+def row_summaries(table: FeatureMatrix, shown: Mapping[str, str] = HEADLINE_FEATURES) -> DataFrame:
+    """A summary of each row of a feature table.
 
-    The summary has the ``HEADLINE_FEATURES``, the number of features, how many of them besides the
+    It has the ``shown`` features in the given types, the number of features, how many of them besides the
     component scores are not 0, and the sum of the absolute scores.
     """
-    table = read_features(spark, ensure_features(spark, input_dir, output_dir, layout).path)
     n_scores = sum(name.startswith(SCORE_PREFIX) for name in table.names)
     plain, scores = F.slice("features", 1, len(table.names) - n_scores), F.slice("features", -n_scores, n_scores)
     return table.rows.select(
         *KEY,
-        *[table.value(name).cast(sql_type).alias(name) for name, sql_type in HEADLINE_FEATURES.items()],
+        *[table.value(name).cast(sql_type).alias(name) for name, sql_type in shown.items()],
         F.size("features").alias("n_features"),
         count_nonzero(plain).alias("n_nonzero"),
         F.aggregate(scores, F.lit(0.0), lambda partial, score: partial + F.abs(score)).alias("pca_abs_sum"),
@@ -80,15 +108,14 @@ def weekly_panel(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Write the panel with one column per feature, divided by split, and return its values that are not 0."""
     weeks = shared_panel(read_logs(spark, input_dir)).materialized()
     with Output.under(spark, output_dir, "panel").publish() as folder:
-        write_features(weeks, folder, "csv")
+        write_features(weeks.dense(), folder, "csv")
     return weeks.to_long()
 
 
 def playstyle_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each weekly total per minute played, as ``derive{total}``, one row per ratio that is not 0."""
     totals = shared_panel(read_logs(spark, input_dir, ("activity", "payment", "combat", "pledge")), panel.is_total)
-    extended = panel.with_playstyle_ratios(totals)
-    return extended.select(extended.names[len(totals.names) :]).to_long()
+    return panel.with_playstyle_ratios(totals).to_long(start=len(totals.names))
 
 
 def entry_week(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -100,6 +127,6 @@ def scoring_feature_vectors(spark: SparkSession, input_dir: str, output_dir: str
     """Write and return the last week's panel vector of each test account, with the features sorted by name."""
     weeks = shared_panel(read_logs(spark, input_dir)).where(panel.is_forecast_row())
     with Output.under(spark, output_dir, "scoring_vectors").publish() as folder:
-        write_features(weeks.select(sorted(weeks.names)), folder, "parquet")
+        write_features(weeks.dense().select(sorted(weeks.names)), folder, "parquet")
     sizes = F.size("features").alias("n_features"), count_nonzero(F.col("features")).alias("n_nonzero")
     return read_features(spark, folder).rows.select("split", "acc_id", *sizes, "features")

@@ -5,27 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staycast.functions.columns import union_by_name
 from staycast.operators import quality
 from staycast.operators.narrowing import narrow, profile_ranges
 from staycast.plans.features import shared_panel
 from staycast.session import concurrently
 from staycast.sources.feature_files import read_features
 from staycast.sources.outputs import Output
-from staycast.sources.schemas import ARRIVAL, conform
 from staycast.sources.tables import read_labels, read_log, read_logs, small_table
 from staycast.sources.wide_csv import exact_names
 
 
 def log_quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the repeated, late, out-of-window and incomplete rows of each log and split."""
-    reports = [
-        quality.log_defects(conform(log, ARRIVAL, f"{name}_log")).select(F.lit(name).alias("log_name"), "*")
-        for name, log in read_logs(spark, input_dir).items()
-    ]
-    return Output.under(spark, output_dir, "log_quality").replace(union_by_name(reports))
+    return Output.under(spark, output_dir, "log_quality").replace(quality.defect_report(read_logs(spark, input_dir)))
 
 
 def panel_join_loss(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,7 +33,7 @@ def account_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_range_by_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """The range of every panel feature per split, which shows dead features and shifts between the splits."""
-    return quality.feature_ranges(shared_panel(read_logs(spark, input_dir)))
+    return quality.feature_ranges(shared_panel(read_logs(spark, input_dir)).dense())
 
 
 def narrow_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str | None = None) -> DataFrame:

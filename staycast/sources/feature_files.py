@@ -11,6 +11,7 @@ from staycast.functions.calendar import WEEKS
 from staycast.operators.components import Components
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.rollup import KEY
+from staycast.operators.vocabulary import Vocabulary
 from staycast.sources import files
 from staycast.sources.outputs import resolve
 from staycast.sources.schemas import ddl
@@ -36,6 +37,13 @@ class Manifest(NamedTuple):
     names: tuple[str, ...]
 
 
+class FeatureFit(NamedTuple):
+    """All that building features learned from the logs, and all it takes to build the same ones from others."""
+
+    vocabulary: Vocabulary
+    components: Components
+
+
 def write_features(matrix: FeatureMatrix, folder: str, layout: Layout) -> None:
     """Write the rows, divided by split, and the ordered feature names beside them."""
     if layout == "csv":
@@ -91,3 +99,15 @@ def read_components(spark: SparkSession, path: str) -> Components:
     return Components(
         names, by_week("week_mean"), by_week("week_stddev"), by_week("loading"), by_week("eigenvalue")[:, 0]
     )
+
+
+def write_feature_fit(spark: SparkSession, fit: FeatureFit, folder: str) -> None:
+    """Write the shared categories and the components into a folder."""
+    files.write_json(spark, f"{folder}/vocabulary.json", fit.vocabulary)
+    write_components(spark, fit.components, f"{folder}/components")
+
+
+def read_feature_fit(spark: SparkSession, folder: str) -> FeatureFit:
+    """Read what ``write_feature_fit`` wrote."""
+    vocabulary = files.read_json(spark, f"{folder}/vocabulary.json")
+    return FeatureFit(vocabulary, read_components(spark, f"{folder}/components"))

@@ -20,7 +20,7 @@ def histories_of(spark, values):
         if week == 0 or features.any()
     ]
     table = small_table(spark, rows, "split string, acc_id bigint, week int, features array<double>")
-    return Histories.of(FeatureMatrix(table, tuple(f"f{n}" for n in range(len(rows[0][-1])))))
+    return Histories.of(FeatureMatrix(table, tuple(f"f{n}" for n in range(len(rows[0][-1])))).sparse())
 
 
 def test_a_fit_worked_out_by_hand(spark):
@@ -74,9 +74,10 @@ def test_a_rare_feature_with_three_equal_weeks_keeps_its_tie(spark):
     assert loading == pytest.approx(np.array([2, -1, 0, -1]) / 6**0.5, abs=1e-9)
 
 
-def test_a_week_whose_variance_overflows_is_left_out(spark):
+def test_a_week_whose_variance_overflows_is_an_error(spark):
     histories = histories_of(spark, [[[1], [1e200], [0], [0]], [[3], [0], [0], [0]]])
-    assert sorted(row.score for row in fit_components(histories).scores(histories).collect()) == pytest.approx([-1, 1])
+    with pytest.raises(OverflowError, match="f0 has values too large"):
+        fit_components(histories)
 
 
 def test_a_fit_refuses_other_features(spark):

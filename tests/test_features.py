@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from staycast.operators.matrix import FeatureMatrix, MissingFeatureError
-from staycast.operators.vocabulary import fit_vocabulary
+from staycast.operators.vocabulary import MAX_CATEGORIES_SETTING, fit_vocabulary
 from staycast.plans import features, features_sql, panel_sql
 from staycast.plans.quality import narrow_features, narrow_tables, narrow_types
 from staycast.plans.rollups import activity_weekly
+from staycast.session import session_settings
 from staycast.sources.feature_files import read_components, read_features, read_manifest, write_features
 from staycast.sources.schemas import LOG_NAMES, SPLITS
 from staycast.sources.tables import read_log, read_logs, small_table
@@ -124,6 +125,15 @@ def test_scoring_vectors_come_with_their_sorted_names(spark, odd_dir, tmp_path):
 def test_a_text_column_of_ids_is_refused_before_it_is_collected(spark, odd_dir):
     with pytest.raises(ValueError, match="more than 5 categories"):
         fit_vocabulary(read_logs(spark, odd_dir), max_categories=5)
+    with session_settings(spark, {MAX_CATEGORIES_SETTING: "7"}), pytest.raises(ValueError, match="more than 7"):
+        features.weekly_panel(spark, odd_dir)
+
+
+def test_a_matrix_survives_losing_its_zeros(spark):
+    values = [[0.0, 0.0, 0.0, 0.0], [1.0, 0.0, 0.0, -2.0], [0.0, 3.0, 4.0, 0.0], [5.0, 6.0, 7.0, 8.0]]
+    sparse = FeatureMatrix(small_table(spark, list(zip(values)), "features array<double>"), tuple("abcd")).sparse()
+    assert [len(row.features) for row in sparse.rows.collect()] == [0, 2, 2, 4]
+    assert [row.features for row in sparse.dense().rows.collect()] == values
 
 
 def test_a_matrix_is_addressed_by_exact_names(spark):
