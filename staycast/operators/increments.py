@@ -21,6 +21,15 @@ PANEL_SUMS = {
 }
 PANEL_COUNTS = ("com_char_idsize", "ple_pledge_idnunique")
 MEMBERSHIP = [*KEY, "pledge_id"]
+# How two parts of each stored payment figure combine.
+PAYMENT_COMBINERS = {
+    "n_payments": F.sum,
+    "n_amounts": F.sum,
+    "paying_days": F.bit_or,
+    "amount_spentsum": total,
+    "amount_spentmin": F.min,
+    "amount_spentmax": F.max,
+}
 
 
 def guild_sightings(pledges: DataFrame) -> DataFrame:
@@ -30,16 +39,14 @@ def guild_sightings(pledges: DataFrame) -> DataFrame:
 
 def panel_contributions(logs: Mapping[str, DataFrame], new_memberships: DataFrame) -> DataFrame:
     """What each log row of the window adds to its account-week. The inputs may be streams."""
-    columns = {rollup: {name: F.col(source)} for name, (rollup, source) in PANEL_SUMS.items()}
-    columns[ACTIVITY]["active_days"] = day_bit()
-    columns[COMBAT] = {"com_char_idsize": F.lit(1)}
-    # A row of a known guild adds nothing, but it still shows that something arrived for its account-week.
-    columns[PLEDGE] = {}
-    parts = [
-        rollup.events(logs[rollup.log].where(in_window())).select(*KEY, *named(added))
-        for rollup, added in columns.items()
-    ]
-    return union_by_name([*parts, new_memberships.select(*KEY, F.lit(1).alias("ple_pledge_idnunique"))])
+    joined = new_memberships.select(*KEY, F.lit(1).alias("ple_pledge_idnunique"))
+    return union_by_name([_row_contributions(logs).drop("pledge_id"), joined])
+
+
+def load_totals(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """All that a merge needs of some log rows, in one pass: their totals per account-week and ``pledge_id``."""
+    rows = _row_contributions(logs).withColumn("ple_pledge_idnunique", F.lit(0))
+    return rows.groupBy(MEMBERSHIP).agg(*panel_totals())
 
 
 def panel_totals() -> list[Column]:
@@ -57,13 +64,16 @@ def visible_panel(totals: DataFrame) -> DataFrame:
 
 
 def panel_changes(stored: DataFrame | None, contributions: DataFrame, load: int) -> DataFrame:
-    """The rows that a load changes: those it adds to, and those whose account's entry week it moves."""
+    """The rows that a load changes: those it adds to, and those whose account's entry week it moves.
+
+    ``stored`` must have all current rows of the accounts that the load touches.
+    """
     active = F.col("active_days").isNotNull()
     rows = contributions.groupBy(KEY).agg(*panel_totals())
     rows = rows.withColumns({"first_load": F.when(active, load), "last_load": F.lit(load), "touched": F.lit(True)})
     rows = rows.withColumn("entry_week", F.lit(None).cast("int"))
     if stored is not None:
-        rows = union_by_name([rows, stored.join(rows, "acc_id", "left_semi")])
+        rows = union_by_name([rows, stored])
     # Both sides are down to a row per account-week, so one shuffle by account serves the merge and the window.
     merged = (
         rows.repartition("acc_id")
@@ -81,24 +91,19 @@ def panel_changes(stored: DataFrame | None, contributions: DataFrame, load: int)
     return changed.select(*KEY, "active_days", *PANEL_SUMS, *PANEL_COUNTS, "entry_week", "first_load", "last_load")
 
 
-def payment_changes(stored: DataFrame | None, payments: DataFrame, delivery: str) -> DataFrame:
-    """The weekly payment rows that a delivery inserts or updates, marked with its name."""
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Payments per account-week, in a form that later ones can be added to."""
     amount = nan_to_null("amount_spent")
-    contributions = {
-        "n_payments": F.lit(1),
-        "n_amounts": amount.isNotNull().cast("int"),
-        "paying_days": day_bit(),
-        "amount_spentsum": amount,
-        "amount_spentmin": amount,
-        "amount_spentmax": amount,
-    }
-    combiners = (F.sum, F.sum, F.bit_or, total, F.min, F.max)
-    totals = [combine(name).alias(name) for name, combine in zip(contributions, combiners)]
-    rows = PAYMENT.events(payments).select(*KEY, *named(contributions)).groupBy(KEY).agg(*totals)
-    if stored is not None:
-        rows = rows.unionByName(stored.select(rows.columns).join(rows, KEY, "left_semi"))
+    contributions = F.lit(1), amount.isNotNull().cast("int"), day_bit(), amount, amount, amount
+    rows = PAYMENT.events(payments).select(*KEY, *named(dict(zip(PAYMENT_COMBINERS, contributions))))
+    return rows.groupBy(KEY).agg(*_combined_payments())
+
+
+def payment_changes(stored: DataFrame | None, totals: DataFrame, delivery: str) -> DataFrame:
+    """The rows that a delivery's totals insert or update, marked with its name. ``stored`` has those of its keys."""
+    rows = totals if stored is None else totals.unionByName(stored.select(totals.columns))
     action = F.when(F.count("*") == 1, "inserted").otherwise("updated")
-    return rows.groupBy(KEY).agg(*totals, action.alias("merge_action"), F.lit(delivery).alias("delivery"))
+    return rows.groupBy(KEY).agg(*_combined_payments(), action.alias("merge_action"), F.lit(delivery).alias("delivery"))
 
 
 def payment_weeks(stored: DataFrame, delivery: str) -> DataFrame:
@@ -113,3 +118,19 @@ def payment_weeks(stored: DataFrame, delivery: str) -> DataFrame:
         "amount_spentmax",
         F.when(F.col("delivery") == delivery, F.col("merge_action")).otherwise("unchanged").alias("merge_action"),
     )
+
+
+def _row_contributions(logs: Mapping[str, DataFrame]) -> DataFrame:
+    columns = {rollup: {name: F.col(source)} for name, (rollup, source) in PANEL_SUMS.items()}
+    columns[ACTIVITY]["active_days"] = day_bit()
+    columns[COMBAT] = {"com_char_idsize": F.lit(1)}
+    # A row of a known guild adds nothing, but it still shows that something arrived for its account-week.
+    columns[PLEDGE] = {"pledge_id": F.col("pledge_id")}
+    return union_by_name(
+        rollup.events(logs[rollup.log].where(in_window())).select(*KEY, *named(added))
+        for rollup, added in columns.items()
+    )
+
+
+def _combined_payments() -> list[Column]:
+    return [combine(name).alias(name) for name, combine in PAYMENT_COMBINERS.items()]

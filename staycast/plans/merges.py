@@ -1,51 +1,62 @@
-"""Keeping stored weekly tables current as later deliveries arrive, without reading earlier ones again.
+"""Keeping stored weekly tables current as later deliveries arrive, without aggregating earlier ones again.
 
-Every merge is named. Applying the same one again changes nothing, and one that stopped midway leaves the
-table as it was until a rerun completes it.
+A delivery is first reduced to weekly totals, which are stored under a name made from its content, and then
+merged. Merging the same one again changes nothing, and one that stopped midway leaves the table as it was
+until a rerun completes it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import union_by_name
 from staycast.operators import increments
 from staycast.operators.lines import classify_lines, lines_of, rejected_lines, typed_rows
 from staycast.operators.rollup import KEY
 from staycast.session import cached, scratch_folder
 from staycast.sources import files
 from staycast.sources.keyed_table import KeyedTable
-from staycast.sources.outputs import Output
-from staycast.sources.schemas import ARRIVAL, conform
+from staycast.sources.outputs import Output, Version
+from staycast.sources.schemas import ARRIVAL, TABLES, conform
 from staycast.sources.tables import read_log, read_log_lines, read_logs
 
 # The last arrival day of each load but the final one, which takes the rest.
 LOAD_ENDS = (21, 28)
 
 
+class ChangedInputError(ValueError):
+    """Rows that were already merged into a table are no longer the same in the input."""
+
+
 def panel_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored totals of the compact panel, with those that still wait for their week's activity."""
     return KeyedTable(Output.under(spark, output_dir, "panel_totals"), KEY)
 
 
-def merge_load(spark: SparkSession, logs: Mapping[str, DataFrame], load: int, output_dir: str) -> None:
-    """Add the log rows of load number ``load`` to the stored panel.
+def merge_load(
+    spark: SparkSession,
+    logs: Mapping[str, DataFrame],
+    load: int,
+    output_dir: str,
+    arrivals: Mapping[int, str] | None = None,
+) -> None:
+    """Add some log rows to the stored panel as load number ``load``, or as a further part of it.
 
-    Guilds are counted exactly by keeping the memberships seen so far in a table of their own.
+    ``arrivals`` is the digest of their content per arrival day, if the caller has it already.
     """
-    panel, seen = panel_table(spark, output_dir), Output.under(spark, output_dir, "guild_memberships")
-    change, memberships = f"load{load}", increments.guild_sightings(logs["pledge"]).distinct()
+    arrivals = sorted((_arrival_digests(logs) if arrivals is None else arrivals).items())
 
-    def write_new_memberships(folder: str) -> None:
-        earlier = seen.read_all("rows", memberships.schema)
-        memberships.join(earlier, increments.MEMBERSHIP, "left_anti").write.parquet(f"{folder}/rows")
+    def write(folder: str) -> None:
+        increments.load_totals(logs).write.parquet(f"{folder}/rows")
+        files.write_json(spark, f"{folder}/load.json", {"load": load, "arrivals": arrivals})
 
-    version = seen.append_once(change, write_new_memberships)
-    new_memberships = spark.read.schema(memberships.schema).parquet(f"{version.path}/rows")
-    contributions = increments.panel_contributions(logs, new_memberships)
-    panel.upsert(increments.panel_changes(panel.read(), contributions, load), change)
+    loads = Output.under(spark, output_dir, "loads")
+    _apply_load(spark, loads.append_once(f"load{load}.{files.fingerprint(arrivals)}", write), load, output_dir)
 
 
 def late_rows_panel_upsert(
@@ -54,14 +65,24 @@ def late_rows_panel_upsert(
     """Build the compact panel load by load, in order of arrival, and return it as stored after the last.
 
     Late rows update weeks that were already written, and move the entry week of all their account's rows.
+    A rerun merges the arrival days that are new since, and stops if the rows of a merged day have changed.
     """
-    output_dir = output_dir or scratch_folder(spark)
+    output_dir, merged = output_dir or scratch_folder(spark), {}
     logs = {name: conform(log, ARRIVAL, f"{name}_log") for name, log in read_logs(spark, input_dir).items()}
-    arrival = F.col("arrival_day")
-    started = [F.lit(True), *[arrival > day for day in load_ends]]
-    not_ended = [*[arrival <= day for day in load_ends], F.lit(True)]
-    for load, (start, end) in enumerate(zip(started, not_ended), start=1):
-        merge_load(spark, {name: log.where(start & end) for name, log in logs.items()}, load, output_dir)
+    for staged in Output.under(spark, output_dir, "loads").versions():
+        covered = files.read_json(spark, f"{staged.path}/load.json")
+        _apply_load(spark, staged, covered["load"], output_dir)
+        merged.update(covered["arrivals"])
+
+    arrivals = _arrival_digests(logs)
+    if changed := sorted(day for day in arrivals.keys() & merged.keys() if arrivals[day] != merged[day]):
+        raise ChangedInputError(f"Arrival days {changed} differ from what {output_dir} holds; use a new output folder.")
+    for load, days in groupby(sorted(arrivals.keys() - merged.keys()), lambda day: bisect_left(load_ends, day) + 1):
+        new = {day: arrivals[day] for day in days}
+        rows = {name: log.where(F.col("arrival_day").isin(*new)) for name, log in logs.items()}
+        merge_load(spark, rows, load, output_dir, new)
+    if not arrivals and not merged:
+        merge_load(spark, logs, 1, output_dir, arrivals)
     return increments.visible_panel(panel_table(spark, output_dir).read())
 
 
@@ -76,18 +97,72 @@ def merge_payment_lines(spark: SparkSession, lines: DataFrame, output_dir: str)
     Bad lines go to the output ``payment_quarantine``. A delivery is known by its content, so the same files
     under another path or in another order are not counted again.
     """
-    table, quarantine = payment_table(spark, output_dir), Output.under(spark, output_dir, "payment_quarantine")
-    with cached(classify_lines(lines_of(lines, "payment"))) as classified:
-        content = classified.agg(F.count("*"), F.sum(F.xxhash64("file_name", "line_text").cast("decimal(28,0)")))
-        delivery = files.fingerprint(*content.first())
-        quarantine.append_once(delivery, lambda folder: rejected_lines(classified).write.parquet(f"{folder}/rows"))
-        table.upsert(increments.payment_changes(table.read(), typed_rows(classified, "payment"), delivery), delivery)
-    return increments.payment_weeks(table.read(), delivery)
+    staged = _stage_delivery(spark, lines, output_dir)
+    _apply_deliveries(spark, output_dir)
+    return increments.payment_weeks(payment_table(spark, output_dir).read(), staged.tag)
 
 
 def csv_delivery_payment_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the payment log by week, merge the further CSV delivery into it, and return the stored rows."""
-    output_dir = output_dir or scratch_folder(spark)
-    first = increments.payment_changes(None, read_log(spark, input_dir, "payment"), "payment_log")
-    payment_table(spark, output_dir).upsert(first, "payment_log")
+    """Store the payment log by week, merge the further CSV delivery into it, and return the stored rows.
+
+    If the log has changed since the last run, the table starts from it again and takes up every delivery so far.
+    """
+    output_dir, payments = output_dir or scratch_folder(spark), read_log(spark, input_dir, "payment")
+    content = files.fingerprint(*payments.agg(*_digest(_row_hash("payment"))).first())
+    base = Output.under(spark, output_dir, "payment_base")
+    base.ensure(content, lambda folder: increments.payment_totals(payments).write.parquet(f"{folder}/rows"))
     return merge_payment_lines(spark, read_log_lines(spark, input_dir), output_dir)
+
+
+def _apply_load(spark: SparkSession, staged: Version, load: int, output_dir: str) -> None:
+    """Merge a load's stored totals. Guilds are counted exactly by keeping the memberships seen so far."""
+    panel, seen = panel_table(spark, output_dir), Output.under(spark, output_dir, "guild_memberships")
+    if panel.has_applied(staged.tag):
+        return
+    totals = spark.read.parquet(f"{staged.path}/rows")
+    sightings = totals.select(increments.MEMBERSHIP).dropna()
+
+    def write_new_memberships(folder: str) -> None:
+        earlier = seen.read_all("rows", sightings.schema).join(sightings, increments.MEMBERSHIP, "left_semi")
+        sightings.join(earlier, increments.MEMBERSHIP, "left_anti").write.parquet(f"{folder}/rows")
+
+    joined = spark.read.parquet(f"{seen.append_once(staged.tag, write_new_memberships).path}/rows")
+    contributions = union_by_name([totals, joined.withColumn("ple_pledge_idnunique", F.lit(1))])
+    panel.upsert(increments.panel_changes(panel.read(among=totals.select("acc_id")), contributions, load), staged.tag)
+
+
+def _stage_delivery(spark: SparkSession, lines: DataFrame, output_dir: str) -> Version:
+    with cached(classify_lines(lines_of(lines, "payment"))) as classified:
+        delivery = files.fingerprint(*classified.agg(*_digest(F.xxhash64("file_name", "line_text"))).first())
+        rejected, totals = rejected_lines(classified), increments.payment_totals(typed_rows(classified, "payment"))
+        quarantine = Output.under(spark, output_dir, "payment_quarantine")
+        deliveries = Output.under(spark, output_dir, "payment_deliveries")
+        quarantine.append_once(delivery, lambda folder: rejected.write.parquet(f"{folder}/rows"))
+        return deliveries.append_once(delivery, lambda folder: totals.write.parquet(f"{folder}/rows"))
+
+
+def _apply_deliveries(spark: SparkSession, output_dir: str) -> None:
+    """Bring the payment table up to its newest base and all stored deliveries."""
+    table, epoch = payment_table(spark, output_dir), "base0"
+    for base in Output.under(spark, output_dir, "payment_base").versions()[-1:]:
+        epoch = f"base{base.number}"
+        table.reset(increments.payment_changes(None, spark.read.parquet(f"{base.path}/rows"), epoch), epoch)
+    for delivery in Output.under(spark, output_dir, "payment_deliveries").versions():
+        if not table.has_applied(change := f"{epoch}.{delivery.tag}"):
+            totals = spark.read.parquet(f"{delivery.path}/rows")
+            table.upsert(increments.payment_changes(table.read(among=totals.select(KEY)), totals, delivery.tag), change)
+
+
+def _arrival_digests(logs: Mapping[str, DataFrame]) -> dict[int, str]:
+    """For each arrival day, a name for its rows that does not depend on their order or their files."""
+    hashes = union_by_name(log.select("arrival_day", _row_hash(name).alias("hash")) for name, log in logs.items())
+    per_day = hashes.groupBy("arrival_day").agg(*_digest(F.col("hash")))
+    return {day: files.fingerprint(*content) for day, *content in per_day.collect()}
+
+
+def _row_hash(log: str) -> Column:
+    return F.xxhash64(F.lit(log), *TABLES[f"{log}_log"])
+
+
+def _digest(row_hash: Column) -> list[Column]:
+    return [F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))]

@@ -25,12 +25,17 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 16
 
-    def read(self) -> DataFrame | None:
-        """The current rows, or None if nothing has been written yet."""
+    def read(self, among: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, or None if nothing has been written yet.
+
+        ``among`` has some of the key columns. Only the rows that match it are then merged across the versions.
+        """
         versions = _since_snapshot(self.output.versions())
         if not versions:
             return None
         rows = self._scan(versions)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         return (rows if len(versions) == 1 else self._newest(rows)).drop("table_version")
 
     def has_applied(self, change: str) -> bool:
@@ -48,6 +53,12 @@ class KeyedTable:
         with self.output.publish(change) as folder:
             rows.write.parquet(f"{folder}/rows")
 
+    def reset(self, rows: DataFrame, change: str) -> None:
+        """Make ``rows`` the whole table, all or nothing, unless this ``change`` was applied before."""
+        if not self.has_applied(change):
+            with self.output.publish(change + SNAPSHOT) as folder:
+                rows.withColumn("table_version", F.lit(0)).write.parquet(f"{folder}/rows")
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.output.spark.read.parquet(*[f"{version.path}/rows" for version in versions])
 

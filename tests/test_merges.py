@@ -1,9 +1,11 @@
 """Merging deliveries into stored tables: late rows, repeats and stops."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from staycast.operators.increments import visible_panel
 from staycast.plans import ingest_sql, merges, merges_sql
+from staycast.sources.schemas import LOG_NAMES
 from staycast.sources.tables import read_log_lines, read_logs, small_table
 from tests.helpers import (
     assert_matches_sql,
@@ -16,6 +18,41 @@ from tests.helpers import (
 )
 
 
+def copy_with(source, folder, *conditions):
+    """An input folder with the delivery of ``source`` and those of its log rows that meet the conditions."""
+    folder.mkdir()
+    pq.write_table(pq.read_table(f"{source}/log_lines.parquet"), folder / "log_lines.parquet")
+    for log in LOG_NAMES:
+        rows = pq.read_table(f"{source}/{log}_log.parquet", filters=[*conditions])
+        pq.write_table(rows, folder / f"{log}_log.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (merges.late_rows_panel_upsert, merges_sql.MERGED_PANEL),
+        (merges.csv_delivery_payment_merge, merges_sql.MERGED_PAYMENTS),
+    ],
+    ids=["panel", "payments"],
+)
+def test_a_rerun_on_grown_logs_equals_a_fresh_run_and_another_writes_nothing(spark, tiny_dir, tmp_path, job, sql):
+    output = tmp_path / "out"
+    early = job(spark, copy_with(tiny_dir, tmp_path / "early", ("arrival_day", "<=", 24)), str(output))
+    assert early.count() < run_sql(sql, tiny_dir).num_rows
+    assert_matches_sql(job(spark, tiny_dir, str(output)), sql, tiny_dir)
+    written = set(output.rglob("*"))
+    assert_matches_sql(job(spark, tiny_dir, str(output)), sql, tiny_dir)
+    assert set(output.rglob("*")) == written
+
+
+def test_further_rows_for_a_merged_arrival_day_are_an_error(spark, tiny_dir, tmp_path):
+    partial = copy_with(tiny_dir, tmp_path / "partial", ("arrival_day", "=", 3), ("split", "=", "train"))
+    merges.late_rows_panel_upsert(spark, partial, str(tmp_path / "out"))
+    with pytest.raises(merges.ChangedInputError, match=r"days \[3\]"):
+        merges.late_rows_panel_upsert(spark, tiny_dir, str(tmp_path / "out"))
+
+
 def test_a_late_first_week_moves_the_entry_week_and_rewrites_only_that_account(spark, tmp_path):
     output = str(tmp_path / "out")
 

@@ -5,12 +5,17 @@ import re
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from staycast.operators.components import Histories, fit_components
-from staycast.operators.panel import activity_measures, with_playstyle_ratios
+from staycast.operators.increments import load_totals
+from staycast.operators.joins import SALTS, salted_join
+from staycast.operators.panel import activity_measures, build_panel, with_playstyle_ratios
 from staycast.operators.sampling import spend_training_sets, survival_training_sets
 from staycast.plans import components, ensembles, exploration, features, labels, quality, rollups, sampling, scoring
 from staycast.session import session_settings
+from staycast.sources.keyed_table import KeyedTable
+from staycast.sources.outputs import Output, stored
 from staycast.sources.tables import read_log, read_logs
 
 
@@ -47,13 +52,41 @@ def plan_of(spark, capsys):
 )
 def test_no_rows_pass_through_python_one_task_or_a_broadcast(spark, tiny_dir, plan_of, job):
     plan = plan_of(job(spark, tiny_dir))
-    assert not re.findall("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan)
+    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+    broadcast = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?(.*)", plan)
+    assert all(re.search(r"LocalTableScan \[column_no#\d+, category", vocabulary) for vocabulary in broadcast)
+
+
+def test_the_panel_does_not_grow_an_aggregate_per_category(spark, tiny_dir, plan_of):
+    logs = read_logs(spark, tiny_dir)
+    few, many = (
+        plan_of(build_panel(logs, {"activity": {"server": list(map(str, range(size)))}}).rows) for size in (2, 2_000)
+    )
+    assert re.findall(r"partial_\w+", few) == re.findall(r"partial_\w+", many) and "array_position" not in many
+
+
+@pytest.mark.parametrize(("job", "scans"), [(rollups.activity_weekly, 3), (rollups.trade_weekly, 2)])
+def test_a_rollup_scans_its_log_once_per_kind_of_feature(spark, tiny_dir, plan_of, job, scans):
+    assert plan_of(job(spark, tiny_dir)).count("FileScan") == scans
+
+
+def test_a_load_reads_each_log_side_once(spark, tiny_dir, plan_of):
+    plan = plan_of(load_totals(read_logs(spark, tiny_dir)))
+    assert plan.count("FileScan") == 6 and plan.count("Exchange") == 1
+
+
+def test_only_the_touched_accounts_reach_the_version_window(spark, tmp_path, plan_of):
+    table = KeyedTable(Output(spark, str(tmp_path)), ["acc_id", "week"])
+    for change in ("first", "second"):
+        table.upsert(spark.range(9).selectExpr("id AS acc_id", "1 AS week"), change)
+    plan = plan_of(table.read(among=spark.range(2).toDF("acc_id")))
+    assert plan.rindex("Window") < plan.index("LeftSemi")
 
 
 def test_the_panel_is_joined_without_a_shuffle_of_its_own(spark, tiny_dir, plan_of):
     plan = plan_of(features.shared_panel(read_logs(spark, tiny_dir)).rows)
-    six_rollups, distinct_counts = 6, 2
-    assert plan.count("Exchange hashpartitioning") == six_rollups + distinct_counts
+    six_rollups, distinct_counts, category_counts = 6, 2, 2
+    assert plan.count("Exchange hashpartitioning") == six_rollups + distinct_counts + category_counts
     assert "fishing" not in plan and "arrival_day" not in plan and "Expand" not in plan
 
 
@@ -84,6 +117,16 @@ def test_no_class_is_sorted_in_one_piece(spark, tiny_dir, plan_of):
     assert row_windows and all("slice#" in line for line in row_windows)
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    rows = stored(spark.range(20 * SALTS).selectExpr("id", "if(id % 10 = 0, id, -1) AS key"))
+    partners = spark.range(-1, 100).selectExpr("id AS key", "true AS known")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, partners, "key", ["id"], "left")
+        joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined.id) == list(range(20 * SALTS)) and (joined.known.notna() == (joined.key < 100)).all()
+    assert joined.task.value_counts(normalize=True).max() < 0.2
+
+
 def lambda_bodies(plan):
     for start in re.finditer(r"lambdafunction\(", plan):
         depths = accumulate((character == "(") - (character == ")") for character in plan[start.end() :])
