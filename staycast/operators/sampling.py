@@ -16,6 +16,7 @@ FOLDS = 5
 # The spend sample keeps this many rows per target bin, and then only targets below the cutoff.
 BIN_CAP = 46
 TARGET_CUTOFF = 40.0
+CAP_SALTS = 256
 # The rows of the training sets that a fold's model gets to see.
 IS_USED = "row_role IN ('train', 'valid')"
 
@@ -63,12 +64,15 @@ def cap_bins(
 ) -> DataFrame:
     """Add ``drawn`` for up to ``cap`` rows per target bin, and ``in_sample`` for those of them below ``cutoff``.
 
-    Spark applies the rank filter before the shuffle too, so the bin of non-payers, which holds a third
-    of the rows, sends only ``cap`` rows per task.
+    The bin of non-payers holds a third of the rows, so every bin is first cut down in ``CAP_SALTS`` parts.
+    For small caps Spark also applies the limit before the shuffle.
     """
-    keys = [*within, *ROW]
-    order = Window.partitionBy(*within, "target_bin").orderBy(shuffle_key(keys, seed, "cap"), *keys)
-    chosen = rows.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= cap).select(*keys, "draw")
+    keys, chosen = [*within, *ROW], rows
+    lot = shuffle_key(keys, seed, "cap")
+    for salt in ([F.pmod(lot, F.lit(CAP_SALTS))], []):
+        order = Window.partitionBy(*within, "target_bin", *salt).orderBy(lot, *keys)
+        chosen = chosen.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= cap)
+    chosen = chosen.select(*keys, "draw")
     drawn = F.col("draw").isNotNull()
     in_sample = drawn & (F.col("total_amount_spent") < cutoff)
     return rows.join(chosen, keys, "left").select(*rows.columns, drawn.alias("drawn"), in_sample.alias("in_sample"))

@@ -13,10 +13,11 @@ from staycast.functions.numeric import nan_to_null, total
 from staycast.functions.profit import offer_terms
 from staycast.functions.targets import MIN_PROBABILITY, encode_class, spend_days, survival_bucket
 from staycast.operators.ensemble import with_votes
+from staycast.operators.joins import salted_join
 from staycast.operators.labels import complete_labels, known_survival
+from staycast.session import materialize
 
-# Up to this many submission names travel with the plan as a constant.
-MAX_LISTED_SUBMISSIONS = 1_000
+# The parts that the labels are dealt into to meet every submission.
 LABEL_SHARDS = 1_024
 
 
@@ -24,10 +25,11 @@ class KeyMismatchError(ValueError):
     """A forecast does not hold exactly the labelled accounts, each once."""
 
 
-def with_profit(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
+def with_profit(forecasts: DataFrame, labels: DataFrame, salted: bool = False) -> DataFrame:
     """Add to each forecast row whether it is ``labelled``, the actual values and the terms of its offer.
 
-    The terms are null without a label or where a value is missing. The forecasts may be a stream.
+    The terms are null without a label or where a value is missing. Forecasts that may repeat an account
+    very often need a ``salted`` join.
     """
     actual = labels.select(
         "acc_id",
@@ -39,7 +41,12 @@ def with_profit(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
         nan_to_null("survival_time"), nan_to_null("amount_spent"), F.col("actual_days"), F.col("actual_spend")
     )
     known = F.col("has_label").isNotNull().alias("labelled"), "actual_days", "actual_spend"
-    return forecasts.join(actual, "acc_id", "left").select(*forecasts.columns, *known, *named(terms))
+    if salted:
+        numbered = materialize(forecasts.withColumn("row_id", F.monotonically_increasing_id()))
+        joined = salted_join(numbered, actual, "acc_id", ["row_id"], "left")
+    else:
+        joined = forecasts.join(actual, "acc_id", "left")
+    return joined.select(*forecasts.columns, *known, *named(terms))
 
 
 def submitted_accounts(forecasts: DataFrame) -> DataFrame:
@@ -99,10 +106,10 @@ def score_forecast(forecast: DataFrame, labels: DataFrame) -> float:
     return score.expected_profit
 
 
-def key_problems(forecasts: DataFrame, labels: DataFrame, max_listed: int = MAX_LISTED_SUBMISSIONS) -> DataFrame:
+def key_problems(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     """The accounts for which a submission is rejected, with the ``problem``: 'missing', 'extra' or 'repeated'."""
     held = submitted_accounts(forecasts).select("submission", "acc_id", "forecast_rows")
-    owed = _owed_accounts(forecasts, labels, max_listed).withColumn("label_rows", F.lit(1).cast("bigint"))
+    owed = _owed_accounts(forecasts, labels).withColumn("label_rows", F.lit(1).cast("bigint"))
     counts = held.join(owed, ["submission", "acc_id"], "full").fillna(0, ["forecast_rows", "label_rows"])
     problem = F.when(F.col("forecast_rows") == 0, "missing").when(F.col("label_rows") == 0, "extra")
     return counts.where("forecast_rows <> label_rows").withColumn("problem", problem.otherwise("repeated"))
@@ -141,12 +148,9 @@ def _labelled_votes(class_scores: DataFrame, labels: DataFrame) -> DataFrame:
     return with_votes(class_scores).where("class_index IS NOT NULL").join(truths, "acc_id")
 
 
-def _owed_accounts(forecasts: DataFrame, labels: DataFrame, max_listed: int) -> DataFrame:
+def _owed_accounts(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that complete submissions would hold. Each is either in the forecasts or in the report."""
     submissions = forecasts.select("submission").distinct()
-    names = [row.submission for row in submissions.orderBy("submission").limit(max_listed + 1).collect()]
-    if len(names) <= max_listed:
-        return labels.select(F.explode(array_literal(names, "string")).alias("submission"), "acc_id")
     shards = submissions.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(LABEL_SHARDS - 1))))
     accounts = labels.select("acc_id", F.pmod(F.hash("acc_id"), LABEL_SHARDS).alias("shard"))
     return shards.join(accounts, "shard").select("submission", "acc_id")

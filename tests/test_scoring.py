@@ -7,7 +7,7 @@ from staycast.operators.scoring import KeyMismatchError, key_problems, score_for
 from staycast.plans import exploration, labels, scoring_sql
 from staycast.plans.ensembles import final_prediction
 from staycast.plans.scoring import score_files
-from staycast.sources.tables import read_labels, read_table, small_table
+from staycast.sources.tables import small_table
 from tests.helpers import assert_matches_sql, by_key, csv_rows, current_version, write_tables
 
 HEADER = "acc_id,survival_time,amount_spent"
@@ -39,10 +39,12 @@ def test_csv_files_and_tables_are_scored_alike(spark, odd_dir, tmp_path):
     assert_matches_sql(scores, scoring_sql.EXPECTED_PROFITS, odd_dir)
 
 
-def test_key_problems_are_the_same_when_the_submissions_are_too_many_to_list(spark, odd_dir):
-    forecasts = read_table(spark, odd_dir, "submitted_forecasts")
-    problems = key_problems(forecasts, read_labels(spark, odd_dir), max_listed=2)
-    assert_matches_sql(problems, scoring_sql.KEY_PROBLEMS, odd_dir)
+def test_every_submission_owes_every_account_however_many_there_are(spark):
+    labels = small_table(spark, [(0, 1, 1.0), (1, 1, 1.0)], "acc_id bigint, survival_time int, amount_spent double")
+    values = "1D AS survival_time", "1D AS amount_spent"
+    forecasts = spark.range(1_500).selectExpr("string(id) AS submission", "id % 2 AS acc_id", *values)
+    problems = key_problems(forecasts, labels).groupBy("acc_id", "problem").count()
+    assert sorted(map(tuple, problems.collect())) == [(0, "missing", 750), (1, "missing", 750)]
 
 
 def test_labels_worked_out_by_hand(spark, tmp_path):
