@@ -13,7 +13,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from staycast.learning.settings import MEDIUM, QUICK
+from staycast.learning.training import NothingSelectedError
 from staycast.operators.matrix import MissingFeatureError
+from staycast.operators.vocabulary import MAX_CATEGORIES_SETTING
 from staycast.plans import (
     cohorts,
     components,
@@ -30,6 +32,7 @@ from staycast.plans import (
     sampling,
     scoring,
     training,
+    validation,
 )
 from staycast.session import build_session
 from staycast.sources.outputs import Output
@@ -48,6 +51,7 @@ JOB_MODULES = (
     sampling,
     training,
     forecast,
+    validation,
     ensembles,
     scoring,
     exploration,
@@ -59,16 +63,22 @@ JOB_MODULES = (
     streamed_forecasts,
 )
 BUDGETS = {"quick": QUICK, "medium": MEDIUM, "full": None}
+# Problems with the input, which need one line of explanation and no traceback.
+USER_ERRORS = (FileNotFoundError, SchemaError, MissingFeatureError, NothingSelectedError, merges.ChangedInputError)
+CONF_HELP = f"a Spark setting, such as {MAX_CATEGORIES_SETTING}=50000; may be repeated"
 # How a parameter becomes an option, by its annotation. Parameters of other types keep their defaults.
 OPTIONS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "int | None": {"type": int},
+    "float | None": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
+    "Sequence[float]": {"nargs": "+", "type": float},
     "Layout": {"choices": ("csv", "parquet")},
-    "Budget | None": {"choices": tuple(BUDGETS)},
+    "Budget | None": {"choices": tuple(BUDGETS), "help": "cap the cost of training (default: full)"},
 }
 
 
@@ -98,6 +108,7 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
                 command.add_argument(flag, required=required, **OPTIONS[parameter.annotation])
         if "output_dir" not in parameters:
             command.add_argument("--output-dir", dest="report_dir", help="save the result there, as Parquet")
+        command.add_argument("--conf", action="append", metavar="KEY=VALUE", help=CONF_HELP)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return parser
 
@@ -110,10 +121,10 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     if "budget" in options:
         options["budget"] = BUDGETS[options["budget"]]
 
-    spark = build_session(f"staycast {name}")
+    spark = build_session(f"staycast {name}", dict(setting.partition("=")[::2] for setting in options.pop("conf", [])))
     try:
         result = jobs(modules)[name](spark, **options)
-    except (FileNotFoundError, SchemaError, MissingFeatureError) as error:
+    except USER_ERRORS as error:
         parser.exit(1, f"staycast {name}: {error}\n")
     if report_dir:
         result = Output.under(spark, report_dir, name).replace(result)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,9 @@ BoostedTrees = GBTClassificationModel | GBTRegressionModel
 LossCurve = Callable[[BoostedTrees], list[float]]
 
 SPLIT = re.compile(r"If \(feature (\d+) ")
-# The first attempt runs for this many times the patience.
-FIRST_ATTEMPT = 4
+LEAF = re.compile(r"Predict: (\S+)")
+# A first attempt allows for a best round this much later than expected.
+HEADROOM = 1.5
 
 
 class Losses(NamedTuple):
@@ -47,45 +50,94 @@ def stopping_point(valid: Sequence[float], patience: int) -> tuple[int, int]:
 def boost(
     learner: type[GBTClassifier | GBTRegressor],
     examples: DataFrame,
-    train_curve: LossCurve,
-    valid_curve: LossCurve,
+    targets: Sequence[Mapping[str, str]],
+    curves: tuple[LossCurve, LossCurve],
     settings: Boosting,
     seed: int,
+    expected_round: int | None = None,
 ) -> tuple[BoostedTrees, Losses]:
     """Boost until the validation loss has not improved for ``patience`` rounds, and keep the best round.
 
-    MLlib has no patience and cannot continue a model. So a fit that ends before the stop is repeated with
-    twice the rounds, which costs a small multiple of the rounds needed and not ``max_rounds``.
+    One model is fitted for each of the ``targets``, which name label and weight columns, and they stop together
+    by the training and validation ``curves``. The result holds their trees one model after the other.
+
+    MLlib has no patience and cannot continue a model, so a fit that ends before the stop is repeated with more
+    rounds. Given the ``expected_round``, the best of a similar fit, the first attempt is usually the only one.
     """
-    estimator = learner(
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        subsamplingRate=settings.row_share,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        seed=seed,
-    )
-    rounds = min(FIRST_ATTEMPT * settings.patience, settings.max_rounds)
+
+    def fit(number: int) -> BoostedTrees:
+        estimator = learner(
+            maxIter=rounds,
+            stepSize=settings.learning_rate,
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            subsamplingRate=settings.row_share,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            seed=seed + number * settings.max_rounds,
+            **targets[number],
+        )
+        return estimator.fit(examples)
+
+    spark, rounds = examples.sparkSession, first_attempt(settings, expected_round)
     with cached(examples):
         while True:
-            model = estimator.setMaxIter(rounds).fit(examples)
-            curves = [partial(train_curve, model), partial(valid_curve, model)]
-            train, valid = concurrently(examples.sparkSession, operator.call, curves)
+            models = concurrently(spark, fit, range(len(targets)))
+            whole = concatenated(models)
+            train, valid = concurrently(spark, operator.call, [partial(curve, whole) for curve in curves])
             best, last = stopping_point(valid, settings.patience)
             if last - best >= settings.patience or rounds == settings.max_rounds:
-                return first_rounds(model, best), Losses(train[:last], valid[:last], best)
-            rounds = min(2 * rounds, settings.max_rounds)
+                kept = concatenated([tree_range(model, 0, best) for model in models])
+                return kept, Losses(train[:last], valid[:last], best)
+            rounds = 2 * rounds if 3 * rounds < settings.max_rounds else settings.max_rounds
+
+
+def first_attempt(settings: Boosting, expected_round: int | None) -> int:
+    """The rounds to fit at first: enough to see the stop if the best round is about the expected one."""
+    best = expected_round or 2 * settings.patience
+    return min(math.ceil(HEADROOM * best) + settings.patience, settings.max_rounds)
 
 
-def first_rounds(model: BoostedTrees, rounds: int) -> BoostedTrees:
-    """The model as it was after ``rounds``. Only Spark's JVM API has the constructor for this."""
+def tree_range(model: BoostedTrees, start: int, stop: int) -> BoostedTrees:
+    """A model of some consecutive trees of another."""
     trained = model._java_obj
-    constructor = getattr(SparkSession.active()._jvm, trained.getClass().getName())
-    return type(model)(constructor(model.uid, trained.trees()[:rounds], trained.treeWeights()[:rounds]))
+    return _assembled(model, trained.trees()[start:stop], trained.treeWeights()[start:stop])
+
+
+def concatenated(models: Sequence[BoostedTrees]) -> BoostedTrees:
+    """The trees of equally long models in one, which is saved, loaded and inspected as a unit."""
+    trained = [model._java_obj for model in models]
+    return _assembled(models[0], _joined([it.trees() for it in trained]), _joined([it.treeWeights() for it in trained]))
+
+
+def leaf_contributions(model: BoostedTrees) -> np.ndarray:
+    """What each leaf adds to the model's margin, by tree and in the order in which MLlib numbers leaves."""
+    leaves = [LEAF.findall(description) for description in _descriptions(model)]
+    values = np.zeros((len(leaves), max(map(len, leaves))))
+    for row, predictions in zip(values, leaves):
+        row[: len(predictions)] = list(map(float, predictions))
+    return values * np.array(list(model._java_obj.treeWeights()))[:, None]
 
 
 def split_counts(model: BoostedTrees) -> Counter[int]:
     """How many tree nodes split on each feature position."""
-    descriptions = (tree.toDebugString() for tree in model._java_obj.trees())
-    return Counter(int(position) for description in descriptions for position in SPLIT.findall(description))
+    return Counter(int(position) for description in _descriptions(model) for position in SPLIT.findall(description))
+
+
+def _descriptions(model: BoostedTrees) -> list[str]:
+    return [tree.toDebugString() for tree in model._java_obj.trees()]
+
+
+def _joined(arrays: Sequence[Sequence]) -> Sequence:
+    """Equally long JVM arrays as one."""
+    java, length = SparkSession.active()._jvm.java, len(arrays[0])
+    whole = java.lang.reflect.Array.newInstance(arrays[0].getClass().getComponentType(), length * len(arrays))
+    for number, array in enumerate(arrays):
+        java.lang.System.arraycopy(array, 0, whole, number * length, length)
+    return whole
+
+
+def _assembled(like: BoostedTrees, trees: Sequence, weights: Sequence[float]) -> BoostedTrees:
+    """Only Spark's JVM API has the constructor that makes a model of given trees."""
+    constructor = getattr(SparkSession.active()._jvm, like._java_obj.getClass().getName())
+    return type(like)(constructor(like.uid, trees, weights))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import ClassVar
 
 from pyspark.ml import Model
@@ -22,15 +23,12 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import named
 from staycast.functions.numeric import argmax
 from staycast.functions.targets import MIN_PROBABILITY, decode_class, encode_class
-from staycast.learning import dichotomies
-from staycast.learning.boosting import LossCurve, Losses, boost
+from staycast.learning import ordinal
+from staycast.learning.boosting import LossCurve, Losses, boost, leaf_contributions, tree_range
 from staycast.learning.settings import SURVIVAL, Boosting, Forest, Task
 from staycast.operators.ensemble import prediction_columns
 from staycast.operators.matrix import FeatureMatrix
 
-# The leaves that a classifier's tree should have room for even on a small sample.
-MIN_LEAVES = 6
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -43,11 +41,15 @@ class Sample:
 
 @dataclass(frozen=True)
 class Fold:
-    """One fold's training sample and held-out rows, over the features ``names``."""
+    """One fold's training sample and held-out rows, over the features ``names``.
+
+    ``expected_round`` is the best boosting round of a similar fit, if there has been one.
+    """
 
     names: tuple[str, ...]
     train: Sample
     valid: Sample
+    expected_round: int | None = None
 
 
 @dataclass(frozen=True)
@@ -66,16 +68,12 @@ class FoldModel:
         """Learn from the fold's training sample."""
         raise NotImplementedError
 
-    @staticmethod
-    def predict_all(models: Sequence[FoldModel], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``keys`` of ``rows`` with one prediction column per model."""
-        rows = rows.withColumn("features", array_to_vector(F.col("features")))
-        for fold, (model, name) in enumerate(zip(models, prediction_columns(len(models)))):
-            prediction = F.col("prediction")
-            if model.classes:
-                prediction = decode_class(prediction.cast("int"), model.classes)
-            rows = model.trees.transform(rows).select(*rows.columns, _unless_trained_on(fold, prediction).alias(name))
-        return rows.drop("features")
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` to rows whose ``features`` are a vector."""
+        prediction = F.col("prediction")
+        if self.classes:
+            prediction = decode_class(prediction.cast("int"), self.classes)
+        return self.trees.transform(rows).select(*rows.columns, prediction.alias("prediction"))
 
 
 class BoostedRegressor(FoldModel):
@@ -90,9 +88,14 @@ class BoostedRegressor(FoldModel):
             return lambda trees: [math.sqrt(error) for error in trees.evaluateEachIteration(examples, "squared")]
 
         examples = _examples(fold.train.rows, F.col("features"), F.col("target"))
-        trees, losses = boost(GBTRegressor, examples, curve(fold.train), curve(fold.valid), settings, seed)
+        curves = curve(fold.train), curve(fold.valid)
+        trees, losses = boost(GBTRegressor, examples, [{}], curves, settings, seed, fold.expected_round)
         return cls(trees, fold.names, (), losses)
 
+    def loss(self) -> Column:
+        """The squared error of a row that has its ``target`` and its prediction."""
+        return F.pow(F.col("prediction") - F.col("target"), 2)
+
 
 class ForestClassifier(FoldModel):
     """A random forest over the survival classes."""
@@ -110,63 +113,58 @@ class ForestClassifier(FoldModel):
 
 
 class BoostedClassifier(FoldModel):
-    """Boosting over the survival classes as nested dichotomies. Its losses are multiclass log losses."""
+    """Boosting over the survival classes, with a model per ordinal question. Its losses are multiclass log losses.
+
+    ``trees`` holds the equally long models one after the other.
+    """
 
     stored_as = GBTClassificationModel
 
     @classmethod
     def fit(cls, fold: Fold, settings: Boosting, seed: int) -> BoostedClassifier:
         classes = _training_classes(fold)
-
-        def examples(sample: Sample) -> DataFrame:
-            answers = dichotomies.right_answers(encode_class(F.col("target"), classes), len(classes))
-            asked = sample.rows.select("features", F.inline(answers))
-            return _examples(asked, _with_question(F.col("features"), classes), F.col("label"))
-
-        def n_examples(sample: Sample) -> int:
-            paths = {bucket: dichotomies.path_to(index, len(classes)) for index, bucket in enumerate(classes)}
-            return sum(size * len(paths.get(bucket, ())) for bucket, size in sample.class_sizes.items())
+        vector, class_index = array_to_vector(F.col("features")), encode_class(F.col("target"), classes)
 
         def curve(sample: Sample) -> LossCurve:
-            # A class that the training sample lacks has no probability, so its rows take the greatest loss.
-            n_unlearned = sum(size for bucket, size in sample.class_sizes.items() if bucket not in classes)
-            asked, unlearned = n_examples(sample), n_unlearned * -math.log(MIN_PROBABILITY)
+            rows = sample.rows.select(vector.alias("features"), class_index.alias("class_index"))
 
             def losses(trees: GBTClassificationModel) -> list[float]:
-                # MLlib reports the mean deviance per question, which is twice the log loss.
-                deviances = trees.evaluateEachIteration(examples(sample)) if asked else [0.0] * trees.getNumTrees
-                return [(deviance / 2 * asked + unlearned) / sample.size for deviance in deviances]
+                reached = trees.transform(rows, {trees.leafCol: "leaves"})
+                leaves = vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
+                contributions = leaf_contributions(trees)
+                by_question = contributions.reshape(len(classes) - 1, -1, contributions.shape[1])
+                totals = ordinal.log_loss_sums(reached.select("class_index", leaves), by_question)
+                return (totals / sample.size).tolist()
 
             return losses
 
-        # A row is one example per question, so leaves need that many times more, as far as the sample affords it.
-        wanted = settings.min_leaf_rows * math.ceil(math.log2(len(classes)))
-        affordable = max(settings.min_leaf_rows, n_examples(fold.train) // MIN_LEAVES)
-        settings = replace(settings, min_leaf_rows=min(wanted, affordable))
-        trees, losses = boost(GBTClassifier, examples(fold.train), curve(fold.train), curve(fold.valid), settings, seed)
+        examples = fold.train.rows.select(vector.alias("features"), *named(ordinal.answers(class_index, len(classes))))
+        targets = [{"labelCol": f"label_{n}", "weightCol": f"weight_{n}"} for n in range(len(classes) - 1)]
+        curves = curve(fold.train), curve(fold.valid)
+        trees, losses = boost(GBTClassifier, examples, targets, curves, settings, seed, fold.expected_round)
         return cls(trees, fold.names, classes, losses)
 
-    @staticmethod
-    def probabilities(models: Sequence[FoldModel], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``keys`` of ``rows`` with one array of class probabilities per model."""
-        names = prediction_columns(len(models))
-        n_questions = max(len(model.classes) for model in models) - 1
-        numbers = F.sequence(F.lit(0), F.lit(n_questions - 1))
-        asked = rows.select(*keys, F.col("features").alias("values"), F.explode(numbers).alias("question"))
-        for fold, (model, name) in enumerate(zip(models, names)):
-            vector = array_to_vector(_with_question(F.col("values"), model.classes))
-            yes = _unless_trained_on(fold, vector_to_array(F.col("probability"))[1])
-            asked = model.trees.transform(asked.withColumn("features", vector)).select(*asked.columns, yes.alias(name))
-        arrays = {name: dichotomies.class_probabilities(name, len(model.classes)) for model, name in zip(models, names)}
-        return asked.groupBy(*keys).agg(*named(arrays))
-
-    @staticmethod
-    def predict_all(models: Sequence[FoldModel], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        likeliest = [
-            decode_class(argmax(F.col(name)), model.classes).alias(name)
-            for model, name in zip(models, prediction_columns(len(models)))
+    @cached_property
+    def question_models(self) -> list[GBTClassificationModel]:
+        """The model of each question, set to give only its raw prediction, as ``answer_{number}``."""
+        rounds = self.trees.getNumTrees // (len(self.classes) - 1)
+        models = [tree_range(self.trees, n * rounds, (n + 1) * rounds) for n in range(len(self.classes) - 1)]
+        return [
+            model.setRawPredictionCol(f"answer_{number}").setProbabilityCol("").setPredictionCol("")
+            for number, model in enumerate(models)
         ]
-        return BoostedClassifier.probabilities(models, rows, keys).select(*keys, *likeliest)
+
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the class ``probabilities`` and the likeliest class as ``prediction``, without a shuffle."""
+        answered = reduce(lambda asked, model: model.transform(asked), self.question_models, rows)
+        margins = [vector_to_array(F.col(model.getRawPredictionCol()))[1] for model in self.question_models]
+        weighed = answered.select(*rows.columns, ordinal.class_probabilities(margins).alias("probabilities"))
+        return weighed.withColumn("prediction", decode_class(argmax(F.col("probabilities")), self.classes))
+
+    def loss(self) -> Column:
+        """The log loss of a row that has its ``target`` and its probabilities."""
+        of_truth = F.get("probabilities", encode_class(F.col("target"), self.classes))
+        return -F.log(F.greatest(of_truth, F.lit(MIN_PROBABILITY)))
 
 
 KINDS = {kind.__name__: kind for kind in (BoostedClassifier, ForestClassifier, BoostedRegressor)}
@@ -186,24 +184,23 @@ def predict(models: Sequence[FoldModel], matrix: FeatureMatrix) -> DataFrame:
 
     Where a row has a ``fold``, only the model that held it out predicts and the others give null.
     """
-    selected = matrix.select(models[0].features)
-    rows = selected.rows if "fold" in matrix.keys else selected.rows.withColumn("fold", F.lit(None).cast("int"))
-    predictions = models[0].predict_all(models, rows, [column for column in rows.columns if column != "features"])
-    return predictions.select(*matrix.keys, *prediction_columns(len(models)))
+    rows = matrix.select(models[0].features).rows.withColumn("features", array_to_vector(F.col("features")))
+    for fold, (model, name) in enumerate(zip(models, prediction_columns(len(models)))):
+        may_predict = F.expr(f"fold IS NULL OR fold = {fold}" if "fold" in matrix.keys else "true")
+        rows = model.with_prediction(rows).select(*rows.columns, F.when(may_predict, F.col("prediction")).alias(name))
+    return rows.drop("features")
 
 
-def _unless_trained_on(fold: int, prediction: Column) -> Column:
-    return F.when(F.expr(f"fold IS NULL OR fold = {fold}"), prediction)
+def assess(model: BoostedClassifier | BoostedRegressor, rows: DataFrame) -> DataFrame:
+    """Replace the ``features`` of rows that have a ``target`` by the model's ``prediction`` and ``row_loss``."""
+    predicted = model.with_prediction(rows.withColumn("features", array_to_vector(F.col("features"))))
+    return predicted.select(*rows.drop("features").columns, "prediction", model.loss().alias("row_loss"))
 
 
 def _examples(rows: DataFrame, features: Column, label: Column) -> DataFrame:
     return rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"))
 
 
-def _with_question(features: Column, classes: Sequence[int]) -> Column:
-    return F.concat(features, dichotomies.question_features(F.col("question"), len(classes)))
-
-
 def _training_classes(fold: Fold) -> tuple[int, ...]:
     classes = tuple(sorted(fold.train.class_sizes))
     if len(classes) < 2:

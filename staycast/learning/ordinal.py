@@ -1,0 +1,75 @@
+"""Ordered classes as yes/no questions, since MLlib boosts two classes only.
+
+Question ``k`` asks of every row whether its class comes after class ``k``, and has a model of its own (Frank and
+Hall, "A simple approach to ordinal classification", 2001). Yes and no weigh the same in each, so a model's log
+odds are evidence for the later side. A class is scored by the evidence of all the questions it answers with yes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staycast.functions.columns import let
+from staycast.functions.targets import MIN_PROBABILITY
+
+
+def answers(class_index: Column, n_classes: int) -> dict[str, Column]:
+    """A row's 0/1 ``label_k`` and ``weight_k`` for each question. With equal classes, both sides weigh the same."""
+    columns = {}
+    for question in range(n_classes - 1):
+        later = class_index > question
+        columns[f"label_{question}"] = later.cast("double")
+        columns[f"weight_{question}"] = n_classes / 2 / F.when(later, n_classes - 1 - question).otherwise(question + 1)
+    return columns
+
+
+def evidence_per_margin(n_questions: int) -> float:
+    """A margin is half the log odds. Models of the same rows mostly repeat each other, so all count as two."""
+    return 2 * min(1.0, 2 / n_questions)
+
+
+def class_probabilities(margins: Sequence[Column]) -> Column:
+    """The probability of each class, from the margin of each question's model."""
+    scale = evidence_per_margin(len(margins))
+    scores = F.aggregate(
+        F.array(*margins),
+        F.array(F.lit(0.0)),
+        lambda earlier, margin: F.array_append(earlier, F.element_at(earlier, -1) + scale * margin),
+    )
+
+    def probability(own: Column, all_scores: Column) -> Column:
+        return 1 / F.aggregate(all_scores, F.lit(0.0), lambda total, score: total + F.exp(score - own))
+
+    return let(scores, lambda all_scores: F.transform(all_scores, lambda own: probability(own, all_scores)))
+
+
+def log_loss_sums(rows: DataFrame, contributions: np.ndarray) -> np.ndarray:
+    """The total log loss of ``rows`` after each boosting round, in one pass.
+
+    A row has its ``class_index``, -1 if no model learned it, and the ``leaves`` it reaches in all trees.
+    ``contributions`` is what each leaf adds to a margin, by question, round and leaf.
+    """
+    n_questions, n_rounds, _ = contributions.shape
+    evidence = evidence_per_margin(n_questions) * contributions
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, rounds = np.zeros(n_rounds), np.arange(n_rounds)
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, n_questions, n_rounds)
+            truth = batch["class_index"].to_numpy()
+            score, of_truth, normalizer = np.zeros((3, len(truth), n_rounds))
+            for question in range(n_questions):
+                score += evidence[question, rounds, leaves[:, question]].cumsum(axis=1)
+                of_truth[truth > question] = score[truth > question]
+                normalizer = np.logaddexp(normalizer, score)
+            of_truth[truth < 0] = -np.inf
+            totals += np.minimum(normalizer - of_truth, -np.log(MIN_PROBABILITY)).sum(axis=0)
+        yield pa.record_batch({"round": rounds, "loss": totals})
+
+    per_round = rows.mapInArrow(add_up, "round bigint, loss double").groupBy("round").sum("loss")
+    return np.array([loss for _, loss in sorted(per_round.collect())])

@@ -101,6 +101,15 @@ class Recipe:
     def __post_init__(self) -> None:
         if isinstance(self.learner, Forest) and self.task != SURVIVAL:
             raise ValueError("The forest is a classifier, so it can only learn survival.")
+        if self.folds < 2:
+            raise ValueError("Cross-validation needs at least two folds.")
+
+    def adjusted(self, **options: float | None) -> Recipe:
+        """This recipe with other settings for its learner, such as ``learning_rate``. None leaves one as it is."""
+        given = {name: value for name, value in options.items() if value is not None}
+        if unknown := sorted(set(given) - set(vars(self.learner))):
+            raise ValueError(f"The {self.learner.algorithm} learner has no setting {', '.join(unknown)}.")
+        return replace(self, learner=replace(self.learner, **given))
 
     def within(self, budget: Budget | None) -> Recipe:
         """This recipe, cut down to a budget. Without one it is unchanged."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,26 +13,30 @@ from pyspark.sql import functions as F
 from staycast.functions.calendar import LAST_WEEK
 from staycast.functions.columns import union_by_name
 from staycast.learning.boosting import split_counts
-from staycast.learning.models import Fold, FoldModel, Sample, fit_model, predict
-from staycast.learning.settings import SURVIVAL, Recipe
+from staycast.learning.models import Fold, FoldModel, Sample, assess, fit_model, predict
+from staycast.learning.settings import SURVIVAL, Boosting, Recipe
 from staycast.learning.store import ModelStore
 from staycast.operators.ensemble import prediction_columns
 from staycast.operators.labels import ROW
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.panel import is_forecast_row
 from staycast.operators.sampling import IS_USED, spend_training_sets, survival_training_sets
-from staycast.session import concurrently, materialize
+from staycast.session import concurrently
 from staycast.sources import files
-from staycast.sources.csv_files import write_csv, write_test_splits
-from staycast.sources.outputs import Output
+from staycast.sources.csv_files import write_csv, write_splits
+from staycast.sources.outputs import Output, temporary_table
 from staycast.sources.schemas import TRAIN
 from staycast.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 # Feature values per training task. Every tree level is a Spark stage, so tiny tasks cost more than they save.
 MIN_TASK_CELLS = 250_000
 MAX_TASK_CELLS = 8_000_000
+# Part of every fingerprint, so that a rerun does not take up models that were saved in an earlier layout.
+FORMAT = 2
+
+
+class NothingSelectedError(ValueError):
+    """No feature was split on often enough to be handed on to the fold models."""
 
 
 @dataclass
@@ -57,7 +61,7 @@ class Training:
     @property
     def tag(self) -> str:
         """The fingerprint of the whole run."""
-        return files.fingerprint(self.source, self.recipe)
+        return files.fingerprint(FORMAT, self.source, self.recipe)
 
     @property
     def store(self) -> ModelStore:
@@ -80,34 +84,21 @@ class Training:
 
         return self.spark.read.parquet(f"{self._stage('training_sets').ensure(self._sets_tag, write).path}/rows")
 
-    @cached_property
+    @property
     def importances(self) -> list[tuple[int, str]]:
         """How often the first fold's model splits on each feature, as ascending pairs of count and name."""
-        recipe, names = self.recipe, self.features.names
-
-        def write(folder: str) -> None:
-            first_fold = self._folds(names, [0])[0]
-            counts = split_counts(fit_model(recipe.task, first_fold, recipe.selector, recipe.seed).trees)
-            ranked = sorted((counts[position], name) for position, name in enumerate(names))
-            table = small_table(self.spark, ranked, "Value bigint, Feature string")
-            write_csv(table.coalesce(1), f"{folder}/feature_importance")
-            files.write_json(self.spark, f"{folder}/importances.json", ranked)
-
-        version = self._stage("importances").ensure(files.fingerprint(self._sets_tag, recipe.selector), write)
-        return [(count, name) for count, name in files.read_json(self.spark, f"{version.path}/importances.json")]
+        return [(count, name) for count, name in self._selection["importances"]]
 
     @property
     def selected(self) -> tuple[str, ...]:
-        """The features that the fold models learn from, least important first.
-
-        On little data the selector may stop before any feature has enough splits. Then those that it used
-        at all are kept, and failing that every feature.
-        """
-        for min_splits in (self.recipe.min_splits, 0):
-            if names := tuple(name for count, name in self.importances if count > min_splits):
-                return names
-            log.warning("No %s feature has over %d splits; keeping more.", self.recipe.task.name, min_splits)
-        return self.features.names
+        """The features with over ``min_splits`` splits, which the fold models learn from, least important first."""
+        recipe = self.recipe
+        if names := tuple(name for count, name in self.importances if count > recipe.min_splits):
+            return names
+        raise NothingSelectedError(
+            f"No {recipe.task.name} feature has over {recipe.min_splits} splits. "
+            "Train on more rows, for more rounds, or with a lower min_splits."
+        )
 
     def train(self, reuse: bool = True) -> dict[int, FoldModel]:
         """Fit and save the fold models side by side, with ``reuse`` only those not saved yet. Return those fitted."""
@@ -115,7 +106,7 @@ class Training:
         numbers = [number for number in range(recipe.folds) if not (reuse and self.store.holds(number, self.tag))]
         if not numbers:
             return {}
-        folds = self._folds(self.selected, numbers)
+        folds = self._folds(self.selected, numbers, self._expected_round)
 
         def fit_and_save(number: int) -> FoldModel:
             model = fit_model(recipe.task, folds[number], recipe.learner, recipe.seed)
@@ -144,7 +135,7 @@ class Training:
             rows = self.spark.read.parquet(f"{folder}/rows")
             held_out = rows.where(F.col("split") == TRAIN).select("acc_id", actual, f"infer_{actual}")
             write_csv(held_out, f"{folder}/out_of_fold")
-            write_test_splits(rows.select("split", "acc_id", *per_fold), folder, "folds")
+            write_splits(rows.select("split", "acc_id", *per_fold), folder, "folds")
 
         version = self._stage(f"{self.recipe.learner.algorithm}_predictions").ensure(self.tag, write)
         return self.spark.read.parquet(f"{version.path}/rows")
@@ -161,6 +152,44 @@ class Training:
         per_fold = prediction_columns(self.recipe.folds)
         return self.predictions.where(F.col("split") != TRAIN).select("split", "acc_id", *per_fold)
 
+    @cached_property
+    def assessed(self) -> DataFrame:
+        """Every training row with the ``prediction`` and ``row_loss`` of the boosted model that held it out."""
+
+        def write(folder: str) -> None:
+            folds = self._folds(self.models[0].features, range(self.recipe.folds))
+            parts = concurrently(self.spark, lambda n: assess(self.models[n], folds[n].valid.rows), folds)
+            numbers = [F.col(name).cast("double") for name in ("target", "prediction", "row_loss")]
+            union_by_name(parts).select(*ROW, "fold", *numbers).write.parquet(f"{folder}/rows")
+
+        version = self._stage(f"{self.recipe.learner.algorithm}_losses").ensure(self.tag, write)
+        return self.spark.read.parquet(f"{version.path}/rows")
+
+    @cached_property
+    def _selection(self) -> dict:
+        """The ``importances`` and the ``best_round`` of the model that selects the features."""
+        recipe, names = self.recipe, self.features.names
+
+        def write(folder: str) -> None:
+            model = fit_model(recipe.task, self._folds(names, [0])[0], recipe.selector, recipe.seed)
+            counts = split_counts(model.trees)
+            ranked = sorted((counts[position], name) for position, name in enumerate(names))
+            table = small_table(self.spark, ranked, "Value bigint, Feature string")
+            write_csv(table.coalesce(1), f"{folder}/feature_importance")
+            selection = {"best_round": model.losses.best_round, "importances": ranked}
+            files.write_json(self.spark, f"{folder}/selection.json", selection)
+
+        version = self._stage("importances").ensure(files.fingerprint(FORMAT, self._sets_tag, recipe.selector), write)
+        return files.read_json(self.spark, f"{version.path}/selection.json")
+
+    @property
+    def _expected_round(self) -> int | None:
+        """Where a boosted fold model should be best: where the selector was, or later if it learns more slowly."""
+        selector, learner = self.recipe.selector, self.recipe.learner
+        if not isinstance(learner, Boosting):
+            return None
+        return math.ceil(self._selection["best_round"] * max(1.0, selector.learning_rate / learner.learning_rate))
+
     @property
     def _sets_tag(self) -> str:
         recipe = self.recipe
@@ -189,11 +218,14 @@ class Training:
             *[F.when(~training, F.col(name)).alias(name) for name in per_fold],
         )
 
-    def _folds(self, names: Sequence[str], numbers: Sequence[int]) -> dict[int, Fold]:
-        """Attach the features to the rows of some folds. Rows are drawn by key, so only those used get wide."""
+    def _folds(self, names: Sequence[str], numbers: Sequence[int], expected: int | None = None) -> dict[int, Fold]:
+        """Attach the features to the rows of some folds. Rows are drawn by key, so only those used get wide.
+
+        They are written divided by fold and role, so that each fit and each validation reads only its own.
+        """
         sets = self.sets.where(F.col("fold").isin(*numbers))
         features = self.features.where(F.col("split") == TRAIN).select(names).rows
-        rows = materialize(features.join(sets, ROW))
+        rows = temporary_table(features.join(sets, ROW), ["fold", "row_role"])
 
         def sample(number: int, role: str) -> Sample:
             sizes = {row.bucket: row.n for row in self._set_sizes if (row.fold, row.row_role) == (number, role)}
@@ -204,11 +236,11 @@ class Training:
                 part = part.repartition(self._tasks(size * len(names)), *ROW).sortWithinPartitions(*ROW)
             return Sample(part, size, {bucket: n for bucket, n in sizes.items() if bucket is not None})
 
-        return {number: Fold(tuple(names), sample(number, "train"), sample(number, "valid")) for number in numbers}
+        return {n: Fold(tuple(names), sample(n, "train"), sample(n, "valid"), expected) for n in numbers}
 
     def _tasks(self, cells: int) -> int:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, cells // MIN_TASK_CELLS)
-        return max(2, busy_cores, cells // MAX_TASK_CELLS)
+        return max(1, busy_cores, cells // MAX_TASK_CELLS)
 
     def _stage(self, name: str) -> Output:
         return Output(self.spark, f"{self.output_dir}/{self.recipe.task.name}_{name}")

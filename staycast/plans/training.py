@@ -1,8 +1,8 @@
 """The churn job and the spend job: label, select features, train five fold models, predict.
 
 A job on raw logs builds the feature table in its output folder unless it is there already, and then works
-from the written files. A rerun with the same output folder reuses all finished stages. The default
-``budget`` is ``QUICK``; None trains with the full settings of ``staycast.learning.settings``.
+from the written files. A rerun with the same output folder reuses all finished stages. Jobs train with the
+full settings of ``staycast.learning.settings`` unless they are given a smaller ``budget``.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.learning import settings
-from staycast.learning.settings import QUICK, Budget, Recipe
+from staycast.learning.settings import Budget, Recipe
 from staycast.learning.training import Training
 from staycast.operators.labels import ROW, label_spend, label_survival
 from staycast.operators.ranking import SEED
+from staycast.operators.sampling import FOLDS
 from staycast.plans.features import ensure_features
 from staycast.session import scratch_folder
 from staycast.sources import files
@@ -28,19 +29,24 @@ from staycast.sources.tables import input_fingerprint, read_labels, read_log, sm
 
 
 def training_from_files(
-    spark: SparkSession, features_dir: str, input_dir: str, output_dir: str, recipe: Recipe
+    spark: SparkSession,
+    features_dir: str,
+    input_dir: str,
+    output_dir: str,
+    recipe: Recipe,
+    labels_dir: str | None = None,
 ) -> Training:
-    """A recipe's run on a written feature table, with the labels and payments of ``input_dir``."""
-    features_dir = resolve(spark, features_dir)
-    features, labels = read_features(spark, features_dir), read_labels(spark, input_dir)
+    """A recipe's run on a written feature table, with the payments and by default the labels of ``input_dir``."""
+    features_dir, labels_dir = resolve(spark, features_dir), labels_dir or input_dir
+    features, labels = read_features(spark, features_dir), read_labels(spark, labels_dir)
     weeks = features.rows.where(F.col("split") == TRAIN).select(ROW)
+    sources = [files.signature(spark, features_dir), input_fingerprint(spark, labels_dir, ["account_labels"])]
     if recipe.task == settings.SURVIVAL:
-        labelled, tables = label_survival(weeks, labels), ["account_labels"]
+        labelled = label_survival(weeks, labels)
     else:
-        payments = read_log(spark, input_dir, "payment")
-        labelled, tables = label_spend(weeks, labels, payments), ["account_labels", "payment_log"]
-    source = files.fingerprint(files.signature(spark, features_dir), input_fingerprint(spark, input_dir, tables))
-    return Training(recipe, features, labelled, output_dir, source)
+        labelled = label_spend(weeks, labels, read_log(spark, input_dir, "payment"))
+        sources.append(input_fingerprint(spark, input_dir, ["payment_log"]))
+    return Training(recipe, features, labelled, output_dir, files.fingerprint(*sources))
 
 
 def trainings_from_logs(
@@ -61,76 +67,87 @@ def train_on_features(
     task: str,
     algorithm: str = "boost",
     seed: int = SEED,
+    folds: int = FOLDS,
     whole_accounts: bool = False,
-    budget: Budget | None = QUICK,
+    min_splits: int | None = None,
+    learning_rate: float | None = None,
+    feature_share: float | None = None,
+    max_depth: int | None = None,
+    max_rounds: int | None = None,
+    patience: int | None = None,
+    budget: Budget | None = None,
 ) -> DataFrame:
     """Train on a written feature table of either layout, and return the out-of-fold and test predictions.
 
     ``task`` is 'survival' or 'spend', and ``algorithm`` 'boost', 'subsampled' or, for survival, 'forest'.
-    ``input_dir`` only has to hold the labels and, for spend, the payments.
+    ``input_dir`` only has to hold the labels and, for spend, the payments. The options from ``learning_rate``
+    to ``patience`` replace the settings of the fold models, and a ``budget`` then caps them.
     """
-    recipe = replace(settings.recipe_named(task, algorithm, seed), whole_accounts=whole_accounts).within(budget)
+    recipe = replace(settings.recipe_named(task, algorithm, seed), folds=folds, whole_accounts=whole_accounts)
+    recipe = recipe.adjusted(learning_rate=learning_rate, feature_share=feature_share, max_depth=max_depth)
+    recipe = recipe.adjusted(max_rounds=max_rounds, patience=patience).within(budget)
+    recipe = recipe if min_splits is None else replace(recipe, min_splits=min_splits)
     return training_from_files(spark, features_dir, input_dir, output_dir, recipe).predictions
 
 
 def survival_train_predict(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Days until churn by boosting: out of fold for training accounts, and per fold for test accounts."""
     return _run(spark, input_dir, output_dir, settings.SURVIVAL_BOOST.within(budget)).predictions.drop("fold")
 
 
 def spend_train_predict(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Total spend by boosting: out of fold for training accounts, and per fold for test accounts."""
     return _run(spark, input_dir, output_dir, settings.SPEND_BOOST.within(budget)).predictions.drop("fold")
 
 
 def survival_forest_oof(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """The out-of-fold days until churn of the random-forest alternative."""
     return _run(spark, input_dir, output_dir, settings.SURVIVAL_FOREST.within(budget)).out_of_fold
 
 
 def survival_subsampled_boost_oof(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """The out-of-fold days until churn of the faster boosting alternative, which subsamples its rows."""
     return _run(spark, input_dir, output_dir, settings.SURVIVAL_SUBSAMPLED.within(budget)).out_of_fold
 
 
 def spend_subsampled_boost_oof(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """The out-of-fold total spend of the faster boosting alternative, which subsamples its rows."""
     return _run(spark, input_dir, output_dir, settings.SPEND_SUBSAMPLED.within(budget)).out_of_fold
 
 
 def survival_feature_selection(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Every feature, ranked by how often the first fold's churn model splits on it, and whether it is kept."""
     return _ranking(_run(spark, input_dir, output_dir, settings.SURVIVAL_BOOST.within(budget)))
 
 
 def spend_feature_selection(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Every feature, ranked by how often the first fold's spend model splits on it, and whether it is kept."""
     return _ranking(_run(spark, input_dir, output_dir, settings.SPEND_BOOST.within(budget)))
 
 
 def survival_early_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Each churn fold's log losses after every boosting round. The saved model is that of the best one."""
     return _loss_curves(_run(spark, input_dir, output_dir, settings.SURVIVAL_BOOST.within(budget)))
 
 
 def spend_early_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Each spend fold's errors after every boosting round. The saved model is that of the best one."""
     return _loss_curves(_run(spark, input_dir, output_dir, settings.SPEND_BOOST.within(budget)))

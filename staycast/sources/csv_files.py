@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import quoted
+from staycast.operators.ranking import with_offset
 from staycast.session import concurrently
 from staycast.sources.schemas import TEST_SPLITS, Columns, ddl
 
@@ -21,13 +22,13 @@ def write_csv(rows: DataFrame, path: str, divided_by: Sequence[str] = (), **opti
     rows.write.options(**DIALECT, **options).partitionBy(*divided_by).csv(path)
 
 
-def write_test_splits(rows: DataFrame, folder: str, name: str) -> None:
-    """Write each test split's rows to ``{split}_{name}``. A split without rows gets only the header."""
+def write_splits(rows: DataFrame, folder: str, name: str, splits: Sequence[str] = TEST_SPLITS) -> None:
+    """Write each split's rows to ``{split}_{name}``. A split without rows gets only the header."""
 
     def write(split: str) -> None:
         write_csv(rows.where(F.col("split") == split).drop("split"), f"{folder}/{split}_{name}")
 
-    concurrently(rows.sparkSession, write, TEST_SPLITS)
+    concurrently(rows.sparkSession, write, splits)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns, **options: object) -> DataFrame:
@@ -56,14 +57,20 @@ def read_csv_by_header(spark: SparkSession, path: str, known: Columns) -> DataFr
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder, in the layout of the ``log_lines`` table."""
+    """Every line of every file in a folder, in the layout of the ``log_lines`` table.
+
+    ``line_id`` is the line's number in its file, from 1, however the file is divided among tasks.
+    """
     # Spark gives the name as part of a URI, where a plus is not a space.
     encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return spark.read.text(folder).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    lines = spark.read.text(folder).select(
         F.url_decode(encoded_name).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
+    numbered = with_offset(lines, ["file_name"], "block", ["place"], F.lit(1))
+    return numbered.select((F.col("offset") + 1).alias("line_id"), "file_name", "line_text")
 
 
 def _number(name: str, sql_type: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import named
 from staycast.functions.numeric import total
 from staycast.learning.models import predict
-from staycast.learning.settings import QUICK, Budget
+from staycast.learning.settings import Budget
 from staycast.operators.ensemble import ACCOUNT, forecast_from_predictions
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.panel import is_forecast_row
@@ -25,8 +25,8 @@ from staycast.streaming.job import StreamJob
 def stream_expected_profit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A running profit per submission. Every row counts, since a submission is not complete while it arrives.
 
-    Each batch is totalled as a batch query and added to the stored totals. Unlike a stateful stream, that
-    keeps adaptive execution, which splits the join with the labels if one account is repeated without end.
+    Each batch is totalled as a batch query and added to the stored totals. The join with the labels is salted,
+    in case one account is repeated without end.
     """
     job, labels = StreamJob.under(spark, output_dir, "profit_stream"), read_labels(spark, input_dir)
     totals = {
@@ -37,7 +37,7 @@ def stream_expected_profit(spark: SparkSession, input_dir: str, output_dir: str
     }
 
     def add_batch(forecasts: DataFrame) -> DataFrame:
-        batch = with_profit(forecasts, labels).groupBy("submission").agg(*named(totals))
+        batch = with_profit(forecasts, labels, salted=True).groupBy("submission").agg(*named(totals))
         stored = job.table(["submission"]).read()
         if stored is None:
             return batch
@@ -75,7 +75,7 @@ def score_feature_stream(
 
 
 def stream_forecast_scoring(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Build the features and train both models unless they are stored, then score the features as a stream."""
     output_dir = output_dir or scratch_folder(spark)

@@ -1,5 +1,7 @@
 """The command line."""
 
+import inspect
+
 import pandas as pd
 import pytest
 
@@ -16,6 +18,13 @@ def test_jobs_take_their_function_parameters_as_options():
     assert "log_files_ingest" in parser.format_help()
 
 
+def test_no_job_cuts_its_training_unless_it_is_asked_to():
+    budgets = [inspect.signature(job).parameters.get("budget") for job in cli.jobs().values()]
+    assert {budget.default for budget in budgets if budget} == {None}
+    options = cli.build_parser().parse_args(["learner_settings_search", "--input-dir", "logs", "--rates", "0.1", "0.3"])
+    assert options.rates == [0.1, 0.3] and "budget" not in options
+
+
 def test_a_report_is_printed_and_saved(spark, tiny_dir, tmp_path, capsys):
     cli.main(["daily_total", "--input-dir", tiny_dir, "--measure", "kills", "--output-dir", str(tmp_path)])
     assert "total_kills" in capsys.readouterr().out

@@ -3,15 +3,20 @@
 import csv
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.functions.csv_fields import split_fields
+from staycast.plans import features_sql
+from staycast.plans.features import csv_feature_table
 from staycast.plans.ingest import log_files_ingest, trade_csv_scan
+from staycast.plans.quality import log_quality_report
 from staycast.plans.rollups import payment_weekly
-from staycast.sources.schemas import LOG_NAMES, SchemaError
+from staycast.session import session_settings
+from staycast.sources.schemas import LOG_FIELDS, LOG_NAMES, SPLITS, SchemaError
 from staycast.sources.tables import read_labels, read_log, small_table
-from tests.helpers import by_key, csv_rows, current_version, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, csv_rows, current_version, write_tables
 from tests.odd_tables import csv_line
 
 PAYMENT_LINES = {
@@ -67,6 +72,40 @@ def test_a_folder_of_files_becomes_typed_tables_and_a_quarantine(spark, delivery
     assert sorted(map(tuple, quarantine)) == sorted([*rejected, ("old payments+.csv", "1,1,1", "bad_file")])
 
 
+def test_a_rejected_line_is_numbered_within_its_file_however_that_is_divided(spark, delivery, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}):
+        log_files_ingest(spark, delivery, str(tmp_path))
+    quarantine = pq.read_table(current_version(tmp_path / "logs") / "quarantine.parquet").to_pylist()
+    assert len(quarantine) == 12
+    for line in quarantine:
+        file_lines = (tmp_path / "delivery" / line["file_name"]).read_text().split("\n")
+        assert file_lines[line["line_id"] - 1] == line["line_text"]
+
+
+def test_csv_files_give_the_features_and_defects_of_the_same_rows_as_tables(spark, tiny_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    tables = {}
+    for log, fields in LOG_FIELDS.items():
+        # CSV cannot tell an empty text or NaN from a missing value.
+        tables[f"{log}_log"] = rows = [
+            {name: None if value == "" or value != value else value for name, value in row.items()}
+            for row in pq.read_table(f"{tiny_dir}/{log}_log.parquet").to_pylist()
+        ]
+        for split in SPLITS:
+            records = [[row[name] for name in fields] for row in rows if row["split"] == split]
+            lines = [*map(csv_line, [list(fields), *records]), "a broken line"]
+            (tmp_path / "in" / f"{split}_{log}.csv").write_text("\n".join(lines), encoding="utf-8")
+    as_tables = write_tables(tmp_path / "tables", **tables)
+
+    result = csv_feature_table(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_matches_sql(result, features_sql.FEATURE_TABLE_SUMMARY, as_tables)
+    defects = pq.read_table(current_version(tmp_path / "out" / "log_quality") / "rows")
+    assert defects["late_rows"].null_count == len(defects)
+    expected = log_quality_report(spark, as_tables).drop("late_rows")
+    assert_same_rows(defects.drop_columns("late_rows"), expected.toArrow())
+    assert len(pq.read_table(current_version(tmp_path / "out" / "logs") / "quarantine.parquet")) == 15
+
+
 def test_exactly_the_accepted_lines_reach_the_typed_tables(spark, odd_dir, tmp_path):
     accepted = log_files_ingest(spark, odd_dir, str(tmp_path)).where("status = 'ok'").collect()
     for log in LOG_NAMES:

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.ml.functions import array_to_vector
 
-from staycast.learning import dichotomies, settings
-from staycast.learning.boosting import split_counts, stopping_point
-from staycast.learning.models import BoostedClassifier, Fold, Sample, fit_model, predict
+from staycast.learning import boosting, settings
+from staycast.learning.boosting import first_attempt, split_counts, stopping_point
+from staycast.learning.models import Fold, Sample, assess, fit_model, predict
 from staycast.learning.settings import SPEND, SURVIVAL, Boosting, Forest
 from staycast.operators.matrix import FeatureMatrix
 from staycast.sources.tables import small_table
@@ -30,6 +31,10 @@ def sample(spark, seed, target_of, size=400, extra=()):
     return Sample(rows.coalesce(2), len(records), Counter(record[2] for record in records) if is_class else {})
 
 
+def as_vectors(rows):
+    return rows.withColumn("features", array_to_vector(rows.features))
+
+
 def planted_class(x, rng):
     return (1, 14, 35, 63, 64)[int(5 * x)]
 
@@ -48,12 +53,30 @@ def test_the_stop_is_the_first_round_that_lies_patience_after_the_best(losses, p
     assert stopping_point(losses, patience) == (best_of(last), last)
 
 
-@pytest.mark.parametrize("n_classes", range(2, 12))
-def test_the_questions_lead_to_every_class_in_exactly_one_way(n_classes):
-    paths = [dichotomies.path_to(index, n_classes) for index in range(n_classes)]
-    assert len(dichotomies.questions(n_classes)) == n_classes - 1
-    assert len(set(map(tuple, paths))) == n_classes and sum(0.5 ** len(path) for path in paths) == 1
-    assert max(map(len, paths)) == math.ceil(math.log2(n_classes))
+@pytest.mark.parametrize("size", [60, 600])
+def test_a_leaf_has_its_least_rows_at_any_sample_size(spark, size):
+    train = sample(spark, 0, planted_class, size)
+    model = fit_model(SURVIVAL, Fold(NAMES, train, train), replace(FAST, min_leaf_rows=20, max_rounds=2, patience=1), 1)
+    reached = model.trees.transform(as_vectors(train.rows), {model.trees.leafCol: "leaves"}).collect()
+    leaf_sizes = Counter(leaf for row in reached for leaf in enumerate(row.leaves))
+    assert len(leaf_sizes) > model.trees.getNumTrees and min(leaf_sizes.values()) >= 20
+
+
+def test_a_classifier_that_overfits_is_stopped_by_its_patience_in_one_attempt(spark, monkeypatch):
+    def noisy_class(x, rng):
+        return planted_class((x + rng.random()) / 2, rng)
+
+    attempts = []
+    monkeypatch.setattr(boosting, "stopping_point", lambda *curve: attempts.append(curve) or stopping_point(*curve))
+    fold = Fold(NAMES, sample(spark, 0, noisy_class, size=150), sample(spark, 1, noisy_class), expected_round=6)
+    model = fit_model(SURVIVAL, fold, replace(FAST, max_rounds=5_000, patience=2, max_depth=4), seed=1)
+    assert len(model.losses.valid) == model.losses.best_round + 2 and len(attempts) == 1
+    assert [question.getNumTrees for question in model.question_models] == [model.losses.best_round] * 4
+
+
+def test_the_first_attempt_leaves_room_for_the_patience():
+    learner = settings.SPEND_BOOST.learner
+    assert [first_attempt(learner, expected) for expected in (None, 200, 40_000)] == [4_000, 1_300, 50_000]
 
 
 def test_the_boosted_classifier_reports_the_log_loss_of_its_own_probabilities(spark):
@@ -63,19 +86,21 @@ def test_the_boosted_classifier_reports_the_log_loss_of_its_own_probabilities(sp
     assert model.classes == (1, 14, 35, 63, 64)
 
     for part, reported in ((fold.train, model.losses.train), (fold.valid, model.losses.valid)):
-        rows = part.rows.selectExpr("*", "0 AS fold")
-        scored = BoostedClassifier.probabilities([model], rows, ["id", "target", "fold"]).collect()
-        assert [sum(row.pred_0) for row in scored] == pytest.approx([1] * part.size)
-        of_truth = [dict(zip(model.classes, row.pred_0)).get(row.target, 1e-15) for row in scored]
+        scored = model.with_prediction(as_vectors(part.rows)).collect()
+        assert [sum(row.probabilities) for row in scored] == pytest.approx([1] * part.size)
+        of_truth = [dict(zip(model.classes, row.probabilities)).get(row.target, 1e-15) for row in scored]
+        assert [row.row_loss for row in assess(model, part.rows).collect()] == pytest.approx(-np.log(of_truth))
         assert reported[model.losses.best_round - 1] == pytest.approx(-np.log(of_truth).mean())
 
 
 @pytest.mark.parametrize("learner", [FAST, Forest(trees=10, max_depth=5)], ids=["boosting", "forest"])
-def test_classifiers_find_the_planted_classes(spark, learner):
+def test_classifiers_find_the_planted_classes_without_a_shuffle(spark, learner, capsys):
     fold = Fold(NAMES, sample(spark, 0, planted_class), sample(spark, 1, planted_class))
     model = fit_model(SURVIVAL, fold, learner, seed=1)
     predictions = predict([model], FeatureMatrix(fold.valid.rows, NAMES)).toPandas()
     assert (predictions.pred_0 == predictions.target).mean() > 0.85
+    predict([model], FeatureMatrix(fold.valid.rows, NAMES)).explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_boosting_runs_past_its_first_attempt_and_keeps_the_best_round(spark):
