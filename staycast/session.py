@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -19,6 +20,7 @@ from staycast.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+_SHIPPING = threading.Lock()
 
 
 def build_session(app_name: str = "staycast", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,14 +54,15 @@ def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, unless it came as an archive, which Spark has sent already."""
     package, context = Path(__file__).parent, spark.sparkContext
     name = f"{package.name}-code.zip"
-    if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
-        return
-    content, path = io.BytesIO(), f"{scratch_folder(spark)}/{name}"
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.uri(spark, path))
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
+            return
+        content, path = io.BytesIO(), f"{files.make_temporary_folder(spark, shared_folder(spark))}/{name}"
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.uri(spark, path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
