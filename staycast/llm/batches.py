@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from staycast.llm.arrays import Ragged, portions
 from staycast.session import ship_package
@@ -55,6 +55,21 @@ def map_texts(
     return map_batches(rows.withColumn("text", F.col("text").cast("binary")), run, schema)
 
 
+def of_texts(spark: SparkSession, text: Column, work: Callable[[Ragged], Any], result_type: str) -> Column:
+    """A column of the value that ``work`` gives for each text, which lets a filter hand on rows where they lie."""
+    ship_package(spark)
+    result = DataType.fromDDL(result_type)
+    kind = to_arrow_type(result)
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = in_portions([pa.record_batch({"text": texts})], "text", PORTION_BYTES)
+        values = [_as_arrow(work(Ragged.of_arrow(part["text"])), kind) for part in parts]
+        return pa.chunked_array(values, kind).combine_chunks()
+
+    # Only so that the optimizer computes it once, where it would copy a plain function into each use.
+    return F.arrow_udf(run, result).asNondeterministic()(text.cast("binary"))
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], column: str, portion_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices with about ``portion_bytes`` of a binary column each. A longer value stays whole."""
     for batch in batches:

@@ -35,11 +35,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, but for the ``rejected`` documents."""
-    return join_on(_wrapped(docs), rejected.select(*DOCUMENT), DOCUMENT, "left_anti").select("row.*")
-
-
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each document whose verdict is ``kept``. There is a verdict per row.
 
@@ -48,14 +43,12 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     counted = verdicts.groupBy(*DOCUMENT, "kept").agg(F.count("*").alias("n_rows"))
     listed = stored(counted.where("NOT kept OR n_rows > 1"))
-    repeated = join_on(_wrapped(docs), listed.where("kept").select(*DOCUMENT), DOCUMENT, "left_semi")
-    return without(docs, listed).union(repeated.dropDuplicates(DOCUMENT).select("row.*"))
+    # The caller's columns go into a struct, where their names cannot clash with any others.
+    wrapped = docs.select(*_identity(), F.struct("*").alias("row"))
+    unlisted = join_on(wrapped, listed.select(*DOCUMENT), DOCUMENT, "left_anti")
+    repeated = join_on(wrapped, listed.where("kept").select(*DOCUMENT), DOCUMENT, "left_semi")
+    return unlisted.unionByName(repeated.dropDuplicates(DOCUMENT)).select("row.*")
 
 
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash")]
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The caller's columns go into a struct, where their names cannot clash with any others."""
-    return docs.select(*_identity(), F.struct("*").alias("row"))

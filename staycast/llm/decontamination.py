@@ -2,14 +2,13 @@
 
 The items go into a BM25 index, and every passage of every document is a query against it. Each item retrieved
 above a threshold is then verified by how much of its question and of its answer stands near that passage,
-word for word. The documents are read in place and never shuffled for the search.
+word for word. The documents are read in place and never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, ranges
-from staycast.llm.batches import Columns, map_batches, map_texts
-from staycast.llm.corpus import DOCUMENT, identified, join_on, or_empty, without
+from staycast.llm.batches import Columns, map_batches, of_texts
+from staycast.llm.corpus import or_empty
 from staycast.llm.wand import Bm25Index, Statistics
 from staycast.llm.words import Words
 from staycast.operators.ranking import with_offset
 from staycast.sources.outputs import stored
 
-_LEAKS = {"item_id": "bigint", "score": "double", "question_overlap": "double", "answer_overlap": "double"}
+_LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class LeakSearch:
     ``sole_overlap`` with ``sole_words`` words or more. A part without words is not asked for.
 
     One broadcast index holds ``index_words`` and at most one item more. A larger benchmark makes several,
-    each with a pass over the documents, and gives the same result.
+    which are searched in turn with the same result.
     """
 
     entry_words: int = 32
@@ -78,16 +77,15 @@ class ItemIndex:
         self._item_of_entry = np.repeat(np.arange(len(items)), entries.value_lengths())
         self._index = Bm25Index(Ragged.of_arrow(entries.flatten()), statistics)
 
-    def leaks(self, texts: Ragged) -> Columns:
-        """The items that have leaked into each text, with the best passage's score and overlaps."""
-        words, best = Words(texts).hashes(), {}
+    def leaks(self, texts: Ragged) -> list[list[tuple]]:
+        """Per text, the id of each item that has leaked into it, with its best passage's score and overlaps."""
+        words, best = Words(texts).hashes(), [{} for _ in texts]
         for owner, start, item, score in self._retrieve(words):
             whole, n_question = self._words[item].tolist(), self._n_question[item]
             nearby = words[owner][max(0, start - len(whole)) : start + 2 * self._search.entry_words + len(whole)]
             if overlaps := self._search.overlaps(whole[:n_question], whole[n_question:], nearby.tolist()):
-                best[owner, item] = max(best.get((owner, item), ()), (round(score, 9), *overlaps))
-        rows = [(owner, self._item_ids[item], *found) for (owner, item), found in best.items()]
-        return {name: [row[place] for row in rows] for place, name in enumerate(["owner", *_LEAKS])}
+                best[owner][item] = max(best[owner].get(item, ()), (round(score, 9), *overlaps))
+        return [[(self._item_ids[item], *found) for item, found in of_text.items()] for of_text in best]
 
     def _retrieve(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
         """Query every passage. Gives its text, its first word, an item retrieved for it and the score."""
@@ -108,30 +106,13 @@ class ItemIndex:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """A row for each document and item in it: ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
+    """Per row and item in it: ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``.
 
     ``items`` has an ``item_id`` and either a ``question`` and an ``answer``, or a ``text``. A text's first half
     is taken as the question and the rest as the answer, unless it is shorter than two runs. Case, punctuation
     and spacing do not matter. Items without words are never found, and repeated items count once.
     """
-    texts, indexed = identified(docs), _indexed_items(items, search)
-    entries = indexed.select("shard", F.explode("entries").alias("entry"))
-    shards = entries.groupBy("shard").agg(F.count("*").alias("n"), F.sum(F.size("entry")).alias("words")).collect()
-    if not shards:
-        return texts.select(*DOCUMENT, *[F.lit(None).cast(kind).alias(name) for name, kind in _LEAKS.items()]).limit(0)
-    n_entries = sum(shard.n for shard in shards)
-    mean_length = sum(shard.words for shard in shards) / n_entries
-    held = entries.select("shard", F.explode(F.array_distinct("entry")).alias("term"))
-    spread = stored(held.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")))
-
-    def search_shard(shard: int) -> DataFrame:
-        terms = spread.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
-        statistics = Statistics(n_entries, mean_length, terms["term"].to_numpy(), terms["n"].to_numpy())
-        index = ItemIndex(indexed.where(F.col("shard") == shard).toArrow(), statistics, search)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        return map_texts(texts, lambda some: shared.value.leaks(some), ", ".join(map(" ".join, _LEAKS.items())))
-
-    return stored(reduce(DataFrame.union, (search_shard(shard.shard) for shard in shards)))
+    return docs.select("doc_id", _leaks(items, search).alias("leaks")).select("doc_id", F.inline("leaks"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -141,17 +122,36 @@ def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSe
     benchmark, all. Repeated rows and null ids are judged like any others, and other columns are ignored.
     """
     measures = "question_overlap", "answer_overlap"
-    per_document = find_leaks(docs, items, search).groupBy(*DOCUMENT)
-    found = per_document.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"), *[F.max(name).alias(name) for name in measures]
+    return docs.select("doc_id", _leaks(items, search).alias("leaks")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).alias("n_items"),
+        *[F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures],
     )
-    judged = join_on(identified(docs).drop("text"), found, DOCUMENT, "left").fillna(0, ["n_items", *measures])
-    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", *measures)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of ``docs``, with all their columns, into which no item has leaked."""
-    return without(docs, find_leaks(docs, items, search))
+    return docs.where(F.size(_leaks(items, search)) == 0)
+
+
+def _leaks(items: DataFrame, search: LeakSearch) -> Column:
+    """Index the items, and return the array of those that have leaked into a row's text."""
+    spark, indexed = items.sparkSession, _indexed_items(items, search)
+    entries = indexed.select("shard", F.explode("entries").alias("entry"))
+    shards = entries.groupBy("shard").agg(F.count("*").alias("n"), F.sum(F.size("entry")).alias("words")).collect()
+    n_entries, n_words = sum(shard.n for shard in shards), sum(shard.words for shard in shards)
+    held = entries.select("shard", F.explode(F.array_distinct("entry")).alias("term"))
+    spread = stored(held.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")))
+
+    def search_shard(shard: int) -> Column:
+        terms = spread.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
+        statistics = Statistics(n_entries, n_words / n_entries, terms["term"].to_numpy(), terms["n"].to_numpy())
+        index = ItemIndex(indexed.where(F.col("shard") == shard).toArrow(), statistics, search)
+        shared = spark.sparkContext.broadcast(index)
+        return of_texts(spark, or_empty("text"), lambda texts: shared.value.leaks(texts), _LEAKS)
+
+    return F.concat(F.array().cast(_LEAKS), *[search_shard(shard.shard) for shard in shards])
 
 
 def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:

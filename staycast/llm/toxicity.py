@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, tally
-from staycast.llm.batches import Columns, map_batches, map_texts
-from staycast.llm.corpus import identified, without
+from staycast.llm.batches import Columns, map_batches, map_texts, of_texts
+from staycast.llm.corpus import identified, or_empty
 from staycast.llm.factorization import FactorizationMachine, Fitting
 from staycast.llm.words import Words
 from staycast.sources import files
@@ -91,17 +91,21 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``score`` from 0 to 1, which depends on its whole text and nothing else.
+    """Per row: ``doc_id`` and a ``score`` from 0 to 1, which depends on its whole text and nothing else.
 
     Null and empty texts score as a text without any telling term does. Repeated rows and null ids are scored
     like any others, other columns are ignored, and no rows give no rows.
     """
-    return map_texts(identified(docs), lambda texts: {"score": model.scores(texts)}, "score double")
+    return docs.select("doc_id", _score(docs, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
-    return without(docs, stored(score_toxicity(docs, model).where(F.col("score") >= threshold)))
+    """The rows of ``docs``, with all their columns, that score below ``threshold``. None is shuffled."""
+    return docs.where(_score(docs, model) < threshold)
+
+
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    return of_texts(docs.sparkSession, or_empty("text"), model.scores, "double")
 
 
 def _term_hashes(texts: Ragged) -> list[Ragged]:
