@@ -35,6 +35,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def bounded_sample(rows: DataFrame, size: int, lot: Column, n_rows: int) -> DataFrame:
+    """Up to ``size`` of about ``n_rows`` rows: those with the lowest ``lot``, a 64-bit hash.
+
+    A cutoff comes first, so that only a few times ``size`` rows leave their tasks, however many tasks there are.
+    """
+    share = (2 * size + 256) / max(1, n_rows)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each document whose verdict is ``kept``. There is a verdict per row.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staycast.llm.arrays import Ragged
 from staycast.llm.batches import Columns, decoded, map_texts
 from staycast.llm.block_features import CONTENT, PART_OF_TAG, block_features, parts_around
-from staycast.llm.corpus import or_empty
+from staycast.llm.corpus import bounded_sample, or_empty
 from staycast.llm.crf import ChainModel
 from staycast.llm.dom import Page, parse_page
 from staycast.sources import files
@@ -43,9 +43,9 @@ def train_extractor(
     teaches only if its own markup settles them: it has a single ``<article>``, whose blocks are main unless
     they are declared to be something else.
     """
-    html = or_empty("html")
-    small = pages.select(html.alias("html")).where(F.octet_length("html").between(1, max_page_bytes))
-    sample = [row.html for row in small.orderBy(F.xxhash64("html")).limit(max_pages).collect()]
+    small = pages.where(F.octet_length(or_empty("html")).between(1, max_page_bytes)).select("page_id", "html")
+    drawn = bounded_sample(small, max_pages, F.xxhash64("page_id", "html"), pages.count())
+    sample = [row.html for row in drawn.collect()]
     given = starter_pages() if labelled is None else labelled
     taught = [_labelled(parse_page(page)) for page in dict.fromkeys([*given, *sample])]
     variants = [variant for page in taught if any(_labels(page)) for variant in _variants(page)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, tally
 from staycast.llm.batches import Columns, map_batches, map_texts, of_texts
-from staycast.llm.corpus import identified, or_empty
+from staycast.llm.corpus import bounded_sample, identified, or_empty
 from staycast.llm.factorization import FactorizationMachine, Fitting
 from staycast.llm.words import Words
 from staycast.sources import files
@@ -73,7 +73,7 @@ def train_toxicity_model(
     """
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64(F.lit(fitting.seed), "doc_id")).limit(max_rows)
+    chosen = bounded_sample(verdicts, max_rows, F.xxhash64(F.lit(fitting.seed), "doc_id"), verdicts.count())
     labelled = identified(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
     examples = map_texts(labelled, _term_sets, "terms array<int>")
     examples = stored(examples.distinct())
