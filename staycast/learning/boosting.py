@@ -83,12 +83,11 @@ def boost(
     with cached(examples):
         while True:
             models = concurrently(spark, fit, range(len(targets)))
-            whole = concatenated(models)
+            whole = concatenated(models, rounds)
             train, valid = concurrently(spark, operator.call, [partial(curve, whole) for curve in curves])
             best, last = stopping_point(valid, settings.patience)
             if last - best >= settings.patience or rounds == settings.max_rounds:
-                kept = concatenated([tree_range(model, 0, best) for model in models])
-                return kept, Losses(train[:last], valid[:last], best)
+                return concatenated(models, best), Losses(train[:last], valid[:last], best)
             rounds = 2 * rounds if 3 * rounds < settings.max_rounds else settings.max_rounds
 
 
@@ -104,10 +103,10 @@ def tree_range(model: BoostedTrees, start: int, stop: int) -> BoostedTrees:
     return _assembled(model, trained.trees()[start:stop], trained.treeWeights()[start:stop])
 
 
-def concatenated(models: Sequence[BoostedTrees]) -> BoostedTrees:
-    """The trees of equally long models in one, which is saved, loaded and inspected as a unit."""
-    trained = [model._java_obj for model in models]
-    return _assembled(models[0], _joined([it.trees() for it in trained]), _joined([it.treeWeights() for it in trained]))
+def concatenated(models: Sequence[BoostedTrees], rounds: int) -> BoostedTrees:
+    """The first ``rounds`` trees of each of some models in one, which is saved, loaded and inspected as a unit."""
+    trees = _joined([model._java_obj.trees() for model in models], rounds)
+    return _assembled(models[0], trees, _joined([model._java_obj.treeWeights() for model in models], rounds))
 
 
 def leaf_contributions(model: BoostedTrees) -> np.ndarray:
@@ -128,9 +127,9 @@ def _descriptions(model: BoostedTrees) -> list[str]:
     return [tree.toDebugString() for tree in model._java_obj.trees()]
 
 
-def _joined(arrays: Sequence[Sequence]) -> Sequence:
-    """Equally long JVM arrays as one."""
-    java, length = SparkSession.active()._jvm.java, len(arrays[0])
+def _joined(arrays: Sequence[Sequence], length: int) -> Sequence:
+    """The first ``length`` elements of each of some JVM arrays, as one."""
+    java = SparkSession.active()._jvm.java
     whole = java.lang.reflect.Array.newInstance(arrays[0].getClass().getComponentType(), length * len(arrays))
     for number, array in enumerate(arrays):
         java.lang.System.arraycopy(array, 0, whole, number * length, length)
