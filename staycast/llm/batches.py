@@ -18,13 +18,15 @@ from staycast.session import ship_package
 Columns = Mapping[str, Any]
 # Working arrays are some tens of times the text they come from, so this bounds a task's memory.
 PORTION_BYTES = 1 << 20
+# A task holds several copies of its Arrow batch outside the heap, so Spark's 64 MB would outweigh the work itself.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Turn the Arrow batches of each partition into columns of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -57,7 +59,7 @@ def map_texts(
 
 def of_texts(spark: SparkSession, text: Column, work: Callable[[Ragged], Any], result_type: str) -> Column:
     """A column of the value that ``work`` gives for each text, which lets a filter hand on rows where they lie."""
-    ship_package(spark)
+    _prepare(spark)
     result = DataType.fromDDL(result_type)
     kind = to_arrow_type(result)
 
@@ -82,5 +84,12 @@ def decoded(text: bytes) -> str:
     return str(text, "utf-8", "replace")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the code to the executors, and give the session a batch size unless it has one."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
