@@ -13,7 +13,7 @@ from staycast.learning.settings import QUICK
 from staycast.plans import forecast, training, validation
 from staycast.streaming import forecasts
 
-# Boosting this briefly still improves at almost every round, so only a short patience shows a stop.
+# Boosting this briefly still improves at almost every round, so a stop needs a short patience.
 IMPATIENT = replace(QUICK, max_rounds=12, patience=1)
 
 
