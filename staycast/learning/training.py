@@ -39,6 +39,11 @@ class NothingSelectedError(ValueError):
     """No feature was split on often enough to be handed on to the fold models."""
 
 
+def tasks_per_fit(cells: int, cores: int, fits: int) -> int:
+    """The tasks for a sample of ``cells`` feature values, when ``fits`` models that run at once share the cores."""
+    return max(1, min(math.ceil(cores / fits), cells // MIN_TASK_CELLS), cells // MAX_TASK_CELLS)
+
+
 @dataclass
 class Training:
     """The run of a recipe on a feature table and its ``labelled`` training account-weeks.
@@ -106,7 +111,7 @@ class Training:
         numbers = [number for number in range(recipe.folds) if not (reuse and self.store.holds(number, self.tag))]
         if not numbers:
             return {}
-        folds = self._folds(self.selected, numbers, self._expected_round)
+        folds = self._folds(self.selected, numbers, recipe.folds * self._fits(recipe.learner), self._expected_round)
 
         def fit_and_save(number: int) -> FoldModel:
             model = fit_model(recipe.task, folds[number], recipe.learner, recipe.seed)
@@ -171,7 +176,8 @@ class Training:
         recipe, names = self.recipe, self.features.names
 
         def write(folder: str) -> None:
-            model = fit_model(recipe.task, self._folds(names, [0])[0], recipe.selector, recipe.seed)
+            fold = self._folds(names, [0], self._fits(recipe.selector))[0]
+            model = fit_model(recipe.task, fold, recipe.selector, recipe.seed)
             counts = split_counts(model.trees)
             ranked = sorted((counts[position], name) for position, name in enumerate(names))
             table = small_table(self.spark, ranked, "Value bigint, Feature string")
@@ -218,7 +224,9 @@ class Training:
             *[F.when(~training, F.col(name)).alias(name) for name in per_fold],
         )
 
-    def _folds(self, names: Sequence[str], numbers: Sequence[int], expected: int | None = None) -> dict[int, Fold]:
+    def _folds(
+        self, names: Sequence[str], numbers: Sequence[int], fits: int = 1, expected: int | None = None
+    ) -> dict[int, Fold]:
         """Attach the features to the rows of some folds. Rows are drawn by key, so only those used get wide.
 
         They are written divided by fold and role, so that each fit and each validation reads only its own.
@@ -232,15 +240,17 @@ class Training:
             size = sum(sizes.values())
             part = rows.where((F.col("fold") == number) & (F.col("row_role") == role))
             if role == "train":
+                tasks = tasks_per_fit(size * len(names), self.spark.sparkContext.defaultParallelism, fits)
                 # MLlib samples by position, so a fixed order makes a fit repeatable and a retried task consistent.
-                part = part.repartition(self._tasks(size * len(names)), *ROW).sortWithinPartitions(*ROW)
+                part = part.repartition(tasks, *ROW).sortWithinPartitions(*ROW)
             return Sample(part, size, {bucket: n for bucket, n in sizes.items() if bucket is not None})
 
         return {n: Fold(tuple(names), sample(n, "train"), sample(n, "valid"), expected) for n in numbers}
 
-    def _tasks(self, cells: int) -> int:
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, cells // MIN_TASK_CELLS)
-        return max(1, busy_cores, cells // MAX_TASK_CELLS)
+    def _fits(self, learner: Boosting | Forest) -> int:
+        """The MLlib models that a learner fits at once for a fold: one per ordinal question if it boosts classes."""
+        n_classes = len({row.bucket for row in self._set_sizes})
+        return max(1, n_classes - 1) if isinstance(learner, Boosting) else 1
 
     def _stage(self, name: str) -> Output:
         return Output(self.spark, f"{self.output_dir}/{self.recipe.task.name}_{name}")

@@ -14,6 +14,7 @@ from staycast.learning import boosting, settings
 from staycast.learning.boosting import first_attempt, split_counts, stopping_point
 from staycast.learning.models import Fold, Sample, assess, fit_model, predict
 from staycast.learning.settings import SPEND, SURVIVAL, Boosting, Forest
+from staycast.learning.training import MAX_TASK_CELLS, tasks_per_fit
 from staycast.operators.matrix import FeatureMatrix
 from staycast.sources.tables import small_table
 
@@ -79,6 +80,12 @@ def test_the_first_attempt_leaves_room_for_the_patience():
     assert [first_attempt(learner, expected) for expected in (None, 200, 40_000)] == [4_000, 1_300, 50_000]
 
 
+def test_fits_that_run_at_once_share_the_cores_but_tasks_stay_bounded():
+    assert [tasks_per_fit(6_000_000, cores=16, fits=fits) for fits in (1, 5, 50)] == [16, 4, 1]
+    assert tasks_per_fit(0, cores=16, fits=1) == 1
+    assert tasks_per_fit(1_000 * MAX_TASK_CELLS, cores=16, fits=50) == 1_000
+
+
 def test_the_boosted_classifier_reports_the_log_loss_of_its_own_probabilities(spark):
     unlearned = [(-1, [0.5, 0.5, 1.0], 7)]
     fold = Fold(NAMES, sample(spark, 0, planted_class), sample(spark, 1, planted_class, extra=unlearned))
