@@ -70,6 +70,11 @@ class Ragged:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
 
+    def where(self, wanted: np.ndarray) -> Ragged:
+        """The same rows with only the values that ``wanted`` marks."""
+        kept = np.flatnonzero(wanted)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
+
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Per row, the total of ``terms``, which has a number or a vector for each value."""
         totals, filled = np.zeros((len(self), *terms.shape[1:]), terms.dtype), self.lengths > 0

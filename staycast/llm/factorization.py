@@ -35,17 +35,21 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: Ragged, labels: np.ndarray, n_features: int, fitting: Fitting) -> FactorizationMachine:
-        """Learn from rows of distinct feature numbers. Without features, it gives the share of positive labels."""
-        random, n_positive = np.random.default_rng(fitting.seed), labels.sum()
+    def fit(cls, rows: Ragged, labels: np.ndarray, doubts: np.ndarray, fitting: Fitting) -> FactorizationMachine:
+        """Learn from rows of distinct feature numbers. Without features, it gives the share of positive labels.
+
+        ``doubts`` has a factor per feature for the penalty on its weight (Zou, "The adaptive lasso and its oracle
+        properties", 2006). One above 1 raises the penalty on its factors too.
+        """
+        random, n_positive, n_features = np.random.default_rng(fitting.seed), labels.sum(), len(doubts)
         prior = np.log([(n_positive + 0.1) / (len(labels) - n_positive + 0.9)])
         model = cls(prior, np.zeros(n_features), random.normal(0, 0.01, (n_features, fitting.rank)))
         optimizer = Adam([model.bias, model.weights, model.factors])
         for step in range(fitting.steps if n_features else 0):
             batch = random.integers(len(rows), size=fitting.batch_rows)
             bias, weights, factors = model._gradients(rows.take(batch), labels[batch])
-            weights += fitting.sparsity / len(rows) * np.sign(model.weights)
-            factors += fitting.shrinkage / len(rows) * model.factors
+            weights += fitting.sparsity / len(rows) * doubts * np.sign(model.weights)
+            factors += fitting.shrinkage / len(rows) * np.maximum(doubts, 1)[:, None] * model.factors
             rate = fitting.learning_rate * (1 - step / fitting.steps)
             # Every pair of features in a row adds to its score, so the factors must move more gently.
             optimizer.step([bias, weights, factors], [rate, rate, rate / 10])

@@ -4,7 +4,8 @@ Besides a weight per term, the model has one for every pair of terms. So it can
 the mention of a group is toxic while each is harmless alone, which no sum of single weights can express.
 
 A document is the set of its terms: its words, and their stems, which carry over to inflections never seen in
-training. Nothing is divided by length, since one insult makes a long text as toxic as a short one.
+training. Nothing is divided by length, since one insult makes a long text as toxic as a short one. A term that
+a text dwells on is a second term besides, which tells a tirade from a harmless word that shares an insult's stem.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ from staycast.sources import files
 from staycast.sources.outputs import stored
 
 STEM_LENGTHS = range(4, 9)
-_TERM_MASK = (1 << 31) - 1
+# A text dwells on a term that it has more than once, and at least once in this many words.
+DWELLING_WORDS = 256
+# The penalty on a term falls with the square of its evidence, and is the usual one here.
+USUAL_EVIDENCE = 35.0
+_DWELT_ON = 1 << 30
+_HASH_MASK = _DWELT_ON - 1
 _SIEVE_MASK = (1 << 20) - 1
 
 
@@ -39,7 +46,9 @@ class ToxicityModel:
 
     def scores(self, texts: Ragged) -> np.ndarray:
         """The probability that each UTF-8 text is toxic."""
-        return self.machine.probabilities(_distinct([_numbered(part, self.terms) for part in _term_hashes(texts)]))
+        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[self.terms & _SIEVE_MASK] = True
+        return self.machine.probabilities(_numbered(_term_sets(texts, sieve), self.terms))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""
@@ -67,6 +76,7 @@ def train_toxicity_model(
     At most ``max_rows`` labelled documents are used, drawn by a hash, and equal ones count once. Spark counts
     all their terms, and keeps the ``max_terms`` that tell most about the label, if their likelihood-ratio
     statistic reaches ``min_evidence`` (by default, p < 0.001). The two bounds limit what is collected for the fit.
+    Among so many terms some pass by chance, so the less evidence a term has, the more its weight is penalised.
 
     Labels with a null id or value are skipped, and a document with several is toxic if any says so. Without
     both kinds of label, every text gets the same score.
@@ -75,9 +85,9 @@ def train_toxicity_model(
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(verdicts, max_rows, F.xxhash64(F.lit(fitting.seed), "doc_id"), verdicts.count())
     labelled = identified(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    examples = map_texts(labelled, _term_sets, "terms array<int>")
+    examples = map_texts(labelled, lambda texts: {"terms": _term_sets(texts).to_lists()}, "terms array<int>")
     examples = stored(examples.distinct())
-    terms = _telling_terms(examples, max_terms, min_evidence)
+    terms, evidence = _telling_terms(examples, max_terms, min_evidence)
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -87,7 +97,8 @@ def train_toxicity_model(
     narrowed = map_batches(examples, narrow, "text_hash bigint, toxic boolean, features array<int>")
     sample = narrowed.orderBy("text_hash", "toxic").limit(max_rows).toArrow()
     rows = Ragged.of_arrow(sample["features"].combine_chunks())
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), len(terms), fitting))
+    doubts = (USUAL_EVIDENCE / np.maximum(evidence, 1)) ** 2
+    return ToxicityModel(terms, FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), doubts, fitting))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,33 +119,26 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return of_texts(docs.sparkSession, or_empty("text"), model.scores, "double")
 
 
-def _term_hashes(texts: Ragged) -> list[Ragged]:
-    """Per text, the hashed words, and the hashed stems of each length."""
-    words = Words(texts)
-    parts = [words.hashes(), *map(words.stem_hashes, STEM_LENGTHS)]
-    return [Ragged(part.values & _TERM_MASK, part.offsets) for part in parts]
-
-
-def _term_sets(texts: Ragged) -> Columns:
-    return {"terms": _distinct(_term_hashes(texts)).to_lists()}
-
-
-def _distinct(parts: list[Ragged]) -> Ragged:
-    pairs, _ = tally(np.concatenate([part.owners << 32 | part.values for part in parts]))
-    return Ragged.of_owners(pairs & _TERM_MASK, pairs >> 32, len(parts[0]))
+def _term_sets(texts: Ragged, sieve: np.ndarray | None = None) -> Ragged:
+    """Per text, its distinct hashed terms. With a ``sieve``, only those whose last bits it marks are counted."""
+    words, found = Words(texts), []
+    for part in (words.hashes(), *map(words.stem_hashes, STEM_LENGTHS)):
+        part = part if sieve is None else part.where(sieve[part.values & _SIEVE_MASK])
+        found.append(part.owners << 32 | part.values & _HASH_MASK)
+    pairs, counts = tally(np.concatenate(found))
+    dwelt_on = (counts > 1) & (counts * DWELLING_WORDS >= np.diff(words.offsets)[pairs >> 32])
+    pairs = np.sort(np.concatenate([pairs, pairs[dwelt_on] | _DWELT_ON]))
+    return Ragged.of_owners(pairs & 0xFFFFFFFF, pairs >> 32, len(texts))
 
 
 def _numbered(hashes: Ragged, terms: np.ndarray) -> Ragged:
-    """The places in ``terms`` of the hashes that are among them. A sieve spares most the binary search."""
-    sieve = np.zeros(_SIEVE_MASK + 1, bool)
-    sieve[terms & _SIEVE_MASK] = True
-    passed = np.flatnonzero(sieve[hashes.values & _SIEVE_MASK])
-    places = np.searchsorted(terms, hashes.values[passed])
-    known = terms.take(places, mode="clip") == hashes.values[passed]
-    return Ragged(places[known], np.searchsorted(passed[known], hashes.offsets))
+    """The places in ``terms`` of the hashes that are among them."""
+    places = pc.index_in(pa.array(hashes.values, pa.int64()), pa.array(terms)).fill_null(-1).to_numpy()
+    return Ragged(places, hashes.offsets).where(places >= 0)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> np.ndarray:
+def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen terms in ascending order, and the evidence for each."""
     n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
 
     def log_likelihood(toxic: Column, rows: Column) -> Column:
@@ -145,4 +149,5 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
     evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_rows)))
     counted = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(evidence.alias("evidence"))
     best = counted.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy()).astype(np.int64)
+    chosen = best.toArrow().sort_by("term")
+    return chosen["term"].to_numpy().astype(np.int64), chosen["evidence"].to_numpy()

@@ -68,6 +68,13 @@ def test_a_stem_carries_over_to_an_unseen_inflection(spark):
     assert (scores(inflected, ["such a zworfoid", "such a zwieback"]) >= 0.3).tolist() == [1, 0]
 
 
+def test_dwelling_on_a_word_is_told_from_a_passing_mention(spark):
+    mentions = [3] * 40 + [1] * 200
+    dwelling = train(spark, [prose(n, 20) + " zworf" * k for n, k in enumerate(mentions)], [1] * 40 + [0] * 200)
+    texts = ["zworf, you zworf", "one zworf", f"zworf {prose('filler', 2_000)} zworf"]
+    assert (scores(dwelling, texts) >= 0.3).tolist() == [1, 0, 0]
+
+
 def test_awkward_rows_are_scored_and_filtered(spark, model):
     toxic = [(3, "quazz cyzian"), (None, "jyxt yquoi"), (30, "wumpf hyllic"), (30, "wumpf hyllic")]
     docs = documents(spark, awkward_rows() + toxic, clashing=True)
