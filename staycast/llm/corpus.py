@@ -52,11 +52,18 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     counted = verdicts.groupBy(*DOCUMENT, "kept").agg(F.count("*").alias("n_rows"))
     listed = stored(counted.where("NOT kept OR n_rows > 1"))
-    # The caller's columns go into a struct, where their names cannot clash with any others.
-    wrapped = docs.select(*_identity(), F.struct("*").alias("row"))
-    unlisted = join_on(wrapped, listed.select(*DOCUMENT), DOCUMENT, "left_anti")
-    repeated = join_on(wrapped, listed.where("kept").select(*DOCUMENT), DOCUMENT, "left_semi")
-    return unlisted.unionByName(repeated.dropDuplicates(DOCUMENT)).select("row.*")
+    repeated = join_on(_wrapped(docs), listed.where("kept").select(*DOCUMENT), DOCUMENT, "left_semi")
+    return without(docs, listed).union(repeated.dropDuplicates(DOCUMENT).select("row.*"))
+
+
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose documents are not ``listed``."""
+    return join_on(_wrapped(docs), listed.select(*DOCUMENT), DOCUMENT, "left_anti").select("row.*")
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The caller's columns go into the struct ``row``, where their names cannot clash with any others."""
+    return docs.select(*_identity(), F.struct("*").alias("row"))
 
 
 def _identity() -> list[Column]:

@@ -2,22 +2,25 @@
 
 The items go into a BM25 index, and every passage of every document is a query against it. Each item retrieved
 above a threshold is then verified by how much of its question and of its answer stands near that passage,
-word for word. The documents are read in place and never shuffled.
+word for word. The documents are read in place, once per index, and no task holds more than one index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import union_by_name
 from staycast.llm.arrays import Ragged, ranges
 from staycast.llm.batches import Columns, map_batches, of_texts
-from staycast.llm.corpus import or_empty
+from staycast.llm.corpus import DOCUMENT, identified, join_on, or_empty, without
 from staycast.llm.wand import Bm25Index, Statistics
 from staycast.llm.words import Words
 from staycast.operators.ranking import with_offset
@@ -38,7 +41,7 @@ class LeakSearch:
     ``sole_overlap`` with ``sole_words`` words or more. A part without words is not asked for.
 
     One broadcast index holds ``index_words`` and at most one item more. A larger benchmark makes several,
-    which are searched in turn with the same result.
+    each searched in a pass of its own, whose findings are written and joined. The result is the same.
     """
 
     entry_words: int = 32
@@ -80,7 +83,9 @@ class ItemIndex:
     def leaks(self, texts: Ragged) -> list[list[tuple]]:
         """Per text, the id of each item that has leaked into it, with its best passage's score and overlaps."""
         words, best = Words(texts).hashes(), [{} for _ in texts]
-        for owner, start, item, score in self._retrieve(words):
+        for owner, start, item, score in sorted(self._retrieve(words), key=itemgetter(3), reverse=True):
+            if item in best[owner] and _stands(best[owner][item], round(score, 9)):
+                continue
             whole, n_question = self._words[item].tolist(), self._n_question[item]
             nearby = words[owner][max(0, start - len(whole)) : start + 2 * self._search.entry_words + len(whole)]
             if overlaps := self._search.overlaps(whole[:n_question], whole[n_question:], nearby.tolist()):
@@ -105,6 +110,51 @@ class ItemIndex:
             yield from zip(*(column.tolist() for column in found))
 
 
+class Benchmark:
+    """All items as written tables, with the statistics that let each of their shards be indexed by itself."""
+
+    def __init__(self, items: DataFrame, search: LeakSearch) -> None:
+        self._search, self._items = search, _indexed_items(items, search)
+        entries = self._items.select("shard", F.explode("entries").alias("entry"))
+        sizes = entries.groupBy("shard").agg(F.count("*").alias("n"), F.sum(F.size("entry")).alias("words")).collect()
+        self.shards = sorted(size.shard for size in sizes)
+        self._n_entries, self._n_words = sum(size.n for size in sizes), sum(size.words for size in sizes)
+        held = entries.select("shard", F.explode(F.array_distinct("entry")).alias("term"))
+        self._terms = stored(held.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")))
+
+    @property
+    def fits_one_index(self) -> bool:
+        """Whether all items can be searched in a single pass."""
+        return len(self.shards) <= 1
+
+    def leaks_in_place(self) -> Column:
+        """The array of the items that have leaked into a row's text, for a benchmark that ``fits_one_index``."""
+        if not self.shards:
+            return F.array().cast(_LEAKS)
+        (shard,) = self.shards
+        return self._leaks_from(self._index(shard))
+
+    def leaks_by_passes(self, docs: DataFrame) -> DataFrame:
+        """Each document that has any ``leaks``, once. An index is released before the next one is built."""
+        passes = []
+        for shard in self.shards:
+            index = self._index(shard)
+            found = identified(docs).select(*DOCUMENT, self._leaks_from(index).alias("leaks"))
+            passes.append(stored(found.where(F.size("leaks") > 0).dropDuplicates(DOCUMENT)))
+            index.destroy()
+        return union_by_name(passes).groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+
+    def _index(self, shard: int) -> Broadcast:
+        terms = self._terms.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
+        mean_length = self._n_words / self._n_entries
+        statistics = Statistics(self._n_entries, mean_length, terms["term"].to_numpy(), terms["n"].to_numpy())
+        index = ItemIndex(self._items.where(F.col("shard") == shard).toArrow(), statistics, self._search)
+        return self._items.sparkSession.sparkContext.broadcast(index)
+
+    def _leaks_from(self, index: Broadcast) -> Column:
+        return of_texts(self._items.sparkSession, or_empty("text"), lambda texts: index.value.leaks(texts), _LEAKS)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Per row and item in it: ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``.
 
@@ -112,7 +162,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     is taken as the question and the rest as the answer, unless it is shorter than two runs. Case, punctuation
     and spacing do not matter. Items without words are never found, and repeated items count once.
     """
-    return docs.select("doc_id", _leaks(items, search).alias("leaks")).select("doc_id", F.inline("leaks"))
+    return _leaks(docs, Benchmark(items, search)).select("doc_id", F.inline("leaks"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -122,7 +172,7 @@ def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSe
     benchmark, all. Repeated rows and null ids are judged like any others, and other columns are ignored.
     """
     measures = "question_overlap", "answer_overlap"
-    return docs.select("doc_id", _leaks(items, search).alias("leaks")).select(
+    return _leaks(docs, Benchmark(items, search)).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size(F.array_distinct("leaks.item_id")).alias("n_items"),
@@ -132,26 +182,24 @@ def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSe
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of ``docs``, with all their columns, into which no item has leaked."""
-    return docs.where(F.size(_leaks(items, search)) == 0)
-
-
-def _leaks(items: DataFrame, search: LeakSearch) -> Column:
-    """Index the items, and return the array of those that have leaked into a row's text."""
-    spark, indexed = items.sparkSession, _indexed_items(items, search)
-    entries = indexed.select("shard", F.explode("entries").alias("entry"))
-    shards = entries.groupBy("shard").agg(F.count("*").alias("n"), F.sum(F.size("entry")).alias("words")).collect()
-    n_entries, n_words = sum(shard.n for shard in shards), sum(shard.words for shard in shards)
-    held = entries.select("shard", F.explode(F.array_distinct("entry")).alias("term"))
-    spread = stored(held.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")))
-
-    def search_shard(shard: int) -> Column:
-        terms = spread.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
-        statistics = Statistics(n_entries, n_words / n_entries, terms["term"].to_numpy(), terms["n"].to_numpy())
-        index = ItemIndex(indexed.where(F.col("shard") == shard).toArrow(), statistics, search)
-        shared = spark.sparkContext.broadcast(index)
-        return of_texts(spark, or_empty("text"), lambda texts: shared.value.leaks(texts), _LEAKS)
-
-    return F.concat(F.array().cast(_LEAKS), *[search_shard(shard.shard) for shard in shards])
+    benchmark = Benchmark(items, search)
+    if benchmark.fits_one_index:
+        return docs.where(F.size(benchmark.leaks_in_place()) == 0)
+    return without(docs, benchmark.leaks_by_passes(docs))
+
+
+def _leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Per row: ``doc_id`` and the array of its ``leaks``."""
+    if benchmark.fits_one_index:
+        return docs.select("doc_id", benchmark.leaks_in_place().alias("leaks"))
+    joined = join_on(identified(docs).drop("text"), benchmark.leaks_by_passes(docs), DOCUMENT, "left")
+    return joined.select("doc_id", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
+
+
+def _stands(leak: tuple, score: float) -> bool:
+    """Whether no passage of a ``score`` up to its own can outdo a verified leak, which spares verifying one."""
+    own_score, *overlaps = leak
+    return own_score > score or all(overlap in (None, 1) for overlap in overlaps)
 
 
 def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:

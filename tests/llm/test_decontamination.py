@@ -84,14 +84,21 @@ def test_an_item_is_found_at_any_offset(spark):
     assert tuples(leaks, "doc_id", "score") == in_order((n, 1.0) for n in range(70))
 
 
-def test_awkward_rows(spark, awkward):
+def test_a_very_long_item_is_reported_once(spark):
+    item = prose("very long item", 20_000)
+    leaks = find_leaks(documents(spark, [(0, f"Before. {item}")]), small_table(spark, [(7, item)], TEXT_ITEMS))
+    assert tuples(leaks) == [(0, 7, 1.0, 1.0, 1.0)]
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(index_words=70)], ids=["one index", "several passes"])
+def test_awkward_rows(spark, awkward, search):
     passages = [prose("long", 40_000)[-300:], prose("repeated", 120)[:300]]
     passages += [prose("nameless", 30), prose("one of two", 30)]
     items = small_table(spark, [*zip([1, 2, None, 4], passages), (5, None), (6, "?!")], TEXT_ITEMS)
     holds = [(doc_id, any(passage in (text or "") for passage in passages)) for doc_id, text in awkward_rows()]
-    found = tuples(contamination(awkward, items), "doc_id", "contaminated", "n_items")
+    found = tuples(contamination(awkward, items, search), "doc_id", "contaminated", "n_items")
     assert found == in_order((doc_id, leaked, int(leaked)) for doc_id, leaked in holds)
-    kept = drop_contaminated(awkward, items)
+    kept = drop_contaminated(awkward, items, search)
     assert kept.dtypes == awkward.dtypes
     assert tuples(kept, "doc_id") == in_order((doc_id,) for doc_id, leaked in holds if not leaked)
 
