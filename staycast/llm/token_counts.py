@@ -43,9 +43,9 @@ def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
 def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1 << 19) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, without begin, end or padding tokens.
 
-    A special token's string inside a text is that one token. Null and empty texts count 0. Rows with repeated
-    or null ids are counted each by itself, other columns are ignored, and no rows give no rows. At most
-    ``max_common`` short pre-tokens are broadcast, which affects the cost and never the counts.
+    A special token's string is one token with a JSON file, and plain text with a SentencePiece model. Null and
+    empty texts count 0. Rows with repeated or null ids are counted each by itself, other columns are ignored, and
+    no rows give no rows. At most ``max_common`` short pre-tokens are broadcast, which affects only the cost.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)

@@ -1,8 +1,9 @@
-"""Encoding texts with the ``tokenizers`` library, once per distinct pre-token instead of once per occurrence."""
+"""Encoding texts with ``tokenizers`` or SentencePiece, once per distinct pre-token instead of once per occurrence."""
 
 from __future__ import annotations
 
 import os
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from staycast.llm.arrays import Ragged
@@ -30,6 +32,8 @@ _ALPHABETS_END = 0x1100
 _SPACE, _BREAK, _SOLID, _ALPHANUMERIC, _STOP = 1, 2, 4, 8, 16
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _MAY_OPEN_SPACE = b"\xc2\xe1\xe2\xe3"
+# What SentencePiece writes for a space, and so reads as one.
+_SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}".encode()
 _PROBE = "It's 2,024.5 o'clock:  yes!?\n\nNo.\nCafé ÀΣ,\tx\r\n  y \N{NO-BREAK SPACE}z 中文. camelCaseURL end \n"
 
 
@@ -39,45 +43,28 @@ class PreTokens(NamedTuple):
     distinct: pa.Array
     positions: Ragged
 
+    @classmethod
+    def at(cls, texts: Ragged, cuts: np.ndarray) -> PreTokens:
+        """Cut texts at their ends and before each byte that ``cuts`` marks. Its last flag is for the very end."""
+        cuts[texts.offsets] = True
+        boundaries = np.flatnonzero(cuts)
+        coded = Ragged(texts.values, boundaries).to_binary().dictionary_encode()
+        return cls(coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(boundaries, texts.offsets)))
 
-class Encoder:
-    """A byte-pair tokenizer, which never merges across the boundaries of its pre-tokens.
 
-    Boundaries are found in the bytes: at the last white space before a word, and between a word and the
-    punctuation after it. One that the bytes alone do not prove is left uncut, so a few units are short runs
-    of pre-tokens, which the library then divides itself. The ids are exactly those of the whole text.
-    A tokenizer with other boundaries is refused.
+class Encoder(ABC):
+    """A tokenizer that never merges across the boundaries of its pre-tokens.
+
+    The ids are exactly those of the whole text. A tokenizer that a probe shows to have other boundaries is refused.
     """
 
-    def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._kinds = _byte_kinds(bytes(token.encode()[0] for token in added))
+    def __init__(self, n_ids: int) -> None:
+        self.dtype = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
-        probe = _PROBE + "".join(f"a\n\n{token} b  {token}{token}.\n" for token in added)
-        self._spelling = _letter_spelling(self._tokenizer)
-        if not self._agrees_on(probe):
-            self._spelling = {}
-            if not self._agrees_on(probe):
-                raise ValueError("This tokenizer merges across white space or punctuation, which is not supported.")
 
+    @abstractmethod
     def pre_tokens(self, texts: Ragged) -> PreTokens:
         """Cut UTF-8 texts into pre-tokens."""
-        kinds = self._kinds[texts.values]
-        following = np.zeros_like(kinds)
-        following[:-1] = kinds[1:]
-        following[texts.offsets[texts.offsets > 0] - 1] = 0
-        opens_word = (kinds & (_SPACE | _BREAK) > 0) & (following & _SOLID > 0)
-        cuts = np.append(opens_word, True)
-        cuts[1:] |= opens_word & (kinds == _BREAK) | (kinds & _ALPHANUMERIC > 0) & (following & _STOP > 0)
-        cuts[texts.offsets] = True
-        boundaries = np.flatnonzero(cuts)
-        coded = Ragged(texts.values, boundaries).to_binary().dictionary_encode()
-        return PreTokens(coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(boundaries, texts.offsets)))
 
     def count(self, pre_tokens: Sequence[bytes]) -> list[int]:
         """The number of pieces in each pre-token."""
@@ -104,6 +91,50 @@ class Encoder:
                 self._known.popitem()
         return found
 
+    @abstractmethod
+    def _encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
+        """The ids of each pre-token."""
+
+    def _ids_in_parts(self, probe: str) -> list[int]:
+        ids = self.ids(self.pre_tokens(Ragged.of_lists([probe.encode()], np.uint8)), 0)
+        self._known.clear()
+        return ids.values[:-1].tolist()
+
+
+class JsonEncoder(Encoder):
+    """A byte-pair tokenizer of the ``tokenizers`` library, from the content of its JSON file.
+
+    Boundaries are found in the bytes: at the last white space before a word, and between a word and the
+    punctuation after it. One that the bytes alone do not prove is left uncut, so a few units are short runs
+    of pre-tokens, which the library then divides itself.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        super().__init__(self._tokenizer.get_vocab_size())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._kinds = _byte_kinds(bytes(token.encode()[0] for token in added))
+        probe = _PROBE + "".join(f"a\n\n{token} b  {token}{token}.\n" for token in added)
+        self._spelling = _letter_spelling(self._tokenizer)
+        expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        if self._ids_in_parts(probe) != expected:
+            self._spelling = {}
+            if self._ids_in_parts(probe) != expected:
+                raise ValueError("This tokenizer merges across white space or punctuation, which is not supported.")
+
+    def pre_tokens(self, texts: Ragged) -> PreTokens:
+        kinds = self._kinds[texts.values]
+        following = np.zeros_like(kinds)
+        following[:-1] = kinds[1:]
+        following[texts.offsets[texts.offsets > 0] - 1] = 0
+        opens_word = (kinds & (_SPACE | _BREAK) > 0) & (following & _SOLID > 0)
+        cuts = np.append(opens_word, True)
+        cuts[1:] |= opens_word & (kinds == _BREAK) | (kinds & _ALPHANUMERIC > 0) & (following & _STOP > 0)
+        return PreTokens.at(texts, cuts)
+
     def _encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
         """A plain word is known to be one pre-token, so it goes straight to the model, at a third of the cost."""
         merge, letters = self._tokenizer.model.tokenize, frozenset(map(chr, self._spelling)) - {" "}
@@ -113,29 +144,52 @@ class Encoder:
             else:
                 yield self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _agrees_on(self, probe: str) -> bool:
-        in_parts = self.ids(self.pre_tokens(Ragged.of_lists([probe.encode()], np.uint8)), 0)
-        self._known.clear()
-        return in_parts.values[:-1].tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
+
+class PieceEncoder(Encoder):
+    """A SentencePiece model that puts a space before each text, from the content of its file.
+
+    Every pre-token begins with one space, which the model itself adds again, and reaches to the end of a word.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=definition)
+        super().__init__(self._model.vocab_size())
+        if self._ids_in_parts(_PROBE) != self._model.encode(_PROBE):
+            raise ValueError("This model merges across words or adds no space before a text, which is not supported.")
+
+    def pre_tokens(self, texts: Ragged) -> PreTokens:
+        filled = texts.lengths > 0
+        spaced = Ragged.of_lengths(np.insert(texts.values, texts.offsets[:-1][filled], 0x20), texts.lengths + filled)
+        before, cuts = spaced.values[:-1], np.append(spaced.values == 0x20, True)
+        cuts[1:-1] &= (before != 0x20) & (before != _SPACE_SIGN[-1])
+        # A space that ends a text stays with its word, since the model gives no ids for an empty rest.
+        cuts[spaced.offsets[1:][filled] - 1] = False
+        return PreTokens.at(spaced, cuts)
+
+    def _encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
+        return (self._model.encode(decoded(pre_token[1:])) for pre_token in pre_tokens)
 
 
 @dataclass(frozen=True)
 class SharedTokenizer:
     """A tokenizer's definition, sent to the executors so that they need no copy of its file."""
 
+    kind: type[Encoder]
     definition: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SharedTokenizer:
-        """Read a ``tokenizers`` JSON file from the machine that submits the job."""
-        if not path.endswith(".json"):
-            raise ValueError(f"{path} is not a JSON file of the tokenizers library.")
-        return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")))
+        """Read a ``tokenizers`` JSON file or a SentencePiece model from the machine that submits the job."""
+        if path.endswith(".json"):
+            return cls(JsonEncoder, spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")))
+        if path.endswith(".model"):
+            return cls(PieceEncoder, spark.sparkContext.broadcast(Path(path).read_bytes()))
+        raise ValueError(f"{path} is neither a .json file of the tokenizers library nor a SentencePiece .model.")
 
     @property
     def encoder(self) -> Encoder:
         """The encoder of this process, which keeps what it has learned from task to task."""
-        return _encoder(self.definition.value)
+        return _encoder(self.kind, self.definition.value)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -147,8 +201,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def _encoder(kind: type[Encoder], definition: str | bytes) -> Encoder:
+    return kind(definition)
 
 
 def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:

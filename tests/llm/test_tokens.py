@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from staycast.llm import jobs
@@ -22,27 +23,32 @@ from staycast.llm.packing import assemble_sequences, pack_documents
 from staycast.llm.token_counts import count_tokens
 from staycast.llm.token_files import read_token_files, write_token_files
 from staycast.llm.token_shards import Shard
-from staycast.llm.tokenizing import Encoder, tokenizer_file
+from staycast.llm.tokenizing import JsonEncoder, PieceEncoder, tokenizer_file
 from staycast.session import session_settings
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
 
 BYTES, WORDS = tokenizer_file(jobs.BYTE_TOKENIZER), tokenizer_file(jobs.WORD_TOKENIZER)
+PIECES = tokenizer_file("piece_bpe_32k.model")
 TRICKY = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000asZéİΣß\u0301\u1100\u1161中🙂19.,!?'<|", "'s", "'ll", "<|endoftext|>"]
+TRICKY += ["\N{LOWER ONE EIGHTH BLOCK}", "Á", "</s>"]
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @cache
 def library(path):
-    return Tokenizer.from_file(path)
+    return SentencePieceProcessor(model_file=path) if path == PIECES else Tokenizer.from_file(path)
 
 
 @cache
 def encoder(path):
-    return Encoder(Path(path).read_text(encoding="utf-8"))
+    definition = Path(path).read_bytes()
+    return PieceEncoder(definition) if path == PIECES else JsonEncoder(definition.decode())
 
 
 @cache
 def library_ids(path, text):
+    if path == PIECES:
+        return library(path).encode(text or "")
     return library(path).encode(text or "", add_special_tokens=False).ids
 
 
@@ -50,7 +56,7 @@ def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
-@pytest.mark.parametrize("path", [BYTES, WORDS], ids=["bytes", "words"])
+@pytest.mark.parametrize("path", [BYTES, WORDS, PIECES], ids=["bytes", "words", "pieces"])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1))
 def test_encoding_by_pre_tokens_gives_the_ids_of_the_whole_text(path, texts):
@@ -69,7 +75,7 @@ def test_a_tokenizer_with_other_boundaries_is_refused():
     other = Tokenizer.from_file(BYTES)
     other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     with pytest.raises(ValueError, match="not supported"):
-        Encoder(other.to_str())
+        JsonEncoder(other.to_str())
 
 
 @pytest.mark.parametrize("max_common", [0, 300, 1 << 19], ids=["all shuffled", "both joins", "all broadcast"])
@@ -78,6 +84,13 @@ def test_counts_are_those_of_the_library(awkward, max_common):
     assert tuples(count_tokens(awkward, BYTES, max_common)) == in_order(expected)
 
 
+def test_a_sentencepiece_model_counts_as_its_library_does(awkward):
+    expected = [(doc_id, len(library_ids(PIECES, text))) for doc_id, text in awkward_rows()]
+    assert tuples(count_tokens(awkward, PIECES, max_common=300), "doc_id", "n_tokens") == in_order(expected)
+    with pytest.raises(ValueError, match="neither"):
+        count_tokens(awkward, "ranks.tiktoken")
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 50)), st.integers(1, 40), st.data())
 def test_any_range_of_an_elias_fano_code_can_be_selected(values, copies, data):
