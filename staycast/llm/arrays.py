@@ -86,6 +86,10 @@ class Ragged:
         pairs, counts = tally(self.owners << 32 | self.values)
         return Ragged.of_owners(pairs & 0xFFFFFFFF, pairs >> 32, len(self)), counts
 
+    def hashes(self) -> np.ndarray:
+        """The unsigned 64-bit hash of each row."""
+        return SpanHasher(self.values)(self.offsets[:-1], self.offsets[1:])
+
     def to_binary(self) -> pa.Array:
         """The bytes of each row, as an Arrow array."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]

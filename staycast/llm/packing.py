@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.arrays import Ragged, SpanHasher, ranges
+from staycast.llm.arrays import Ragged, ranges
 from staycast.llm.batches import Columns, in_portions, map_batches, map_texts
 from staycast.llm.corpus import DOCUMENT, identified
 from staycast.llm.hilbert import hilbert_keys
@@ -35,8 +35,7 @@ def curve_keys(pre_tokens: PreTokens, dimensions: int) -> np.ndarray:
     The bits of a pre-token's hash are its signs in a random projection. The projection of a unit vector is
     about normal, so a logistic curve spreads the texts over the grid without any statistics of the corpus.
     """
-    spelled = Ragged.of_arrow(pre_tokens.distinct)
-    hashes = SpanHasher(spelled.values)(spelled.offsets[:-1], spelled.offsets[1:])
+    hashes = Ragged.of_arrow(pre_tokens.distinct).hashes()
     signs = (hashes[:, None] >> np.arange(dimensions, dtype=np.uint64) & 1).astype(np.int64) * 2 - 1
     held, frequency = pre_tokens.positions.frequencies()
     # Whole-number weights add up alike in any order, so equal texts get equal keys in every task.

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -52,6 +53,37 @@ class PreTokens(NamedTuple):
         return cls(coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(boundaries, texts.offsets)))
 
 
+class KnownIds:
+    """The packed ids of up to ``capacity`` short pre-tokens. Those met first, the common ones, stay.
+
+    They lie in flat arrays, which take a fraction of a dictionary's memory. A hash finds one, and its bytes confirm it.
+    """
+
+    def __init__(self, capacity: int = _REMEMBERED) -> None:
+        self._capacity = capacity
+        # An entry that matches nothing stands last, so that every search ends at a row.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._pre_tokens = self._ids = pa.nulls(1, pa.binary())
+
+    def recall(self, pre_tokens: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each pre-token, or null if it is not known."""
+        rows = self._rows[np.searchsorted(self._hashes, hashes)]
+        return pc.if_else(pc.equal(self._pre_tokens.take(rows), pre_tokens), self._ids.take(rows), None)
+
+    def add(self, pre_tokens: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember new pre-tokens while there is room."""
+        room = self._capacity + 1 - len(self._rows)
+        new = np.flatnonzero(pc.binary_length(pre_tokens).to_numpy() <= SHORT_BYTES)[:room]
+        if not len(new):
+            return
+        new = new[np.argsort(hashes[new])]
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._rows = np.insert(self._rows, places, len(self._rows) + np.arange(len(new)))
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._pre_tokens = pa.concat_arrays([self._pre_tokens, pre_tokens.take(new).cast(pa.binary())])
+        self._ids = pa.concat_arrays([self._ids, ids.take(new).cast(pa.binary())])
+
+
 class Encoder(ABC):
     """A tokenizer that never merges across the boundaries of its pre-tokens.
 
@@ -60,7 +92,7 @@ class Encoder(ABC):
 
     def __init__(self, n_ids: int) -> None:
         self.dtype = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
+        self._known = KnownIds()
 
     @abstractmethod
     def pre_tokens(self, texts: Ragged) -> PreTokens:
@@ -72,24 +104,19 @@ class Encoder(ABC):
 
     def ids(self, pre_tokens: PreTokens, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        per_pre_token = pa.array(self._lookup(pre_tokens.distinct), pa.large_binary())
-        pieces = Ragged.of_arrow(per_pre_token.take(pre_tokens.positions.values), self.dtype)
+        pieces = Ragged.of_arrow(self._lookup(pre_tokens.distinct).take(pre_tokens.positions.values), self.dtype)
         offsets = pieces.offsets[pre_tokens.positions.offsets]
         return Ragged(np.insert(pieces.values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    def _lookup(self, distinct: pa.Array) -> list[bytes]:
-        """The packed ids of each pre-token. When memory is full, those met first, the common ones, stay."""
-        pre_tokens = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pre_tokens))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for position, ids in zip(missing, self._encode([pre_tokens[position] for position in missing])):
-            found[position] = array(self.dtype.char, ids).tobytes()
-            if len(pre_tokens[position]) <= SHORT_BYTES:
-                self._known[pre_tokens[position]] = found[position]
-        if len(self._known) > _REMEMBERED * 5 // 4:
-            while len(self._known) > _REMEMBERED:
-                self._known.popitem()
-        return found
+    def _lookup(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token."""
+        hashes = Ragged.of_arrow(distinct).hashes()
+        found = self._known.recall(distinct, hashes).cast(pa.large_binary())
+        missing = found.is_null().to_numpy(zero_copy_only=False)
+        new = distinct.filter(missing)
+        packed = pa.array((array(self.dtype.char, ids).tobytes() for ids in self._encode(new.to_pylist())), found.type)
+        self._known.add(new, hashes[missing], packed)
+        return pc.replace_with_mask(found, missing, packed)
 
     @abstractmethod
     def _encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
@@ -97,7 +124,7 @@ class Encoder(ABC):
 
     def _ids_in_parts(self, probe: str) -> list[int]:
         ids = self.ids(self.pre_tokens(Ragged.of_lists([probe.encode()], np.uint8)), 0)
-        self._known.clear()
+        self._known = KnownIds()
         return ids.values[:-1].tolist()
 
 

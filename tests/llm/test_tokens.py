@@ -23,7 +23,7 @@ from staycast.llm.packing import assemble_sequences, pack_documents
 from staycast.llm.token_counts import count_tokens
 from staycast.llm.token_files import read_token_files, write_token_files
 from staycast.llm.token_shards import Shard
-from staycast.llm.tokenizing import JsonEncoder, PieceEncoder, tokenizer_file
+from staycast.llm.tokenizing import JsonEncoder, KnownIds, PieceEncoder, tokenizer_file
 from staycast.session import session_settings
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
 
@@ -71,6 +71,14 @@ def test_every_letter_is_encoded_alike_at_any_place_in_a_word(path):
     assert ids.values[:-1].tolist() == library_ids(path, text)
 
 
+def test_known_ids_are_bounded_and_never_confuse_pre_tokens_of_one_hash():
+    known, pre_tokens = KnownIds(capacity=2), pa.array([b"x" * 100, b"a", b"b", b"c"], pa.large_binary())
+    hashes = np.array([1, 2**64 - 1, 5, 5], np.uint64)
+    assert known.recall(pre_tokens, hashes).to_pylist() == [None] * 4
+    known.add(pre_tokens, hashes, pa.array([b"X", b"A", b"B", b"C"]))
+    assert known.recall(pre_tokens, hashes).to_pylist() == [None, b"A", b"B", None]
+
+
 def test_a_tokenizer_with_other_boundaries_is_refused():
     other = Tokenizer.from_file(BYTES)
     other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
