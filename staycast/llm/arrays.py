@@ -147,6 +147,13 @@ class SpanHasher:
         return scrambled((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
 
+def release_memory() -> None:
+    """Hand freed memory and the hash tables back to the system. A worker outlives its task and would sit on them."""
+    _powers.cache_clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @lru_cache(maxsize=1)
 def _powers(size_bits: int) -> list[np.ndarray]:
     return [np.cumprod(np.full(1 << size_bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))]

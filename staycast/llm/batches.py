@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from staycast.llm.arrays import Ragged, portions
+from staycast.llm.arrays import Ragged, portions, release_memory
 from staycast.session import ship_package
 
 # Columns by name, each a list or a NumPy or Arrow array.
@@ -33,6 +33,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -63,10 +64,12 @@ def of_texts(spark: SparkSession, text: Column, work: Callable[[Ragged], Any], r
     result = DataType.fromDDL(result_type)
     kind = to_arrow_type(result)
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = in_portions([pa.record_batch({"text": texts})], "text", PORTION_BYTES)
-        values = [_as_arrow(work(Ragged.of_arrow(part["text"])), kind) for part in parts]
-        return pa.chunked_array(values, kind).combine_chunks()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = in_portions([pa.record_batch({"text": texts})], "text", PORTION_BYTES)
+            values = [_as_arrow(work(Ragged.of_arrow(part["text"])), kind) for part in parts]
+            yield pa.chunked_array(values, kind).combine_chunks()
+        release_memory()
 
     # Only so that the optimizer computes it once, where it would copy a plain function into each use.
     return F.arrow_udf(run, result).asNondeterministic()(text.cast("binary"))
