@@ -1,24 +1,26 @@
 """Finding test items of a benchmark in training documents.
 
-The items go into a BM25 index, and every passage of every document is a query against it. Each item retrieved
-above a threshold is then verified by how much of its question and of its answer stands near that passage,
-word for word. The documents are read in place, once per index, and no task holds more than one index.
+The items go into a BM25 index whose terms are runs of words, and every passage of every document is a query
+against it. Each item retrieved is then verified by how much of its question and of its answer stands near a
+passage, word for word. An entry's threshold follows from the least overlap that counts as a leak, so retrieval
+loses none. The documents are read in place, once per index, and no task holds more than one index.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import union_by_name
-from staycast.llm.arrays import Ragged, ranges
+from staycast.llm.arrays import Ragged, SpanHasher, ranges
 from staycast.llm.batches import Columns, map_batches, of_texts
 from staycast.llm.corpus import DOCUMENT, identified, join_on, or_empty, without
 from staycast.llm.wand import Bm25Index, Statistics
@@ -33,8 +35,9 @@ _LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double,
 class LeakSearch:
     """How items are retrieved and verified.
 
-    Items are indexed in entries of up to ``entry_words``. Passages are twice as long and overlap by half, so a
-    copied entry lies whole in one, which then scores 1. Passages that score ``min_score`` are verified.
+    Items are indexed in entries of the runs that start at up to ``entry_words`` words. Passages are twice as long
+    and overlap by half, so a copied entry lies whole in one, which then scores 1. An item is verified against a
+    passage and as many words on either side as the item has.
 
     A part's overlap is the share of its words that lie in a run of ``run_words`` which the document has too.
     An item has leaked if question and answer both reach ``joint_overlap``, or if one of them reaches
@@ -45,7 +48,6 @@ class LeakSearch:
     """
 
     entry_words: int = 32
-    min_score: float = 0.5
     run_words: int = 5
     joint_overlap: float = 0.5
     sole_overlap: float = 0.8
@@ -53,8 +55,15 @@ class LeakSearch:
     index_words: int = 1 << 20
 
     def __post_init__(self) -> None:
-        if min(self.entry_words, self.run_words, self.index_words) < 1 or not 0 < self.min_score <= 1:
-            raise ValueError("A search needs positive sizes and a min_score above 0, up to 1.")
+        if min(self.entry_words, self.run_words, self.sole_words, self.index_words) < 1 or self.joint_overlap <= 0:
+            raise ValueError("A search needs positive sizes and a joint_overlap above 0.")
+
+    def least_leak(self, n_words: np.ndarray, n_question: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per item, a length of runs, and how many of its words at least lie in shared such runs if it has leaked."""
+        longer = np.maximum(n_question, n_words - n_question)
+        jointly = np.ceil(min(self.joint_overlap, 1) * longer).astype(np.int64)
+        alone = self.sole_words
+        return np.minimum(longer, min(self.run_words, alone)), np.minimum(jointly, alone)
 
     def overlaps(self, question: list[int], answer: list[int], nearby: list[int]) -> list[float | None] | None:
         """The overlaps of an item's question and answer with some words, or None if it has not leaked there."""
@@ -78,19 +87,44 @@ class ItemIndex:
         self._search, self._item_ids = search, items["item_id"].to_pylist()
         self._words, self._n_question = Ragged.of_arrow(items["words"].combine_chunks()), items["n_question"].to_numpy()
         self._item_of_entry = np.repeat(np.arange(len(items)), entries.value_lengths())
-        self._index = Bm25Index(Ragged.of_arrow(entries.flatten()), statistics)
+        lengths, n_shared = search.least_leak(self._words.lengths, self._n_question)
+        self._run_lengths = np.unique(lengths).tolist()
+        runs, terms = _run_hashes(self._words, lengths), Ragged.of_arrow(entries.flatten())
+        spreads = Ragged(statistics.spread(runs.values), runs.offsets)
+        limits = np.array(list(map(_spread_limit, spreads, lengths, n_shared)))
+        sufficient = statistics.spread(terms.values) <= limits[self._item_of_entry[terms.owners]]
+        self._index = Bm25Index(terms, statistics, sufficient)
 
     def leaks(self, texts: Ragged) -> list[list[tuple]]:
-        """Per text, the id of each item that has leaked into it, with its best passage's score and overlaps."""
-        words, best = Words(texts).hashes(), [{} for _ in texts]
-        for owner, start, item, score in sorted(self._retrieve(words), key=itemgetter(3), reverse=True):
-            if item in best[owner] and _stands(best[owner][item], round(score, 9)):
-                continue
-            whole, n_question = self._words[item].tolist(), self._n_question[item]
-            nearby = words[owner][max(0, start - len(whole)) : start + 2 * self._search.entry_words + len(whole)]
-            if overlaps := self._search.overlaps(whole[:n_question], whole[n_question:], nearby.tolist()):
-                best[owner][item] = max(best[owner].get(item, ()), (round(score, 9), *overlaps))
-        return [[(self._item_ids[item], *found) for item, found in of_text.items()] for of_text in best]
+        """Per text, the id of each item that has leaked into it, with the best score and overlaps of any passage."""
+        words, retrieved, found = Words(texts).hashes(), defaultdict(list), [[] for _ in texts]
+        for owner, start, item, score in self._retrieve(words):
+            retrieved[owner, item].append((round(score, 9), start))
+        for (owner, item), passages in retrieved.items():
+            scores, starts = zip(*sorted(passages, reverse=True))
+            if overlaps := self._verify(item, words[owner], starts):
+                found[owner].append((self._item_ids[item], scores[0], *overlaps))
+        return found
+
+    def _verify(self, item: int, text: np.ndarray, starts: tuple[int, ...]) -> list[float | None]:
+        """An item's best overlaps near any passage within reach of those at ``starts``. Empty if it has not leaked."""
+        whole, n_question, stride = self._words[item].tolist(), self._n_question[item], self._search.entry_words
+
+        def near(first: int, last: int) -> list[float | None]:
+            nearby = text[max(0, first - len(whole)) : last + 2 * stride + len(whole)]
+            return self._search.overlaps(whole[:n_question], whole[n_question:], nearby.tolist()) or []
+
+        reach = (len(whole) // stride + 2) * stride
+        # No passage can outdo all of them together, which settles most items at the first or second look.
+        utmost, best = near(min(starts) - reach, max(starts) + reach), []
+        shifts, seen = sorted(range(-reach, reach + 1, stride), key=abs), set()
+        for start in (start + shift for shift in shifts for start in starts):
+            if best == utmost:
+                break
+            if 0 <= start < max(1, len(text) - stride) and start not in seen:
+                seen.add(start)
+                best = max(best, near(start, start))
+        return best
 
     def _retrieve(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
         """Query every passage. Gives its text, its first word, an item retrieved for it and the score."""
@@ -101,12 +135,16 @@ class ItemIndex:
         begins = words.offsets[owners] + starts
         ends = np.minimum(begins + 2 * stride, words.offsets[owners + 1])
 
-        terms = self._index.term_numbers(words.values)
-        known_before = np.concatenate([[0], np.cumsum(terms >= 0)])
+        terms = np.full((len(words.values), len(self._run_lengths)), -1)
+        for column, length in enumerate(self._run_lengths):
+            runs = _run_hashes(words, np.full(len(words), length))
+            terms[ranges(words.offsets[:-1], runs.lengths), column] = self._index.term_numbers(runs.values)
+        known_before = np.concatenate([[0], np.cumsum((terms >= 0).sum(axis=1))])
         sizes = known_before[ends] - known_before[begins]
         queries, _ = Ragged.of_lengths(terms[terms >= 0][ranges(known_before[begins], sizes)], sizes).frequencies()
-        for passages, entries, scores in self._index.search(queries, self._search.min_score):
-            found = owners[passages], starts[passages], self._item_of_entry[entries], scores
+        for passages, entries, scores in self._index.search(queries, 1):
+            shares = scores * self._index.units[entries]
+            found = owners[passages], starts[passages], self._item_of_entry[entries], shares
             yield from zip(*(column.tolist() for column in found))
 
 
@@ -196,10 +234,13 @@ def _leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     return joined.select("doc_id", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
 
 
-def _stands(leak: tuple, score: float) -> bool:
-    """Whether no passage of a ``score`` up to its own can outdo a verified leak, which spares verifying one."""
-    own_score, *overlaps = leak
-    return own_score > score or all(overlap in (None, 1) for overlap in overlaps)
+def _spread_limit(spreads: np.ndarray, run_length: int, n_shared: int) -> int:
+    """The most entries that the rarest run of a leak can be in, given that number for each run of the item.
+
+    Commoner runs, such as a stock opening, cover fewer than ``n_shared`` of its words even all together.
+    """
+    commonest_by_word = sliding_window_view(np.pad(spreads, run_length - 1), run_length).max(axis=1)
+    return np.sort(commonest_by_word)[-n_shared]
 
 
 def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -212,6 +253,12 @@ def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
             parts = {name: Words(Ragged.of_arrow(batch[name])).hashes().to_lists() for name in ("question", "answer")}
             yield {"item_id": batch["item_id"], **parts}
 
+    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = Ragged.of_arrow(batch["words"])
+            lengths, _ = search.least_leak(words.lengths, batch["n_question"].to_numpy())
+            yield {**dict(zip(batch.column_names, batch.columns)), "runs": _run_hashes(words, lengths).to_lists()}
+
     texts = items.select(F.col("item_id").cast("bigint"), question.alias("question"), answer.alias("answer"))
     hashed = map_batches(texts, read, "item_id bigint, question array<bigint>, answer array<bigint>")
     n_question = F.size("question")
@@ -221,14 +268,24 @@ def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
     distinct = worded.where(F.size("words") > 0).distinct().withColumn("slice", F.pmod(F.hash("words"), F.lit(256)))
     placed = with_offset(stored(distinct), [], "slice", worded.columns, F.size("words"))
     shard = F.expr(f"offset div {search.index_words}").alias("shard")
-    return stored(placed.select(*worded.columns, _entries(F.col("words"), search.entry_words).alias("entries"), shard))
+    sharded = placed.select(*worded.columns, shard)
+    with_runs = map_batches(sharded, add_runs, f"{sharded.schema.toDDL()}, runs array<bigint>")
+    return stored(with_runs.select(*sharded.columns, _entries(F.col("runs"), search.entry_words).alias("entries")))
+
+
+def _entries(runs: Column, length: int) -> Column:
+    """Stretches of ``length`` runs that cover an item. The last reaches back so as not to be shorter."""
+    starts = F.sequence(F.lit(0), F.size(runs) - 1, F.lit(length))
+    latest = F.greatest(F.size(runs) - length, F.lit(0))
+    return F.transform(starts, lambda start: F.slice(runs, F.least(start, latest) + 1, length))
 
 
-def _entries(words: Column, length: int) -> Column:
-    """Stretches of ``length`` words that cover an item. The last reaches back so as not to be shorter."""
-    starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(length))
-    latest = F.greatest(F.size(words) - length, F.lit(0))
-    return F.transform(starts, lambda start: F.slice(words, F.least(start, latest) + 1, length))
+def _run_hashes(words: Ragged, lengths: np.ndarray) -> Ragged:
+    """Per row of word hashes, the hash of each run of as many words as ``lengths`` has for that row."""
+    counts = np.maximum(words.lengths - lengths + 1, 0)
+    starts = ranges(words.offsets[:-1], counts)
+    hashes = SpanHasher(words.values.view(np.uint64))(starts, starts + np.repeat(lengths, counts))
+    return Ragged.of_lengths(hashes.view(np.int64), counts)
 
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:

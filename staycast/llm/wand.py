@@ -32,6 +32,11 @@ class Statistics(NamedTuple):
     terms: np.ndarray
     frequencies: np.ndarray
 
+    def spread(self, terms: np.ndarray) -> np.ndarray:
+        """In how many entries each of some known terms is."""
+        by_hash = np.argsort(self.terms)
+        return self.frequencies[by_hash[np.searchsorted(self.terms, terms, sorter=by_hash)]]
+
 
 class Matches(NamedTuple):
     """Pairs of a query and an entry, with their scores."""
@@ -46,18 +51,28 @@ class Bm25Index:
 
     A score is given as a share of the highest that the entry can get, which is that of a query with all its
     terms. Terms are numbered by ascending ``bounds``, the most that each adds to any score.
+
+    ``sufficient`` marks the values of ``entries`` that must retrieve their entry even alone. Scores then count in
+    each entry's own ``units``, the share of its weakest such term, so that a threshold of 1 misses none of them.
     """
 
-    def __init__(self, entries: Ragged, statistics: Statistics) -> None:
+    def __init__(self, entries: Ragged, statistics: Statistics, sufficient: np.ndarray | None = None) -> None:
         self.n_entries = len(entries)
         by_hash = np.argsort(statistics.terms)
         self._hashes, spread = statistics.terms[by_hash], statistics.frequencies[by_hash]
-        held, frequency = Ragged(np.searchsorted(self._hashes, entries.values), entries.offsets).frequencies()
+        numbered = Ragged(np.searchsorted(self._hashes, entries.values), entries.offsets)
+        held, frequency = numbered.frequencies()
         owners = held.owners
         rarity = np.log1p((statistics.n_entries - spread + 0.5) / (spread + 0.5))
         saturation = K1 * (1 - B + B * entries.lengths[owners] / statistics.mean_length)
         weights = rarity[held.values] * frequency * (K1 + 1) / (frequency + saturation)
         impacts = weights / held.sums(weights)[owners]
+        self.units = np.ones(self.n_entries)
+        if sufficient is not None:
+            marked = numbered.where(sufficient)
+            postings = np.searchsorted(owners << 32 | held.values, marked.owners << 32 | marked.values)
+            np.minimum.at(self.units, marked.owners, impacts[postings])
+            impacts /= self.units[owners]
 
         bounds = np.zeros(len(self._hashes))
         np.maximum.at(bounds, held.values, impacts)

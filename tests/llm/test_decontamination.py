@@ -14,6 +14,7 @@ from staycast.sources.tables import small_table
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
 
 TEXT_ITEMS = "item_id bigint, text string"
+PARTED_ITEMS = "item_id bigint, question string, answer string"
 
 
 def bm25_shares(entries):
@@ -117,3 +118,44 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark, sample_dir):
     ]
     assert any(leaked for _, leaked in expected)
     assert tuples(jobs.decontamination(spark, sample_dir), "doc_id", "contaminated") == in_order(expected)
+
+
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    question, answer = prose("short question", 13), prose("long answer", 60)
+    items = small_table(spark, [(0, question, answer)], PARTED_ITEMS)
+    leaks = find_leaks(documents(spark, [(0, f"Before. {question} After.")]), items)
+    assert tuples(leaks, "question_overlap", "answer_overlap") == [(1, 0)]
+
+
+def test_retrieval_loses_nothing_against_verifying_every_item_at_every_passage(spark):
+    rng, search = np.random.default_rng(0), LeakSearch()
+
+    def words(count):
+        return (rng.zipf(1.2, count) % 2_000).tolist()
+
+    def damaged(part):
+        first, gap = rng.integers(len(part) // 2 + 1) * rng.integers(2), rng.integers(len(part) + 1)
+        return part[first:gap] + words(rng.choice([0, 1, 60])) + part[max(first, gap) :]
+
+    opening, sizes = words(9), [(13, 60), (14, 18), (60, 13), (20, 1), (3, 2), (2, 30), (4, 0), (0, 15), (90, 90)]
+    items = [(start + words(n), words(m)) for n, m in sizes for start in ([], opening)]
+    texts = [
+        words(rng.integers(70)) + damaged(question) * asked + words(gap) + damaged(answer) * answered
+        for question, answer in items
+        for asked, gap, answered in [(1, 0, 0), (0, 0, 1), (1, 0, 1), (1, 50, 1), (1, 130, 1)] * 2
+    ]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, (question, answer) in enumerate(items):
+            reach = len(question + answer)
+            near = [text[max(0, start - reach) : start + 64 + reach] for start in range(0, max(1, len(text) - 32), 32)]
+            if found := list(filter(None, (search.overlaps(question, answer, nearby) for nearby in near))):
+                expected.append((doc_id, item_id, *max(found)))
+
+    def spelled(numbers):
+        return " ".join(map(str, numbers))
+
+    docs = documents(spark, list(enumerate(map(spelled, texts))))
+    table = small_table(spark, [(n, *map(spelled, item)) for n, item in enumerate(items)], PARTED_ITEMS)
+    leaks = tuples(find_leaks(docs, table), "doc_id", "item_id", "question_overlap", "answer_overlap")
+    assert len(expected) > 50 and leaks == in_order(expected)
