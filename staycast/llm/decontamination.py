@@ -41,7 +41,8 @@ class LeakSearch:
 
     A part's overlap is the share of its words that lie in a run of ``run_words`` which the document has too.
     An item has leaked if question and answer both reach ``joint_overlap``, or if one of them reaches
-    ``sole_overlap`` with ``sole_words`` words or more. A part without words is not asked for.
+    ``sole_overlap`` with ``sole_words`` words or more. A part without words is not asked for. Whatever its
+    length, an item has also leaked if the document has any ``excerpt_words`` of its words in a row.
 
     One broadcast index holds ``index_words`` and at most one item more. A larger benchmark makes several,
     each searched in a pass of its own, whose findings are written and joined. The result is the same.
@@ -52,17 +53,19 @@ class LeakSearch:
     joint_overlap: float = 0.5
     sole_overlap: float = 0.8
     sole_words: int = 13
+    excerpt_words: int = 13
     index_words: int = 1 << 20
 
     def __post_init__(self) -> None:
-        if min(self.entry_words, self.run_words, self.sole_words, self.index_words) < 1 or self.joint_overlap <= 0:
+        sizes = self.entry_words, self.run_words, self.sole_words, self.excerpt_words, self.index_words
+        if min(sizes) < 1 or self.joint_overlap <= 0:
             raise ValueError("A search needs positive sizes and a joint_overlap above 0.")
 
     def least_leak(self, n_words: np.ndarray, n_question: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per item, a length of runs, and how many of its words at least lie in shared such runs if it has leaked."""
         longer = np.maximum(n_question, n_words - n_question)
         jointly = np.ceil(min(self.joint_overlap, 1) * longer).astype(np.int64)
-        alone = self.sole_words
+        alone = min(self.sole_words, self.excerpt_words)
         return np.minimum(longer, min(self.run_words, alone)), np.minimum(jointly, alone)
 
     def overlaps(self, question: list[int], answer: list[int], nearby: list[int]) -> list[float | None] | None:
@@ -70,7 +73,11 @@ class LeakSearch:
         sizes = [(self._words_shared(part, nearby), len(part)) for part in (question, answer)]
         jointly = all(shared >= self.joint_overlap * size for shared, size in sizes)
         solely = any(shared >= max(self.sole_overlap * size, self.sole_words) for shared, size in sizes)
-        return [shared / size if size else None for shared, size in sizes] if jointly or solely else None
+        leaked = jointly or solely or self._has_excerpt(question + answer, nearby)
+        return [shared / size if size else None for shared, size in sizes] if leaked else None
+
+    def _has_excerpt(self, item: list[int], nearby: list[int]) -> bool:
+        return not set(_runs(item, self.excerpt_words)).isdisjoint(_runs(nearby, self.excerpt_words))
 
     def _words_shared(self, part: list[int], nearby: list[int]) -> int:
         length = min(self.run_words, len(part))

@@ -159,3 +159,13 @@ def test_retrieval_loses_nothing_against_verifying_every_item_at_every_passage(s
     table = small_table(spark, [(n, *map(spelled, item)) for n, item in enumerate(items)], PARTED_ITEMS)
     leaks = tuples(find_leaks(docs, table), "doc_id", "item_id", "question_overlap", "answer_overlap")
     assert len(expected) > 50 and leaks == in_order(expected)
+
+
+def test_an_excerpt_is_a_leak_however_long_its_item(spark):
+    short, long = prose("short item", 59).split(), prose("long item", 300).split()
+    leaked = [short[7:44], long[31:224], long[:13], long[144:157], long[-13:]]
+    clean = [long[144:156], [*long[:12], "gap", *long[12:24]], [*long[:12], "gap", *long[8:20]]]
+    texts = [f"{prose(n, 45)} before {' '.join(words)} after" for n, words in enumerate(leaked + clean)]
+    items = small_table(spark, [(0, " ".join(short)), (1, " ".join(long))], TEXT_ITEMS)
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items)
+    assert tuples(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 1)]
