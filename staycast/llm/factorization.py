@@ -14,7 +14,8 @@ class Fitting:
     """Mini-batch Adam on the log loss, for ``steps`` steps however many rows there are.
 
     The penalties are those of the whole sample, so their weight falls as it grows: ``sparsity`` on the sum of
-    the absolute weights, and ``shrinkage`` on the squared factors.
+    the absolute weights, ``shrinkage`` on the squared factors, and ``factor_sparsity`` on the absolute factors
+    of unproven features.
     """
 
     rank: int = 4
@@ -24,6 +25,7 @@ class Fitting:
     sparsity: float = 0.1
     shrinkage: float = 1.0
     seed: int = 42
+    factor_sparsity: float = 3.0
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,36 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: Ragged, labels: np.ndarray, doubts: np.ndarray, fitting: Fitting) -> FactorizationMachine:
+    def fit(
+        cls, rows: Ragged, labels: np.ndarray, doubts: np.ndarray, fitting: Fitting, n_unproven: int = 0
+    ) -> FactorizationMachine:
         """Learn from rows of distinct feature numbers. Without features, it gives the share of positive labels.
 
         ``doubts`` has a factor per feature for the penalty on its weight (Zou, "The adaptive lasso and its oracle
-        properties", 2006). One above 1 raises the penalty on its factors too.
+        properties", 2006). One above 1 raises the penalty on its factors too, but for the last ``n_unproven``
+        features, which may matter in pairs only. Most of those are noise that would add up in a long row, so
+        they are held at exactly 0 unless the loss pulls harder than their penalty.
         """
         random, n_positive, n_features = np.random.default_rng(fitting.seed), labels.sum(), len(doubts)
         prior = np.log([(n_positive + 0.1) / (len(labels) - n_positive + 0.9)])
         model = cls(prior, np.zeros(n_features), random.normal(0, 0.01, (n_features, fitting.rank)))
         optimizer = Adam([model.bias, model.weights, model.factors])
+        proven, unproven = slice(n_features - n_unproven), slice(n_features - n_unproven, None)
+        factor_doubts = np.maximum(doubts, 1)[:, None]
+        factor_doubts[unproven] = 1
         for step in range(fitting.steps if n_features else 0):
-            batch = random.integers(len(rows), size=fitting.batch_rows)
+            batch, progress = random.integers(len(rows), size=fitting.batch_rows), step / fitting.steps
             bias, weights, factors = model._gradients(rows.take(batch), labels[batch])
-            weights += fitting.sparsity / len(rows) * doubts * np.sign(model.weights)
-            factors += fitting.shrinkage / len(rows) * np.maximum(doubts, 1)[:, None] * model.factors
-            rate = fitting.learning_rate * (1 - step / fitting.steps)
+            penalties = fitting.sparsity / len(rows) * doubts
+            weights[proven] += penalties[proven] * np.sign(model.weights[proven])
+            factors += fitting.shrinkage / len(rows) * factor_doubts * model.factors
+            rate = fitting.learning_rate * (1 - progress)
             # Every pair of features in a row adds to its score, so the factors must move more gently.
-            optimizer.step([bias, weights, factors], [rate, rate, rate / 10])
+            _, weight_rates, factor_rates = optimizer.step([bias, weights, factors], [rate, rate, rate / 10])
+            _shrink(model.weights[unproven], weight_rates[unproven] * penalties[unproven])
+            # A factor pulls only as hard as its partners are large, so this penalty sets in gradually.
+            factor_penalty = fitting.factor_sparsity / len(rows) * min(1, 5 * progress)
+            _shrink(model.factors[unproven], factor_rates[unproven] * factor_penalty)
         return model
 
     def probabilities(self, rows: Ragged) -> np.ndarray:
@@ -61,17 +75,19 @@ class FactorizationMachine:
 
     def _forward(self, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row add up to half the square of its summed factors, less each one's own square."""
-        own = self.weights - 0.5 * (self.factors**2).sum(axis=1)
+        own = self.weights - 0.5 * np.einsum("ij,ij->i", self.factors, self.factors)
         summed = rows.sums(self.factors[rows.values])
         odds = self.bias + rows.sums(own[rows.values]) + 0.5 * (summed**2).sum(axis=1)
         return 0.5 + 0.5 * np.tanh(odds / 2), summed
 
     def _gradients(self, rows: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        probabilities, summed = self._forward(rows)
-        errors, owners = (probabilities - labels) / len(rows), rows.owners
-        weights, factors = np.zeros_like(self.weights), np.zeros_like(self.factors)
-        np.add.at(weights, rows.values, errors[owners])
-        np.add.at(factors, rows.values, (errors[:, None] * summed)[owners])
+        in_use = np.abs(self.weights) + np.einsum("ij,ij->i", self.factors, self.factors) > 0
+        features = rows.values.astype(np.intp)
+        probabilities, summed = self._forward(rows.where(in_use[features]))
+        errors = (probabilities - labels) / len(rows)
+        pulls = (np.repeat(per_row, rows.lengths) for per_row in (errors, *(errors * summed.T)))
+        totals = np.array([np.bincount(features, pull, len(self.weights)) for pull in pulls], float)
+        weights, factors = totals[0], totals[1:].T
         return errors.sum(keepdims=True), weights, factors - weights[:, None] * self.factors
 
 
@@ -82,10 +98,19 @@ class Adam:
         self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
         self._steps = 0
 
-    def step(self, gradients: list[np.ndarray], rates: list[float]) -> None:
-        """Move each parameter against its gradient, at its own rate."""
+    def step(self, gradients: list[np.ndarray], rates: list[float]) -> list[np.ndarray]:
+        """Move each parameter against its gradient, at its own rate. Gives the rates as adapted to each value."""
         self._steps += 1
+        adapted = []
         for (values, mean, square), gradient, rate in zip(self._state, gradients, rates):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            values -= rate * mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.999**self._steps)) + 1e-8)
+            scale = np.sqrt(square / (1 - 0.999**self._steps)) + 1e-8
+            values -= rate * mean / (1 - 0.9**self._steps) / scale
+            adapted.append(rate / scale)
+        return adapted
+
+
+def _shrink(values: np.ndarray, amounts: np.ndarray) -> None:
+    """Move values towards 0 in place, but not past it."""
+    values -= np.clip(values, -amounts, amounts)

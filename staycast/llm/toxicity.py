@@ -6,6 +6,9 @@ the mention of a group is toxic while each is harmless alone, which no sum of si
 A document is the set of its terms: its words, and their stems, which carry over to inflections never seen in
 training. Nothing is divided by length, since one insult makes a long text as toxic as a short one. A term that
 a text dwells on is a second term besides, which tells a tirade from a harmless word that shares an insult's stem.
+
+Every term takes part in the fit. Those that tell most about the label alone are features of their own, and all
+others are hashed into buckets, each with a weight and factors like a term.
 """
 
 from __future__ import annotations
@@ -35,18 +38,23 @@ USUAL_EVIDENCE = 35.0
 _DWELT_ON = 1 << 30
 _HASH_MASK = _DWELT_ON - 1
 _SIEVE_MASK = (1 << 20) - 1
+# Buckets are numbered above all hashes of terms.
+_FIRST_BUCKET = 1 << 31
+_BUCKET_MASK = (1 << 15) - 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the ``terms`` that matter, and the ``machine`` that scores their presence."""
+    """The ascending hashes of the ``terms`` and buckets that matter, and the ``machine`` that scores them."""
 
     terms: np.ndarray
     machine: FactorizationMachine
 
     def scores(self, texts: Ragged) -> np.ndarray:
         """The probability that each UTF-8 text is toxic."""
-        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        plain = np.arange(_BUCKET_MASK + 1)
+        pooled = np.isin(_buckets(plain), self.terms) | np.isin(_buckets(plain | _DWELT_ON), self.terms)
+        sieve = np.resize(pooled, _SIEVE_MASK + 1)
         sieve[self.terms & _SIEVE_MASK] = True
         return self.machine.probabilities(_numbered(_term_sets(texts, sieve), self.terms))
 
@@ -74,8 +82,8 @@ def train_toxicity_model(
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0) by their ``doc_id``.
 
     At most ``max_rows`` labelled documents are used, drawn by a hash, and equal ones count once. Spark counts
-    all their terms, and keeps the ``max_terms`` that tell most about the label, if their likelihood-ratio
-    statistic reaches ``min_evidence`` (by default, p < 0.001). The two bounds limit what is collected for the fit.
+    all their terms, and sets apart the ``max_terms`` that tell most about the label, if their likelihood-ratio
+    statistic reaches ``min_evidence`` (by default, p < 0.001). All other terms share a fixed number of buckets.
     Among so many terms some pass by chance, so the less evidence a term has, the more its weight is penalised.
 
     Labels with a null id or value are skipped, and a document with several is toxic if any says so. Without
@@ -87,18 +95,13 @@ def train_toxicity_model(
     labelled = identified(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
     examples = map_texts(labelled, lambda texts: {"terms": _term_sets(texts).to_lists()}, "terms array<int>")
     examples = stored(examples.distinct())
-    terms, evidence = _telling_terms(examples, max_terms, min_evidence)
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            features = _numbered(Ragged.of_arrow(batch["terms"]), terms).to_lists()
-            yield {"text_hash": batch["text_hash"], "toxic": batch["toxic"], "features": features}
-
-    narrowed = map_batches(examples, narrow, "text_hash bigint, toxic boolean, features array<int>")
-    sample = narrowed.orderBy("text_hash", "toxic").limit(max_rows).toArrow()
-    rows = Ragged.of_arrow(sample["features"].combine_chunks())
-    doubts = (USUAL_EVIDENCE / np.maximum(evidence, 1)) ** 2
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), doubts, fitting))
+    terms, evidence = _features(examples, max_terms, min_evidence)
+    rows, toxic = _collected(examples, terms, max_rows)
+    doubts, pooled = (USUAL_EVIDENCE / np.maximum(evidence, 1)) ** 2, terms >= _FIRST_BUCKET
+    machine = FactorizationMachine.fit(rows, toxic, doubts, fitting, pooled.sum())
+    # A bucket that the fit left at 0 adds nothing to any score.
+    kept = ~pooled | (machine.weights != 0) | machine.factors.any(axis=1)
+    return ToxicityModel(terms[kept], FactorizationMachine(machine.bias, machine.weights[kept], machine.factors[kept]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,15 +134,44 @@ def _term_sets(texts: Ragged, sieve: np.ndarray | None = None) -> Ragged:
     return Ragged.of_owners(pairs & 0xFFFFFFFF, pairs >> 32, len(texts))
 
 
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    """The bucket of each term. One that is dwelt on lies next to that of its plain form."""
+    return _FIRST_BUCKET + ((hashes + (hashes >= _DWELT_ON)) & _BUCKET_MASK)
+
+
 def _numbered(hashes: Ragged, terms: np.ndarray) -> Ragged:
-    """The places in ``terms`` of the hashes that are among them."""
-    places = pc.index_in(pa.array(hashes.values, pa.int64()), pa.array(terms)).fill_null(-1).to_numpy()
-    return Ragged(places, hashes.offsets).where(places >= 0)
+    """Per row, the distinct places in ``terms`` of its hashes, or else of their buckets."""
+    values, known = hashes.values.astype(np.int64), pa.array(terms)
+    own, pooled = (pc.index_in(pa.array(keys), known) for keys in (values, _buckets(values)))
+    places = pc.coalesce(own, pooled).fill_null(-1).to_numpy()
+    return Ragged(places, hashes.offsets).where(places >= 0).frequencies()[0]
+
+
+def _collected(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[Ragged, np.ndarray]:
+    """The examples' feature numbers, in the narrowest type, and their labels, in an order that their texts decide."""
+    number_type, order = np.min_scalar_type(len(terms)), ["text_hash", "toxic"]
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            numbers = _numbered(Ragged.of_arrow(batch["terms"]), terms)
+            features = Ragged(numbers.values.astype(number_type), numbers.offsets).to_binary()
+            yield {"text_hash": batch["text_hash"], "toxic": batch["toxic"], "features": features}
+
+    narrowed = map_batches(examples, narrow, "text_hash bigint, toxic boolean, features binary")
+    # Only texts that share an id can outnumber the labels drawn, and only then must all rows pass one task.
+    sample = (narrowed.orderBy(*order).limit(max_rows) if examples.count() > max_rows else narrowed).toArrow()
+    places = pc.sort_indices(sample, [(name, "ascending") for name in order]).to_numpy()
+    rows = [row for chunk in sample["features"].chunks if len(chunk) for row in Ragged.of_arrow(chunk, number_type)]
+    rows = [rows[place] for place in places]
+    values = np.concatenate([np.zeros(0, number_type), *rows])
+    return Ragged.of_lengths(values, list(map(len, rows))), sample["toxic"].to_numpy()[places]
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen terms in ascending order, and the evidence for each."""
+def _features(examples: DataFrame, max_terms: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen terms and the buckets of all others in ascending order, and the best evidence for a term in each."""
     n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    if not 0 < n_toxic < n_rows:
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def log_likelihood(toxic: Column, rows: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0.0) for part in (toxic, rows - toxic))
@@ -148,6 +180,11 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
     apart = log_likelihood(toxic, rows) + log_likelihood(n_toxic - toxic, n_rows - rows)
     evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_rows)))
     counted = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(evidence.alias("evidence"))
+    counted = stored(counted)
     best = counted.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    chosen = best.toArrow().sort_by("term")
-    return chosen["term"].to_numpy().astype(np.int64), chosen["evidence"].to_numpy()
+    term = F.col("term").cast("bigint")
+    bucket = _FIRST_BUCKET + (term + (term >= _DWELT_ON).cast("int")).bitwiseAND(_BUCKET_MASK)
+    others = counted.join(F.broadcast(best), "term", "left_anti")
+    pooled = others.groupBy(bucket.alias("term")).agg(F.max("evidence").alias("evidence"))
+    features = best.unionByName(pooled).toArrow().sort_by("term")
+    return features["term"].to_numpy(), features["evidence"].to_numpy()

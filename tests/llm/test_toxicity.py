@@ -57,6 +57,21 @@ def test_pairs_are_learned_where_single_weights_fail(spark, model):
     assert ((scores(additive, texts) >= 0.5) == labels).mean() < 0.9
 
 
+def test_a_group_word_that_tells_nothing_alone_counts_in_a_pair(spark):
+    # The group word is in exactly half of the toxic texts and half of the clean ones.
+    kinds, labels = ["zworf hyllic", "quazz", "zworf", "hyllic", "hyllic", ""], [1, 1, 0, 0, 0, 0]
+    texts = [f"{prose(n, 15)} {words}" for n, words in enumerate(kinds * 220)]
+    paired = train(spark, texts[:1_200], labels * 200)
+    assert (scores(paired, texts[1_200:]) >= 0.3).tolist() == labels * 20
+
+
+def test_insults_beyond_the_chosen_terms_are_still_learned(spark):
+    insults = [f"x{n}" for n in range(20)]
+    texts = [f"{prose(n, 15)} {word}" for n, word in enumerate(insults * 15 + [""] * 900)]
+    crowded = train(spark, texts, [1] * 300 + [0] * 900, max_terms=5)
+    assert (scores(crowded, [*insults, prose("clean", 15)]) >= 0.3).tolist() == [1] * 20 + [0]
+
+
 def test_length_does_not_dilute(model):
     filler = prose("filler", 30_000)
     assert (scores(model, [f"ZWORF! {filler} hyllic.", f"zworf {filler}", filler]) >= 0.3).tolist() == [1, 0, 0]
