@@ -33,8 +33,8 @@ class Budget:
     min_splits: int
 
 
-# A minute instead of hours. So few trees split so rarely that every feature they use at all is selected.
-QUICK = Budget(max_rounds=10, patience=3, max_depth=4, max_bins=16, trees=40, min_splits=0)
+# Minutes instead of hours. So few trees split so rarely that every feature they use at all is selected.
+QUICK = Budget(max_rounds=10, patience=3, max_depth=4, max_bins=64, trees=40, min_splits=0)
 MEDIUM = Budget(max_rounds=200, patience=50, max_depth=5, max_bins=64, trees=200, min_splits=3)
 
 

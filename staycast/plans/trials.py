@@ -1,6 +1,6 @@
 """Trial runs of the learning jobs, at the ``QUICK`` budget: all their rows, folds and steps, but few, shallow trees.
 
-They take a minute where the full settings take hours, so they are the way to try a delivery or a change end to end.
+They take minutes where the full settings take hours, so they are the way to try a delivery or a change end to end.
 """
 
 from __future__ import annotations

@@ -63,6 +63,12 @@ def test_a_leaf_has_its_least_rows_at_any_sample_size(spark, size):
     assert len(leaf_sizes) > model.trees.getNumTrees and min(leaf_sizes.values()) >= 20
 
 
+def test_the_quick_budget_splits_finely_enough_to_set_the_top_spenders_apart(spark):
+    train = sample(spark, 0, lambda x, rng: 10.0 * (x > 0.97), size=2_000)
+    model = fit_model(SPEND, Fold(NAMES, train, train), FAST.within(settings.QUICK), seed=1)
+    assert min(model.losses.valid) < 0.8
+
+
 def test_a_classifier_that_overfits_is_stopped_by_its_patience_in_one_attempt(spark, monkeypatch):
     def noisy_class(x, rng):
         return planted_class((x + rng.random()) / 2, rng)
