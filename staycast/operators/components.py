@@ -6,6 +6,7 @@ collected, so what leaves the executors grows with the features and not with the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.calendar import WEEKS
-from staycast.functions.columns import any_of, array_literal, let
+from staycast.functions.columns import any_of, array_literal, let, named
 from staycast.operators.matrix import FeatureMatrix, SparseMatrix, densified, feature_name
 from staycast.operators.rollup import KEY
 from staycast.session import materialize
@@ -48,31 +49,37 @@ class Histories:
         return replace(self, rows=self.rows.where(condition))
 
     def courses(self) -> Column:
-        """A map from feature positions to the account's four weekly values, summed over its splits.
+        """A map from feature positions to the account's weekly values, summed over its splits, for ``weekly_values``.
 
-        It has the features that are not 0 in some week, and always the first, by which accounts can be counted.
+        It has the features that are not 0 in some week. Lambdas are interpreted, so those that run for every
+        feature only pair values up.
         """
 
         def add(known: Column, row: Column) -> Column:
-            def added(_: Column, course: Column, value: Column) -> Column:
-                earlier = [F.coalesce(course[name], F.lit(0.0)) for name in WEEK_COLUMNS]
-                sums = [F.when(row["week"] == week, old + value).otherwise(old) for week, old in zip(WEEKS, earlier)]
-                return F.when(value.isNull(), course).otherwise(_course(sums))
+            both = F.map_zip_with(known, row["features"], lambda _, old, new: F.coalesce(old + new, old, new))
+            return F.when(F.size(known) == 0, row["features"]).otherwise(both)
 
-            return F.map_zip_with(known, row["features"], added)
+        def total_of(week: int) -> Column:
+            rows = F.filter("weeks", lambda row: row["week"] == week)
+            # Splits are added in a fixed order, so that rounding never differs between two runs.
+            in_order = rows if "split" in self.owner else F.array_sort(rows, _by_split)
+            return F.aggregate(in_order, F.create_map().cast("map<int, double>"), add)
 
-        # Splits are added in a fixed order, so that rounding never differs between two runs.
-        in_order = F.array_sort("weeks", _by_split) if "split" not in self.owner else F.col("weeks")
-        return F.aggregate(in_order, F.create_map(F.lit(0), _course([F.lit(0.0)] * len(WEEKS))), add)
+        return _paired(list(map(total_of, WEEKS)))
 
-    def series(self) -> DataFrame:
-        """One row per account and ``position`` in its ``courses``, with a column per week."""
+    def nonzero_series(self) -> DataFrame:
+        """One row per account and ``position`` of a feature that is not 0 throughout, with a column per week."""
         cells = self.rows.select(*self.owner, F.explode(self.courses()).alias("position", "course"))
-        return cells.select(*self.owner, "position", "course.*")
+        series = cells.select(*self.owner, "position", *named(weekly_values(F.col("course"))))
+        return series.where(any_of(F.col(week) != 0 for week in WEEK_COLUMNS))
 
-    def nonzero_series(self) -> DataFrame:
-        """The series that are not 0 throughout."""
-        return self.series().where(any_of(F.col(week) != 0 for week in WEEK_COLUMNS))
+
+def weekly_values(course: Column, weeks: Sequence[str] = WEEK_COLUMNS) -> dict[str, Column]:
+    """The value of each week in an entry of ``Histories.courses``, with 0 for what is absent."""
+    if len(weeks) == 1:
+        return {weeks[0]: F.coalesce(course, F.lit(0.0))}
+    half = len(weeks) // 2
+    return weekly_values(course["early"], weeks[:half]) | weekly_values(course["late"], weeks[half:])
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,7 +102,7 @@ class Components:
         position, everywhere = F.col("position"), F.sequence(F.lit(0), F.lit(len(self.names) - 1))
         courses = let(self._checked(histories).courses(), lambda known: F.transform(everywhere, lambda at: known[at]))
         series = histories.rows.select(*histories.owner, F.posexplode(courses).alias("position", "course"))
-        values = [F.coalesce(F.col("course")[column], F.lit(0.0)) for column in WEEK_COLUMNS]
+        values = weekly_values(F.col("course")).values()
         scores = [
             ((value - _lookup(mean, position)) * _lookup(scale, position)).alias(f"z{week}")
             for week, value, mean, scale in zip(WEEKS, values, self.means.T, _inverse(self.deviations).T)
@@ -124,7 +131,8 @@ class Components:
         intercepts = array_literal((0.0 - (weights * self.means).sum(axis=1)).tolist(), "double")
 
         def weighted(position: Column, course: Column) -> Column:
-            return sum(course[week] * _lookup(weight, position) for week, weight in zip(WEEK_COLUMNS, weights.T))
+            values = weekly_values(course).values()
+            return sum(value * _lookup(weight, position) for value, weight in zip(values, weights.T))
 
         sums = densified(F.transform_values(self._checked(histories).courses(), weighted), len(self.names))
         return F.zip_with(intercepts, sums, lambda intercept, total: intercept + total)
@@ -160,17 +168,19 @@ def leading_vector(eigenvalues: np.ndarray, eigenvectors: np.ndarray) -> np.ndar
 def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
     """Weekly means and population covariances per feature, with exact zeros for a constant week.
 
-    Spark aggregates the series that are not all zero, and the zeros are added in closed form. The first
-    feature keeps its zeros, so that its count is the number of accounts. Values so large that their
+    Spark aggregates the series that are not all zero, and the zeros are added in closed form. Each account is
+    counted at its first series, or under a null position if it has none. Values so large that their
     variance overflows are an error.
     """
     size = len(WEEK_COLUMNS)
     means, covariances = np.zeros((len(histories.names), size)), np.zeros((len(histories.names), size, size))
     pairs = list(combinations_with_replacement(WEEK_COLUMNS, 2))
     summaries = (
-        histories.series()
+        histories.rows.select(F.posexplode_outer(histories.courses()).alias("place", "position", "course"))
+        .select("place", "position", *named(weekly_values(F.col("course"))))
         .groupBy("position")
         .agg(
+            F.expr("count_if(coalesce(place, 0) = 0)").alias("n_first"),
             F.count("*").alias("n"),
             F.array(*map(F.avg, WEEK_COLUMNS)).alias("mean"),
             F.array(*map(F.min, WEEK_COLUMNS)).alias("low"),
@@ -179,9 +189,9 @@ def _moments(histories: Histories) -> tuple[np.ndarray, np.ndarray]:
         )
         .collect()
     )
-    accounts = max((summary.n for summary in summaries), default=0)
+    accounts = sum(summary.n_first for summary in summaries)
     upper = np.triu_indices(size)
-    for position, n, *arrays in summaries:
+    for position, _, n, *arrays in (summary for summary in summaries if summary.position is not None):
         mean, low, high, triangle = map(np.array, arrays)
         share = n / accounts
         covariance = np.zeros((size, size))
@@ -204,8 +214,12 @@ def _inverse(deviations: np.ndarray) -> np.ndarray:
     return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
 
 
-def _course(values: list[Column]) -> Column:
-    return F.struct(*[value.alias(week) for value, week in zip(values, WEEK_COLUMNS)])
+def _paired(maps: Sequence[Column]) -> Column:
+    """Several maps as one, whose values are nested pairs of an ``early`` and a ``late`` half."""
+    if len(maps) == 1:
+        return maps[0]
+    halves = _paired(maps[: len(maps) // 2]), _paired(maps[len(maps) // 2 :])
+    return F.map_zip_with(*halves, lambda _, early, late: F.struct(early.alias("early"), late.alias("late")))
 
 
 def _by_split(left: Column, right: Column) -> Column:

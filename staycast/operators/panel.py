@@ -29,7 +29,8 @@ from staycast.sources.tables import small_table
 
 PLAYTIME = "act_playtimesum"
 RATIO_PREFIX = "derive"
-ENTRY_FLAGS = tuple(f"enter_week{week}" for week in WEEKS)
+ENTRY_PREFIX = "enter_"
+ENTRY_FLAGS = tuple(f"{ENTRY_PREFIX}week{week}" for week in WEEKS)
 # The statistics of the four measures that the activity log reports directly.
 ACTIVITY_MEASURES = tuple(
     f"act_{measure}{statistic}"
@@ -114,7 +115,7 @@ def with_playstyle_ratios(panel: SparseMatrix) -> SparseMatrix:
     ratio_at = array_literal([numbers.get(name) for name in panel.names], "int")
 
     def per_minute(playtime: Column) -> Column:
-        entries = F.map_entries("features")
+        entries = F.filter(F.map_entries("features"), lambda entry: ratio_at[entry["key"]].isNotNull())
         return F.transform(entries, lambda entry: cell(ratio_at[entry["key"]], ratio(entry["value"], playtime)))
 
     return panel.extend([RATIO_PREFIX + name for name in totals], let(panel.value(PLAYTIME), per_minute))
