@@ -61,13 +61,14 @@ def with_random_rank(
     return ranked.select(*rows.columns, F.col("offset").alias("rank"))
 
 
-def sorted_values(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+def sorted_values(rows: DataFrame, groups: Sequence[str], times: Column | None = None) -> DataFrame:
     """Each group's distinct ``value`` rows with their count as ``weight``, cut into ordered slices.
 
-    Equal values merge first, so one very common value cannot overload a slice. The slices come from
-    sampled range boundaries and are materialised, so that every later pass sees the same ones.
+    A row counts once, or as many ``times`` as given. Equal values merge first, so one very common value cannot
+    overload a slice. The slices come from sampled range boundaries and are materialised, so that every later pass
+    sees the same ones.
     """
-    weights = rows.groupBy(*groups, "value").agg(F.count("*").alias("weight"))
+    weights = rows.groupBy(*groups, "value").agg((F.count("*") if times is None else F.sum(times)).alias("weight"))
     return materialize(weights.repartitionByRange(*groups, "value").withColumn("slice", F.spark_partition_id()))
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from staycast.functions.calendar import LAST_WEEK, in_window, week_of
 from staycast.functions.columns import named
 from staycast.functions.targets import HORIZON
-from staycast.operators.labels import complete_labels
+from staycast.operators.changes import change_statistics
+from staycast.operators.labels import complete_labels, known_survival
+from staycast.operators.matrix import SparseMatrix
+from staycast.operators.panel import with_playstyle_ratios
+from staycast.plans.features import shared_panel
 from staycast.sources.schemas import TRAIN
-from staycast.sources.tables import read_labels, read_log
+from staycast.sources.tables import read_labels, read_log, read_logs
 
 
 def entry_cohort_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,6 +53,18 @@ def retention_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def weekly_behaviour_change(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How every panel feature and ratio changes from week to week, for accounts that churned and those that stayed.
+
+    It shows which habits fade before an account leaves. A training account with a known survival counts in a week
+    if it played the week before. If it did not play again, it has lapsed, and all its features fall to 0.
+    """
+    panel = with_playstyle_ratios(shared_panel(read_logs(spark, input_dir)).where(F.col("split") == TRAIN))
+    cohort = F.when(F.col("survival_time") == HORIZON, "survived").otherwise("churned").alias("cohort")
+    cohorts = known_survival(read_labels(spark, input_dir)).select("acc_id", cohort)
+    return change_statistics(SparseMatrix(panel.rows.join(cohorts, "acc_id"), panel.names), ["cohort"])
+
+
 def _labelled_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fully labelled accounts that played in the training split, with their entry week and last week there."""
     played = read_log(spark, input_dir, "activity").where(in_window())
