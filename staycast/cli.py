@@ -19,6 +19,7 @@ from staycast.operators.vocabulary import MAX_CATEGORIES_SETTING
 from staycast.plans import (
     cohorts,
     components,
+    diagnostics,
     ensembles,
     estimates,
     exploration,
@@ -27,6 +28,7 @@ from staycast.plans import (
     ingest,
     labels,
     merges,
+    pruning,
     quality,
     rollups,
     sampling,
@@ -47,11 +49,13 @@ JOB_MODULES = (
     rollups,
     features,
     components,
+    pruning,
     labels,
     sampling,
     training,
     forecast,
     validation,
+    diagnostics,
     ensembles,
     scoring,
     exploration,
@@ -72,6 +76,7 @@ OPTIONS = {
     "str | None": {},
     "int": {"type": int},
     "int | None": {"type": int},
+    "float": {"type": float},
     "float | None": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},

@@ -1,31 +1,38 @@
-"""Early stopping with patience, and split counts, for MLlib's boosted trees."""
+"""Gradient boosting that stops by patience and resumes after a stop, made of MLlib fits on residuals.
+
+Each round adds one tree at the learning rate. Rounds are fitted in blocks: MLlib grows a block's trees together,
+as a forest on the residuals that the earlier blocks left, each with its own draw of features and rows. So a pass
+over the sample serves a whole block and not a single tree. A block is short enough that its trees together take
+only part of the step that the residuals call for; with one round per block this is textbook boosting.
+
+Losses are measured after every round, and a finished block is stored, so that no round is ever fitted twice.
+"""
 
 from __future__ import annotations
 
-import math
-import operator
-import re
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staycast.functions.columns import array_literal
+from staycast.learning.blocks import Block, BlockStore, Round
+from staycast.learning.objectives import Intercepts, Objective
 from staycast.learning.settings import Boosting
-from staycast.session import cached, concurrently
-
-BoostedTrees = GBTClassificationModel | GBTRegressionModel
-# The loss over some rows after each round of a model.
-LossCurve = Callable[[BoostedTrees], list[float]]
+from staycast.learning.trees import leaf_values
+from staycast.session import materialize
 
-SPLIT = re.compile(r"If \(feature (\d+) ")
-LEAF = re.compile(r"Predict: (\S+)")
-# A first attempt allows for a best round this much later than expected.
-HEADROOM = 1.5
+# Margins are computed from the last checkpoint and the blocks since, which are at most this many.
+BLOCKS_PER_CHECKPOINT = 8
+# MLlib adds partition numbers to a seed, so the seeds of two blocks lie further apart than any of those.
+_SEED_STRIDE = 1_000_003
+_RUNNING_MARGINS = """slice(aggregate(
+    transform(leaves, (leaf, tree) -> steps[tree][int(leaf)]),
+    array(margin), (earlier, step) -> array_append(earlier, element_at(earlier, -1) + step)), 2, size(leaves))"""
 
 
 class Losses(NamedTuple):
@@ -35,6 +42,18 @@ class Losses(NamedTuple):
     valid: list[float]
     best_round: int
 
+    @classmethod
+    def of(cls, blocks: Sequence[Block], patience: int) -> Losses:
+        """The losses of a fit. What its last block holds beyond the stop does not count."""
+        rounds = all_rounds(blocks)
+        best, last = stopping_point([outcome.valid_loss for outcome in rounds], patience)
+        return cls([it.train_loss for it in rounds[:last]], [it.valid_loss for it in rounds[:last]], best)
+
+
+def all_rounds(blocks: Sequence[Block]) -> list[Round]:
+    """The rounds of some blocks, end to end."""
+    return [outcome for block in blocks for outcome in block.rounds]
+
 
 def stopping_point(valid: Sequence[float], patience: int) -> tuple[int, int]:
     """The best round, the earliest on ties, and the last one to run: ``patience`` later, or the final one."""
@@ -47,96 +66,84 @@ def stopping_point(valid: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(valid)
 
 
-def boost(
-    learner: type[GBTClassifier | GBTRegressor],
-    examples: DataFrame,
-    targets: Sequence[Mapping[str, str]],
-    curves: tuple[LossCurve, LossCurve],
-    settings: Boosting,
-    seed: int,
-    expected_round: int | None = None,
-) -> tuple[BoostedTrees, Losses]:
-    """Boost until the validation loss has not improved for ``patience`` rounds, and keep the best round.
-
-    One model is fitted for each of the ``targets``, which name label and weight columns, and they stop together
-    by the training and validation ``curves``. The result holds their trees one model after the other.
-
-    MLlib has no patience and cannot continue a model, so a fit that ends before the stop is repeated with more
-    rounds. Given the ``expected_round``, the best of a similar fit, the first attempt is usually the only one.
-    """
-
-    def fit(number: int) -> BoostedTrees:
-        estimator = learner(
-            maxIter=rounds,
-            stepSize=settings.learning_rate,
+class Margins:
+    """``rows`` of ``features`` and ``target``, with their ``margin`` under the blocks added so far."""
+
+    def __init__(self, rows: DataFrame, rate: float) -> None:
+        self.rows, self._rate, self._n_blocks = rows.withColumn("margin", F.lit(0.0)), rate, 0
+
+    def add(self, forest: RandomForestRegressionModel) -> DataFrame:
+        """Move on by a block. Gives the rows as they were before it, with the ``leaves`` they reach in its trees."""
+        reached = forest.transform(self.rows)
+        margin = F.col("margin") + self._rate * forest.getNumTrees * F.col("prediction")
+        self.rows, self._n_blocks = reached.select("features", "target", margin.alias("margin")), self._n_blocks + 1
+        if self._n_blocks % BLOCKS_PER_CHECKPOINT == 0:
+            self.rows = materialize(self.rows)
+        return reached.select("target", "margin", vector_to_array(F.col("leaves")).alias("leaves"))
+
+
+@dataclass(frozen=True)
+class Booster:
+    """A boosting fit of an objective, whose blocks go to ``store``."""
+
+    objective: Objective
+    settings: Boosting
+    seed: int
+    store: BlockStore
+
+    def run(self, train: DataFrame, n_rows: int, valid: DataFrame) -> list[Block]:
+        """Carry on from the stored blocks until the patience or the rounds run out, and return all blocks.
+
+        The ``n_rows`` of ``train`` and the rows of ``valid`` have a vector of ``features`` and a ``target``.
+        """
+        blocks = self.store.finished()
+        if self._has_ended(blocks):
+            return blocks
+        train, valid = (Margins(rows, self.settings.learning_rate) for rows in (materialize(train), valid))
+        for block in blocks:
+            train.add(block.forest)
+            valid.add(block.forest)
+        while not self._has_ended(blocks):
+            blocks.append(self._next_block(blocks, train, n_rows, valid))
+        return blocks
+
+    def _has_ended(self, blocks: Sequence[Block]) -> bool:
+        losses = Losses.of(blocks, self.settings.patience)
+        return len(losses.valid) >= min(self.settings.max_rounds, losses.best_round + self.settings.patience)
+
+    def _next_block(self, earlier: Sequence[Block], train: Margins, n_rows: int, valid: Margins) -> Block:
+        settings, rounds = self.settings, all_rounds(earlier)
+        intercepts = rounds[-1].intercepts if rounds else self.objective.first_intercepts(train.rows)
+        examples = train.rows.withColumn("intercepts", array_literal(intercepts, "double"))
+        forest = RandomForestRegressor(
+            numTrees=min(settings.block_rounds, settings.max_rounds - len(rounds)),
+            bootstrap=False,
             maxDepth=settings.max_depth,
             featureSubsetStrategy=str(float(settings.feature_share)),
             subsamplingRate=settings.row_share,
             minInstancesPerNode=settings.min_leaf_rows,
+            # MLlib's gain is per row of the node, so this is exact at the root and more lenient below.
+            minInfoGain=settings.min_gain / n_rows,
             maxBins=settings.max_bins,
-            seed=seed + number * settings.max_rounds,
-            **targets[number],
-        )
-        return estimator.fit(examples)
-
-    spark, rounds = examples.sparkSession, first_attempt(settings, expected_round)
-    with cached(examples):
-        while True:
-            models = concurrently(spark, fit, range(len(targets)))
-            whole = concatenated(models, rounds)
-            train, valid = concurrently(spark, operator.call, [partial(curve, whole) for curve in curves])
-            best, last = stopping_point(valid, settings.patience)
-            if last - best >= settings.patience or rounds == settings.max_rounds:
-                return concatenated(models, best), Losses(train[:last], valid[:last], best)
-            rounds = 2 * rounds if 3 * rounds < settings.max_rounds else settings.max_rounds
-
-
-def first_attempt(settings: Boosting, expected_round: int | None) -> int:
-    """The rounds to fit at first: enough to see the stop if the best round is about the expected one."""
-    best = expected_round or 2 * settings.patience
-    return min(math.ceil(HEADROOM * best) + settings.patience, settings.max_rounds)
-
-
-def tree_range(model: BoostedTrees, start: int, stop: int) -> BoostedTrees:
-    """A model of some consecutive trees of another."""
-    trained = model._java_obj
-    return _assembled(model, trained.trees()[start:stop], trained.treeWeights()[start:stop])
-
-
-def concatenated(models: Sequence[BoostedTrees], rounds: int) -> BoostedTrees:
-    """The first ``rounds`` trees of each of some models in one, which is saved, loaded and inspected as a unit."""
-    trees = _joined([model._java_obj.trees() for model in models], rounds)
-    return _assembled(models[0], trees, _joined([model._java_obj.treeWeights() for model in models], rounds))
-
-
-def leaf_contributions(model: BoostedTrees) -> np.ndarray:
-    """What each leaf adds to the model's margin, by tree and in the order in which MLlib numbers leaves."""
-    leaves = [LEAF.findall(description) for description in _descriptions(model)]
-    values = np.zeros((len(leaves), max(map(len, leaves))))
-    for row, predictions in zip(values, leaves):
-        row[: len(predictions)] = list(map(float, predictions))
-    return values * np.array(list(model._java_obj.treeWeights()))[:, None]
-
-
-def split_counts(model: BoostedTrees) -> Counter[int]:
-    """How many tree nodes split on each feature position."""
-    return Counter(int(position) for description in _descriptions(model) for position in SPLIT.findall(description))
-
-
-def _descriptions(model: BoostedTrees) -> list[str]:
-    return [tree.toDebugString() for tree in model._java_obj.trees()]
-
-
-def _joined(arrays: Sequence[Sequence], length: int) -> Sequence:
-    """The first ``length`` elements of each of some JVM arrays, as one."""
-    java = SparkSession.active()._jvm.java
-    whole = java.lang.reflect.Array.newInstance(arrays[0].getClass().getComponentType(), length * len(arrays))
-    for number, array in enumerate(arrays):
-        java.lang.System.arraycopy(array, 0, whole, number * length, length)
-    return whole
-
-
-def _assembled(like: BoostedTrees, trees: Sequence, weights: Sequence[float]) -> BoostedTrees:
-    """Only Spark's JVM API has the constructor that makes a model of given trees."""
-    constructor = getattr(SparkSession.active()._jvm, like._java_obj.getClass().getName())
-    return type(like)(constructor(like.uid, trees, weights))
+            seed=self.seed + _SEED_STRIDE * len(earlier),
+            leafCol="leaves",
+        ).fit(examples.select("features", self.objective.residual().alias("label")))
+        reached = train.add(forest), valid.add(forest)
+        return self.store.add(len(earlier), forest, lambda path: self._measure(path, intercepts, *reached))
+
+    def _measure(self, path: str, before: Intercepts, train: DataFrame, valid: DataFrame) -> list[Round]:
+        """The intercepts and both losses after each round of a saved block. Only sums per round are collected."""
+        objective, rate = self.objective, self.settings.learning_rate
+        steps = [[rate * value for value in tree] for tree in leaf_values(self.store.spark, path)]
+
+        def by_round(rows: DataFrame) -> DataFrame:
+            stepped = rows.withColumn("steps", array_literal(steps, "array<double>"))
+            return stepped.selectExpr("target", f"posexplode_outer({_RUNNING_MARGINS}) AS (round, margin)")
+
+        train, valid = by_round(train), by_round(valid)
+        after = objective.refit(train.withColumn("intercepts", array_literal(before, "double")), before, len(steps))
+        both = train.withColumn("held_out", F.lit(False)).union(valid.withColumn("held_out", F.lit(True)))
+        both = both.withColumn("intercepts", array_literal(after, "array<double>")[F.col("round")])
+        means = sorted(both.groupBy("held_out", "round").agg(F.avg(objective.loss())).collect())
+        losses = [objective.reported(mean) for _, _, mean in means]
+        return [Round(*outcome) for outcome in zip(after, losses[: len(steps)], losses[len(steps) :], strict=True)]

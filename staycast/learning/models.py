@@ -1,34 +1,34 @@
-"""The three kinds of fold model: how each is fitted on a fold, and how a set of them predicts."""
+"""The kinds of fold model: how each is fitted on a fold, and how a set of them predicts."""
 
 from __future__ import annotations
 
-import math
+import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import named
-from staycast.functions.numeric import argmax
-from staycast.functions.targets import MIN_PROBABILITY, decode_class, encode_class
-from staycast.learning import ordinal
-from staycast.learning.boosting import LossCurve, Losses, boost, leaf_contributions, tree_range
+from staycast.functions.columns import array_literal
+from staycast.functions.targets import decode_class, encode_class
+from staycast.learning.blocks import Block, BlockStore
+from staycast.learning.boosting import Booster, Losses, all_rounds
+from staycast.learning.objectives import objective_for
 from staycast.learning.settings import SURVIVAL, Boosting, Forest, Task
+from staycast.learning.trees import weighted_sum
 from staycast.operators.ensemble import prediction_columns
 from staycast.operators.matrix import FeatureMatrix
 
+# A running fit keeps its sample on the executors and its trees on the driver. By default there is room for the
+# five folds of both tasks, and further fits wait.
+MAX_CONCURRENT_FITS = 10
+MAX_FITS_SETTING = "spark.staycast.maxConcurrentFits"
+_FIT_SLOTS: dict[int, threading.Semaphore] = {}
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -38,145 +38,137 @@ class Sample:
     size: int
     class_sizes: Mapping[int, int]
 
+    @property
+    def examples(self) -> DataFrame:
+        """The features as a vector, and the target."""
+        return _with_vector(self.rows).select("features", "target")
+
 
 @dataclass(frozen=True)
 class Fold:
-    """One fold's training sample and held-out rows, over the features ``names``.
-
-    ``expected_round`` is the best boosting round of a similar fit, if there has been one.
-    """
+    """One fold's training sample and held-out rows, over the features ``names``."""
 
     names: tuple[str, ...]
     train: Sample
     valid: Sample
-    expected_round: int | None = None
+
+    def select(self, names: Sequence[str]) -> Fold:
+        """The same rows with only some of the features."""
+        narrowed = [
+            replace(sample, rows=FeatureMatrix(sample.rows, self.names).select(names).rows)
+            for sample in (self.train, self.valid)
+        ]
+        return Fold(tuple(names), *narrowed)
 
 
 @dataclass(frozen=True)
-class FoldModel:
-    """An MLlib model with the order of its features and, for survival, its class dictionary."""
+class ForestModel:
+    """A random forest over the survival ``classes``, with the order of its ``features``."""
 
-    trees: Model
+    trees: RandomForestClassificationModel
     features: tuple[str, ...]
-    classes: tuple[int, ...] = ()
-    losses: Losses | None = None
+    classes: tuple[int, ...]
 
-    stored_as: ClassVar[type]
+    stored_as: ClassVar[type] = RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, fold: Fold, settings: Boosting | Forest, seed: int) -> FoldModel:
+    def fit(cls, fold: Fold, classes: tuple[int, ...], settings: Forest, seed: int) -> ForestModel:
         """Learn from the fold's training sample."""
-        raise NotImplementedError
+        examples = fold.train.examples.withColumn("label", encode_class(F.col("target"), classes).cast("double"))
+        forest = RandomForestClassifier(
+            numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=seed
+        )
+        return cls(forest.fit(examples), fold.names, classes)
 
     def with_prediction(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` to rows whose ``features`` are a vector."""
-        prediction = F.col("prediction")
-        if self.classes:
-            prediction = decode_class(prediction.cast("int"), self.classes)
+        """Add the likeliest class as ``prediction`` to rows whose ``features`` are a vector."""
+        prediction = decode_class(F.col("prediction").cast("int"), self.classes)
         return self.trees.transform(rows).select(*rows.columns, prediction.alias("prediction"))
 
 
-class BoostedRegressor(FoldModel):
-    """Squared-error boosting. Its losses are root mean squared errors."""
-
-    stored_as = GBTRegressionModel
-
-    @classmethod
-    def fit(cls, fold: Fold, settings: Boosting, seed: int) -> BoostedRegressor:
-        def curve(sample: Sample) -> LossCurve:
-            examples = _examples(sample.rows, F.col("features"), F.col("target"))
-            return lambda trees: [math.sqrt(error) for error in trees.evaluateEachIteration(examples, "squared")]
-
-        examples = _examples(fold.train.rows, F.col("features"), F.col("target"))
-        curves = curve(fold.train), curve(fold.valid)
-        trees, losses = boost(GBTRegressor, examples, [{}], curves, settings, seed, fold.expected_round)
-        return cls(trees, fold.names, (), losses)
-
-    def loss(self) -> Column:
-        """The squared error of a row that has its ``target`` and its prediction."""
-        return F.pow(F.col("prediction") - F.col("target"), 2)
+@dataclass(frozen=True)
+class BoostedModel:
+    """Boosted trees with the order of their ``features``, their ``intercepts`` and the ``losses`` of their fit.
 
+    With ``classes``, it predicts one of them through a cumulative link. Without, it predicts a number.
+    """
 
-class ForestClassifier(FoldModel):
-    """A random forest over the survival classes."""
+    trees: GBTRegressionModel
+    features: tuple[str, ...]
+    classes: tuple[int, ...]
+    intercepts: tuple[float, ...]
+    losses: Losses
 
-    stored_as = RandomForestClassificationModel
+    stored_as: ClassVar[type] = GBTRegressionModel
 
     @classmethod
-    def fit(cls, fold: Fold, settings: Forest, seed: int) -> ForestClassifier:
-        classes = _training_classes(fold)
-        examples = _examples(fold.train.rows, F.col("features"), encode_class(F.col("target"), classes))
-        forest = RandomForestClassifier(
-            numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=seed
-        )
-        return cls(forest.fit(examples), fold.names, classes)
+    def fit(
+        cls, fold: Fold, classes: tuple[int, ...], settings: Boosting, seed: int, store: BlockStore
+    ) -> BoostedModel:
+        """Learn from the fold's training sample until its held-out rows stop gaining, and keep the best round."""
+        booster = Booster(objective_for(classes), settings, seed, store)
+        blocks = booster.run(fold.train.examples, fold.train.size, fold.valid.examples)
+        return cls.of(blocks, fold.names, classes, settings)
 
+    @classmethod
+    def of(
+        cls,
+        blocks: Sequence[Block],
+        features: tuple[str, ...],
+        classes: tuple[int, ...],
+        settings: Boosting,
+        n_rounds: int | None = None,
+    ) -> BoostedModel:
+        """The model of a fit after ``n_rounds``, or after its last round if it had fewer; by default its best."""
+        losses = Losses.of(blocks, settings.patience)
+        n_rounds = min(n_rounds or losses.best_round, len(losses.valid))
+        trees = weighted_sum((block.forest for block in blocks), n_rounds, settings.learning_rate)
+        return cls(trees, features, classes, tuple(all_rounds(blocks)[n_rounds - 1].intercepts), losses)
 
-class BoostedClassifier(FoldModel):
-    """Boosting over the survival classes, with a model per ordinal question. Its losses are multiclass log losses.
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction``, and any class ``probabilities``, to rows whose ``features`` are a vector."""
+        return self._scored(rows).drop("margin", "intercepts")
 
-    ``trees`` holds the equally long models one after the other.
-    """
+    def assess(self, rows: DataFrame) -> DataFrame:
+        """Replace the array of ``features`` of rows that have a ``target`` by their ``prediction`` and ``row_loss``."""
+        loss = objective_for(self.classes).loss().alias("row_loss")
+        return self._scored(_with_vector(rows)).select(*rows.drop("features").columns, "prediction", loss)
 
-    stored_as = GBTClassificationModel
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        summed = self.trees.transform(rows).withColumnRenamed("prediction", "margin")
+        summed = summed.withColumn("intercepts", array_literal(self.intercepts, "double"))
+        return objective_for(self.classes).with_prediction(summed)
 
-    @classmethod
-    def fit(cls, fold: Fold, settings: Boosting, seed: int) -> BoostedClassifier:
-        classes = _training_classes(fold)
-        vector, class_index = array_to_vector(F.col("features")), encode_class(F.col("target"), classes)
-
-        def curve(sample: Sample) -> LossCurve:
-            rows = sample.rows.select(vector.alias("features"), class_index.alias("class_index"))
-
-            def losses(trees: GBTClassificationModel) -> list[float]:
-                reached = trees.transform(rows, {trees.leafCol: "leaves"})
-                leaves = vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
-                contributions = leaf_contributions(trees)
-                by_question = contributions.reshape(len(classes) - 1, -1, contributions.shape[1])
-                totals = ordinal.log_loss_sums(reached.select("class_index", leaves), by_question)
-                return (totals / sample.size).tolist()
-
-            return losses
-
-        examples = fold.train.rows.select(vector.alias("features"), *named(ordinal.answers(class_index, len(classes))))
-        targets = [{"labelCol": f"label_{n}", "weightCol": f"weight_{n}"} for n in range(len(classes) - 1)]
-        curves = curve(fold.train), curve(fold.valid)
-        trees, losses = boost(GBTClassifier, examples, targets, curves, settings, seed, fold.expected_round)
-        return cls(trees, fold.names, classes, losses)
-
-    @cached_property
-    def question_models(self) -> list[GBTClassificationModel]:
-        """The model of each question, set to give only its raw prediction, as ``answer_{number}``."""
-        rounds = self.trees.getNumTrees // (len(self.classes) - 1)
-        models = [tree_range(self.trees, n * rounds, (n + 1) * rounds) for n in range(len(self.classes) - 1)]
-        return [
-            model.setRawPredictionCol(f"answer_{number}").setProbabilityCol("").setPredictionCol("")
-            for number, model in enumerate(models)
-        ]
 
-    def with_prediction(self, rows: DataFrame) -> DataFrame:
-        """Add the class ``probabilities`` and the likeliest class as ``prediction``, without a shuffle."""
-        answered = reduce(lambda asked, model: model.transform(asked), self.question_models, rows)
-        margins = [vector_to_array(F.col(model.getRawPredictionCol()))[1] for model in self.question_models]
-        weighed = answered.select(*rows.columns, ordinal.class_probabilities(margins).alias("probabilities"))
-        return weighed.withColumn("prediction", decode_class(argmax(F.col("probabilities")), self.classes))
+FoldModel = BoostedModel | ForestModel
+KINDS = {kind.__name__: kind for kind in (BoostedModel, ForestModel)}
 
-    def loss(self) -> Column:
-        """The log loss of a row that has its ``target`` and its probabilities."""
-        of_truth = F.get("probabilities", encode_class(F.col("target"), self.classes))
-        return -F.log(F.greatest(of_truth, F.lit(MIN_PROBABILITY)))
 
+def max_concurrent_fits(spark: SparkSession) -> int:
+    """How many models may be fitted at once."""
+    limit = int(spark.conf.get(MAX_FITS_SETTING, str(MAX_CONCURRENT_FITS)))
+    if limit < 1:
+        raise ValueError(f"{MAX_FITS_SETTING} must be at least 1.")
+    return limit
 
-KINDS = {kind.__name__: kind for kind in (BoostedClassifier, ForestClassifier, BoostedRegressor)}
 
+def fit_model(
+    task: Task, fold: Fold, settings: Boosting | Forest, seed: int, store: BlockStore | None = None
+) -> FoldModel:
+    """Fit the kind of model that a task and its settings call for. Boosting resumes from what ``store`` holds.
 
-def fit_model(task: Task, fold: Fold, settings: Boosting | Forest, seed: int) -> FoldModel:
-    """Fit the kind of model that a task and its settings call for."""
+    However many threads ask for a fit, at most ``max_concurrent_fits`` run at once.
+    """
     if not fold.train.size or not fold.valid.size:
         raise ValueError(f"Too few labelled rows to train and validate every {task.name} fold.")
-    if isinstance(settings, Forest):
-        return ForestClassifier.fit(fold, settings, seed)
-    return (BoostedClassifier if task == SURVIVAL else BoostedRegressor).fit(fold, settings, seed)
+    spark, classes = fold.train.rows.sparkSession, tuple(sorted(fold.train.class_sizes))
+    if task == SURVIVAL and len(classes) < 2:
+        raise ValueError("A survival model needs training rows of at least two classes.")
+    limit = max_concurrent_fits(spark)
+    with _FIT_SLOTS.setdefault(limit, threading.Semaphore(limit)):
+        if isinstance(settings, Forest):
+            return ForestModel.fit(fold, classes, settings, seed)
+        return BoostedModel.fit(fold, classes, settings, seed, store or BlockStore.temporary(spark))
 
 
 def predict(models: Sequence[FoldModel], matrix: FeatureMatrix) -> DataFrame:
@@ -184,25 +176,12 @@ def predict(models: Sequence[FoldModel], matrix: FeatureMatrix) -> DataFrame:
 
     Where a row has a ``fold``, only the model that held it out predicts and the others give null.
     """
-    rows = matrix.select(models[0].features).rows.withColumn("features", array_to_vector(F.col("features")))
+    rows = _with_vector(matrix.select(models[0].features).rows)
     for fold, (model, name) in enumerate(zip(models, prediction_columns(len(models)))):
         may_predict = F.expr(f"fold IS NULL OR fold = {fold}" if "fold" in matrix.keys else "true")
         rows = model.with_prediction(rows).select(*rows.columns, F.when(may_predict, F.col("prediction")).alias(name))
     return rows.drop("features")
 
 
-def assess(model: BoostedClassifier | BoostedRegressor, rows: DataFrame) -> DataFrame:
-    """Replace the ``features`` of rows that have a ``target`` by the model's ``prediction`` and ``row_loss``."""
-    predicted = model.with_prediction(rows.withColumn("features", array_to_vector(F.col("features"))))
-    return predicted.select(*rows.drop("features").columns, "prediction", model.loss().alias("row_loss"))
-
-
-def _examples(rows: DataFrame, features: Column, label: Column) -> DataFrame:
-    return rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"))
-
-
-def _training_classes(fold: Fold) -> tuple[int, ...]:
-    classes = tuple(sorted(fold.train.class_sizes))
-    if len(classes) < 2:
-        raise ValueError("A survival model needs training rows of at least two classes.")
-    return classes
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))

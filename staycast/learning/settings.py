@@ -7,6 +7,9 @@ from dataclasses import dataclass, replace
 from staycast.operators.ranking import SEED
 from staycast.operators.sampling import BIN_CAP, FOLDS, TARGET_CUTOFF
 
+# However low the rate, a block stays small enough for its leaves to be collected and for a stop to lose little.
+MAX_BLOCK_ROUNDS = 100
+
 
 @dataclass(frozen=True)
 class Task:
@@ -31,16 +34,25 @@ class Budget:
     max_bins: int
     trees: int
     min_splits: int
+    must_select: bool = True
 
 
-# Minutes instead of hours. So few trees split so rarely that every feature they use at all is selected.
-QUICK = Budget(max_rounds=10, patience=3, max_depth=4, max_bins=64, trees=40, min_splits=0)
-MEDIUM = Budget(max_rounds=200, patience=50, max_depth=5, max_bins=64, trees=200, min_splits=3)
+# So few, shallow trees split so rarely that every feature they use at all is selected.
+QUICK = Budget(max_rounds=50, patience=10, max_depth=4, max_bins=64, trees=40, min_splits=0)
+# Trees and selection as at the full settings, for fewer rounds.
+MEDIUM = Budget(max_rounds=200, patience=50, max_depth=8, max_bins=255, trees=1_000, min_splits=25, must_select=False)
+# Cuts none of the recipes below.
+FULL = replace(MEDIUM, max_rounds=50_000, patience=1_000)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees that stop ``patience`` rounds after their best validation loss."""
+    """Gradient-boosted trees that stop ``patience`` rounds after their best validation loss.
+
+    ``min_gain`` is what a tree's first split must take off the summed squares of the residuals. Residuals are
+    renewed after each block of rounds, whose learning rates add up to ``block_step`` at most. At 0 that is after
+    every round, which takes a set of passes over the sample per tree.
+    """
 
     algorithm: str
     max_rounds: int
@@ -51,10 +63,19 @@ class Boosting:
     row_share: float = 1.0
     min_leaf_rows: int = 20
     max_bins: int = 255
+    min_gain: float = 0.02
+    block_step: float = 0.5
 
     def __post_init__(self) -> None:
         if not self.max_rounds > self.patience >= 1:
             raise ValueError("Boosting needs max_rounds > patience >= 1.")
+        if not 0 < self.learning_rate <= 1 or not 0 <= self.block_step <= 1:
+            raise ValueError("Boosting needs 0 < learning_rate <= 1 and 0 <= block_step <= 1.")
+
+    @property
+    def block_rounds(self) -> int:
+        """How many rounds are fitted on the same residuals."""
+        return min(max(1, int(self.block_step / self.learning_rate)), MAX_BLOCK_ROUNDS)
 
     def within(self, budget: Budget) -> Boosting:
         """These settings, cut down to a budget."""
@@ -86,6 +107,8 @@ class Recipe:
 
     Folds split account-weeks by default, so a model has seen other weeks of the accounts it is validated
     on. With ``whole_accounts`` it has not, which gives a more sober estimate for new accounts.
+
+    If no feature has over ``min_splits`` splits, a run that ``must_select`` fails. Another goes on with a warning.
     """
 
     task: Task
@@ -97,6 +120,7 @@ class Recipe:
     whole_accounts: bool = False
     bin_cap: int = BIN_CAP
     target_cutoff: float = TARGET_CUTOFF
+    must_select: bool = True
 
     def __post_init__(self) -> None:
         if isinstance(self.learner, Forest) and self.task != SURVIVAL:
@@ -120,6 +144,7 @@ class Recipe:
             selector=self.selector.within(budget),
             learner=self.learner.within(budget),
             min_splits=min(self.min_splits, budget.min_splits),
+            must_select=self.must_select and budget.must_select,
         )
 
 

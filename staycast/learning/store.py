@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from staycast.learning.boosting import Losses
 from staycast.learning.models import KINDS, FoldModel
 from staycast.learning.settings import Recipe
+from staycast.learning.trees import split_counts
 from staycast.session import concurrently
 from staycast.sources import files
 from staycast.sources.outputs import Output
@@ -26,10 +27,13 @@ class ModelStore:
     folder: str
     recipe: Recipe
 
+    def name(self, fold: int) -> str:
+        """What a fold's model is called, such as ``boost_survival_42_0``."""
+        return f"{self.recipe.learner.algorithm}_{self.recipe.task.name}_{self.recipe.seed}_{fold}"
+
     def output(self, fold: int) -> Output:
-        """Where a fold's model lives, such as ``boost_survival_42_0``."""
-        recipe = self.recipe
-        return Output(self.spark, f"{self.folder}/{recipe.learner.algorithm}_{recipe.task.name}_{recipe.seed}_{fold}")
+        """Where a fold's model lives."""
+        return Output(self.spark, f"{self.folder}/{self.name(fold)}")
 
     def holds(self, fold: int, tag: str) -> bool:
         """Whether the fold's current model comes from the training run ``tag``."""
@@ -37,13 +41,10 @@ class ModelStore:
 
     def save(self, fold: int, tag: str, model: FoldModel) -> None:
         """Publish a fold's model as coming from the training run ``tag``."""
-        manifest = {
-            "kind": type(model).__name__,
-            "features": model.features,
-            "classes": model.classes,
-            "losses": model.losses and model.losses._asdict(),
-            "settings": asdict(self.recipe.learner),
-        }
+        described = {name: value for name, value in vars(model).items() if name != "trees"}
+        if "losses" in described:
+            described["losses"] = model.losses._asdict()
+        manifest = {"kind": type(model).__name__, "settings": asdict(self.recipe.learner), **described}
         with self.output(fold).publish(tag) as folder:
             model.trees.save(f"{folder}/trees")
             files.write_json(self.spark, f"{folder}/manifest.json", manifest)
@@ -56,6 +57,15 @@ class ModelStore:
         """The loss curves of every fold's boosted model, without loading its trees."""
         return [Losses(**self._manifest(folder)["losses"]) for folder in self._folders()]
 
+    def split_counts(self) -> list[dict[str, int]]:
+        """How often every fold's model splits on each of its features, without loading its trees."""
+
+        def count(folder: str) -> dict[str, int]:
+            counts = split_counts(self.spark, f"{folder}/trees")
+            return {name: counts[position] for position, name in enumerate(self._manifest(folder)["features"])}
+
+        return concurrently(self.spark, count, self._folders())
+
     def _folders(self) -> list[str]:
         """The current version of every fold. They must all come from the same training run."""
         try:
@@ -71,6 +81,6 @@ class ModelStore:
 
     def _read(self, folder: str) -> FoldModel:
         manifest = self._manifest(folder)
-        kind, losses = KINDS[manifest["kind"]], manifest["losses"] and Losses(**manifest["losses"])
-        trees = kind.stored_as.load(f"{folder}/trees")
-        return kind(trees, tuple(manifest["features"]), tuple(manifest["classes"]), losses)
+        kind, _ = KINDS[manifest.pop("kind")], manifest.pop("settings")
+        described = {name: Losses(**value) if name == "losses" else tuple(value) for name, value in manifest.items()}
+        return kind(kind.stored_as.load(f"{folder}/trees"), **described)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from staycast.functions.calendar import LAST_WEEK
 from staycast.functions.columns import union_by_name
-from staycast.learning.boosting import split_counts
-from staycast.learning.models import Fold, FoldModel, Sample, assess, fit_model, predict
-from staycast.learning.settings import SURVIVAL, Boosting, Recipe
-from staycast.learning.store import ModelStore
+from staycast.learning.blocks import BlockStore
+from staycast.learning.models import BoostedModel, Fold, FoldModel, Sample, fit_model, predict
+from staycast.learning.settings import SURVIVAL, Boosting, Forest, Recipe
+from staycast.learning.store import MissingModelError, ModelStore
+from staycast.learning.trees import split_counts
 from staycast.operators.ensemble import prediction_columns
 from staycast.operators.labels import ROW
 from staycast.operators.matrix import FeatureMatrix
 from staycast.operators.panel import is_forecast_row
+from staycast.operators.redundancy import varying_features
 from staycast.operators.sampling import IS_USED, spend_training_sets, survival_training_sets
 from staycast.session import concurrently
 from staycast.sources import files
@@ -32,7 +35,8 @@ from staycast.sources.tables import small_table
 MIN_TASK_CELLS = 250_000
 MAX_TASK_CELLS = 8_000_000
 # Part of every fingerprint, so that a rerun does not take up models that were saved in an earlier layout.
-FORMAT = 2
+FORMAT = 3
+LOG = logging.getLogger(__name__)
 
 
 class NothingSelectedError(ValueError):
@@ -49,7 +53,8 @@ class Training:
     """The run of a recipe on a feature table and its ``labelled`` training account-weeks.
 
     Each stage publishes its result under ``output_dir``, tagged with the settings it depends on and with
-    ``source``, a fingerprint of the inputs. A stage whose result carries that tag is not run again.
+    ``source``, a fingerprint of the inputs. A stage whose result carries that tag is not run again, and a
+    boosting fit carries on from its last stored block of rounds.
     """
 
     recipe: Recipe
@@ -89,10 +94,20 @@ class Training:
 
         return self.spark.read.parquet(f"{self._stage('training_sets').ensure(self._sets_tag, write).path}/rows")
 
-    @property
+    @cached_property
     def importances(self) -> list[tuple[int, str]]:
         """How often the first fold's model splits on each feature, as ascending pairs of count and name."""
-        return [(count, name) for count, name in self._selection["importances"]]
+        tag = files.fingerprint(FORMAT, self._sets_tag, self.recipe.selector)
+
+        def write(folder: str) -> None:
+            counts = self._selector_splits(f"{folder}/trees", tag)
+            ranked = sorted((counts.get(name, 0), name) for name in self.features.names)
+            table = small_table(self.spark, ranked, "Value bigint, Feature string")
+            write_csv(table.coalesce(1), f"{folder}/feature_importance")
+            files.write_json(self.spark, f"{folder}/importances.json", ranked)
+
+        version = self._stage("importances").ensure(tag, write)
+        return [(count, name) for count, name in files.read_json(self.spark, f"{version.path}/importances.json")]
 
     @property
     def selected(self) -> tuple[str, ...]:
@@ -100,10 +115,18 @@ class Training:
         recipe = self.recipe
         if names := tuple(name for count, name in self.importances if count > recipe.min_splits):
             return names
-        raise NothingSelectedError(
-            f"No {recipe.task.name} feature has over {recipe.min_splits} splits. "
-            "Train on more rows, for more rounds, or with a lower min_splits."
-        )
+        problem = f"No {recipe.task.name} feature has over {recipe.min_splits} splits."
+        if recipe.must_select:
+            raise NothingSelectedError(f"{problem} Train on more rows, for more rounds, or with a lower min_splits.")
+        names = tuple(name for count, name in self.importances if count) or self.features.names
+        LOG.warning("%s Training on %d features that have fewer.", problem, len(names))
+        return names
+
+    def with_learner(self, learner: Boosting | Forest) -> Training:
+        """A run of another learner, which can go on beside this one: their samples and features are settled first."""
+        run = replace(self, recipe=replace(self.recipe, learner=learner))
+        run.sets, run.importances = self.sets, self.importances
+        return run
 
     def train(self, reuse: bool = True) -> dict[int, FoldModel]:
         """Fit and save the fold models side by side, with ``reuse`` only those not saved yet. Return those fitted."""
@@ -111,10 +134,10 @@ class Training:
         numbers = [number for number in range(recipe.folds) if not (reuse and self.store.holds(number, self.tag))]
         if not numbers:
             return {}
-        folds = self._folds(self.selected, numbers, recipe.folds * self._fits(recipe.learner), self._expected_round)
+        folds = self._folds(self.selected, numbers, recipe.folds)
 
         def fit_and_save(number: int) -> FoldModel:
-            model = fit_model(recipe.task, folds[number], recipe.learner, recipe.seed)
+            model = fit_model(recipe.task, folds[number], recipe.learner, recipe.seed, self._blocks(number))
             self.store.save(number, self.tag, model)
             return model
 
@@ -157,44 +180,61 @@ class Training:
         per_fold = prediction_columns(self.recipe.folds)
         return self.predictions.where(F.col("split") != TRAIN).select("split", "acc_id", *per_fold)
 
+    @property
+    def loss_curves(self) -> DataFrame:
+        """Each boosted fold model's training and validation loss after every round, and which round is its best."""
+        self.train()
+        records = [
+            (fold, number, train, valid, number == losses.best_round)
+            for fold, losses in enumerate(self.store.losses())
+            for number, (train, valid) in enumerate(zip(losses.train, losses.valid), start=1)
+        ]
+        schema = "fold int, round_no int, train_loss double, valid_loss double, is_best boolean"
+        return small_table(self.spark, records, schema)
+
     @cached_property
     def assessed(self) -> DataFrame:
         """Every training row with the ``prediction`` and ``row_loss`` of the boosted model that held it out."""
+        return self._assess("losses", lambda number: self.models[number])
 
-        def write(folder: str) -> None:
-            folds = self._folds(self.models[0].features, range(self.recipe.folds))
-            parts = concurrently(self.spark, lambda n: assess(self.models[n], folds[n].valid.rows), folds)
-            numbers = [F.col(name).cast("double") for name in ("target", "prediction", "row_loss")]
-            union_by_name(parts).select(*ROW, "fold", *numbers).write.parquet(f"{folder}/rows")
+    def assessed_after(self, n_rounds: int) -> DataFrame:
+        """Like ``assessed``, with each model as it was after ``n_rounds`` instead of at its best."""
 
-        version = self._stage(f"{self.recipe.learner.algorithm}_losses").ensure(self.tag, write)
-        return self.spark.read.parquet(f"{version.path}/rows")
+        def early_model(number: int) -> BoostedModel:
+            best, blocks = self.models[number], self._blocks(number).finished()
+            if not blocks:
+                raise MissingModelError(f"The stored rounds in {self._blocks(number).folder} are gone.")
+            return BoostedModel.of(blocks, best.features, best.classes, self.recipe.learner, n_rounds)
 
-    @cached_property
-    def _selection(self) -> dict:
-        """The ``importances`` and the ``best_round`` of the model that selects the features."""
-        recipe, names = self.recipe, self.features.names
+        return self._assess(f"losses_after_{n_rounds}", early_model)
+
+    def held_out(self, names: Sequence[str]) -> FeatureMatrix:
+        """Every training row with some of its features, its ``target`` and the ``fold`` that holds it out."""
+        valid = self.sets.where("row_role = 'valid'").drop("row_role")
+        return FeatureMatrix(temporary_table(self._with_features(valid, names), ["fold"]), tuple(names))
 
+    def _assess(self, name: str, model_of: Callable[[int], BoostedModel]) -> DataFrame:
         def write(folder: str) -> None:
-            fold = self._folds(names, [0], self._fits(recipe.selector))[0]
-            model = fit_model(recipe.task, fold, recipe.selector, recipe.seed)
-            counts = split_counts(model.trees)
-            ranked = sorted((counts[position], name) for position, name in enumerate(names))
-            table = small_table(self.spark, ranked, "Value bigint, Feature string")
-            write_csv(table.coalesce(1), f"{folder}/feature_importance")
-            selection = {"best_round": model.losses.best_round, "importances": ranked}
-            files.write_json(self.spark, f"{folder}/selection.json", selection)
+            rows, folds = self.held_out(self.models[0].features).rows, range(self.recipe.folds)
+            parts = concurrently(self.spark, lambda n: model_of(n).assess(rows.where(F.col("fold") == n)), folds)
+            numbers = [F.col(column).cast("double") for column in ("target", "prediction", "row_loss")]
+            union_by_name(parts).select(*ROW, "fold", *numbers).write.parquet(f"{folder}/rows")
 
-        version = self._stage("importances").ensure(files.fingerprint(FORMAT, self._sets_tag, recipe.selector), write)
-        return files.read_json(self.spark, f"{version.path}/selection.json")
+        version = self._stage(f"{self.recipe.learner.algorithm}_{name}").ensure(self.tag, write)
+        return self.spark.read.parquet(f"{version.path}/rows")
 
-    @property
-    def _expected_round(self) -> int | None:
-        """Where a boosted fold model should be best: where the selector was, or later if it learns more slowly."""
-        selector, learner = self.recipe.selector, self.recipe.learner
-        if not isinstance(learner, Boosting):
-            return None
-        return math.ceil(self._selection["best_round"] * max(1.0, selector.learning_rate / learner.learning_rate))
+    def _selector_splits(self, folder: str, tag: str) -> dict[str, int]:
+        """Fit the model that selects the features, save it in ``folder`` and count its splits by feature.
+
+        A feature that is constant in its sample would only take the place of a useful one in the trees' draws.
+        """
+        recipe, fold = self.recipe, self._folds(self.features.names, [0])[0]
+        varying = varying_features(FeatureMatrix(fold.train.rows, fold.names))
+        if fold.train.size and not varying:
+            return {}
+        blocks = BlockStore(self.spark, f"{self.output_dir}/rounds/selector_{recipe.task.name}_{recipe.seed}", tag)
+        fit_model(recipe.task, fold.select(varying), recipe.selector, recipe.seed, blocks).trees.save(folder)
+        return {varying[position]: count for position, count in split_counts(self.spark, folder).items()}
 
     @property
     def _sets_tag(self) -> str:
@@ -224,16 +264,13 @@ class Training:
             *[F.when(~training, F.col(name)).alias(name) for name in per_fold],
         )
 
-    def _folds(
-        self, names: Sequence[str], numbers: Sequence[int], fits: int = 1, expected: int | None = None
-    ) -> dict[int, Fold]:
+    def _folds(self, names: Sequence[str], numbers: Sequence[int], fits: int = 1) -> dict[int, Fold]:
         """Attach the features to the rows of some folds. Rows are drawn by key, so only those used get wide.
 
         They are written divided by fold and role, so that each fit and each validation reads only its own.
         """
         sets = self.sets.where(F.col("fold").isin(*numbers))
-        features = self.features.where(F.col("split") == TRAIN).select(names).rows
-        rows = temporary_table(features.join(sets, ROW), ["fold", "row_role"])
+        rows = temporary_table(self._with_features(sets, names), ["fold", "row_role"])
 
         def sample(number: int, role: str) -> Sample:
             sizes = {row.bucket: row.n for row in self._set_sizes if (row.fold, row.row_role) == (number, role)}
@@ -245,12 +282,13 @@ class Training:
                 part = part.repartition(tasks, *ROW).sortWithinPartitions(*ROW)
             return Sample(part, size, {bucket: n for bucket, n in sizes.items() if bucket is not None})
 
-        return {n: Fold(tuple(names), sample(n, "train"), sample(n, "valid"), expected) for n in numbers}
+        return {n: Fold(tuple(names), sample(n, "train"), sample(n, "valid")) for n in numbers}
+
+    def _with_features(self, sets: DataFrame, names: Sequence[str]) -> DataFrame:
+        return self.features.where(F.col("split") == TRAIN).select(names).rows.join(sets, ROW)
 
-    def _fits(self, learner: Boosting | Forest) -> int:
-        """The MLlib models that a learner fits at once for a fold: one per ordinal question if it boosts classes."""
-        n_classes = len({row.bucket for row in self._set_sizes})
-        return max(1, n_classes - 1) if isinstance(learner, Boosting) else 1
+    def _blocks(self, fold: int) -> BlockStore:
+        return BlockStore(self.spark, f"{self.output_dir}/rounds/{self.store.name(fold)}", self.tag)
 
     def _stage(self, name: str) -> Output:
         return Output(self.spark, f"{self.output_dir}/{self.recipe.task.name}_{name}")

@@ -75,17 +75,18 @@ def train_on_features(
     max_depth: int | None = None,
     max_rounds: int | None = None,
     patience: int | None = None,
+    block_step: float | None = None,
     budget: Budget | None = None,
 ) -> DataFrame:
     """Train on a written feature table of either layout, and return the out-of-fold and test predictions.
 
     ``task`` is 'survival' or 'spend', and ``algorithm`` 'boost', 'subsampled' or, for survival, 'forest'.
     ``input_dir`` only has to hold the labels and, for spend, the payments. The options from ``learning_rate``
-    to ``patience`` replace the settings of the fold models, and a ``budget`` then caps them.
+    to ``block_step`` replace the settings of the fold models, and a ``budget`` then caps them.
     """
     recipe = replace(settings.recipe_named(task, algorithm, seed), folds=folds, whole_accounts=whole_accounts)
     recipe = recipe.adjusted(learning_rate=learning_rate, feature_share=feature_share, max_depth=max_depth)
-    recipe = recipe.adjusted(max_rounds=max_rounds, patience=patience).within(budget)
+    recipe = recipe.adjusted(max_rounds=max_rounds, patience=patience, block_step=block_step).within(budget)
     recipe = recipe if min_splits is None else replace(recipe, min_splits=min_splits)
     return training_from_files(spark, features_dir, input_dir, output_dir, recipe).predictions
 
@@ -165,12 +166,6 @@ def _ranking(training: Training) -> DataFrame:
 
 
 def _loss_curves(training: Training) -> DataFrame:
-    training.train()
     learner = training.recipe.learner
-    records = [
-        (fold, number, train, valid, number == losses.best_round, learner.max_rounds, learner.patience)
-        for fold, losses in enumerate(training.store.losses())
-        for number, (train, valid) in enumerate(zip(losses.train, losses.valid), start=1)
-    ]
-    losses = "fold int, round_no int, train_loss double, valid_loss double"
-    return small_table(training.spark, records, f"{losses}, is_best boolean, max_rounds int, patience int")
+    limits = {"max_rounds": F.lit(learner.max_rounds), "patience": F.lit(learner.patience)}
+    return training.loss_curves.withColumns(limits)

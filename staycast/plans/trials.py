@@ -1,6 +1,8 @@
-"""Trial runs of the learning jobs, at the ``QUICK`` budget: all their rows, folds and steps, but few, shallow trees.
+"""The learning jobs at budgets that take minutes on a sample, for trying a delivery or a change end to end.
 
-They take minutes where the full settings take hours, so they are the way to try a delivery or a change end to end.
+Churn models stop after a few hundred rounds, so the jobs on churn alone run at the full settings. Spend models
+go on for thousands, so the jobs on spend alone keep the full trees and selection but end sooner. Jobs that put
+both models to use take the ``QUICK`` budget. No budget changes the rows, folds or steps of a job.
 """
 
 from __future__ import annotations
@@ -9,94 +11,99 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.learning.settings import QUICK
-from staycast.plans import forecast, training, validation
+from staycast.learning.settings import FULL, MEDIUM, QUICK
+from staycast.plans import diagnostics, forecast, training, validation
 from staycast.streaming import forecasts
 
-# Boosting this briefly still improves at almost every round, so a stop needs a short patience.
-IMPATIENT = replace(QUICK, max_rounds=12, patience=1)
+# No limit on the rounds, so that it is always the patience that ends a fit.
+IMPATIENT = replace(FULL, patience=5)
 
 
-def survival_train_predict(spark: SparkSession, input_dir: str) -> DataFrame:
+def survival_train_predict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of the churn job."""
-    return training.survival_train_predict(spark, input_dir, budget=QUICK)
+    return training.survival_train_predict(spark, input_dir, output_dir, FULL)
 
 
-def spend_train_predict(spark: SparkSession, input_dir: str) -> DataFrame:
+def spend_train_predict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of the spend job."""
-    return training.spend_train_predict(spark, input_dir, budget=QUICK)
+    return training.spend_train_predict(spark, input_dir, output_dir, MEDIUM)
 
 
-def survival_forest_oof(spark: SparkSession, input_dir: str) -> DataFrame:
+def survival_forest_oof(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of the random forest for churn."""
-    return training.survival_forest_oof(spark, input_dir, budget=QUICK)
+    return training.survival_forest_oof(spark, input_dir, output_dir, FULL)
 
 
-def survival_subsampled_boost_oof(spark: SparkSession, input_dir: str) -> DataFrame:
+def survival_subsampled_boost_oof(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of subsampled boosting for churn."""
-    return training.survival_subsampled_boost_oof(spark, input_dir, budget=QUICK)
+    return training.survival_subsampled_boost_oof(spark, input_dir, output_dir, FULL)
 
 
-def spend_subsampled_boost_oof(spark: SparkSession, input_dir: str) -> DataFrame:
+def spend_subsampled_boost_oof(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of subsampled boosting for spend."""
-    return training.spend_subsampled_boost_oof(spark, input_dir, budget=QUICK)
+    return training.spend_subsampled_boost_oof(spark, input_dir, output_dir, MEDIUM)
 
 
-def survival_feature_selection(spark: SparkSession, input_dir: str) -> DataFrame:
+def survival_feature_selection(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of selecting the features for churn."""
-    return training.survival_feature_selection(spark, input_dir, budget=QUICK)
+    return training.survival_feature_selection(spark, input_dir, output_dir, FULL)
 
 
-def spend_feature_selection(spark: SparkSession, input_dir: str) -> DataFrame:
+def spend_feature_selection(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of selecting the features for spend."""
-    return training.spend_feature_selection(spark, input_dir, budget=QUICK)
+    return training.spend_feature_selection(spark, input_dir, output_dir, MEDIUM)
 
 
-def survival_early_stopping(spark: SparkSession, input_dir: str) -> DataFrame:
+def survival_early_stopping(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of stopping the churn models early."""
-    return training.survival_early_stopping(spark, input_dir, budget=IMPATIENT)
+    return training.survival_early_stopping(spark, input_dir, output_dir, FULL)
 
 
-def spend_early_stopping(spark: SparkSession, input_dir: str) -> DataFrame:
+def spend_early_stopping(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of stopping the spend models early."""
-    return training.spend_early_stopping(spark, input_dir, budget=QUICK)
+    return training.spend_early_stopping(spark, input_dir, output_dir, IMPATIENT)
 
 
-def retention_forecast_end_to_end(spark: SparkSession, input_dir: str) -> DataFrame:
+def survival_account_fold_oof(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A trial of comparing account-wise with row-wise folds."""
+    return validation.survival_account_fold_oof(spark, input_dir, output_dir, FULL)
+
+
+def retention_forecast_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of everything from raw logs to the forecast."""
-    return forecast.retention_forecast_end_to_end(spark, input_dir, budget=QUICK)
+    return forecast.retention_forecast_end_to_end(spark, input_dir, output_dir, QUICK)
 
 
-def saved_model_batch_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+def saved_model_batch_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of scoring from stored models."""
-    return forecast.saved_model_batch_scoring(spark, input_dir, budget=QUICK)
+    return forecast.saved_model_batch_scoring(spark, input_dir, output_dir, QUICK)
 
 
-def new_logs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def new_logs_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of forecasting from a new delivery."""
-    return forecast.new_logs_forecast(spark, input_dir, budget=QUICK)
+    return forecast.new_logs_forecast(spark, input_dir, output_dir, QUICK)
 
 
-def oof_profit_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+def oof_profit_backtest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of the out-of-fold profit backtest."""
-    return forecast.oof_profit_backtest(spark, input_dir, budget=QUICK)
+    return forecast.oof_profit_backtest(spark, input_dir, output_dir, QUICK)
 
 
-def holdout_forecast_profit(spark: SparkSession, input_dir: str) -> DataFrame:
+def holdout_forecast_profit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of the profit on held-out accounts."""
-    return validation.holdout_forecast_profit(spark, input_dir, budget=QUICK)
+    return validation.holdout_forecast_profit(spark, input_dir, output_dir, budget=QUICK)
 
 
-def survival_account_fold_oof(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A trial of comparing account-wise with row-wise folds."""
-    return validation.survival_account_fold_oof(spark, input_dir, budget=QUICK)
+def learner_settings_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A trial of the search for learner settings."""
+    return validation.learner_settings_search(spark, input_dir, output_dir, budget=QUICK)
 
 
-def learner_settings_search(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A trial of the search for learner settings. With four candidates to fit, each gets half the rounds."""
-    return validation.learner_settings_search(spark, input_dir, budget=replace(QUICK, max_rounds=5))
+def feature_family_influence(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A trial of measuring which families of features the models rely on."""
+    return diagnostics.feature_family_influence(spark, input_dir, output_dir, QUICK)
 
 
-def stream_forecast_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_forecast_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of scoring a stream."""
-    return forecasts.stream_forecast_scoring(spark, input_dir, budget=QUICK)
+    return forecasts.stream_forecast_scoring(spark, input_dir, output_dir, QUICK)

@@ -21,6 +21,7 @@ from staycast.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 _SHIPPING = threading.Lock()
+_MAX_THREADS = 8
 
 
 def build_session(app_name: str = "staycast", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -98,8 +99,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run an action for each of a few items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+    """Run an action for each item, several at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -1,6 +1,8 @@
 """The fold models on rows with a planted signal."""
 
 import math
+import re
+import threading
 from collections import Counter
 from dataclasses import replace
 
@@ -9,14 +11,21 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from staycast.learning import boosting, settings
-from staycast.learning.boosting import first_attempt, split_counts, stopping_point
-from staycast.learning.models import Fold, Sample, assess, fit_model, predict
+from staycast.learning.blocks import BlockStore
+from staycast.learning.boosting import stopping_point
+from staycast.learning.models import MAX_FITS_SETTING, BoostedModel, Fold, Sample, fit_model, predict
+from staycast.learning.objectives import CumulativeLogit
 from staycast.learning.settings import SPEND, SURVIVAL, Boosting, Forest
 from staycast.learning.training import MAX_TASK_CELLS, tasks_per_fit
+from staycast.learning.trees import leaf_values, split_counts
 from staycast.operators.matrix import FeatureMatrix
+from staycast.session import concurrently, session_settings
 from staycast.sources.tables import small_table
+from tests.helpers import stopping_at
 
 NAMES = ("noise", "signal", "constant")
 FAST = Boosting("boost", max_rounds=6, patience=5, learning_rate=0.3, max_depth=3, feature_share=1.0, min_leaf_rows=5)
@@ -44,6 +53,18 @@ def planted_spend(x, rng):
     return 10 * x + rng.normal()
 
 
+def noisy_class(x, rng):
+    return planted_class((x + rng.random()) / 2, rng)
+
+
+@pytest.fixture
+def fitted(monkeypatch):
+    """The number of trees of each MLlib fit that boosting makes."""
+    fit, sizes = RandomForestRegressor.fit, []
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda it, rows: sizes.append(it.getNumTrees()) or fit(it, rows))
+    return sizes
+
+
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=25), st.integers(1, 6))
 def test_the_stop_is_the_first_round_that_lies_patience_after_the_best(losses, patience):
     def best_of(rounds):
@@ -69,21 +90,76 @@ def test_the_quick_budget_splits_finely_enough_to_set_the_top_spenders_apart(spa
     assert min(model.losses.valid) < 0.8
 
 
-def test_a_classifier_that_overfits_is_stopped_by_its_patience_in_one_attempt(spark, monkeypatch):
-    def noisy_class(x, rng):
-        return planted_class((x + rng.random()) / 2, rng)
-
-    attempts = []
-    monkeypatch.setattr(boosting, "stopping_point", lambda *curve: attempts.append(curve) or stopping_point(*curve))
-    fold = Fold(NAMES, sample(spark, 0, noisy_class, size=150), sample(spark, 1, noisy_class), expected_round=6)
+def test_a_classifier_that_overfits_is_stopped_by_its_patience_and_fits_no_round_twice(spark, fitted):
+    fold = Fold(NAMES, sample(spark, 0, noisy_class, size=150), sample(spark, 1, noisy_class))
     model = fit_model(SURVIVAL, fold, replace(FAST, max_rounds=5_000, patience=2, max_depth=4), seed=1)
-    assert len(model.losses.valid) == model.losses.best_round + 2 and len(attempts) == 1
-    assert [question.getNumTrees for question in model.question_models] == [model.losses.best_round] * 4
-
-
-def test_the_first_attempt_leaves_room_for_the_patience():
-    learner = settings.SPEND_BOOST.learner
-    assert [first_attempt(learner, expected) for expected in (None, 200, 40_000)] == [4_000, 1_300, 50_000]
+    assert len(model.losses.valid) == model.losses.best_round + 2 == sum(fitted)
+    assert model.trees.getNumTrees == model.losses.best_round
+
+
+def test_a_fit_that_is_stopped_midway_resumes_to_the_same_model(spark, tmp_path, monkeypatch, fitted):
+    monkeypatch.setattr(boosting, "BLOCKS_PER_CHECKPOINT", 2)
+    fold = Fold(NAMES, sample(spark, 0, noisy_class), sample(spark, 1, noisy_class))
+    learner = replace(FAST, max_rounds=10, learning_rate=0.05, block_step=0.2, row_share=0.8)
+    whole, store = fit_model(SURVIVAL, fold, learner, seed=1), BlockStore(spark, str(tmp_path), "run")
+    with stopping_at(monkeypatch, "block00002"):
+        fit_model(SURVIVAL, fold, learner, 1, store)
+
+    fitted.clear()
+    for _ in range(2):
+        resumed = fit_model(SURVIVAL, fold, learner, 1, store)
+        assert fitted == [2] and (resumed.intercepts, resumed.losses) == (whole.intercepts, whole.losses)
+        assert resumed.trees.toDebugString.splitlines()[1:] == whole.trees.toDebugString.splitlines()[1:]
+    assert replace(store, tag="other").finished() == []
+
+
+def test_rounds_in_blocks_learn_as_well_as_rounds_one_by_one_in_fewer_fits(spark, fitted):
+    fold = Fold(NAMES, sample(spark, 0, planted_spend), sample(spark, 1, planted_spend))
+    learner = replace(FAST, max_rounds=15, learning_rate=0.1, row_share=0.9)
+    in_blocks, singly = (fit_model(SPEND, fold, replace(learner, block_step=step), seed=1) for step in (0.5, 0))
+    assert fitted == [5] * 3 + [1] * 15 and min(in_blocks.losses.valid) <= min(singly.losses.valid)
+
+
+def test_no_more_fits_run_at_once_than_the_setting_allows(spark, monkeypatch):
+    fit, running, crowds = BoostedModel.fit, set(), []
+
+    def watched(*arguments):
+        running.add(threading.get_ident())
+        model = fit(*arguments)
+        crowds.append(len(running))
+        running.remove(threading.get_ident())
+        return model
+
+    def outcome(limit):
+        crowds.clear()
+        with session_settings(spark, {MAX_FITS_SETTING: str(limit)}):
+            models = concurrently(spark, lambda seed: fit_model(SPEND, fold, learner, seed), range(4))
+        return max(crowds), predict(models, FeatureMatrix(fold.valid.rows, NAMES)).collect()
+
+    monkeypatch.setattr(BoostedModel, "fit", watched)
+    fold = Fold(NAMES, sample(spark, 0, planted_spend), sample(spark, 1, planted_spend))
+    learner = replace(FAST, learning_rate=0.05, row_share=0.5)
+    (few, waited), (many, at_once) = outcome(2), outcome(4)
+    assert (few, many) == (2, 4) and waited == at_once
+
+
+def test_cut_points_from_aggregates_converge_to_the_most_likely_ones(spark):
+    rng, objective = np.random.default_rng(0), CumulativeLogit((1, 2, 3, 4, 5))
+    true_cuts, margins = np.array([-2.0, 0.0, 0.5, 3.0]), rng.normal(0, 2, 5_000)
+    classes = np.searchsorted(true_cuts, margins + rng.logistic(size=len(margins)))
+    records = list(zip([0] * len(margins), margins.tolist(), (classes + 1).tolist()))
+    rows = small_table(spark, records, "round int, margin double, target int")
+    cuts = objective.first_intercepts(rows)
+    for _ in range(5):
+        (cuts,) = objective.refit(rows.withColumn("intercepts", F.lit(cuts)), cuts, 1)
+
+    def log_loss(cuts):
+        edges = np.concatenate([[-np.inf], cuts, [np.inf]])
+        upper, lower = (1 / (1 + np.exp(margins - edges[classes + end])) for end in (1, 0))
+        return -np.log(upper - lower).mean()
+
+    assert cuts == pytest.approx(true_cuts, abs=0.15)
+    assert all(log_loss(cuts + nudge) > log_loss(cuts) for nudge in 1e-4 * np.vstack([np.eye(4), -np.eye(4)]))
 
 
 def test_fits_that_run_at_once_share_the_cores_but_tasks_stay_bounded():
@@ -95,14 +171,14 @@ def test_fits_that_run_at_once_share_the_cores_but_tasks_stay_bounded():
 def test_the_boosted_classifier_reports_the_log_loss_of_its_own_probabilities(spark):
     unlearned = [(-1, [0.5, 0.5, 1.0], 7)]
     fold = Fold(NAMES, sample(spark, 0, planted_class), sample(spark, 1, planted_class, extra=unlearned))
-    model = fit_model(SURVIVAL, fold, FAST, seed=1)
+    model = fit_model(SURVIVAL, fold, replace(FAST, learning_rate=0.125), seed=1)
     assert model.classes == (1, 14, 35, 63, 64)
 
     for part, reported in ((fold.train, model.losses.train), (fold.valid, model.losses.valid)):
         scored = model.with_prediction(as_vectors(part.rows)).collect()
         assert [sum(row.probabilities) for row in scored] == pytest.approx([1] * part.size)
         of_truth = [dict(zip(model.classes, row.probabilities)).get(row.target, 1e-15) for row in scored]
-        assert [row.row_loss for row in assess(model, part.rows).collect()] == pytest.approx(-np.log(of_truth))
+        assert [row.row_loss for row in model.assess(part.rows).collect()] == pytest.approx(-np.log(of_truth))
         assert reported[model.losses.best_round - 1] == pytest.approx(-np.log(of_truth).mean())
 
 
@@ -116,7 +192,7 @@ def test_classifiers_find_the_planted_classes_without_a_shuffle(spark, learner,
     assert "Exchange" not in capsys.readouterr().out
 
 
-def test_boosting_runs_past_its_first_attempt_and_keeps_the_best_round(spark):
+def test_boosting_runs_until_its_patience_ends_and_keeps_the_best_round(spark, tmp_path):
     fold = Fold(NAMES, sample(spark, 0, planted_spend, size=150), sample(spark, 1, planted_spend))
     model = fit_model(SPEND, fold, replace(FAST, max_rounds=50_000, patience=1, max_depth=1), seed=1)
     losses = model.losses
@@ -127,7 +203,11 @@ def test_boosting_runs_past_its_first_attempt_and_keeps_the_best_round(spark):
     error = math.sqrt(((predictions.pred_0 - predictions.target) ** 2).mean())
     assert error == pytest.approx(min(losses.valid)) and error < 0.5 * predictions.target.std()
 
-    counts = split_counts(model.trees)
+    model.trees.save(saved := str(tmp_path / "trees"))
+    counts, described = split_counts(spark, saved), model.trees.toDebugString
+    assert counts == Counter(map(int, re.findall(r"If \(feature (\d+) ", described)))
+    leaves = [list(map(float, re.findall(r"Predict: (\S+)", tree))) for tree in described.split("  Tree ")[1:]]
+    assert leaf_values(spark, saved) == leaves
     assert counts.most_common(1)[0][0] == NAMES.index("signal") and NAMES.index("constant") not in counts
     assert 2 * counts.total() + model.trees.getNumTrees == model.trees.totalNumNodes
 
@@ -145,5 +225,6 @@ def test_a_budget_only_lowers_the_cost_of_a_recipe():
     assert (full.learner.max_rounds, full.learner.patience, full.learner.max_depth) == (50_000, 1_000, 8)
     assert (full.min_splits, quick.min_splits) == (25, 0)
     assert replace(quick.learner, max_rounds=50_000, patience=1_000, max_depth=8, max_bins=255) == full.learner
+    assert all(replace(recipe.within(settings.FULL), must_select=True) == recipe for recipe in settings.RECIPES)
     with pytest.raises(ValueError, match="no forest model for spend"):
         settings.recipe_named("spend", "forest")
