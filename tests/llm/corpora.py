@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+
 from staycast.sources.tables import small_table
 
 SYLLABLES = "ba ko ri tel mu shan or pi dé lö vex ta nu gri es ña".split()
@@ -55,3 +57,10 @@ def tuples(result, *columns):
 
 def in_order(rows):
     return sorted(rows, key=repr)
+
+
+def sql_over(sql, folder, table="documents"):
+    """The result of DuckDB SQL over a table of a corpus folder."""
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return database.sql(sql).to_arrow_table()
