@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -32,12 +32,26 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
-            yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+            yield _as_batch(columns, fields)
         release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Turn each group of rows into columns of ``schema``. A group is held whole, so the keys must bound its size."""
+    _prepare(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table) -> pa.Table:
+        (whole,) = group.combine_chunks().to_batches()
+        return pa.table(_as_batch(work(whole), fields))
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def map_texts(
     rows: DataFrame, work: Callable[[Ragged], Columns], added: str, portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
@@ -94,5 +108,9 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_SIZE)
 
 
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
