@@ -1,19 +1,23 @@
 """The corpus jobs: each applies one operator, with its production settings, to a whole table of a folder.
 
-The folder holds ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``labels`` (doc_id, toxic) and
-``benchmark`` (item_id, text) as ``{table}.parquet``. The jobs report digests; the operators give the texts,
-spans and ids themselves.
+The folder holds ``documents`` (doc_id, text, and for the audit lang and source), ``pages`` (page_id, url, html),
+``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as
+``{table}.parquet``. The jobs report digests; the operators give the texts, spans, ids and codebooks themselves.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.corpus import read_corpus
 from staycast.llm.decontamination import contamination
+from staycast.llm.divergence import audit_sources
 from staycast.llm.exact_dedup import exact_duplicates
 from staycast.llm.extraction import extract_main_text, train_extractor
+from staycast.llm.jaccard import JaccardJoin, similar_documents
 from staycast.llm.packing import pack_documents
 from staycast.llm.repeats import RepeatSearch, remove_repeats
 from staycast.llm.simhash import SimHash, near_duplicates
@@ -22,6 +26,7 @@ from staycast.llm.token_files import read_token_files, write_token_files
 from staycast.llm.tokenizing import tokenizer_file
 from staycast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from staycast.llm.url_filter import ALLOW, BLOCK, judge_urls
+from staycast.llm.vector_codes import compress_vectors, with_label_errors
 from staycast.sources.outputs import Output
 from staycast.sources.tables import small_table
 
@@ -29,6 +34,7 @@ BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_LENGTH = 2_048
 NEAR_COPIES = SimHash(shingle_words=4, radius=4)
+SIMILAR_TEXTS = JaccardJoin(shingle_words=4, min_percent=85)
 TOXIC_FROM = 0.3
 # The standing URL policy, as verdict, host and path.
 URL_RULES = (
@@ -53,6 +59,11 @@ def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "component_size", "kept")
 
 
+def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that chains of largely shared shingles lead to."""
+    return similar_documents(read_corpus(spark, input_dir), SIMILAR_TEXTS)
+
+
 def repeated_passages(spark: SparkSession, input_dir: str, min_length: int = 400) -> DataFrame:
     """What is left of each document without the passages of ``min_length`` bytes or more that occur twice."""
     return remove_repeats(read_corpus(spark, input_dir), RepeatSearch(min_length)).select(
@@ -110,6 +121,20 @@ def packing(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = Non
     return training_pieces(read_corpus(spark, input_dir), tokenizer_dir).drop("ids")
 
 
+def source_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their common terms, and the terms that each overuses."""
+    return audit_sources(read_corpus(spark, input_dir))
+
+
+def vector_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with its error, that of its label, and a digest of the codebooks."""
+    codebooks, rows = compress_vectors(read_corpus(spark, input_dir, "embeddings"))
+    digest = sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    reported = with_label_errors(rows).select("vec_id", code, "error", "label_error")
+    return reported.withColumn("codebooks_sha256", F.lit(digest))
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of documents at the production settings, each with its ids and their checksum."""
     pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), WORD_END_ID, SEQUENCE_LENGTH)

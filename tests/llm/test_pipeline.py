@@ -52,7 +52,7 @@ def test_empty_tables_pass_through(spark, tmp_path):
 
 
 def test_the_jobs_run_from_the_command_line(spark, tiny_dir, capsys):
-    assert len(cli.jobs([jobs])) == 10
+    assert len(cli.jobs([jobs])) == 13
     cli.main(["url_filter", "--input-dir", tiny_dir], [jobs])
     assert "verdict" in capsys.readouterr().out
     with pytest.raises(SystemExit):
