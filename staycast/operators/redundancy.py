@@ -84,7 +84,7 @@ def redundancy_report(
     compared = strengths.select(
         feature_name(varying).alias("feature"),
         # Rounding must not let an exact copy slip under a threshold of 1.
-        F.when(strongest >= threshold - 1e-12, REDUNDANT).otherwise(KEPT).alias("status"),
+        F.when(strongest >= threshold - 1e-9, REDUNDANT).otherwise(KEPT).alias("status"),
         strongest.alias("max_abs_corr"),
         array_literal(varying, "string")[argmax(F.col("strengths"))].alias("nearest_feature"),
     )
