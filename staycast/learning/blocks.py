@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from staycast.learning.objectives import Intercepts
+from staycast.learning.trees import RegressionForest
 from staycast.session import shared_folder
 from staycast.sources import files
 from staycast.sources.outputs import Output
@@ -30,13 +30,13 @@ class Block:
 
     path: str
     rounds: Sequence[Round]
-    loaded: RandomForestRegressionModel | None = None
+    loaded: RegressionForest | None = None
 
     @property
-    def forest(self) -> RandomForestRegressionModel:
+    def forest(self) -> RegressionForest:
         """The tree of each round."""
         if self.loaded is None:
-            self.loaded = RandomForestRegressionModel.load(self.path)
+            self.loaded = RegressionForest.load(self.path)
         return self.loaded
 
 
@@ -58,7 +58,7 @@ class BlockStore:
         outputs = takewhile(lambda output: output.is_current(self.tag), map(self._output, count()))
         return [self._read(output.current().path) for output in outputs]
 
-    def add(self, number: int, forest: RandomForestRegressionModel, measure: Callable[[str], list[Round]]) -> Block:
+    def add(self, number: int, forest: RegressionForest, measure: Callable[[str], list[Round]]) -> Block:
         """Store a block: its trees, and the rounds that ``measure`` finds for them, given where they are saved."""
         with self._output(number).publish(self.tag) as folder:
             forest.save(f"{folder}/trees")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from staycast.functions.columns import array_literal
 from staycast.learning.blocks import Block, BlockStore, Round
 from staycast.learning.objectives import Intercepts, Objective
 from staycast.learning.settings import Boosting
-from staycast.learning.trees import leaf_values
+from staycast.learning.trees import RegressionForest, leaf_values
 from staycast.session import materialize
 
 # Margins are computed from the last checkpoint and the blocks since, which are at most this many.
@@ -72,7 +72,7 @@ class Margins:
     def __init__(self, rows: DataFrame, rate: float) -> None:
         self.rows, self._rate, self._n_blocks = rows.withColumn("margin", F.lit(0.0)), rate, 0
 
-    def add(self, forest: RandomForestRegressionModel) -> DataFrame:
+    def add(self, forest: RegressionForest) -> DataFrame:
         """Move on by a block. Gives the rows as they were before it, with the ``leaves`` they reach in its trees."""
         reached = forest.transform(self.rows)
         margin = F.col("margin") + self._rate * forest.getNumTrees * F.col("prediction")
@@ -115,7 +115,7 @@ class Booster:
         settings, rounds = self.settings, all_rounds(earlier)
         intercepts = rounds[-1].intercepts if rounds else self.objective.first_intercepts(train.rows)
         examples = train.rows.withColumn("intercepts", array_literal(intercepts, "double"))
-        forest = RandomForestRegressor(
+        learner = RandomForestRegressor(
             numTrees=min(settings.block_rounds, settings.max_rounds - len(rounds)),
             bootstrap=False,
             maxDepth=settings.max_depth,
@@ -127,7 +127,8 @@ class Booster:
             maxBins=settings.max_bins,
             seed=self.seed + _SEED_STRIDE * len(earlier),
             leafCol="leaves",
-        ).fit(examples.select("features", self.objective.residual().alias("label")))
+        )
+        forest = RegressionForest.fitted(learner, examples.select("features", self.objective.residual().alias("label")))
         reached = train.add(forest), valid.add(forest)
         return self.store.add(len(earlier), forest, lambda path: self._measure(path, intercepts, *reached))
 

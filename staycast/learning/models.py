@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from staycast.learning.blocks import Block, BlockStore
 from staycast.learning.boosting import Booster, Losses, all_rounds
 from staycast.learning.objectives import objective_for
 from staycast.learning.settings import SURVIVAL, Boosting, Forest, Task
-from staycast.learning.trees import weighted_sum
+from staycast.learning.trees import ClassForest, TreeSum, weighted_sum
 from staycast.operators.ensemble import prediction_columns
 from staycast.operators.matrix import FeatureMatrix
 
@@ -65,11 +64,11 @@ class Fold:
 class ForestModel:
     """A random forest over the survival ``classes``, with the order of its ``features``."""
 
-    trees: RandomForestClassificationModel
+    trees: ClassForest
     features: tuple[str, ...]
     classes: tuple[int, ...]
 
-    stored_as: ClassVar[type] = RandomForestClassificationModel
+    stored_as: ClassVar[type] = ClassForest
 
     @classmethod
     def fit(cls, fold: Fold, classes: tuple[int, ...], settings: Forest, seed: int) -> ForestModel:
@@ -78,7 +77,7 @@ class ForestModel:
         forest = RandomForestClassifier(
             numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=seed
         )
-        return cls(forest.fit(examples), fold.names, classes)
+        return cls(ClassForest.fitted(forest, examples), fold.names, classes)
 
     def with_prediction(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as ``prediction`` to rows whose ``features`` are a vector."""
@@ -93,13 +92,13 @@ class BoostedModel:
     With ``classes``, it predicts one of them through a cumulative link. Without, it predicts a number.
     """
 
-    trees: GBTRegressionModel
+    trees: TreeSum
     features: tuple[str, ...]
     classes: tuple[int, ...]
     intercepts: tuple[float, ...]
     losses: Losses
 
-    stored_as: ClassVar[type] = GBTRegressionModel
+    stored_as: ClassVar[type] = TreeSum
 
     @classmethod
     def fit(

@@ -5,14 +5,61 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from itertools import groupby
+from typing import ClassVar, Self
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import DataFrame, SparkSession
 
 # The fields that are read of the Parquet table in which MLlib saves an ensemble.
 _NODES = "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, split: struct<featureIndex: int>>"
 
 
+class Ensemble:
+    """Leaves the trees of an MLlib model in the JVM until they are asked for.
+
+    PySpark's own classes wrap every tree as soon as a model is made, at a hundred calls into the JVM each.
+    """
+
+    jvm_class: ClassVar[str]
+
+    @property
+    def trees(self) -> list:
+        """The trees as models of their own."""
+        return super().trees
+
+    @classmethod
+    def fitted(cls, learner: JavaEstimator, examples: DataFrame) -> Self:
+        """What ``learner.fit`` gives."""
+        return learner._copyValues(cls(learner._fit_java(examples)))
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """Read a saved model."""
+        model = cls(getattr(SparkSession.active()._jvm, cls.jvm_class).load(path))
+        model._transfer_params_from_java()
+        return model
+
+
+class RegressionForest(Ensemble, RandomForestRegressionModel):
+    """Trees that each predict a number."""
+
+    jvm_class = "org.apache.spark.ml.regression.RandomForestRegressionModel"
+
+
+class ClassForest(Ensemble, RandomForestClassificationModel):
+    """Trees that vote on a class."""
+
+    jvm_class = "org.apache.spark.ml.classification.RandomForestClassificationModel"
+
+
+class TreeSum(Ensemble, GBTRegressionModel):
+    """Trees whose weighted predictions add up."""
+
+    jvm_class = "org.apache.spark.ml.regression.GBTRegressionModel"
+
+
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     """Each ``node`` of each ``tree`` of a saved ensemble, with its ``value`` and, but for a leaf, its ``feature``."""
     saved = spark.read.schema(_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
@@ -31,7 +78,7 @@ def leaf_values(spark: SparkSession, path: str) -> list[list[float]]:
     return [[leaf.value for leaf in of_tree] for _, of_tree in groupby(leaves, lambda leaf: leaf.tree)]
 
 
-def weighted_sum(forests: Iterable[RandomForestRegressionModel], n_trees: int, weight: float) -> GBTRegressionModel:
+def weighted_sum(forests: Iterable[RegressionForest], n_trees: int, weight: float) -> TreeSum:
     """One model that adds up the first ``n_trees`` trees of some forests, each times ``weight``.
 
     Forests beyond those trees are not asked for. Only Spark's JVM API has the constructor that takes trees.
@@ -45,5 +92,5 @@ def weighted_sum(forests: Iterable[RandomForestRegressionModel], n_trees: int, w
         wanted = min(forest.getNumTrees, n_trees - taken)
         jvm.java.lang.System.arraycopy(forest._java_obj.trees(), 0, trees, taken, wanted)
         if (taken := taken + wanted) == n_trees:
-            return GBTRegressionModel(regression.GBTRegressionModel(f"{forest.uid}_{n_trees}", trees, weights))
+            return TreeSum(regression.GBTRegressionModel(f"{forest.uid}_{n_trees}", trees, weights))
     raise ValueError(f"The forests have only {taken} of {n_trees} trees.")

@@ -26,7 +26,12 @@ _MAX_THREADS = 8
 
 def build_session(app_name: str = "staycast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Noting the source line of every expression takes more calls into the JVM than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -11,7 +11,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from staycast.learning import boosting, settings
@@ -21,7 +20,7 @@ from staycast.learning.models import MAX_FITS_SETTING, BoostedModel, Fold, Sampl
 from staycast.learning.objectives import CumulativeLogit
 from staycast.learning.settings import SPEND, SURVIVAL, Boosting, Forest
 from staycast.learning.training import MAX_TASK_CELLS, tasks_per_fit
-from staycast.learning.trees import leaf_values, split_counts
+from staycast.learning.trees import RegressionForest, leaf_values, split_counts
 from staycast.operators.matrix import FeatureMatrix
 from staycast.session import concurrently, session_settings
 from staycast.sources.tables import small_table
@@ -60,8 +59,8 @@ def noisy_class(x, rng):
 @pytest.fixture
 def fitted(monkeypatch):
     """The number of trees of each MLlib fit that boosting makes."""
-    fit, sizes = RandomForestRegressor.fit, []
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda it, rows: sizes.append(it.getNumTrees()) or fit(it, rows))
+    fit, sizes = RegressionForest.fitted, []
+    monkeypatch.setattr(RegressionForest, "fitted", lambda it, rows: sizes.append(it.getNumTrees()) or fit(it, rows))
     return sizes
 
 
