@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from staycast.llm.arrays import Ragged, run_heads
+from staycast.llm.arrays import Ragged, SpanHasher, ranges, run_heads
 from staycast.llm.batches import Columns, map_batches, map_groups, map_texts
 from staycast.llm.components import connected_components, smallest_reachable
 from staycast.llm.corpus import DOCUMENT, identified, join_on
 from staycast.llm.incidence import overlap_counts
 from staycast.llm.sieve import Sieve
+from staycast.llm.words import split_bytes
 from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
+_FOLDING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 # A row's probe is longer than the shortest that must meet a partner's by one in this many of its shingles.
 _WITNESS_EVERY = 10
 # Shingles in fewer rows than this rank as equally rare, which spares most of them a join.
@@ -42,27 +44,34 @@ _COMMON_FROM = 3
 class JaccardJoin:
     """Texts link if their sets of ``shingle_words`` words have ``min_percent`` of their union in common.
 
-    A block has about ``block_rows`` rows or ``block_cells`` entries. Both affect the cost and never the result.
+    A block has about ``block_rows`` rows or ``block_cells`` entries, and tables of a few numbers per key are
+    broadcast up to ``broadcast_rows``. These three affect the cost and never the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     block_rows: int = 1_024
     block_cells: int = 1 << 19
+    broadcast_rows: int = 1 << 18
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1 or self.min_percent > 100:
             raise ValueError("A Jaccard join needs positive settings and a min_percent of at most 100.")
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """A text's distinct shingles as ascending 64-bit hashes.
+    def shingles(self, texts: Ragged) -> list[np.ndarray]:
+        """Each text's distinct shingles as ascending 64-bit hashes.
 
         Words are separated by ASCII white space, with A-Z lower-cased. A text with too few words is one shingle.
         """
-        words = text.lower().split()
-        runs = map(b" ".join, zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-        hashes = np.sort(np.fromiter(map(xxh3_64_intdigest, runs), np.uint64).view(np.int64))
-        return hashes[run_heads(hashes)]
+        spellings, owners = split_bytes(texts, _FOLDING)
+        coded = spellings.to_binary().dictionary_encode()
+        known = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        words = Ragged.of_owners(known[coded.indices.to_numpy()], owners, len(texts))
+        widths = np.clip(words.lengths, 1, self.shingle_words)
+        counts = words.lengths - widths + 1
+        starts = ranges(words.offsets[:-1], counts)
+        hashes = SpanHasher(words.values)(starts, starts + np.repeat(widths, counts)).view(np.int64)
+        return [ordered[run_heads(ordered)] for ordered in map(np.sort, Ragged.of_lengths(hashes, counts))]
 
     def least_partner(self, size: int) -> int:
         """The fewest shingles that a set of ``size`` shares with any set that it links to."""
@@ -72,6 +81,12 @@ class JaccardJoin:
         """The fewest shingles that two sets of these sizes must share to link."""
         return -(-self.min_percent * (size + other_size) // (100 + self.min_percent))
 
+    def look_up(self, rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join rows that have a ``node`` to a narrow table, however many of them share a ``key``."""
+        if per_key.count() <= self.broadcast_rows:
+            return rows.join(F.broadcast(per_key), key, how)
+        return salted_join(rows, per_key, key, ["node"], how)
+
 
 def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and the ``component_id`` and ``component_size`` of its group.
@@ -89,16 +104,16 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     classes = stored(worded.groupBy("digest").agg(*summary))
 
     copied = classes.where("n_rows > 1").select("digest", F.col("node").alias("original"))
-    copies = salted_join(worded.select("digest", "node"), copied, "digest", ["node"], "inner")
+    copies = join.look_up(worded.select("digest", "node"), copied, "digest")
     distinct = worded.join(stored(copies.where("node <> original").select("node")), "node", "left_anti")
     components = linked_components(_full_sets(docs, _contenders(distinct), join), join)
 
     labelled = classes.join(components, "node", "left").where("component IS NOT NULL OR n_rows > 1")
     labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")))
     groups = labelled.groupBy("component").agg(F.min("first_id").alias("group_id"), F.sum("n_rows").alias("group_size"))
-    grouped = salted_join(labelled.select("digest", "component"), groups, "component", ["digest"], "inner")
+    grouped = join.look_up(labelled.select("digest", "node", "component"), groups, "component")
     rows = signed.select("doc_id", "n_shingles", "digest", "node")
-    return salted_join(rows, grouped, "digest", ["node"], "left").select(
+    return join.look_up(rows, stored(grouped.drop("node")), "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("group_id", "doc_id").alias("component_id"),
@@ -110,7 +125,7 @@ def linked_components(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The ``component`` of each ``node`` that has a link, given the nodes' ascending ``shingles``."""
     crowds = _crowds(sets, join)
     sizes = stored(crowds.groupBy("leader").agg(F.ceil(F.sum("weight") / join.block_cells).alias("n_blocks")))
-    dealt = salted_join(crowds, sizes, "leader", ["node"], "inner")
+    dealt = join.look_up(crowds, sizes, "leader")
     blocks = F.when(F.col("node") == F.col("leader"), _up_to("n_blocks")).otherwise(F.array(_drawn("n_blocks")))
     diagonal = dealt.withColumn("block", F.explode(blocks)).withColumn("partner", F.col("block"))
     components = connected_components(multiply_blocks(diagonal, sets, join))
@@ -118,7 +133,7 @@ def linked_components(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     divided = sizes.where("n_blocks > 1").select("leader")
     if divided.isEmpty():
         return components
-    remaining = _unsettled_blocks(salted_join(crowds, divided, "leader", ["node"], "inner"), components, join)
+    remaining = _unsettled_blocks(join.look_up(crowds, divided, "leader"), components, join)
     further = stored(multiply_blocks(remaining, sets, join))
     return components if further.isEmpty() else connected_components(further.union(components))
 
@@ -139,7 +154,7 @@ def _signatures(texts: Ragged, join: JaccardJoin) -> Columns:
 
     The k lowest shingles that two sets share lie among the k lowest of each, plus as many as it may have alone.
     """
-    sets = [join.shingles(text.tobytes()) for text in texts]
+    sets = join.shingles(texts)
     sizes = np.array(list(map(len, sets)))
     lengths = sizes - join.least_partner(sizes) - (-sizes // _WITNESS_EVERY)
     return {
@@ -151,26 +166,34 @@ def _signatures(texts: Ragged, join: JaccardJoin) -> Columns:
 
 
 def _contenders(distinct: DataFrame) -> DataFrame:
-    """The nodes whose probes have enough shingles of other probes for a link, with their documents."""
-    shared = _common_shingles(distinct.select("node", F.col("probe").alias("shingles")), 2).groupBy("node").count()
+    """The nodes whose probes may have enough shingles of other probes for a link, with their documents."""
+    probes = distinct.select("node", F.col("probe").alias("shingles"))
+    common, sieve = _common_shingles(probes, 2)
+    suspects = _sifted(probes, sieve)
+    # A few strangers only make a few more contenders, so they are worth a join only if the sieve is full.
+    if sieve.is_full:
+        suspects = salted_join(stored(suspects), common, "shingle", ["node"], "inner")
+    shared = suspects.groupBy("node").count()
     tested = distinct.select(*DOCUMENT, "node", "n_witnesses").join(shared, "node")
     return stored(tested.where("count >= n_witnesses").select(*DOCUMENT, "node"))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    def shingle(texts: Ragged) -> Columns:
-        return {"shingles": [join.shingles(text.tobytes()) for text in texts]}
-
     texts = join_on(identified(docs), nodes, DOCUMENT).select("node", "text")
+    sets = map_texts(texts, lambda some: {"shingles": join.shingles(some)}, "shingles array<bigint>")
     # Repeats of a row each deliver its set.
-    return stored(map_texts(texts, shingle, "shingles array<bigint>").dropDuplicates(["node"]))
+    return stored(sets.dropDuplicates(["node"]))
 
 
-def _common_shingles(sets: DataFrame, at_least: int) -> DataFrame:
-    """Each ``node`` with every ``shingle`` of its own that ``at_least`` nodes have, and their number ``n_nodes``."""
+def _common_shingles(sets: DataFrame, at_least: int) -> tuple[DataFrame, Sieve]:
+    """Each ``shingle`` that ``at_least`` nodes have, with their number ``n_nodes``, and the sieve of them all."""
     counted = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n_nodes"))
     common = stored(counted.where(F.col("n_nodes") >= at_least))
-    sieve = Sieve.of(common.select("shingle"), common.count())
+    return common, Sieve.of(common.select("shingle"), common.count())
+
+
+def _sifted(sets: DataFrame, sieve: Sieve) -> DataFrame:
+    """Each ``node`` with every ``shingle`` of its own that passes a sieve."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -178,8 +201,7 @@ def _common_shingles(sets: DataFrame, at_least: int) -> DataFrame:
             passed = shingles.where(sieve.passes(shingles.values))
             yield {"node": batch["node"].take(passed.owners), "shingle": passed.values}
 
-    suspects = stored(map_batches(sets, sift, "node bigint, shingle bigint"))
-    return salted_join(suspects, common, "shingle", ["node"], "inner")
+    return map_batches(sets, sift, "node bigint, shingle bigint")
 
 
 def _crowds(sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -204,15 +226,16 @@ def _crowds(sets: DataFrame, join: JaccardJoin) -> DataFrame:
                 "in_head": np.arange(len(owners)) - chosen.offsets[owners] < heads[owners],
             }
 
-    counts = F.collect_list(F.struct("shingle", "n_nodes")).alias("counts")
-    counted = sets.join(_common_shingles(sets, _COMMON_FROM).groupBy("node").agg(counts), "node", "left")
+    frequent, sieve = _common_shingles(sets, _COMMON_FROM)
+    held = join.look_up(stored(_sifted(sets, sieve)), frequent, "shingle").groupBy("node")
+    counted = sets.join(held.agg(F.collect_list(F.struct("shingle", "n_nodes")).alias("counts")), "node", "left")
     lists = "coalesce(counts.shingle, array()) AS common", "coalesce(counts.n_nodes, array()) AS n_nodes"
     columns = "shingle bigint, node bigint, weight bigint, typicality double, in_head boolean"
     entries = stored(map_batches(counted.selectExpr("node", "shingles", *lists), prefixes, columns))
 
     leader = F.max(F.when(F.col("in_head"), F.struct("typicality", "node")))["node"].alias("leader")
     leaders = entries.groupBy("shingle").agg(leader, F.count("*").alias("n")).where("n > 1 AND leader IS NOT NULL")
-    led = salted_join(entries.select("shingle", "node", "weight"), leaders.drop("n"), "shingle", ["node"], "inner")
+    led = join.look_up(entries.select("shingle", "node", "weight"), stored(leaders.drop("n")), "shingle")
     return stored(led.drop("shingle").distinct())
 
 
@@ -235,7 +258,7 @@ def _unsettled_blocks(crowds: DataFrame, components: DataFrame, join: JaccardJoi
         F.ceil((F.sum("weight") - F.max("weight")) / join.block_cells).alias("n_outer"),
         F.ceil(F.max("weight") / join.block_cells).alias("n_inner"),
     )
-    dealt = salted_join(labelled, layouts.where("n_outer > 0"), "leader", ["node"], "inner")
+    dealt = join.look_up(labelled, layouts.where("n_outer > 0"), "leader")
     inner = F.col("component") == F.col("largest")
     block = F.when(inner, F.col("n_outer") + _drawn("n_inner")).otherwise(_drawn("n_outer"))
     partners = F.when(inner, _up_to("n_outer")).otherwise(_up_to("n_outer + n_inner"))

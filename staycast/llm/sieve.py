@@ -34,6 +34,11 @@ class Sieve:
         words[used[0].to_numpy()] = used[1].to_numpy()
         return cls(members.sparkSession.sparkContext.broadcast(words))
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it has reached its bound, and may pass many strangers."""
+        return len(self.words.value) == MAX_WORDS
+
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Which of some signed hashes may be members."""
         words = self.words.value[hashes >> 12 & len(self.words.value) - 1]

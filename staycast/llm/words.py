@@ -1,4 +1,4 @@
-"""The words of texts, for matching that ignores case, punctuation, spacing and compatibility forms."""
+"""The words of texts: by their bytes, or for matching that ignores case, punctuation and compatibility forms."""
 
 from __future__ import annotations
 
@@ -43,6 +43,21 @@ class Words:
         return Ragged(~self._hash(starts, starts + length).view(np.int64), np.searchsorted(long_enough, self.offsets))
 
 
+def split_bytes(texts: Ragged, folding: bytes) -> tuple[Ragged, np.ndarray]:
+    """The words of texts, each followed by one space, and the text that each belongs to.
+
+    ``folding`` says what each of the 256 bytes stands for. Those that it makes a space separate the words.
+    """
+    ended = np.insert(texts.values, texts.offsets[1:], ord(" "))
+    folded = np.frombuffer(ended.tobytes().translate(folding), np.uint8)
+    inside = folded != ord(" ")
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    inside[ends] = True
+    n_words = np.diff(np.searchsorted(ends, texts.offsets + np.arange(len(texts) + 1)))
+    return Ragged.of_lengths(folded[inside], ends - starts + 1), np.repeat(np.arange(len(texts)), n_words)
+
+
 @cache
 def _character_kinds() -> np.ndarray:
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staycast.llm import jaccard, jobs, jobs_sql
+from staycast.llm import jaccard, jobs, jobs_sql, sieve
 from staycast.llm.arrays import Ragged
 from staycast.llm.incidence import SHORT_COLUMN, overlap_counts
 from staycast.llm.jaccard import JaccardJoin, similar_documents
@@ -65,8 +65,10 @@ def test_awkward_rows_and_pairs_at_the_threshold(spark):
     assert_joined(documents(spark, rows, clashing=True), rows, JaccardJoin(4, 85))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(1, 70), JaccardJoin(1, 70, block_rows=6)], ids=["whole", "divided"])
-def test_blocks_lose_no_link_in_loose_clusters_and_chains(spark, join):
+@pytest.mark.parametrize("room", [1 << 18, 1], ids=["as if small", "as if large"])
+def test_no_link_is_lost_between_the_blocks_of_loose_clusters_and_chains(spark, monkeypatch, room):
+    monkeypatch.setattr(sieve, "MAX_WORDS", room)
+    join = JaccardJoin(1, 70, block_rows=6, broadcast_rows=room)
     rng, texts = random.Random(0), []
     for pool, size in ((22, 15), (26, 16), (30, 20), (12, 10)):
         texts += [rng.sample(words(f"p{pool}-", pool), size + rng.randint(-2, 2)) for _ in range(50)]
