@@ -8,6 +8,7 @@ loses none. The documents are read in place, once per index, and no task holds m
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,6 +45,10 @@ class LeakSearch:
     ``sole_overlap`` with ``sole_words`` words or more. A part without words is not asked for. Whatever its
     length, an item has also leaked if the document has any ``excerpt_words`` of its words in a row.
 
+    Words in a run that ``stock_entries`` entries or more have, such as an instruction that many items open with,
+    are not an item's own and count for none of this. A part with no words of its own is still needed jointly,
+    and an item with none is taken as it is.
+
     One broadcast index holds ``index_words`` and at most one item more. A larger benchmark makes several,
     each searched in a pass of its own, whose findings are written and joined. The result is the same.
     """
@@ -54,36 +59,53 @@ class LeakSearch:
     sole_overlap: float = 0.8
     sole_words: int = 13
     excerpt_words: int = 13
+    stock_entries: int = 10
     index_words: int = 1 << 20
 
     def __post_init__(self) -> None:
         sizes = self.entry_words, self.run_words, self.sole_words, self.excerpt_words, self.index_words
-        if min(sizes) < 1 or self.joint_overlap <= 0:
+        if min(*sizes, self.stock_entries) < 1 or self.joint_overlap <= 0:
             raise ValueError("A search needs positive sizes and a joint_overlap above 0.")
 
-    def least_leak(self, n_words: np.ndarray, n_question: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per item, a length of runs, and how many of its words at least lie in shared such runs if it has leaked."""
+    def run_lengths(self, n_words: np.ndarray, n_question: np.ndarray) -> np.ndarray:
+        """Per item, the length of the runs that it is indexed by."""
         longer = np.maximum(n_question, n_words - n_question)
-        jointly = np.ceil(min(self.joint_overlap, 1) * longer).astype(np.int64)
-        alone = min(self.sole_words, self.excerpt_words)
-        return np.minimum(longer, min(self.run_words, alone)), np.minimum(jointly, alone)
+        return np.minimum(longer, min(self.run_words, self.sole_words, self.excerpt_words))
 
-    def overlaps(self, question: list[int], answer: list[int], nearby: list[int]) -> list[float | None] | None:
-        """The overlaps of an item's question and answer with some words, or None if it has not leaked there."""
-        sizes = [(self._words_shared(part, nearby), len(part)) for part in (question, answer)]
-        jointly = all(shared >= self.joint_overlap * size for shared, size in sizes)
-        solely = any(shared >= max(self.sole_overlap * size, self.sole_words) for shared, size in sizes)
-        leaked = jointly or solely or self._has_excerpt(question + answer, nearby)
-        return [shared / size if size else None for shared, size in sizes] if leaked else None
+    def own_words(self, spreads: np.ndarray) -> np.ndarray:
+        """Which words of an item are its own, given the entries that the commonest run over each is in."""
+        return _any_or_all(spreads < self.stock_entries)
 
-    def _has_excerpt(self, item: list[int], nearby: list[int]) -> bool:
-        return not set(_runs(item, self.excerpt_words)).isdisjoint(_runs(nearby, self.excerpt_words))
+    def spread_limit(self, spreads: np.ndarray, n_question: int) -> int:
+        """The most entries that the rarest run of a leak can be in. Commoner runs cover too few words that count."""
+        counted = list(map(_any_or_all, np.split(self.own_words(spreads), [n_question])))
+        jointly = math.ceil(min(self.joint_overlap, 1) * max(counted, key=len).sum())
+        return np.sort(spreads[np.concatenate(counted)])[-min(jointly, self.sole_words, self.excerpt_words)]
 
-    def _words_shared(self, part: list[int], nearby: list[int]) -> int:
-        length = min(self.run_words, len(part))
+    def overlaps(
+        self, question: list[int], answer: list[int], nearby: list[int], own: np.ndarray | None = None
+    ) -> list[float | None] | None:
+        """The overlaps of an item's question and answer with some words, or None if it has not leaked there."""
+        own = np.ones(len(question + answer), bool) if own is None else own
+        overlaps, jointly, solely = [], True, False
+        for part, mine in zip((question, answer), np.split(own, [len(question)])):
+            found = self._is_shared(part, nearby)[_any_or_all(mine)]
+            shared, size = int(found.sum()), len(found)
+            overlaps.append(shared / size if size else None)
+            jointly &= shared >= self.joint_overlap * size
+            solely |= mine.any() and shared >= max(self.sole_overlap * size, self.sole_words)
+        return overlaps if jointly or solely or self._has_excerpt(question + answer, own, nearby) else None
+
+    def _has_excerpt(self, item: list[int], own: np.ndarray, nearby: list[int]) -> bool:
+        telling = [word if is_own else None for word, is_own in zip(item, own.tolist())]
+        return not set(_runs(telling, self.excerpt_words)).isdisjoint(_runs(nearby, self.excerpt_words))
+
+    def _is_shared(self, part: list[int], nearby: list[int]) -> np.ndarray:
+        length, shared = min(self.run_words, len(part)), np.zeros(len(part), bool)
         present = set(_runs(nearby, length))
-        starts = [start for start, run in enumerate(_runs(part, length)) if run in present]
-        return len({start + step for start in starts for step in range(length)})
+        starts = np.flatnonzero([run in present for run in _runs(part, length)])
+        shared[starts[:, None] + np.arange(length)] = True
+        return shared
 
 
 class ItemIndex:
@@ -94,11 +116,12 @@ class ItemIndex:
         self._search, self._item_ids = search, items["item_id"].to_pylist()
         self._words, self._n_question = Ragged.of_arrow(items["words"].combine_chunks()), items["n_question"].to_numpy()
         self._item_of_entry = np.repeat(np.arange(len(items)), entries.value_lengths())
-        lengths, n_shared = search.least_leak(self._words.lengths, self._n_question)
+        lengths = search.run_lengths(self._words.lengths, self._n_question)
         self._run_lengths = np.unique(lengths).tolist()
         runs, terms = _run_hashes(self._words, lengths), Ragged.of_arrow(entries.flatten())
-        spreads = Ragged(statistics.spread(runs.values), runs.offsets)
-        limits = np.array(list(map(_spread_limit, spreads, lengths, n_shared)))
+        spreads = list(map(_commonest_by_word, Ragged(statistics.spread(runs.values), runs.offsets), lengths))
+        self._own = Ragged(np.concatenate(list(map(search.own_words, spreads))), self._words.offsets)
+        limits = np.array(list(map(search.spread_limit, spreads, self._n_question)))
         sufficient = statistics.spread(terms.values) <= limits[self._item_of_entry[terms.owners]]
         self._index = Bm25Index(terms, statistics, sufficient)
 
@@ -119,7 +142,7 @@ class ItemIndex:
 
         def near(first: int, last: int) -> list[float | None]:
             nearby = text[max(0, first - len(whole)) : last + 2 * stride + len(whole)]
-            return self._search.overlaps(whole[:n_question], whole[n_question:], nearby.tolist()) or []
+            return self._search.overlaps(whole[:n_question], whole[n_question:], nearby.tolist(), self._own[item]) or []
 
         reach = (len(whole) // stride + 2) * stride
         # No passage can outdo all of them together, which settles most items at the first or second look.
@@ -214,7 +237,8 @@ def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSe
     """Per row: ``doc_id``, whether it is ``contaminated``, by how many distinct ids, and the highest overlaps.
 
     A clean document has ``n_items`` and overlaps of 0, as have null and empty texts and, with an empty
-    benchmark, all. Repeated rows and null ids are judged like any others, and other columns are ignored.
+    benchmark, all. Very long texts and items are searched whole. Repeated rows and null ids are judged like any
+    others, other columns are ignored, and no rows give no rows.
     """
     measures = "question_overlap", "answer_overlap"
     return _leaks(docs, Benchmark(items, search)).select(
@@ -241,13 +265,13 @@ def _leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     return joined.select("doc_id", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
 
 
-def _spread_limit(spreads: np.ndarray, run_length: int, n_shared: int) -> int:
-    """The most entries that the rarest run of a leak can be in, given that number for each run of the item.
+def _commonest_by_word(spreads: np.ndarray, run_length: int) -> np.ndarray:
+    """For each word of an item, the most entries that any run over it is in, given that number for each run."""
+    return sliding_window_view(np.pad(spreads, run_length - 1), run_length).max(axis=1)
 
-    Commoner runs, such as a stock opening, cover fewer than ``n_shared`` of its words even all together.
-    """
-    commonest_by_word = sliding_window_view(np.pad(spreads, run_length - 1), run_length).max(axis=1)
-    return np.sort(commonest_by_word)[-n_shared]
+
+def _any_or_all(chosen: np.ndarray) -> np.ndarray:
+    return chosen if chosen.any() else ~chosen
 
 
 def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -263,7 +287,7 @@ def _indexed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
     def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words = Ragged.of_arrow(batch["words"])
-            lengths, _ = search.least_leak(words.lengths, batch["n_question"].to_numpy())
+            lengths = search.run_lengths(words.lengths, batch["n_question"].to_numpy())
             yield {**dict(zip(batch.column_names, batch.columns)), "runs": _run_hashes(words, lengths).to_lists()}
 
     texts = items.select(F.col("item_id").cast("bigint"), question.alias("question"), answer.alias("answer"))

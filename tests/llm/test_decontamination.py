@@ -127,8 +127,17 @@ def test_a_short_question_is_found_without_its_long_answer(spark):
     assert tuples(leaks, "question_overlap", "answer_overlap") == [(1, 0)]
 
 
-def test_retrieval_loses_nothing_against_verifying_every_item_at_every_passage(spark):
-    rng, search = np.random.default_rng(0), LeakSearch()
+def test_an_instruction_that_many_items_share_is_no_leak_but_their_own_words_are(spark):
+    instruction, questions = prose("instruction", 16), [prose(f"question {n}", 6 + n).split() for n in range(50)]
+    items = small_table(spark, [(n, " ".join([instruction, *own])) for n, own in enumerate(questions)], TEXT_ITEMS)
+    held = [[instruction], [instruction, *questions[30][:3]], questions[40][20:33], [instruction, *questions[0]]]
+    texts = [f"{prose(n, 45)} {' '.join(words)} after" for n, words in enumerate(held)]
+    assert tuples(find_leaks(documents(spark, list(enumerate(texts))), items), "doc_id", "item_id") == [(2, 40), (3, 0)]
+
+
+@pytest.mark.parametrize("stock_entries", [10, 9], ids=["own opening", "stock opening"])
+def test_retrieval_loses_nothing_against_verifying_every_item_at_every_passage(spark, stock_entries):
+    rng, search = np.random.default_rng(0), LeakSearch(stock_entries=stock_entries)
 
     def words(count):
         return (rng.zipf(1.2, count) % 2_000).tolist()
@@ -149,7 +158,8 @@ def test_retrieval_loses_nothing_against_verifying_every_item_at_every_passage(s
         for item_id, (question, answer) in enumerate(items):
             reach = len(question + answer)
             near = [text[max(0, start - reach) : start + 64 + reach] for start in range(0, max(1, len(text) - 32), 32)]
-            if found := list(filter(None, (search.overlaps(question, answer, nearby) for nearby in near))):
+            own = np.arange(reach) >= (9 if question[:9] == opening and stock_entries <= len(sizes) else 0)
+            if found := list(filter(None, (search.overlaps(question, answer, nearby, own) for nearby in near))):
                 expected.append((doc_id, item_id, *max(found)))
 
     def spelled(numbers):
@@ -157,7 +167,7 @@ def test_retrieval_loses_nothing_against_verifying_every_item_at_every_passage(s
 
     docs = documents(spark, list(enumerate(map(spelled, texts))))
     table = small_table(spark, [(n, *map(spelled, item)) for n, item in enumerate(items)], PARTED_ITEMS)
-    leaks = tuples(find_leaks(docs, table), "doc_id", "item_id", "question_overlap", "answer_overlap")
+    leaks = tuples(find_leaks(docs, table, search), "doc_id", "item_id", "question_overlap", "answer_overlap")
     assert len(expected) > 50 and leaks == in_order(expected)
 
 
