@@ -1,19 +1,24 @@
 """From raw documents to training sequences: drop toxic texts, copies, near copies and test data, then pack.
 
 Every stage works on all that the one before it kept, and all but the last hand on the columns they were given.
-Null texts count as empty and null ids as ids. Repeated rows leave the second stage once, and an empty table
-passes through all five.
+In all five, null texts count as empty and null ids as ids, very long texts are judged and packed whole, further
+columns are never read whatever their names, and an empty table passes through. Repeated rows leave the second
+stage once.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.llm import jobs
 from staycast.llm.corpus import read_corpus
-from staycast.llm.decontamination import drop_contaminated
+from staycast.llm.decontamination import LeakSearch, drop_contaminated
 from staycast.llm.exact_dedup import drop_exact_duplicates
+from staycast.llm.factorization import Fitting
 from staycast.llm.simhash import drop_near_duplicates
+from staycast.llm.tokenizing import tokenizer_file
 from staycast.llm.toxicity import drop_toxic
 from staycast.session import scratch_folder
 from staycast.sources import files
@@ -57,16 +62,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents, and return the packed pieces.
 
-    Each stage's result is written as Parquet and read again. A rerun on unchanged tables with the same
-    ``output_dir`` carries on after the last finished stage.
+    Each stage's result is written as Parquet and read again. A rerun with the same ``output_dir`` carries on at
+    the first stage that is unfinished, or whose tables or settings have changed.
     """
     output_dir, docs = output_dir or scratch_folder(spark), read_corpus(spark, sf_dir)
-    tables = [files.signature(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "labels", "benchmark")]
-    tag = files.fingerprint(tables)
+    tag, dependencies = files.signature(spark, f"{sf_dir}/documents.parquet"), _dependencies(spark, sf_dir)
     for name, stage in STAGES:
+        tag = files.fingerprint(tag, name, dependencies.get(name))
         output = Output.under(spark, output_dir, name)
         if not output.is_current(tag):
             with output.publish(tag) as folder:
                 stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
         docs = spark.read.parquet(f"{output.current().path}/rows")
     return docs
+
+
+def _dependencies(spark: SparkSession, sf_dir: str) -> dict[str, tuple]:
+    """What a stage's result depends on besides the documents that it is given."""
+    labels, benchmark = (files.signature(spark, f"{sf_dir}/{table}.parquet") for table in ("labels", "benchmark"))
+    return {
+        "toxicity": (labels, Fitting(), jobs.TOXIC_FROM),
+        "near_dedup": (jobs.NEAR_COPIES,),
+        "decontamination": (benchmark, LeakSearch()),
+        "packing": (Path(tokenizer_file(jobs.WORD_TOKENIZER)).read_bytes(), jobs.WORD_END_ID, jobs.SEQUENCE_LENGTH),
+    }

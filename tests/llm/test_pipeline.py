@@ -11,13 +11,13 @@ from staycast.sources.tables import small_table
 from tests.helpers import current_version, finished_versions, stopping_at
 from tests.llm.corpora import documents, prose, tuples
 
-ITEM = prose("item", 30)
+ITEM, ITEMS = prose("item", 30), "item_id bigint, text string"
 
 
 def write_corpus(spark, folder, rows, labels, items):
     documents(spark, rows, clashing=True).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    small_table(spark, items, ITEMS).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -46,6 +46,16 @@ def test_each_stage_drops_its_cases_and_a_stopped_run_carries_on(spark, tmp_path
         assert kept.dtypes == source.dtypes and tuples(kept, "doc_id") == remaining, stage
     assert tuples(pieces.where("start = 0"), "doc_id") == remaining
 
+    finished = finished_versions(output)
+    monkeypatch.setattr(jobs, "SEQUENCE_LENGTH", 512)
+    assert corpus_pipeline.run(spark, folder, str(output)).selectExpr("max(offset + length)").first()[0] == 512
+    assert {Path(version).parent.name for version in finished_versions(output) - finished} == {"packing"}
+
+    finished = finished_versions(output)
+    small_table(spark, [(1, clean[5][1])], ITEMS).write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder, str(output)).where("doc_id = 5").isEmpty()
+    assert {Path(version).parent.name for version in finished_versions(output) - finished} == redone
+
 
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
