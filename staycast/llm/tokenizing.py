@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from staycast.llm.arrays import Ragged
@@ -179,6 +178,9 @@ class PieceEncoder(Encoder):
     """
 
     def __init__(self, definition: bytes) -> None:
+        # Only those who have such a model need the library.
+        from sentencepiece import SentencePieceProcessor
+
         self._model = SentencePieceProcessor(model_proto=definition)
         super().__init__(self._model.vocab_size())
         if self._ids_in_parts(_PROBE) != self._model.encode(_PROBE):
