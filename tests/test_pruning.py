@@ -68,7 +68,8 @@ def test_every_split_is_written_with_the_kept_features_unchanged(spark, tmp_path
 @pytest.mark.parametrize("splits", [("test1",), ("train", *["test1"] * 299)], ids=["no rows", "one row"])
 def test_without_two_training_rows_every_feature_is_constant(spark, tmp_path, splits):
     write_features(matrix_of(spark, planted_columns(), splits), str(tmp_path / "wide"), "parquet")
-    assert {row.status for row in prune_features(spark, str(tmp_path / "wide"), str(tmp_path)).collect()} == {"constant"}
+    report = prune_features(spark, str(tmp_path / "wide"), str(tmp_path))
+    assert {row.status for row in report.collect()} == {"constant"}
     assert read_features(spark, str(tmp_path / "pruned_features")).rows.count() == 300
 
 

@@ -38,7 +38,8 @@ def test_a_feature_with_25_splits_or_fewer_is_left_out(spark, sample_dir, output
     assert set(rows.min_splits) == {25} and rows.split_count.between(1, 25).any()
     kept = tuple(rows[rows.split_count > 25].feature)
     assert kept == tuple(rows[rows.selected].feature) and any("playtime" in name for name in kept)
-    assert {model.features for model in ModelStore(spark, f"{output}/models", recipe_named("survival")).load()} == {kept}
+    models = ModelStore(spark, f"{output}/models", recipe_named("survival")).load()
+    assert {model.features for model in models} == {kept}
 
 
 def test_the_forest_has_its_thousand_deep_trees(spark, sample_dir, output):
