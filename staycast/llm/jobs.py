@@ -72,6 +72,7 @@ def repeated_passages(spark: SparkSession, input_dir: str, min_length: int = 400
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
     )
 
 

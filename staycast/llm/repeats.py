@@ -4,9 +4,10 @@ A window is any ``min_length`` consecutive bytes of a text. No machine can index
 dealt out by their seed, the stretch of lowest hash inside them (a minimizer): equal windows have equal seeds
 and so meet in the same index. Consecutive windows with one seed travel together as a fragment.
 
-Fragments first move as digests, and bytes are fetched only where a seed has several different fragments. Each
-task builds run-length indexes of these, streams them for their matching statistics, and marks the windows
-whose match is long enough. A seed with too many fragments for one index is cut again with longer seeds.
+Fragments first move as digests, and bytes are fetched only for seeds that occur more than once, from at most two
+places per distinct fragment. Each task builds run-length indexes of these, streams them for their matching
+statistics, and marks the windows whose match is long enough. Digests only hand those marks on to further copies.
+A seed with too many fragments for one index is cut again with longer seeds.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 _PLACE = (*DOCUMENT, "start")
+_SOURCE = (*DOCUMENT, "origin")
+_RANGES = "doc_id bigint, text_hash bigint, origin int, start int, end int"
 _DIGEST_BYTES = 16
 
 
@@ -58,7 +61,7 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens_span = F.coalesce(F.col("start") > reach, F.lit(True))
     return (
-        stored(_covered(texts, search, search.seed_lengths))
+        stored(_covered(texts, search, search.seed_lengths).drop("origin"))
         .withColumn("opens_span", opens_span)
         .withColumn("span", F.count_if("opens_span").over(earlier))
         .groupBy(*DOCUMENT, "span")
@@ -72,8 +75,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     Every occurrence of a repeated window goes, the first too, whether the other is in the same text or not.
     Matches never cross documents. Texts are UTF-8 bytes, so a cut may fall inside a character. Null, empty and
-    short texts lose nothing. Repeats of a row are copies of each other, null ids are ids like any other,
-    other columns are ignored, and no rows give no rows.
+    short texts lose nothing, and very long ones are searched whole. Repeats of a row are copies of each other,
+    null ids are ids like any other, other columns are ignored, and no rows give no rows.
     """
     found = repeated_spans(docs, search).groupBy(*DOCUMENT)
     found = found.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
@@ -128,17 +131,23 @@ def cut_fragments(texts: Ragged, window: int, seed_length: int) -> Columns:
 def _covered(texts: DataFrame, search: RepeatSearch, seed_lengths: Sequence[int]) -> DataFrame:
     """Ranges, which may overlap, that repeated windows cover in texts that begin at ``origin`` in their documents."""
     fragments = _fragments_with_shared_seeds(texts, search.min_length, seed_lengths[0])
-    example = F.min(F.struct(*DOCUMENT, "origin", "start", "length")).alias("example")
-    variants = stored(fragments.groupBy("seed", "digest").agg(F.count("*").alias("copies"), example))
-    copied = salted_join(fragments, variants.where("copies > 1").select("digest"), "digest", _PLACE, "inner")
-    covered = copied.select(*_PLACE, (F.col("start") + F.col("length")).alias("end"))
+    place = F.struct(*_SOURCE, "start", "length")
+    two_places = F.slice(F.array(F.min(place), F.max(place)), 1, F.least(F.count("*"), F.lit(2)).cast("int"))
+    variants = stored(fragments.groupBy("seed", "digest").agg(two_places.alias("places")))
 
-    contested = _contested_fragments(texts, variants)
+    examples = _examples(texts, variants)
     crowded = F.col("seed_bytes") > search.index_bytes if seed_lengths[1:] else F.lit(False)
-    by_seed = contested.where(~crowded).repartition("seed").sortWithinPartitions("seed")
-    covered = covered.union(map_batches(by_seed, partial(_long_matches, search=search), covered.schema))
-    left_over = contested.where(crowded).select(*texts.columns)
-    return covered if left_over.isEmpty() else covered.union(_covered(left_over, search, seed_lengths[1:]))
+    by_seed = examples.where(~crowded).repartition("seed").sortWithinPartitions("seed", "text")
+    marks = stored(map_batches(by_seed, partial(_long_matches, search=search), _RANGES))
+    left_over = examples.where(crowded).select(*texts.columns)
+    if not left_over.isEmpty():
+        marks = marks.union(_covered(left_over, search, seed_lengths[1:]))
+
+    firsts = variants.select("digest", F.col("places")[0].alias("first")).select("digest", "first.*")
+    marked = join_on(marks, firsts.select("digest", *DOCUMENT, F.col("start").alias("origin")), _SOURCE)
+    verdicts = marked.selectExpr("digest", "start - origin AS since", "end - origin AS until")
+    handed_on = salted_join(fragments.select(*_SOURCE, "start", "digest"), verdicts, "digest", _PLACE, "inner")
+    return handed_on.selectExpr(*_SOURCE, "start + since AS start", "start + until AS end")
 
 
 def _fragments_with_shared_seeds(texts: DataFrame, window: int, seed_length: int) -> DataFrame:
@@ -149,20 +158,16 @@ def _fragments_with_shared_seeds(texts: DataFrame, window: int, seed_length: int
     return stored(salted_join(fragments.drop("occurrences"), shared, "seed", _PLACE, "inner"))
 
 
-def _contested_fragments(texts: DataFrame, variants: DataFrame) -> DataFrame:
-    """The bytes of each distinct fragment of the seeds where one is not simply a copy of another."""
-    seeds = variants.groupBy("seed").agg(
-        F.sum(F.col("example.length") + 1).alias("seed_bytes"), F.min("copies").alias("fewest_copies")
-    )
-    open_seeds = seeds.where("fewest_copies = 1").drop("fewest_copies")
-    wanted = salted_join(variants.select("seed", "example.*"), open_seeds, "seed", _PLACE, "inner")
-    source = [*DOCUMENT, "origin"]
-    orders = wanted.groupBy(*source).agg(F.collect_list(F.struct("start", "length", "seed", "seed_bytes")).alias("all"))
-    fragment = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("length"))
-    fetched = join_on(texts, orders, source).select(*source, "text", F.inline("all"))
-    fetched = fetched.select(*DOCUMENT, F.col("start").alias("origin"), fragment.alias("text"), "seed", "seed_bytes")
-    # Repeats of a row each deliver its fragments.
-    return stored(fetched.distinct())
+def _examples(texts: DataFrame, variants: DataFrame) -> DataFrame:
+    """The bytes at the ``places`` of each distinct fragment, as texts of their own, with all their ``seed_bytes``."""
+    places = variants.select("seed", F.inline("places"))
+    seeds = places.groupBy("seed").agg(F.sum(F.col("length") + 1).alias("seed_bytes"))
+    wanted = salted_join(places, seeds, "seed", _PLACE, "inner").groupBy(*_SOURCE)
+    orders = wanted.agg(F.collect_list(F.struct("start", "length", "seed", "seed_bytes")).alias("all"))
+    # One of a row's repeats delivers its fragments.
+    fetched = join_on(texts, orders, _SOURCE).dropDuplicates(_SOURCE).select(*_SOURCE, "text", F.inline("all"))
+    fragment = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("length")).alias("text")
+    return stored(fetched.select(*DOCUMENT, F.col("start").alias("origin"), fragment, "seed", "seed_bytes"))
 
 
 def _long_matches(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> Iterator[Columns]:
@@ -174,7 +179,7 @@ def _long_matches(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> It
         sources = block.drop_columns("text").take(owners[firsts])
         starts = sources["origin"].to_numpy() + (marked - fragments.offsets[owners])[firsts]
         ends = starts + np.diff(firsts, append=len(marked)) + search.min_length - 1
-        yield {**{column: sources[column] for column in DOCUMENT}, "start": starts, "end": ends}
+        yield {**{column: sources[column] for column in _SOURCE}, "start": starts, "end": ends}
 
 
 def _whole_seeds(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

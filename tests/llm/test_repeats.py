@@ -100,7 +100,7 @@ def test_no_rows_give_no_rows(no_documents):
 def test_the_job_reports_what_is_left(spark, tiny_dir):
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), bool(spans))
         for doc_id, size, spans, kept in without_repeats(rows, 400)
     ]
     assert tuples(jobs.repeated_passages(spark, tiny_dir)) == in_order(expected)
