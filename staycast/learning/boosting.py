@@ -24,7 +24,7 @@ from staycast.learning.blocks import Block, BlockStore, Round
 from staycast.learning.objectives import Intercepts, Objective
 from staycast.learning.settings import Boosting
 from staycast.learning.trees import RegressionForest, leaf_values
-from staycast.session import materialize
+from staycast.session import concurrently, materialize
 
 # Margins are computed from the last checkpoint and the blocks since, which are at most this many.
 BLOCKS_PER_CHECKPOINT = 8
@@ -100,9 +100,9 @@ class Booster:
         if self._has_ended(blocks):
             return blocks
         train, valid = (Margins(rows, self.settings.learning_rate) for rows in (materialize(train), valid))
-        for block in blocks:
-            train.add(block.forest)
-            valid.add(block.forest)
+        for forest in concurrently(self.store.spark, lambda block: block.forest, blocks):
+            train.add(forest)
+            valid.add(forest)
         while not self._has_ended(blocks):
             blocks.append(self._next_block(blocks, train, n_rows, valid))
         return blocks
