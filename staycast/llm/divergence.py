@@ -20,7 +20,9 @@ from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 SCALE = 1_000_000_000
-_TILE = ["lang", "slice", "left", "right"]
+_TILE = ["slice", "lang", "left", "right"]
+# What a group takes in a hash table, besides its names.
+_GROUP_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class Audit:
     """Terms in ``min_docs`` documents of a language are kept, each with ``smoothing`` added to its counts.
 
     A source is reported with its ``top_terms``. Sources are compared in tiles of about ``tile_sources`` on either
-    side and ``tile_terms``, which affect the cost and never the result.
+    side and ``tile_terms``, and their totals are broadcast up to ``broadcast_bytes`` and joined with salt beyond.
+    These three affect the cost and never the result.
     """
 
     min_docs: int = 10
@@ -36,15 +39,17 @@ class Audit:
     top_terms: int = 10
     tile_sources: int = 64
     tile_terms: int = 8_192
+    broadcast_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1:
             raise ValueError("All settings of an audit must be at least 1.")
 
     def share(self, count: str, total: str) -> Column:
-        """The smoothed share of a ``count`` in a ``total`` over ``n_terms``. Decimals keep any count exact."""
-        smoothed = f"{SCALE} * CAST({count} + {self.smoothing} AS DECIMAL(20))"
-        return F.expr(f"1 + ({smoothed}) div greatest({total} + {self.smoothing} * n_terms, 1)")
+        """The smoothed share of a ``count`` in a ``total`` over ``n_terms``. Beyond 64 bits, decimals keep it exact."""
+        part, whole = f"({count} + {self.smoothing}L)", f"greatest({total} + {self.smoothing} * n_terms, 1)"
+        narrow, wide = (f"{SCALE} * {number} div {whole}" for number in (part, f"CAST({part} AS DECIMAL(20))"))
+        return F.expr(f"1 + if({part} < {2**63 // SCALE}, {narrow}, {wide})")
 
 
 def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
@@ -60,8 +65,7 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     vocabulary, counts = frequent_terms(docs, audit.min_docs)
     counts = stored(counts)
     groups = stored(_groups(docs, vocabulary, counts))
-    keyed = [table.withColumn("group", F.struct(*GROUP)) for table in (counts, groups)]
-    cells = salted_join(keyed[0].drop(*GROUP), keyed[1], "group", ["term"], "inner").drop("group")
+    cells = _with_totals(counts, groups, audit)
     shares = {"p": audit.share("occurrences", "total"), "q": audit.share("lang_occurrences", "lang_total")}
     cells = stored(cells.withColumns(shares).select(*GROUP, "term", "p", "q", "n_terms", "n_sources"))
 
@@ -81,6 +85,14 @@ def _groups(docs: DataFrame, vocabulary: DataFrame, counts: DataFrame) -> DataFr
     return salted_join(totals, langs, "lang", ["source"], "inner")
 
 
+def _with_totals(counts: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
+    (n_bytes,) = groups.agg(F.sum(F.octet_length("lang") + F.octet_length("source") + _GROUP_BYTES)).first()
+    if (n_bytes or 0) <= audit.broadcast_bytes:
+        return counts.join(F.broadcast(groups), GROUP)
+    counts, groups = (table.withColumn("group", F.struct(*GROUP)) for table in (counts, groups))
+    return salted_join(counts.drop(*GROUP), groups, "group", ["term"], "inner")
+
+
 def _pair_divergences(cells: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
     """Each source's ``value`` against every other ``item`` of its language, added up from tiles of bounded size.
 

@@ -23,13 +23,13 @@ from staycast.llm.arrays import Ragged, run_heads, tally
 from staycast.llm.batches import Columns, in_portions, map_batches
 from staycast.llm.corpus import or_empty
 from staycast.llm.sieve import Sieve
+from staycast.llm.words import split_bytes
 from staycast.sources.outputs import stored
 
 GROUP = ["lang", "source"]
 FIRST_LENGTH = 4
-_END = ord(" ")
 # Each byte as it stands in a term: ASCII letters in lower case, non-ASCII bytes unchanged, all others a space.
-_FOLDED = bytes(byte if byte > 127 or chr(byte).isalpha() else _END for byte in range(256)).lower()
+_FOLDING = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _PORTION_BYTES = 4 << 20
 # The live terms are written out, so that later levels read only them, once they are this small a share.
 _REWRITE_SHARE = 1 / 8
@@ -72,8 +72,7 @@ def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = FIRST_LEN
     """
     if min_docs < 1 or first_length < 1:
         raise ValueError("A vocabulary needs min_docs and first_length of at least 1.")
-    ended = F.concat(or_empty("text"), F.lit(" ")).cast("binary")
-    texts = docs.select(*[or_empty(column).alias(column) for column in GROUP], ended.alias("text"))
+    texts = docs.select(*[or_empty(name).alias(name) for name in GROUP], or_empty("text").cast("binary").alias("text"))
     levels, frontier, n_read, length = [], None, None, first_length
     while True:
         counts = _count_level(texts, frontier, length)
@@ -91,17 +90,6 @@ def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = FIRST_LEN
             texts, n_read = stored(map_batches(texts, partial(_live_texts, frontier=frontier), texts.schema)), n_live
 
 
-def split_terms(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The terms of texts that end in a space, each with a space of its own, and the text that each belongs to."""
-    folded = np.frombuffer(texts.values.tobytes().translate(_FOLDED), np.uint8)
-    inside = folded != _END
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    inside[ends] = True
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(ends, texts.offsets)))
-    return Ragged.of_lengths(folded[inside], ends - starts + 1), owners
-
-
 def _count_level(texts: DataFrame, frontier: Frontier | None, length: int) -> DataFrame:
     """The ``n_docs`` and ``occurrences`` of each live prefix: by ``source`` if it is complete, else with a null one."""
     columns = "lang string, source string, prefix binary, n_docs bigint, occurrences bigint"
@@ -147,7 +135,7 @@ def _live_texts(batches: Iterator[pa.RecordBatch], frontier: Frontier) -> Iterat
 
 def _live_terms(batch: pa.RecordBatch, frontier: Frontier | None) -> tuple[pa.Array, np.ndarray]:
     """The terms that extend a prefix of the frontier, or all if there is none yet, and the row of each."""
-    terms, owners = split_terms(Ragged.of_arrow(batch["text"]))
+    terms, owners = split_bytes(Ragged.of_arrow(batch["text"]), _FOLDING)
     if frontier is None:
         return terms.to_binary(), owners
     longer = terms.lengths > frontier.length

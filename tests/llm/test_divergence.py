@@ -53,7 +53,9 @@ def mixed_rows():
     return rows + [("en", "silent", "123 ..."), ("rare", "a", "once"), ("rare", "b", None), ("alone", "a", "x")] * 2
 
 
-@pytest.mark.parametrize("audit", [Audit(3), Audit(3, tile_sources=3, tile_terms=20)], ids=["one tile", "many tiles"])
+@pytest.mark.parametrize(
+    "audit", [Audit(3), Audit(3, tile_sources=3, tile_terms=20, broadcast_bytes=1)], ids=["as if small", "as if large"]
+)
 def test_awkward_rows_are_audited_like_plain_counting(spark, audit):
     assert tuples(audit_sources(corpus(spark, mixed_rows()), audit)) == in_order(plain_audit(mixed_rows(), audit))
 
