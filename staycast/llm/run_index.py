@@ -8,8 +8,9 @@ run ends, Bannai, Gagie and I, "Refining the r-index", 2020.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 
-from staycast.llm.arrays import Ragged, run_heads
+from staycast.llm.arrays import Ragged, ranges, run_heads
 
 # Two ranks and a position share one 64-bit sort key.
 _POSITION_BITS = 21
@@ -29,14 +30,16 @@ class RunIndex:
         if len(strings.values) + len(strings) > MAX_SYMBOLS:
             raise ValueError(f"One index holds at most {MAX_SYMBOLS} bytes and separators.")
         self.strings = strings
-        separators = np.arange(len(strings))
-        self._symbols = np.insert(strings.values.astype(np.int32) + len(strings), strings.offsets[1:], separators)
-        preceding = suffix_array(self._symbols) - 1
+        self._symbols = _separated(strings)
+        preceding = _sorted_suffixes(strings) - 1
         transform = self._symbols[preceding]
-        self.heads = np.flatnonzero(run_heads(transform))
+        opens_run = run_heads(transform)
+        self._head_bits = np.packbits(np.pad(opens_run, (0, -len(opens_run) % 64)), bitorder="little").view("<u8")
+        self._heads_up_to = np.cumsum(np.bitwise_count(self._head_bits), dtype=np.int64)
+        self.heads = np.flatnonzero(opens_run)
         self.tails = np.append(self.heads[1:], len(transform)) - 1
         self.head_samples, self.tail_samples = preceding[self.heads], preceding[self.tails]
-        self._by_symbol = np.argsort(transform[self.heads], kind="stable")
+        self._by_symbol = np.argsort(transform[self.heads].astype(np.min_scalar_type(transform.max())), kind="stable")
         sizes = (self.tails - self.heads + 1)[self._by_symbol]
         self.targets = np.empty_like(self.heads)
         self.targets[self._by_symbol] = np.cumsum(sizes) - sizes
@@ -58,7 +61,7 @@ class RunIndex:
         still_running = len(rows) - np.cumsum(np.bincount(lengths))[:-1]
         for step, n_running in enumerate(still_running.tolist(), start=1):
             rows = rows[:n_running]
-            runs = np.searchsorted(self.heads, rows, side="right") - 1
+            runs = self._runs_of(rows)
             depth = rows - self.heads[runs]
             above = np.where(depth == 0, at_head[runs], above[:n_running] + 1)
             below = np.where(rows == self.tails[runs], at_tail[runs], below[:n_running] + 1)
@@ -66,6 +69,12 @@ class RunIndex:
             statistics[ends[:n_running] - step] = np.maximum(above, below)
         return statistics
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        """The run of each row, by counting the heads up to it in a bit per row."""
+        words = rows >> 6
+        later = self._head_bits[words] >> (rows & 63).view(np.uint64) >> 1
+        return self._heads_up_to[words] - np.bitwise_count(later) - 1
+
     def _common_length(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         lengths, equal = np.zeros(len(left), np.int64), np.arange(len(left))
         while len(equal):
@@ -75,6 +84,22 @@ class RunIndex:
         return lengths
 
 
+def _separated(strings: Ragged) -> np.ndarray:
+    return np.insert(strings.values.astype(np.int32) + len(strings), strings.offsets[1:], np.arange(len(strings)))
+
+
+def _sorted_suffixes(strings: Ragged) -> np.ndarray:
+    """The suffix array of separated strings. Equal neighbours are sorted once, as their suffixes stay together."""
+    texts = strings.to_binary()
+    firsts = np.flatnonzero(np.append(True, pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)))
+    distinct = strings.take(firsts)
+    order, sizes = suffix_array(_separated(distinct)), distinct.lengths + 1
+    owners = np.repeat(np.arange(len(distinct)), sizes)[order]
+    shifts = strings.offsets[firsts] + firsts - (np.cumsum(sizes) - sizes)
+    copies = np.diff(firsts, append=len(strings))[owners]
+    return (order + shifts[owners]).repeat(copies) + sizes[owners].repeat(copies) * ranges(0 * copies, copies)
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The positions of all suffixes in sorted order, by prefix doubling. The last symbol must be unique.
 
