@@ -3,67 +3,39 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 from staycast.llm.dom import HEADINGS, Block, Element, Page
+from staycast.llm.page_parts import ancestors, find_headline, inside, settings_of, totals
 
-CONTENT = "content"
-# The parts of a page that HTML has elements for.
-PART_OF_TAG = {
-    "article": CONTENT,
-    "main": CONTENT,
-    "nav": "menu",
-    "menu": "menu",
-    "header": "header",
-    "footer": "footer",
-    "aside": "sidebar",
-    "dialog": "notice",
-    "form": "form",
-    "button": "form",
-    "label": "form",
-}
-# Words that class names, ids and roles commonly use for the parts of a page.
-WORDS_OF_PART = {
-    CONTENT: "article content entry main post prose story",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toc topnav",
-    "header": "header logo masthead topbar",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads adsense advert advertisement advertising adverts banner promo promotion sponsor sponsored",
-    "form": "login newsletter search signup subscribe",
-    "social": "byline meta share sharing social tags",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses",
-}
-_PART_OF_WORD = {word: part for part, words in WORDS_OF_PART.items() for word in words.split()}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»')")
 _NUMBER = re.compile(r"\d")
 # Elements that only arrange the blocks of the container around them.
 _ARRANGING = frozenset("blockquote dd dl dt figure li ol p pre tbody thead tr ul".split()) | HEADINGS
 # Stands for the box of text that lies directly in its container.
 _BARE_TEXT = Element("text", 0, 0, "", False, False, None)
-_NOWHERE: frozenset[str] = frozenset()
+# Ancestors this many levels up or more count as equally far.
+_FAR = 3
 
 
 def block_features(page: Page) -> list[list[str]]:
     """The names of each block's features. None depends on the language of the text."""
     elements, blocks = page.elements, page.blocks
-    headline = _headline(page)
-    parts = parts_around(page, headline)
-    plain = [parts[block.element] <= {CONTENT} for block in blocks]
+    headline = find_headline(page)
+    settings = settings_of(page, headline)
+    plain = [settings[block.element].is_plain for block in blocks]
     containers = _containers(page)
-    core = _inside(page, _fullest_container(page, containers, plain))
+    core = inside(page, _fullest_container(page, containers, plain))
     after_headline = range(0 if headline is None else headline + 1, len(blocks))
     lead = next((place for place in after_headline if plain[place] and _is_prose(blocks[place])), None)
-    story = _inside(page, None if None in (headline, lead) else _common_ancestor(page, headline, lead))
+    story = inside(page, None if None in (headline, lead) else _common_ancestor(page, headline, lead))
     boxes = [elements[block.element].box for block in blocks]
     boxes = [_BARE_TEXT if box == container else elements[box] for box, container in zip(boxes, containers)]
     lead_tag = lead is not None and boxes[lead].tag
 
     described = []
     for place, block in enumerate(blocks):
-        box, around = boxes[place], parts[block.element]
+        box, (around, signs, distance, _) = boxes[place], settings[block.element]
+        named = settings[box.box].named
         order = None if headline is None else (place > headline) - (place < headline)
         setting = ("content" if around else "unmarked") if plain[place] else "furniture"
         region = f"{core[block.element]:d}{story[block.element]:d}"
@@ -73,12 +45,13 @@ def block_features(page: Page) -> list[list[str]]:
             f"tag={box.tag}",
             f"container={elements[containers[place]].tag}",
             *[f"within={part}" for part in sorted(around)],
+            *[f"sign={sign},distance={min(distance, _FAR)}" for sign in signs],
             f"setting={setting}",
             f"{setting},headline={order}",
             f"{setting},region={region}",
             f"{setting},beside_lead={beside_lead},like_lead={box.tag == lead_tag}",
-            f"region={region},tag={box.tag},named={bool(box.names)}",
-            f"tag={box.tag},named={bool(box.names)},like_lead={box.tag == lead_tag}",
+            f"region={region},tag={box.tag},named={named}",
+            f"tag={box.tag},named={named},like_lead={box.tag == lead_tag}",
             f"region={region},{links}",
             links,
             *_text_features(block.text),
@@ -86,32 +59,6 @@ def block_features(page: Page) -> list[list[str]]:
     return described
 
 
-def parts_around(page: Page, headline: int | None = None) -> list[frozenset[str]]:
-    """Per element, the parts of a page that it and its ancestors say they are.
-
-    A wrapper of the headline and most of the text is no menu, form or sidebar, whatever it is called.
-    """
-    sizes, wrappers = [0] * len(page.elements), set()
-    if headline is not None:
-        for block in page.blocks:
-            sizes[block.element] += len(block.text)
-        for number in range(len(sizes) - 1, 0, -1):
-            sizes[page.elements[number].parent] += sizes[number]
-        wrappers = {number for number in _ancestors(page, headline) if 2 * sizes[number] > sizes[0]}
-    parts = [_NOWHERE]
-    for number, element in enumerate(page.elements[1:], start=1):
-        own = _declared_parts(element.tag, element.names)
-        own = own & {CONTENT} if number in wrappers else own
-        parts.append(parts[element.parent] | own if own else parts[element.parent])
-    return parts
-
-
-@lru_cache(maxsize=1 << 14)
-def _declared_parts(tag: str, names: str) -> frozenset[str]:
-    words = [] if tag in ("html", "body") else _NAME_WORD.findall(names)
-    return frozenset(filter(None, [PART_OF_TAG.get(tag), *(_PART_OF_WORD.get(word.lower()) for word in words)]))
-
-
 def _text_features(text: str) -> list[str]:
     length = min(len(text).bit_length(), 9)
     features = [f"length={length}", f"sentence={text.endswith(_SENTENCE_ENDS)}"]
@@ -124,25 +71,9 @@ def _is_prose(block: Block) -> bool:
     return block.link_share < 0.5 and (len(block.text) >= 80 or block.text.endswith(_SENTENCE_ENDS))
 
 
-def _headline(page: Page) -> int | None:
-    """The block that has most of the page's title, else the last top-level heading. Links and plain text rank last."""
-    ranked = []
-    for place, block in enumerate(page.blocks):
-        tag = page.elements[page.elements[block.element].box].tag
-        shared = len(block.text) if block.text in page.title else 0
-        if tag == "h1" or (shared and tag in HEADINGS) or 2 * shared > len(page.title):
-            ranked.append((block.link_share < 0.5, tag in HEADINGS, shared, -place if shared else place, place))
-    return max(ranked)[-1] if ranked else None
-
-
 def _containers(page: Page) -> list[int]:
     """Per block, the nearest element around it that is more than a paragraph, a list or a wrapper of it alone."""
-    n_blocks = [0] * len(page.elements)
-    for block in page.blocks:
-        n_blocks[block.element] += 1
-    for number in range(len(n_blocks) - 1, 0, -1):
-        n_blocks[page.elements[number].parent] += n_blocks[number]
-    nearest = [0]
+    n_blocks, nearest = totals(page, [1] * len(page.blocks)), [0]
     for number, element in enumerate(page.elements[1:], start=1):
         holds = element.box == number and element.tag not in _ARRANGING and n_blocks[number] > 1
         nearest.append(number if holds else nearest[element.parent])
@@ -159,19 +90,5 @@ def _fullest_container(page: Page, containers: list[int], plain: list[bool]) ->
     return amounts.index(max(amounts))
 
 
-def _ancestors(page: Page, place: int) -> list[int]:
-    path = [page.blocks[place].element]
-    while path[-1]:
-        path.append(page.elements[path[-1]].parent)
-    return path
-
-
-def _common_ancestor(page: Page, first: int, second: int) -> int:
-    return max(set(_ancestors(page, first)).intersection(_ancestors(page, second)))
-
-
-def _inside(page: Page, ancestor: int | None) -> list[bool]:
-    inside = [ancestor == 0]
-    for number, element in enumerate(page.elements[1:], start=1):
-        inside.append(number == ancestor or inside[element.parent])
-    return inside
+def _common_ancestor(page: Page, *places: int) -> int:
+    return max(set.intersection(*(set(ancestors(page, page.blocks[place].element)) for place in places)))

@@ -35,7 +35,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element(NamedTuple):
     """An element with the number of its ``parent`` and of the ``box``, or block-level element, it is or lies in.
 
-    ``names`` are its class, id and role. ``label`` is its own or inherited ``data-label`` attribute.
+    ``names`` are its classes and roles. ``label`` is its own or inherited ``data-label`` attribute.
     """
 
     tag: str
@@ -45,6 +45,7 @@ class Element(NamedTuple):
     unseen: bool
     linked: bool
     label: str | None
+    id: str = ""
 
 
 class Block(NamedTuple):
@@ -92,10 +93,11 @@ class _PageReader(HTMLParser):
         if tag in VOID:
             return
         parent, number = self.elements[self._current], len(self.elements)
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        names = " ".join(filter(None, map(attributes.get, ("class", "role", "itemprop"))))
         linked = parent.linked or (tag == "a" and "href" in attributes)
         box, label = parent.box if tag in INLINE else number, attributes.get("data-label", parent.label)
-        self.elements.append(Element(tag, self._current, box, names, parent.unseen or hidden, linked, label))
+        unseen, own_id = parent.unseen or hidden, attributes.get("id") or ""
+        self.elements.append(Element(tag, self._current, box, names, unseen, linked, label, own_id))
         self._current = number
         self._open[tag] += 1
 

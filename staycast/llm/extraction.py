@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged
 from staycast.llm.batches import Columns, decoded, map_texts
-from staycast.llm.block_features import CONTENT, PART_OF_TAG, block_features, parts_around
+from staycast.llm.block_features import block_features
 from staycast.llm.corpus import bounded_sample, or_empty
 from staycast.llm.crf import ChainModel
 from staycast.llm.dom import Page, parse_page
+from staycast.llm.page_parts import PART_OF_TAG, find_headline, settings_of
 from staycast.sources import files
 
 MAIN = "main"
@@ -66,6 +67,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     The text is empty if the HTML is null, empty or has no main block. Broken markup is read as far as it goes.
     Null ids and URLs stay null, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    A very long page is read whole by one task.
     """
 
     def extract(htmls: Ragged) -> Columns:
@@ -97,9 +99,9 @@ def _labelled(page: Page) -> Page:
     if any(_labels(page)) or [element.tag for element in page.elements].count("article") != 1:
         return page
     elements, in_article = [], [False] * len(page.elements)
-    for number, (element, parts) in enumerate(zip(page.elements, parts_around(page))):
+    for number, (element, setting) in enumerate(zip(page.elements, settings_of(page, find_headline(page)))):
         in_article[number] = element.tag == "article" or in_article[element.parent]
-        belongs = parts <= {CONTENT} or page.elements[element.box].tag == "h1"
+        belongs = setting.is_plain or page.elements[element.box].tag == "h1"
         elements.append(element._replace(label=MAIN if in_article[number] and belongs else None))
     return page._replace(elements=elements)
 
@@ -117,6 +119,7 @@ def _variants(page: Page) -> Iterator[Page]:
             element._replace(
                 tag="div" if no_tags and element.tag in PART_OF_TAG else element.tag,
                 names="x" if no_names and element.names else element.names,
+                id="x" if no_names and element.id else element.id,
             )
             for element in version.elements
         ]

@@ -1,6 +1,8 @@
 """Main-text extraction, on layouts that the model was not trained on. The pages are made up for the tests."""
 
 import random
+import re
+from html import unescape
 from itertools import pairwise, product
 
 import numpy as np
@@ -22,12 +24,40 @@ MARKUP = "<p> </p> <div> </div> <b> </b> <a href=x> </a> <h1> </h2> <li> <br> <s
 OTHER_SHAPES = ["<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>"]
 TAGS = {"menu": "nav", "masthead": "header", "story": "article", "sidebar": "aside", "footer": "footer"}
 
+TITLE = "Sorting a shelf of books"
+OPENING = "Most people sort a shelf by picking up one book at a time and sliding it in where it belongs."
+CLOSING = "That is quick for a dozen books, but a whole library calls for halving the work again and again."
+REMARK = "I tried this with my own books last weekend, and it took far longer than the writer seems to believe it should."
+START, END = f"<h1>{TITLE}</h1><p>{OPENING}</p>", f"<p>{CLOSING}</p>"
+NAMED_REMARKS, BARE_REMARKS = f'<div class="comment"><p>{REMARK}</p></div>' * 6, f"<article><p>{REMARK}</article>" * 6
+# Markup whose names mislead, and the heading, if any, that stands between the article's two paragraphs.
+MISLEADING = [
+    (f'<article>{START}<section id="discussion"><h2>Discussion</h2>{END}</section></article>', "Discussion"),
+    (f'<article>{START}<section id="related-work"><h2>Related work</h2>{END}</section></article>', "Related work"),
+    (f'<article>{START}<section id="discussion"><h2>What it means</h2>{END}</section></article>', "What it means"),
+    (f'<article>{START}<h2 id="binary-search">Binary search</h2>{END}</article>', "Binary search"),
+    (f'<div>{START}<h2 id="binary-search">Binary search</h2>{END}</div>', "Binary search"),
+    (f'<article class="post category-social">{START}{END}</article>{NAMED_REMARKS}', None),
+    (f'<article class="social">{START}{END}</article>{NAMED_REMARKS}', None),
+    (f'<div class="post tag-cookies">{START}{END}</div>{NAMED_REMARKS}', None),
+    (f"<article>{START}{END}</article><section>{BARE_REMARKS}</section>", None),
+    (f"<article>{START}{END}<section>{BARE_REMARKS}</section></article>", None),
+    (f"<div>{START}{END}</div><section>{BARE_REMARKS}</section>", None),
+    (f'<article>{START}{END}<section id="comments"><h2>Comments</h2><p>{REMARK}</p></section></article>', None),
+    (f'<article>{START}{END}</article><section id="discussion"><h2>Discussion</h2><p>{REMARK}</p></section>', None),
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
     return train_extractor(small_table(spark, [], PAGES))
 
 
+@pytest.fixture(scope="module")
+def corpus_model(spark, sample_dir):
+    return train_extractor(read_corpus(spark, sample_dir, "pages"))
+
+
 def random_page(seed, style):
     """A page and its main text. Its parts are told apart by their 'tags', by their 'names' or by 'nothing'."""
     rng = random.Random(seed)
@@ -106,6 +136,13 @@ def test_held_out_layouts_are_extracted_exactly(model, style, least_exact):
     assert np.mean([found == wanted for found, wanted in zip(main_texts(model, htmls), expected)]) >= least_exact
 
 
+@pytest.mark.parametrize(("body", "heading"), MISLEADING, ids=range(len(MISLEADING)))
+def test_misleading_names_neither_lose_text_nor_keep_comments(model, corpus_model, body, heading):
+    html = f'<title>{TITLE}</title><nav><a href="/">Home</a></nav>{body}<footer>All rights reserved.</footer>'
+    expected = "\n".join(filter(None, [TITLE, OPENING, heading, CLOSING]))
+    assert main_texts(model, [html]) == main_texts(corpus_model, [html]) == [expected]
+
+
 def test_labelled_pages_teach_a_house_style(spark):
     def page(seed):
         return f'<h1>{prose(seed, 4)}</h1><p data-label="main">kept {seed}.</p><pre>{prose(seed, 30)}</pre>'
@@ -133,6 +170,7 @@ def test_the_job_gives_the_articles_of_the_sample_pages(spark, sample_dir):
     expected = []
     for page in read_corpus(spark, sample_dir, "pages").collect():
         article = page.html.partition("<article>")[2].partition("</article>")[0]
-        text = "\n".join(block.text for block in parse_page(article).blocks)
+        blocks = [re.sub("<[^>]*>", "", block) for block in re.split(r"</?(?:p|h\d|li|div|br)\b[^>]*>", article)]
+        text = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
         expected.append((page.page_id, page.url, text, len(text)))
     assert tuples(jobs.html_extraction(spark, sample_dir)) == in_order(expected)
