@@ -3,6 +3,8 @@
 The list's canonical URLs go into a blocked Bloom filter (Putze, Sanders and Singler, 2007), where all bits of a
 key lie in one block. The filter has a bounded size and goes to every executor. Only the few keys of a page
 that pass it reach the exact hash join with the list, which removes the false positives.
+
+The filter holds the listed hosts too. A page's domains are tried first, and its path only under those that pass.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import any_of, array_literal, named
@@ -72,23 +74,20 @@ def judge_urls(
     path starts with its own; a null or empty path fits all. The longest fitting rule wins, then a blocking one,
     then the last in byte order. Rules without a host or a verdict fit nothing. Pages that no rule fits, as
     those with a null or broken URL, get a null rule and ``default``. Repeated rows and null ids are judged like
-    any others, and other columns are ignored.
+    any others, a very long URL is judged whole, other columns are ignored, and no rows give no rows.
 
     The filter never has more than ``max_blocks`` blocks; a longer list only lets more keys through to the join.
     The list itself is broadcast up to ``broadcast_bytes``, and joined with salt beyond.
     """
     listed = stored(_canonical_rules(rules))
-    # One row per combination of a host's depth and a path's length, however long the list is.
-    shapes = listed.groupBy("depth", "path_length").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
-    shapes = shapes.collect()
-    wanted_blocks = math.ceil(sum(shape.n for shape in shapes) * bits_per_rule / (64 * len(_WORDS)))
-    bloom = BlockedBloomFilter.of(listed, "rule", max(1, min(wanted_blocks, max_blocks)))
+    n_keys, n_bytes, depths, path_lengths = _summary(listed)
+    n_blocks = max(1, min(math.ceil(n_keys * bits_per_rule / (64 * len(_WORDS))), max_blocks))
+    bloom = BlockedBloomFilter.of(listed.select(F.explode(F.array("domain", "rule")).alias("key")), "key", n_blocks)
 
     urls = pages.select(*PAGE, *named(host_and_path(F.col("url"))))
-    keys = _fitting_rules([{"depth": shape.depth, "length": shape.path_length} for shape in shapes])
-    suspects = bloom.possible_members(urls.select(*PAGE, F.explode(keys).alias("rule")), "rule")
+    suspects = bloom.possible_members(candidate_rules(urls, bloom, depths, path_lengths), "rule")
     verdicts = listed.select("rule", "verdict")
-    if sum(shape.bytes for shape in shapes) <= broadcast_bytes:
+    if n_bytes <= broadcast_bytes:
         hits = suspects.join(F.broadcast(verdicts), "rule")
     else:
         hits = salted_join(suspects, verdicts.hint("shuffle_hash"), "rule", PAGE, "inner")
@@ -100,11 +99,28 @@ def judge_urls(
     )
 
 
+def candidate_rules(
+    urls: DataFrame, domains: BlockedBloomFilter, depths: Sequence[int], path_lengths: Sequence[int]
+) -> DataFrame:
+    """Per page, each ``rule`` that would fit its ``host`` and ``path`` and whose domain may be among ``domains``.
+
+    Only domains of the given numbers of labels and paths of the given lengths are formed.
+    """
+    suffixes = F.transform(
+        array_literal(depths, "int"), lambda depth: F.call_function("substring_index", "host", F.lit("."), -depth)
+    )
+    hosted = urls.select(*PAGE, "path", F.explode(F.array_distinct(suffixes)).alias("domain"))
+    lengths = F.filter(array_literal(path_lengths, "int"), lambda length: length <= F.length("path"))
+    rules = F.transform(lengths, lambda length: F.concat("domain", F.substring("path", 1, length)))
+    return domains.possible_members(hosted, "domain").select(*PAGE, F.explode(rules).alias("rule"))
+
+
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     host, path, verdict = _ascii_lower(or_empty("host")), or_empty("path"), F.col("verdict").cast("string")
     well_formed = verdict.isin(ALLOW, BLOCK) & ~host.contains("/") & ((path == "") | path.startswith("/"))
     complaint = F.format_string("Not a URL rule: %s, host '%s', path '%s'", verdict, host, path)
     return rules.where((host != "") & verdict.isNotNull()).select(
+        host.alias("domain"),
         F.concat(host, path).alias("rule"),
         F.when(well_formed, verdict).otherwise(F.raise_error(complaint)).alias("verdict"),
         F.size(F.split(host, r"\.")).alias("depth"),
@@ -113,17 +129,13 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_rules(shapes: Sequence[dict]) -> Column:
-    """Every rule that would fit a row's host and path, among the shapes of rule that the list has."""
-    possible = F.filter(
-        array_literal(shapes, "struct<depth: int, length: int>"), lambda shape: shape["length"] <= F.length("path")
-    )
+def _summary(listed: DataFrame) -> Row:
+    """The list's number of keys, its bytes, and its distinct host depths and path lengths.
 
-    def rule(shape: Column) -> Column:
-        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["depth"])
-        return F.concat(domain, F.substring("path", 1, shape["length"]))
-
-    return F.array_distinct(F.transform(possible, rule))
+    It takes n * n / 2 bytes of rules to have n distinct lengths, so even a list of a terabyte has few.
+    """
+    n_keys, n_bytes = F.count("*") + F.approx_count_distinct("domain"), F.coalesce(F.sum("bytes"), F.lit(0))
+    return listed.agg(n_keys, n_bytes, F.collect_set("depth"), F.collect_set("path_length")).first()
 
 
 def _ascii_lower(text: Column) -> Column:

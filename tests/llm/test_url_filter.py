@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from staycast.llm import jobs, jobs_sql
-from staycast.llm.url_filter import BlockedBloomFilter, judge_urls
+from staycast.llm.url_filter import BlockedBloomFilter, candidate_rules, judge_urls
 from staycast.sources.tables import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import in_order, tuples
@@ -73,6 +73,14 @@ def test_the_filter_loses_no_key_and_admits_few_others(spark):
     assert listed == 10_000 and 0 < others < 150
 
 
+def test_paths_are_tried_only_under_listed_domains(spark):
+    listed = BlockedBloomFilter.of(small_table(spark, [("b.example",)], "key string"), "key", 4)
+    rows = [(number, "", host, "/" + "x" * 79) for number, host in enumerate(["a.b.example", "a.c.example"])]
+    urls = small_table(spark, rows, "page_id bigint, url string, host string, path string")
+    tried = candidate_rules(urls, listed, [1, 2, 3, 4], list(range(1, 200)))
+    assert tuples(tried, "page_id", "rule") == in_order((0, "b.example/" + "x" * n) for n in range(80))
+
+
 def test_empty_tables(spark):
     assert_judged_by(spark, ODD_URLS, [])
     no_pages = small_table(spark, [], "page_id bigint, url string")
