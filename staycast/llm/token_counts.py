@@ -2,7 +2,8 @@
 
 Each distinct pre-token of the corpus is tokenized once. A document's count is then the sum, over its pre-token
 frequencies, of frequency times pieces. The common pre-tokens, which would be hot keys, are joined inside the
-tasks from a broadcast table of bounded size. The rare ones are joined by a shuffle.
+tasks from a broadcast table of bounded size. The others are joined by a shuffle, with salt for those that are
+too long to be broadcast however common they are, such as a rule of dashes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from staycast.llm.arrays import Ragged
 from staycast.llm.batches import Columns, map_batches, map_texts
 from staycast.llm.corpus import identified
 from staycast.llm.tokenizing import ENCODING_BYTES, SHORT_BYTES, SharedTokenizer
+from staycast.operators.joins import salted_join
 from staycast.sources.outputs import stored
 
 
@@ -45,7 +47,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1 << 19
 
     A special token's string is one token with a JSON file, and plain text with a SentencePiece model. Null and
     empty texts count 0. Rows with repeated or null ids are counted each by itself, other columns are ignored, and
-    no rows give no rows. At most ``max_common`` short pre-tokens are broadcast, which affects only the cost.
+    no rows give no rows. A very long text is counted whole by one task. At most ``max_common`` short pre-tokens
+    are broadcast, which affects only the cost.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)
@@ -69,16 +72,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1 << 19
     columns = "n_bytes bigint, common_tokens bigint, pre_token array<binary>, frequency array<bigint>"
     partly_counted = map_texts(identified(docs).select("doc_id", "text"), join_common, columns, ENCODING_BYTES)
     rows = stored(partly_counted.withColumn("row_id", F.monotonically_increasing_id()))
-    rare_tokens = (
-        rows.select("row_id", F.inline(F.arrays_zip("pre_token", "frequency")))
-        .join(vocabulary, "pre_token")
-        .groupBy("row_id")
-        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
-    )
+    left_over = with_piece_counts(rows.select("row_id", F.inline(F.arrays_zip("pre_token", "frequency"))), vocabulary)
+    rare_tokens = left_over.groupBy("row_id").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
     n_tokens = F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))
     return rows.join(rare_tokens, "row_id", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
+def with_piece_counts(held: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the ``pieces`` of each ``pre_token``. The rows of a long one are spread over tasks by their ``row_id``."""
+    is_short, pieces = F.length("pre_token") <= SHORT_BYTES, vocabulary.select("pre_token", "pieces")
+    long = salted_join(held.where(~is_short), pieces.where(~is_short), "pre_token", ["row_id"], "inner")
+    return held.where(is_short).join(pieces.where(is_short), "pre_token").unionByName(long)
+
+
 def _most_common(vocabulary: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` of the most frequent short pre-tokens, chosen from a histogram of 64 bins without a sort."""
     short = vocabulary.where(F.length("pre_token") <= SHORT_BYTES)

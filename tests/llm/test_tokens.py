@@ -20,7 +20,7 @@ from staycast.llm.arrays import Ragged
 from staycast.llm.elias_fano import EliasFano
 from staycast.llm.hilbert import hilbert_keys
 from staycast.llm.packing import assemble_sequences, pack_documents
-from staycast.llm.token_counts import count_tokens
+from staycast.llm.token_counts import count_tokens, with_piece_counts
 from staycast.llm.token_files import read_token_files, write_token_files
 from staycast.llm.token_shards import Shard
 from staycast.llm.tokenizing import JsonEncoder, KnownIds, PieceEncoder, tokenizer_file
@@ -92,6 +92,14 @@ def test_counts_are_those_of_the_library(awkward, max_common):
     assert tuples(count_tokens(awkward, BYTES, max_common)) == in_order(expected)
 
 
+def test_a_long_pre_token_in_every_document_is_spread_over_tasks(spark):
+    held = spark.range(5_000).selectExpr("id AS row_id", "binary(repeat('-', if(id = 0, 1, 80))) AS pre_token")
+    vocabulary = spark.range(1, 81).selectExpr("binary(repeat('-', int(id))) AS pre_token", "id AS pieces")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = with_piece_counts(held, vocabulary).selectExpr("pieces", "spark_partition_id() AS task").toPandas()
+    assert sorted(joined.pieces) == [1] + [80] * 4_999 and joined.task.value_counts(normalize=True).max() < 0.25
+
+
 def test_a_sentencepiece_model_counts_as_its_library_does(awkward):
     expected = [(doc_id, len(library_ids(PIECES, text))) for doc_id, text in awkward_rows()]
     assert tuples(count_tokens(awkward, PIECES, max_common=300), "doc_id", "n_tokens") == in_order(expected)
