@@ -103,7 +103,8 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     """Per row: ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` within its group of identical texts.
 
     The largest id of a group is kept, and a null id only where the group has no other. Null and empty texts
-    form one group. Repeats of a row each count in the size and share one verdict. No rows give no rows.
+    form one group. Repeats of a row each count in the size and share one verdict. Very long texts are compared
+    whole, other columns are ignored, and no rows give no rows.
     """
     recipes = stored(chunk_recipes(docs, chunking))
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("n_rows"))

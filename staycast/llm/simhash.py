@@ -149,7 +149,8 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
     A group is all that chains of near fingerprints connect. It is named after its smallest id, whose document
     is kept; null ids rank last, and texts that share an id rank by their hash. Null and empty texts have
-    fingerprint 0 and link like any other. Repeats of a row share one verdict, and no rows give no rows.
+    fingerprint 0 and link like any other. Repeats of a row share one verdict, every shingle of a very long text
+    counts, other columns are ignored, and no rows give no rows.
     """
     signed = stored(fingerprints(docs, settings))
     components = connected_components(links_between(stored(signed.select("fingerprint").distinct()), settings))

@@ -35,7 +35,8 @@ def write_token_files(
 
     A null or empty text is just the end id. Null ids come first, rows of equal id are ordered by a hash of
     their texts, and repeated rows are all written. No rows give an empty manifest. A shard is closed once it
-    has ``shard_tokens``; no document is split. The executors must be able to open ``folder`` with PyArrow.
+    has ``shard_tokens``; no document is split, however long. Other columns are ignored. The executors must be
+    able to open ``folder`` with PyArrow.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)
