@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,12 @@ from staycast.operators.rollup import (
     ACTIVITY,
     KEY,
     ROLLUPS,
+    SIDE,
     STATISTICS,
     Rollup,
     as_features,
-    count_distinct_ids,
     indicator_statistics,
+    party_events,
 )
 from staycast.operators.vocabulary import Vocabulary
 from staycast.sources.schemas import TEST_SPLITS, TRAIN
@@ -37,19 +39,31 @@ ACTIVITY_MEASURES = tuple(
     for measure in ("playtime", "party_exp", "kills", "game_money_change")
     for statistic in STATISTICS
 )
+# The key in the order in which it sorts fastest: Spark settles most comparisons by the first column alone.
+_SORT_KEY = ["acc_id", "week", "split"]
 
 Wanted = Callable[[str], bool]
 
 
 class Indicator(NamedTuple):
-    """A category of the roll-up numbered ``side``, and the position of each of its statistics, if wanted."""
+    """A category of a column, and the position of each of its statistics, if wanted."""
 
-    side: int
     column: str
     category: str
     positions: list[int | None]
 
 
+class Side(NamedTuple):
+    """What the panel takes from one roll-up: ``aggregates`` from position ``start`` on, categories and id counts."""
+
+    rollup: Rollup
+    start: int
+    aggregates: list[Column]
+    n_rows: Column
+    indicators: list[Indicator]
+    ids: dict[str, str]
+
+
 def train_weeks(activity: DataFrame) -> DataFrame:
     """The account and week of each panel row of the training split."""
     training = activity.where(in_window() & (F.col("split") == TRAIN))
@@ -67,32 +81,26 @@ def build_panel(
     """Join the weekly roll-ups of ``logs`` onto the weeks with activity. Anything absent or not finite is 0.
 
     The roll-ups come out partitioned by the panel's key, so merging them takes no further shuffle. Only the logs
-    and columns behind the ``wanted`` features are read, and a category costs only the rows that have it.
+    and columns behind the ``wanted`` features are read, and a category costs only the rows that have it. A log is
+    scanned once each for its measures, ids and categories, however many sides it has. Counting the last two together
+    would save a scan of the key, but put every id through the sort that collects the categories.
     """
-    events = {rollup: rollup.events(logs[rollup.log].where(in_window())) for rollup in ROLLUPS if rollup.log in logs}
-    names, blocks, parts, indicators, sizes = [], [], [], [], []
-    for side, (rollup, rows) in enumerate(events.items()):
-        aggregates = {rollup.panel_name(name): aggregate for name, aggregate in rollup.aggregates(rows).items()}
-        aggregates, start = {name: aggregate for name, aggregate in aggregates.items() if wanted(name)}, len(names)
-        names += aggregates
-        indicators += _place_indicators(side, rollup, vocabulary.get(rollup.log, {}), wanted, names)
-        is_needed = rollup == ACTIVITY or len(names) > start
-        sizes.append(F.col(f"n_rows{side}") if is_needed else F.lit(None))
-        if is_needed:
-            statistics = as_features(list(aggregates.values())).alias(f"statistics{side}")
-            blocks.append(rows.groupBy(KEY).agg(statistics, F.count("*").alias(f"n_rows{side}")))
-            parts.append(numbered(F.col(f"statistics{side}"), start))
-
-    sources = [(rows, _wanted_ids(rollup, wanted)) for rollup, rows in events.items()]
-    if counted := [name for _, ids in sources for name in ids]:
-        blocks.append(count_distinct_ids(sources).select(*KEY, as_features(counted).alias("distinct_ids")))
+    windowed = {name: log.where(in_window()) for name, log in logs.items()}
+    sides, names = _lay_out(windowed, vocabulary, wanted)
+    by_log = {log: list(of_log) for log, of_log in groupby(sides, lambda side: side.rollup.log)}
+    blocks = [_statistics(windowed[log], of_log) for log, of_log in by_log.items()]
+    parts = [numbered(F.col(f"{side.rollup.name}_statistics"), side.start) for side in sides]
+
+    if counted := [name for side in sides for name in side.ids]:
+        blocks.append(_id_counts(windowed, sides))
         parts.append(numbered(F.col("distinct_ids"), len(names)))
         names += counted
-    if indicators:
-        blocks.append(_category_hits(list(events.values()), indicators))
-        parts.append(F.flatten(F.transform("hits", lambda hit: _indicator_cells(hit, F.array(*sizes)))))
+    if any(side.indicators for side in sides):
+        blocks.append(_category_hits(windowed, sides))
+        sizes = F.array(*[f"{side.rollup.name}_rows" for side in sides])
+        parts.append(F.flatten(F.transform("hits", lambda hit: _indicator_cells(hit, sizes))))
 
-    rows = reduce(lambda left, right: left.join(right.hint("merge"), KEY, "left"), blocks)
+    rows = reduce(lambda left, right: left.join(right.hint("merge"), _SORT_KEY, "left"), blocks)
     cells = F.flatten(F.array_compact(F.array(*parts)))
     kept = F.filter(cells, lambda it: it["key"].isNotNull() & (it["value"] != 0) & is_finite(it["value"]))
     return SparseMatrix(rows.select(*KEY, F.map_from_entries(kept).alias("features")), tuple(names))
@@ -139,13 +147,26 @@ def _entry_flags(entry_week: Column) -> dict[str, Column]:
     return {flag: (entry_week == week).cast("int") for flag, week in zip(ENTRY_FLAGS, WEEKS)}
 
 
-def _wanted_ids(rollup: Rollup, wanted: Wanted) -> dict[str, str]:
-    ids = {rollup.panel_name(name): column for name, column in rollup.distinct_features().items()}
-    return {name: column for name, column in ids.items() if wanted(name)}
+def _lay_out(logs: Mapping[str, DataFrame], vocabulary: Vocabulary, wanted: Wanted) -> tuple[list[Side], list[str]]:
+    """The activity and the other roll-ups with a wanted feature, and the names of all but their id counts."""
+    sides, names = [], []
+    for rollup in (rollup for rollup in ROLLUPS if rollup.log in logs):
+        start, own = len(names), f"{SIDE} = {sum(side.rollup.log == rollup.log for side in sides)}"
+        aggregates = _wanted_of(rollup, rollup.aggregates(rollup.events(logs[rollup.log]), own), wanted)
+        names += aggregates
+        indicators = _place_indicators(rollup, vocabulary.get(rollup.log, {}), wanted, names)
+        ids = _wanted_of(rollup, rollup.distinct_features(), wanted)
+        if rollup == ACTIVITY or aggregates or indicators or ids:
+            sides.append(Side(rollup, start, list(aggregates.values()), F.count_if(F.expr(own)), indicators, ids))
+    return sides, names
+
+
+def _wanted_of(rollup: Rollup, features: Mapping, wanted: Wanted) -> dict:
+    return {rollup.panel_name(name): it for name, it in features.items() if wanted(rollup.panel_name(name))}
 
 
 def _place_indicators(
-    side: int, rollup: Rollup, categories: Mapping[str, Sequence[str]], wanted: Wanted, names: list[str]
+    rollup: Rollup, categories: Mapping[str, Sequence[str]], wanted: Wanted, names: list[str]
 ) -> list[Indicator]:
     """Append the wanted statistics of each category to ``names``, and return where they went."""
     placed = []
@@ -155,32 +176,54 @@ def _place_indicators(
             positions = {name: position for position, name in enumerate(filter(wanted, four), len(names))}
             names += positions
             if positions:
-                placed.append(Indicator(side, column, value, [positions.get(name) for name in four]))
+                placed.append(Indicator(column, value, [positions.get(name) for name in four]))
     return placed
 
 
-def _category_hits(events: Sequence[DataFrame], indicators: Sequence[Indicator]) -> DataFrame:
+def _statistics(log: DataFrame, sides: Sequence[Side]) -> DataFrame:
+    """Per account-week, the aggregates and the number of rows of each side of one log."""
+    columns = {f"{side.rollup.name}_statistics": as_features(side.aggregates) for side in sides}
+    columns |= {f"{side.rollup.name}_rows": side.n_rows for side in sides}
+    return party_events(log, [side.rollup for side in sides]).groupBy(_SORT_KEY).agg(*named(columns))
+
+
+def _id_counts(logs: Mapping[str, DataFrame], sides: Sequence[Side]) -> DataFrame:
+    """Per account-week, its ``distinct_ids``. They are deduplicated by key and id, which spreads a hot account."""
+    columns = [(side.rollup, column) for side in sides for column in side.ids.values()]
+    counts = [F.expr(f"count_if(column_no = {number})") for number in range(len(columns))]
+    return _stacked(logs, columns, "id").distinct().groupBy(_SORT_KEY).agg(as_features(counts).alias("distinct_ids"))
+
+
+def _category_hits(logs: Mapping[str, DataFrame], sides: Sequence[Side]) -> DataFrame:
     """Per account-week, the ``hits``: the categories that it has, each with its number of rows ``n``.
 
     All logs share one count, whatever the size of the vocabulary.
     """
-    columns = list(dict.fromkeys((indicator.side, indicator.column) for indicator in indicators))
-
-    def stacked(side: int) -> DataFrame:
-        cells = [f"{number}, {quoted(column)}" for number, (of_side, column) in enumerate(columns) if of_side == side]
-        return events[side].selectExpr(*KEY, f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, category)")
-
-    codes = [(columns.index((it.side, it.column)), it.category, code) for code, it in enumerate(indicators)]
+    indicators = [(side.rollup, indicator) for side in sides for indicator in side.indicators]
+    columns = list(dict.fromkeys((rollup, indicator.column) for rollup, indicator in indicators))
+    cells = _stacked(logs, columns, "category")
+    codes = [(columns.index((rollup, it.column)), it.category, code) for code, (rollup, it) in enumerate(indicators)]
     # The vocabulary was collected behind a check of its size.
-    known = F.broadcast(small_table(events[0].sparkSession, codes, "column_no int, category string, code int"))
-    coded = union_by_name(map(stacked, sorted({side for side, _ in columns}))).join(known, ["column_no", "category"])
-    described = [{"side": indicator.side, "positions": indicator.positions} for indicator in indicators]
+    known = F.broadcast(small_table(cells.sparkSession, codes, "column_no int, category string, code int"))
+    counted = cells.join(known, ["column_no", "category"]).groupBy(*_SORT_KEY, "code").agg(F.count("*").alias("n"))
+    described = [{"side": n, "positions": it.positions} for n, side in enumerate(sides) for it in side.indicators]
     layouts = array_literal(described, "struct<side: int, positions: array<int>>")
     hits = F.transform(
         F.collect_list(F.struct("code", "n")),
         lambda hit: F.struct(layouts[hit["code"]].alias("of"), hit["n"].alias("n")),
     )
-    return coded.groupBy(*KEY, "code").agg(F.count("*").alias("n")).groupBy(KEY).agg(hits.alias("hits"))
+    return counted.groupBy(_SORT_KEY).agg(hits.alias("hits"))
+
+
+def _stacked(logs: Mapping[str, DataFrame], columns: Sequence[tuple[Rollup, str]], value: str) -> DataFrame:
+    """A row with the account-week, ``column_no`` and ``value`` of each filled cell of some roll-ups' ``columns``."""
+    parts = []
+    for log, of_log in groupby(enumerate(columns), lambda entry: entry[1][0].log):
+        own = [(rollup, f"{rollup.account}, {number}, {quoted(column)}") for number, (rollup, column) in of_log]
+        rollups, cells = zip(*own)
+        stack = F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias("acc_id", "column_no", value)
+        parts.append(rollups[0].clean(logs[log]).withColumn("week", week_of()).select(stack, "week", "split"))
+    return union_by_name(parts).where(F.isnotnull("acc_id") & F.isnotnull(value))
 
 
 def _indicator_cells(hit: Column, sizes: Column) -> Column:

@@ -21,6 +21,8 @@ from staycast.operators.matrix import FeatureMatrix
 
 KEY = ["split", "acc_id", "week"]
 BOOKKEEPING = (*KEY, "day", "arrival_day", "line_id")
+# The column that says for which side of a log, such as seller or buyer, a row stands.
+SIDE = "side_no"
 
 # The statistics of a measure, as SQL over its values.
 STATISTICS = {"sum": "coalesce(sum({}), 0)", "mean": "avg({})", "min": "min({})", "max": "max({})"}
@@ -65,12 +67,12 @@ class Rollup:
         numeric = [field.name for field in events.schema if isinstance(field.dataType, NumericType)]
         return [name for name in numeric if name not in (*BOOKKEEPING, *self.ids)]
 
-    def aggregates(self, events: DataFrame) -> dict[str, Column]:
-        """The features that a single aggregation by account-week gives, by name."""
-        counts = {"daynunique": F.bit_count(F.bit_or(day_bit())).cast("bigint")}
+    def aggregates(self, events: DataFrame, where: str = "true") -> dict[str, Column]:
+        """The features that a single aggregation by account-week gives of the rows that meet ``where``, by name."""
+        counts = {"daynunique": F.bit_count(F.bit_or(F.when(F.expr(where), day_bit()))).cast("bigint")}
         if self.counts_rows:
-            counts["char_idsize"] = F.count("*")
-        return {**counts, **measure_statistics(self.measures(events))}
+            counts["char_idsize"] = F.count_if(F.expr(where))
+        return {**counts, **measure_statistics(self.measures(events), where)}
 
     def distinct_features(self) -> dict[str, str]:
         """The id column behind each distinct count, by feature name."""
@@ -119,6 +121,14 @@ def category_columns(log: DataFrame) -> list[str]:
     return [name for name, sql_type in log.dtypes if sql_type == "string" and name not in BOOKKEEPING]
 
 
+def party_events(log: DataFrame, sides: Sequence[Rollup]) -> DataFrame:
+    """The events of some sides of one log, from a single scan. ``SIDE`` is each row's place in ``sides``."""
+    if len(sides) == 1:
+        return sides[0].events(log).withColumn(SIDE, F.lit(0))
+    accounts = F.posexplode(F.array(*[side.account for side in sides])).alias(SIDE, "acc_id")
+    return sides[0].clean(log).withColumn("week", week_of()).select("*", accounts).where("acc_id IS NOT NULL")
+
+
 def measure_statistics(measures: Sequence[str], where: str = "true") -> dict[str, Column]:
     """Aggregates for the sum, mean, minimum and maximum of each measure in some rows, skipping null and NaN."""
     return {
@@ -186,18 +196,13 @@ def trade_sides(trades: DataFrame) -> DataFrame:
     in. So both sides share their scans and aggregations, and need no join with each other.
     """
     sides = [replace(rollup, prefix="") for rollup in (TRADE_SOURCE, TRADE_TARGET)]
-    measures = sides[0].measures(sides[0].events(trades))
-    parties = trades.select("*", F.posexplode(F.array(*[side.account for side in sides])).alias("side", "acc_id"))
-    parties = parties.where("acc_id IS NOT NULL").withColumn("week", week_of())
-
-    aggregates, ids, columns = {}, {}, []
+    parties, aggregates, ids, columns = party_events(trades, sides), {}, {}, []
     for number, side in enumerate(sides):
-        own, days = F.col("side") == number, side.panel_name("daynunique")
-        statistics = measure_statistics(measures, f"side = {number}")
-        statistics = {side.panel_name(name): aggregate for name, aggregate in statistics.items()}
-        own_ids = {side.panel_name(name): F.when(own, F.col(it)) for name, it in side.distinct_features().items()}
-        aggregates |= {days: F.bit_count(F.bit_or(F.when(own, day_bit()))).cast("bigint"), **statistics}
-        ids |= own_ids
+        own = f"{SIDE} = {number}"
+        features = {side.panel_name(name): it for name, it in side.aggregates(side.events(trades), own).items()}
+        counted = side.distinct_features().items()
+        own_ids = {side.panel_name(name): F.when(F.expr(own), F.col(column)) for name, column in counted}
+        aggregates, ids, (days, *statistics) = aggregates | features, ids | own_ids, features
         traded = F.isnotnull(days)
         columns += [F.when(traded, F.col(quoted(name))).alias(name) for name in (days, *own_ids, *statistics)]
     counts = count_distinct_ids([(parties.select(*KEY, *named(ids)), {name: name for name in ids})])

@@ -2,6 +2,7 @@
 
 import operator
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -85,11 +86,17 @@ def test_only_the_touched_accounts_reach_the_version_window(spark, tmp_path, pla
 
 def test_the_panel_is_joined_without_a_shuffle_of_its_own(spark, tiny_dir, plan_of):
     plan = plan_of(features.shared_panel(read_logs(spark, tiny_dir)).rows)
-    six_rollups, distinct_counts, category_counts = 6, 2, 2
-    assert plan.count("Exchange hashpartitioning") == six_rollups + distinct_counts + category_counts
+    five_logs, distinct_counts, category_counts = 5, 2, 2
+    assert plan.count("Exchange hashpartitioning") == five_logs + distinct_counts + category_counts
     assert "fishing" not in plan and "arrival_day" not in plan and "Expand" not in plan
 
 
+def test_the_panel_scans_each_log_once_per_kind_of_feature(spark, tiny_dir, plan_of):
+    plan = plan_of(features.shared_panel(read_logs(spark, tiny_dir)).rows)
+    scans = Counter(re.findall(r"FileScan .*/(\w+)_log", plan))
+    assert scans == {"activity": 3, "payment": 1, "trade": 3, "combat": 3, "pledge": 3}
+
+
 def test_entry_flags_and_components_share_one_shuffle_by_account(spark, tiny_dir, plan_of):
     plan = plan_of(features.feature_histories(read_logs(spark, tiny_dir)).rows)
     assert len(re.findall(r"Exchange hashpartitioning\(acc_id#\w+, \d+\)", plan)) == 1
