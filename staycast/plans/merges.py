@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import union_by_name
@@ -20,10 +20,10 @@ from staycast.operators.lines import classify_lines, lines_of, rejected_lines, t
 from staycast.operators.rollup import KEY
 from staycast.session import cached, scratch_folder
 from staycast.sources import files
+from staycast.sources.arrivals import Arrivals, arrival_digests, digest, row_hash
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.outputs import Output, Version
-from staycast.sources.schemas import ARRIVAL, TABLES, conform
-from staycast.sources.tables import read_log, read_log_lines, read_logs
+from staycast.sources.tables import read_log, read_log_lines
 
 # The last arrival day of each load but the final one, which takes the rest.
 LOAD_ENDS = (21, 28)
@@ -49,7 +49,7 @@ def merge_load(
 
     ``arrivals`` is the digest of their content per arrival day, if the caller has it already.
     """
-    arrivals = sorted((_arrival_digests(logs) if arrivals is None else arrivals).items())
+    arrivals = sorted((arrival_digests(logs) if arrivals is None else arrivals).items())
 
     def write(folder: str) -> None:
         increments.load_totals(logs).write.parquet(f"{folder}/rows")
@@ -65,24 +65,24 @@ def late_rows_panel_upsert(
     """Build the compact panel load by load, in order of arrival, and return it as stored after the last.
 
     Late rows update weeks that were already written, and move the entry week of all their account's rows.
-    A rerun merges the arrival days that are new since, and stops if the rows of a merged day have changed.
+    A rerun merges the arrival days that are new since, and stops if the rows of a merged day have changed. It
+    reads only the files that were added or rewritten, and those that hold a day still to be merged.
     """
     output_dir, merged = output_dir or scratch_folder(spark), {}
-    logs = {name: conform(log, ARRIVAL, f"{name}_log") for name, log in read_logs(spark, input_dir).items()}
     for staged in Output.under(spark, output_dir, "loads").versions():
         covered = files.read_json(spark, f"{staged.path}/load.json")
         _apply_load(spark, staged, covered["load"], output_dir)
         merged.update(covered["arrivals"])
 
-    arrivals = _arrival_digests(logs)
-    if changed := sorted(day for day in arrivals.keys() & merged.keys() if arrivals[day] != merged[day]):
+    arrivals = Arrivals.of_folder(spark, input_dir, Output.under(spark, output_dir, "file_digests"))
+    digests = arrivals.digests
+    if changed := sorted(day for day in digests.keys() & merged.keys() if digests[day] != merged[day]):
         raise ChangedInputError(f"Arrival days {changed} differ from what {output_dir} holds; use a new output folder.")
-    for load, days in groupby(sorted(arrivals.keys() - merged.keys()), lambda day: bisect_left(load_ends, day) + 1):
-        new = {day: arrivals[day] for day in days}
-        rows = {name: log.where(F.col("arrival_day").isin(*new)) for name, log in logs.items()}
-        merge_load(spark, rows, load, output_dir, new)
-    if not arrivals and not merged:
-        merge_load(spark, logs, 1, output_dir, arrivals)
+    for load, days in groupby(sorted(digests.keys() - merged.keys()), lambda day: bisect_left(load_ends, day) + 1):
+        new = {day: digests[day] for day in days}
+        merge_load(spark, arrivals.rows_of(new), load, output_dir, new)
+    if not digests and not merged:
+        merge_load(spark, arrivals.rows_of([]), 1, output_dir, digests)
     return increments.visible_panel(panel_table(spark, output_dir).read())
 
 
@@ -108,7 +108,7 @@ def csv_delivery_payment_merge(spark: SparkSession, input_dir: str, output_dir:
     If the log has changed since the last run, the table starts from it again and takes up every delivery so far.
     """
     output_dir, payments = output_dir or scratch_folder(spark), read_log(spark, input_dir, "payment")
-    content = files.fingerprint(*payments.agg(*_digest(_row_hash("payment"))).first())
+    content = files.fingerprint(*payments.agg(*digest(row_hash("payment"))).first())
     base = Output.under(spark, output_dir, "payment_base")
     base.ensure(content, lambda folder: increments.payment_totals(payments).write.parquet(f"{folder}/rows"))
     return merge_payment_lines(spark, read_log_lines(spark, input_dir), output_dir)
@@ -133,7 +133,7 @@ def _apply_load(spark: SparkSession, staged: Version, load: int, output_dir: str
 
 def _stage_delivery(spark: SparkSession, lines: DataFrame, output_dir: str) -> Version:
     with cached(classify_lines(lines_of(lines, "payment"))) as classified:
-        delivery = files.fingerprint(*classified.agg(*_digest(F.xxhash64("file_name", "line_text"))).first())
+        delivery = files.fingerprint(*classified.agg(*digest(F.xxhash64("file_name", "line_text"))).first())
         rejected, totals = rejected_lines(classified), increments.payment_totals(typed_rows(classified, "payment"))
         quarantine = Output.under(spark, output_dir, "payment_quarantine")
         deliveries = Output.under(spark, output_dir, "payment_deliveries")
@@ -151,18 +151,3 @@ def _apply_deliveries(spark: SparkSession, output_dir: str) -> None:
         if not table.has_applied(change := f"{epoch}.{delivery.tag}"):
             totals = spark.read.parquet(f"{delivery.path}/rows")
             table.upsert(increments.payment_changes(table.read(among=totals.select(KEY)), totals, delivery.tag), change)
-
-
-def _arrival_digests(logs: Mapping[str, DataFrame]) -> dict[int, str]:
-    """For each arrival day, a name for its rows that does not depend on their order or their files."""
-    hashes = union_by_name(log.select("arrival_day", _row_hash(name).alias("hash")) for name, log in logs.items())
-    per_day = hashes.groupBy("arrival_day").agg(*_digest(F.col("hash")))
-    return {day: files.fingerprint(*content) for day, *content in per_day.collect()}
-
-
-def _row_hash(log: str) -> Column:
-    return F.xxhash64(F.lit(log), *TABLES[f"{log}_log"])
-
-
-def _digest(row_hash: Column) -> list[Column]:
-    return [F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))]

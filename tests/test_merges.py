@@ -1,5 +1,7 @@
 """Merging deliveries into stored tables: late rows, repeats and stops."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,6 +48,24 @@ def test_a_rerun_on_grown_logs_equals_a_fresh_run_and_another_writes_nothing(spa
     assert set(output.rglob("*")) == written
 
 
+def test_a_rerun_opens_only_the_files_of_the_new_delivery(spark, tiny_dir, tmp_path):
+    def deliver(name, *condition):
+        for log in LOG_NAMES:
+            folder = tmp_path / "in" / f"{log}_log.parquet"
+            folder.mkdir(parents=True, exist_ok=True)
+            rows = pq.read_table(f"{tiny_dir}/{log}_log.parquet", filters=[("arrival_day", *condition)])
+            pq.write_table(rows, folder / f"{name} part.parquet")
+        return merges.late_rows_panel_upsert(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    deliver("old", "<=", 21)
+    # Corrupted on purpose, at the same size and time, so that reading one again would fail.
+    for path in (tmp_path / "in").glob("*/old*"):
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert_matches_sql(deliver("new", ">", 21), merges_sql.MERGED_PANEL, tiny_dir)
+
+
 def test_further_rows_for_a_merged_arrival_day_are_an_error(spark, tiny_dir, tmp_path):
     partial = copy_with(tiny_dir, tmp_path / "partial", ("arrival_day", "=", 3), ("split", "=", "train"))
     merges.late_rows_panel_upsert(spark, partial, str(tmp_path / "out"))
