@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ class Fitting:
 
     The penalties are those of the whole sample, so their weight falls as it grows: ``sparsity`` on the sum of
     the absolute weights, ``shrinkage`` on the squared factors, and ``factor_sparsity`` on the absolute factors
-    of unproven features.
+    of unproven features. A task takes those steps on a shard of about ``shard_values`` feature numbers, and the
+    shards' models are averaged ``rounds`` times on the way.
     """
 
     rank: int = 4
@@ -26,6 +28,8 @@ class Fitting:
     shrinkage: float = 1.0
     seed: int = 42
     factor_sparsity: float = 3.0
+    shard_values: int = 1 << 24
+    rounds: int = 5
 
 
 @dataclass(frozen=True)
@@ -36,39 +40,6 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, rows: Ragged, labels: np.ndarray, doubts: np.ndarray, fitting: Fitting, n_unproven: int = 0
-    ) -> FactorizationMachine:
-        """Learn from rows of distinct feature numbers. Without features, it gives the share of positive labels.
-
-        ``doubts`` has a factor per feature for the penalty on its weight (Zou, "The adaptive lasso and its oracle
-        properties", 2006). One above 1 raises the penalty on its factors too, but for the last ``n_unproven``
-        features, which may matter in pairs only. Most of those are noise that would add up in a long row, so
-        they are held at exactly 0 unless the loss pulls harder than their penalty.
-        """
-        random, n_positive, n_features = np.random.default_rng(fitting.seed), labels.sum(), len(doubts)
-        prior = np.log([(n_positive + 0.1) / (len(labels) - n_positive + 0.9)])
-        model = cls(prior, np.zeros(n_features), random.normal(0, 0.01, (n_features, fitting.rank)))
-        optimizer = Adam([model.bias, model.weights, model.factors])
-        proven, unproven = slice(n_features - n_unproven), slice(n_features - n_unproven, None)
-        factor_doubts = np.maximum(doubts, 1)[:, None]
-        factor_doubts[unproven] = 1
-        for step in range(fitting.steps if n_features else 0):
-            batch, progress = random.integers(len(rows), size=fitting.batch_rows), step / fitting.steps
-            bias, weights, factors = model._gradients(rows.take(batch), labels[batch])
-            penalties = fitting.sparsity / len(rows) * doubts
-            weights[proven] += penalties[proven] * np.sign(model.weights[proven])
-            factors += fitting.shrinkage / len(rows) * factor_doubts * model.factors
-            rate = fitting.learning_rate * (1 - progress)
-            # Every pair of features in a row adds to its score, so the factors must move more gently.
-            _, weight_rates, factor_rates = optimizer.step([bias, weights, factors], [rate, rate, rate / 10])
-            _shrink(model.weights[unproven], weight_rates[unproven] * penalties[unproven])
-            # A factor pulls only as hard as its partners are large, so this penalty sets in gradually.
-            factor_penalty = fitting.factor_sparsity / len(rows) * min(1, 5 * progress)
-            _shrink(model.factors[unproven], factor_rates[unproven] * factor_penalty)
-        return model
-
     def probabilities(self, rows: Ragged) -> np.ndarray:
         """The probability of a positive label for each row of distinct feature numbers."""
         return self._forward(rows)[0]
@@ -80,7 +51,8 @@ class FactorizationMachine:
         odds = self.bias + rows.sums(own[rows.values]) + 0.5 * (summed**2).sum(axis=1)
         return 0.5 + 0.5 * np.tanh(odds / 2), summed
 
-    def _gradients(self, rows: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def gradients(self, rows: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradient of the rows' mean log loss by the bias, the weights and the factors."""
         in_use = np.abs(self.weights) + np.einsum("ij,ij->i", self.factors, self.factors) > 0
         features = rows.values.astype(np.intp)
         probabilities, summed = self._forward(rows.where(in_use[features]))
@@ -91,12 +63,81 @@ class FactorizationMachine:
         return errors.sum(keepdims=True), weights, factors - weights[:, None] * self.factors
 
 
+@dataclass(frozen=True)
+class Descent:
+    """The fit to a sample of ``n_rows``, of which ``n_positive`` are positive, in stretches that any task can take.
+
+    Its state is one array: a row of all parameters, and a row for each of their two running moments.
+
+    ``doubts`` has a factor per feature for the penalty on its weight (Zou, "The adaptive lasso and its oracle
+    properties", 2006). One above 1 raises the penalty on its factors too, but for the last ``n_unproven``
+    features, which may matter in pairs only. Most of those are noise that would add up in a long row, so
+    they are held at exactly 0 unless the loss pulls harder than their penalty.
+    """
+
+    n_rows: int
+    n_positive: int
+    doubts: np.ndarray
+    n_unproven: int
+    fitting: Fitting
+
+    @property
+    def n_features(self) -> int:
+        """How many features there are."""
+        return len(self.doubts)
+
+    @property
+    def number_type(self) -> np.dtype:
+        """The narrowest type for their numbers."""
+        return np.min_scalar_type(self.n_features)
+
+    def start(self) -> np.ndarray:
+        """The state before the first step, which gives a row without features the share of positive labels."""
+        state = np.zeros((3, 1 + self.n_features * (1 + self.fitting.rank)))
+        bias, _, factors = self._parts(state[0])
+        bias[:] = np.log((self.n_positive + 0.1) / (self.n_rows - self.n_positive + 0.9))
+        factors[:] = np.random.default_rng(self.fitting.seed).normal(0, 0.01, factors.shape)
+        return state
+
+    def machine(self, state: np.ndarray) -> FactorizationMachine:
+        """A state's model, which shares its memory."""
+        return FactorizationMachine(*self._parts(state[0]))
+
+    def advance(self, state: np.ndarray, rows: Ragged, labels: np.ndarray, steps: range, shard: int) -> np.ndarray:
+        """The state after some ``steps`` on batches from one shard's rows of distinct feature numbers."""
+        fitting, state = self.fitting, state.copy()
+        model, (parameters, *moments) = self.machine(state), map(self._parts, state)
+        optimizer = Adam(parameters, moments, steps.start)
+        random = np.random.default_rng([fitting.seed, shard, steps.start])
+        proven, unproven = slice(self.n_features - self.n_unproven), slice(self.n_features - self.n_unproven, None)
+        penalties, factor_doubts = fitting.sparsity / self.n_rows * self.doubts, np.maximum(self.doubts, 1)[:, None]
+        factor_doubts[unproven] = 1
+        for step in steps:
+            batch, progress = random.integers(len(rows), size=fitting.batch_rows), step / fitting.steps
+            bias, weights, factors = model.gradients(rows.take(batch), labels[batch])
+            weights[proven] += penalties[proven] * np.sign(model.weights[proven])
+            factors += fitting.shrinkage / self.n_rows * factor_doubts * model.factors
+            rate = fitting.learning_rate * (1 - progress)
+            # Every pair of features in a row adds to its score, so the factors must move more gently.
+            _, weight_rates, factor_rates = optimizer.step([bias, weights, factors], [rate, rate, rate / 10])
+            _shrink(model.weights[unproven], weight_rates[unproven] * penalties[unproven])
+            # A factor pulls only as hard as its partners are large, so this penalty sets in gradually.
+            factor_penalty = fitting.factor_sparsity / self.n_rows * min(1, 5 * progress)
+            _shrink(model.factors[unproven], factor_rates[unproven] * factor_penalty)
+        return state
+
+    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        bias, weights, factors = np.split(flat, [1, 1 + self.n_features])
+        return [bias, weights, factors.reshape(self.n_features, self.fitting.rank)]
+
+
 class Adam:
     """Gradient descent with running moments (Kingma and Ba, 2015). It changes its parameters in place."""
 
-    def __init__(self, parameters: list[np.ndarray]) -> None:
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        self._steps = 0
+    def __init__(self, parameters: list[np.ndarray], moments: Sequence[list[np.ndarray]] = (), steps: int = 0) -> None:
+        """Start afresh, or carry on from the two ``moments`` of each parameter after some ``steps``."""
+        moments = moments or [list(map(np.zeros_like, parameters)) for _ in range(2)]
+        self._state, self._steps = list(zip(parameters, *moments)), steps
 
     def step(self, gradients: list[np.ndarray], rates: list[float]) -> list[np.ndarray]:
         """Move each parameter against its gradient, at its own rate. Gives the rates as adapted to each value."""

@@ -8,7 +8,7 @@ training. Nothing is divided by length, since one insult makes a long text as to
 a text dwells on is a second term besides, which tells a tirade from a harmless word that shares an insult's stem.
 
 Every term takes part in the fit. Those that tell most about the label alone are features of their own, and all
-others are hashed into buckets, each with a weight and factors like a term.
+others are hashed into buckets, each with a weight and factors like a term. The examples stay on the executors.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, tally
+from staycast.llm.averaging import fit_on_shards
 from staycast.llm.batches import Columns, map_batches, map_texts, of_texts
 from staycast.llm.corpus import bounded_sample, identified, or_empty
-from staycast.llm.factorization import FactorizationMachine, Fitting
+from staycast.llm.factorization import Descent, FactorizationMachine, Fitting
 from staycast.llm.words import Words
 from staycast.sources import files
 from staycast.sources.outputs import stored
@@ -89,16 +90,12 @@ def train_toxicity_model(
     Labels with a null id or value are skipped, and a document with several is toxic if any says so. Without
     both kinds of label, every text gets the same score.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
-    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = bounded_sample(verdicts, max_rows, F.xxhash64(F.lit(fitting.seed), "doc_id"), verdicts.count())
-    labelled = identified(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    examples = map_texts(labelled, lambda texts: {"terms": _term_sets(texts).to_lists()}, "terms array<int>")
-    examples = stored(examples.distinct())
-    terms, evidence = _features(examples, max_terms, min_evidence)
-    rows, toxic = _collected(examples, terms, max_rows)
+    examples = _examples(docs, labels, max_rows, fitting.seed)
+    n_rows, n_toxic, n_terms = examples.agg(F.count("*"), F.count_if("toxic"), F.sum("n_terms")).first()
+    terms, evidence = _features(examples, n_rows, n_toxic, max_terms, min_evidence)
     doubts, pooled = (USUAL_EVIDENCE / np.maximum(evidence, 1)) ** 2, terms >= _FIRST_BUCKET
-    machine = FactorizationMachine.fit(rows, toxic, doubts, fitting, pooled.sum())
+    descent = Descent(n_rows, n_toxic, doubts, int(pooled.sum()), fitting)
+    machine = fit_on_shards(_as_feature_numbers(examples, terms, descent.number_type), n_terms or 0, descent)
     # A bucket that the fit left at 0 adds nothing to any score.
     kept = ~pooled | (machine.weights != 0) | machine.factors.any(axis=1)
     return ToxicityModel(terms[kept], FactorizationMachine(machine.bias, machine.weights[kept], machine.factors[kept]))
@@ -108,7 +105,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and a ``score`` from 0 to 1, which depends on its whole text and nothing else.
 
     Null and empty texts score as a text without any telling term does. Repeated rows and null ids are scored
-    like any others, other columns are ignored, and no rows give no rows.
+    like any others, a very long text is scored whole, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _score(docs, model).alias("score"))
 
@@ -147,29 +144,35 @@ def _numbered(hashes: Ragged, terms: np.ndarray) -> Ragged:
     return Ragged(places, hashes.offsets).where(places >= 0).frequencies()[0]
 
 
-def _collected(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[Ragged, np.ndarray]:
-    """The examples' feature numbers, in the narrowest type, and their labels, in an order that their texts decide."""
-    number_type, order = np.min_scalar_type(len(terms)), ["text_hash", "toxic"]
+def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """The distinct labelled texts of the sample, as ``text_hash``, ``toxic``, ``terms`` and ``n_terms``."""
+    verdicts = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
+    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = bounded_sample(verdicts, max_rows, F.xxhash64(F.lit(seed), "doc_id"), verdicts.count())
+    labelled = identified(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    examples = map_texts(labelled, lambda texts: {"terms": _term_sets(texts).to_lists()}, "terms array<int>")
+    examples, key = stored(examples.distinct().withColumn("n_terms", F.size("terms"))), ["text_hash", "toxic"]
+    # Only texts that share an id can outnumber the labels drawn.
+    if (n_rows := examples.count()) > max_rows:
+        drawn = bounded_sample(examples.select(key), max_rows, F.xxhash64(*key), n_rows)
+        return examples.join(F.broadcast(drawn), key, "left_semi")
+    return examples
+
 
+def _as_feature_numbers(examples: DataFrame, terms: np.ndarray, number_type: np.dtype) -> DataFrame:
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             numbers = _numbered(Ragged.of_arrow(batch["terms"]), terms)
             features = Ragged(numbers.values.astype(number_type), numbers.offsets).to_binary()
-            yield {"text_hash": batch["text_hash"], "toxic": batch["toxic"], "features": features}
+            yield {"key": batch["text_hash"], "label": batch["toxic"], "features": features}
 
-    narrowed = map_batches(examples, narrow, "text_hash bigint, toxic boolean, features binary")
-    # Only texts that share an id can outnumber the labels drawn, and only then must all rows pass one task.
-    sample = (narrowed.orderBy(*order).limit(max_rows) if examples.count() > max_rows else narrowed).toArrow()
-    places = pc.sort_indices(sample, [(name, "ascending") for name in order]).to_numpy()
-    rows = [row for chunk in sample["features"].chunks if len(chunk) for row in Ragged.of_arrow(chunk, number_type)]
-    rows = [rows[place] for place in places]
-    values = np.concatenate([np.zeros(0, number_type), *rows])
-    return Ragged.of_lengths(values, list(map(len, rows))), sample["toxic"].to_numpy()[places]
+    return map_batches(examples, narrow, "key bigint, label boolean, features binary")
 
 
-def _features(examples: DataFrame, max_terms: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    examples: DataFrame, n_rows: int, n_toxic: int, max_terms: int, min_evidence: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The chosen terms and the buckets of all others in ascending order, and the best evidence for a term in each."""
-    n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < n_toxic < n_rows:
         return np.zeros(0, np.int64), np.zeros(0)
 

@@ -1,7 +1,11 @@
 """The toxicity model, on held-out documents. The insults and the groups are nonsense words made up for the tests."""
 
+import math
+import os
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +15,8 @@ import pytest
 
 from staycast.llm import jobs
 from staycast.llm.arrays import Ragged
-from staycast.llm.factorization import FactorizationMachine, Fitting
+from staycast.llm.averaging import fit_on_shards
+from staycast.llm.factorization import Descent, FactorizationMachine, Fitting
 from staycast.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from staycast.sources.tables import small_table
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
@@ -37,6 +42,26 @@ def scores(model, texts):
     return model.scores(Ragged.of_arrow(pa.array(texts)))
 
 
+def plain_hash(word):
+    value = sum((ord(letter) + 1) * 0x9E3779B97F4A7C15**place for place, letter in enumerate(word)) % 2**64
+    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_score(model, text):
+    """The score of a text in Latin letters, term by term and pair by pair."""
+    words = re.findall(r"[^\W_]+", text.casefold())
+    stems = [word[:length] for word in words for length in range(4, 9) if len(word) >= length]
+    counts = Counter([plain_hash(word) % 2**30 for word in words] + [~plain_hash(stem) % 2**30 for stem in stems])
+    dwelt_on = [term + 2**30 for term, count in counts.items() if count > 1 and 256 * count >= len(words)]
+    places = {term: place for place, term in enumerate(model.terms.tolist())}
+    keys = {term if term in places else 2**31 + (term + term // 2**30) % 2**15 for term in [*counts, *dwelt_on]}
+    active, machine = [places[key] for key in keys & places.keys()], model.machine
+    pairs = sum(machine.factors[a] @ machine.factors[b] for a, b in combinations(active, 2))
+    return 1 / (1 + math.exp(-machine.bias[0] - sum(machine.weights[place] for place in active) - pairs))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train(spark, *remarks(0, 2_000))
@@ -50,6 +75,34 @@ def test_the_score_has_a_term_for_every_pair_of_features():
     assert machine.probabilities(Ragged.of_lists([row, []], np.int64)) == pytest.approx(1 / (1 + np.exp(-odds)))
 
 
+def test_scores_follow_from_the_texts_by_plain_arithmetic(spark, model):
+    texts = [*remarks(3, 60)[0], "", "Zworf, ZWORF and hyllic!", prose("long", 600) + " quazz yquoi"]
+    scored = dict(score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
+    assert scored == pytest.approx({number: plain_score(model, text) for number, text in enumerate(texts)})
+
+
+def test_the_fit_is_the_weighted_mean_of_its_shards_round_by_round(spark):
+    rng, fitting = np.random.default_rng(0), Fitting(steps=20, batch_rows=8, shard_values=40, rounds=2)
+    rows = Ragged.of_lists([sorted(rng.choice(9, 3, replace=False)) for _ in range(40)], np.uint8)
+    labels, shards = rng.random(40) < 0.4, [np.arange(shard, 40, 3) for shard in range(3)]
+    descent = Descent(40, int(labels.sum()), np.ones(9), 4, fitting)
+    state = descent.start()
+    for steps in range(10), range(10, 20):
+        reached = [descent.advance(state, rows.take(own), labels[own], steps, n) for n, own in enumerate(shards)]
+        state = np.average(reached, axis=0, weights=list(map(len, shards)))
+
+    records = [(key, bool(labels[key]), row.tobytes()) for key, row in enumerate(rows)]
+    examples = small_table(spark, records[::-1], "key bigint, label boolean, features binary").repartition(5)
+    for name, values in vars(fit_on_shards(examples, 120, descent)).items():
+        assert values == pytest.approx(getattr(descent.machine(state), name))
+
+
+def test_pairs_are_learned_across_shards(spark):
+    texts, labels = remarks(1, 500)
+    averaged = train(spark, *remarks(0, 2_000), fitting=Fitting(shard_values=20_000))
+    assert ((scores(averaged, texts) >= 0.5) == labels).mean() > 0.99
+
+
 def test_pairs_are_learned_where_single_weights_fail(spark, model):
     texts, labels = remarks(1, 500)
     additive = train(spark, *remarks(0, 2_000), fitting=Fitting(rank=0))
@@ -113,6 +166,12 @@ def test_a_saved_model_scores_the_same(spark, model, tmp_path):
     assert (scores(ToxicityModel.load(spark, str(tmp_path / "model.json")), texts) == scores(model, texts)).all()
 
 
+def test_with_enough_labels_the_job_finds_nine_in_ten_held_out_toxic_documents(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    rows = pd.read_parquet(f"{folder}/labels.parquet").merge(jobs.toxicity(spark, folder).where("held_out").toPandas())
+    assert rows[rows.toxic == 1].predicted.mean() >= 0.9 and rows[rows.toxic == 0].predicted.mean() < 0.01
+
+
 def test_the_job_is_accurate_on_held_out_labels_and_never_sees_them(spark, sample_dir, tmp_path):
     labels, result = pd.read_parquet(f"{sample_dir}/labels.parquet"), jobs.toxicity(spark, sample_dir)
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
