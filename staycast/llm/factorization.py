@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,8 +17,8 @@ class Fitting:
 
     The penalties are those of the whole sample, so their weight falls as it grows: ``sparsity`` on the sum of
     the absolute weights, ``shrinkage`` on the squared factors, and ``factor_sparsity`` on the absolute factors
-    of unproven features. A task takes those steps on a shard of about ``shard_values`` feature numbers, and the
-    shards' models are averaged ``rounds`` times on the way.
+    of unproven features. A task takes those steps on a shard of about ``shard_values`` feature numbers, with
+    its share of each batch, and the shards' models are averaged ``rounds`` times on the way.
     """
 
     rank: int = 4
@@ -112,8 +113,9 @@ class Descent:
         proven, unproven = slice(self.n_features - self.n_unproven), slice(self.n_features - self.n_unproven, None)
         penalties, factor_doubts = fitting.sparsity / self.n_rows * self.doubts, np.maximum(self.doubts, 1)[:, None]
         factor_doubts[unproven] = 1
+        batch_rows = math.ceil(fitting.batch_rows * len(rows) / self.n_rows)
         for step in steps:
-            batch, progress = random.integers(len(rows), size=fitting.batch_rows), step / fitting.steps
+            batch, progress = random.integers(len(rows), size=batch_rows), step / fitting.steps
             bias, weights, factors = model.gradients(rows.take(batch), labels[batch])
             weights[proven] += penalties[proven] * np.sign(model.weights[proven])
             factors += fitting.shrinkage / self.n_rows * factor_doubts * model.factors
