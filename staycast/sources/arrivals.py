@@ -75,10 +75,9 @@ def _log_and_files(spark: SparkSession, input_dir: str, log: str) -> tuple[DataF
     table, paths = f"{log}_log", locate(spark, input_dir, f"{log}_log")
     changed = F.unix_millis("_metadata.file_modification_time")
     state = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias(_FILE)
-    parts = [read_file(spark, path, TABLES[table]).select("*", state) for path in paths]
-    rows = union_by_name(conform(part, TABLES[table], table) for part in parts)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(state)
-    return conform(rows, ARRIVAL, table), listing
+    columns = {**TABLES[table], **ARRIVAL}
+    rows = union_by_name(conform(read_file(spark, path, columns).select("*", state), columns, table) for path in paths)
+    return rows, spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(state)
 
 
 def _known_files(ledger: Output, present: Collection[str]) -> set[str]:

@@ -2,11 +2,14 @@
 
 import os
 
+import pyarrow.csv as csv
 import pyarrow.parquet as pq
 import pytest
 
 from staycast.operators.increments import visible_panel
 from staycast.plans import ingest_sql, merges, merges_sql
+from staycast.sources.arrivals import Arrivals, arrival_digests
+from staycast.sources.outputs import Output
 from staycast.sources.schemas import LOG_NAMES
 from staycast.sources.tables import read_log_lines, read_logs, small_table
 from tests.helpers import (
@@ -66,6 +69,15 @@ def test_a_rerun_opens_only_the_files_of_the_new_delivery(spark, tiny_dir, tmp_p
     assert_matches_sql(deliver("new", ">", 21), merges_sql.MERGED_PANEL, tiny_dir)
 
 
+def test_the_digests_of_csv_files_add_up_to_those_of_their_rows(spark, tiny_dir, tmp_path):
+    for log in LOG_NAMES:
+        for split in ("train", "test1"):
+            rows = pq.read_table(f"{tiny_dir}/{log}_log.parquet", filters=[("split", "=", split)])
+            csv.write_csv(rows.drop_columns("split"), tmp_path / f"{split}_{log}.csv")
+    arrivals = Arrivals.of_folder(spark, str(tmp_path), Output(spark, str(tmp_path / "ledger")))
+    assert arrivals.digests and arrivals.digests == arrival_digests(read_logs(spark, str(tmp_path)))
+
+
 def test_further_rows_for_a_merged_arrival_day_are_an_error(spark, tiny_dir, tmp_path):
     partial = copy_with(tiny_dir, tmp_path / "partial", ("arrival_day", "=", 3), ("split", "=", "train"))
     merges.late_rows_panel_upsert(spark, partial, str(tmp_path / "out"))
