@@ -17,6 +17,7 @@ from staycast.learning.training import NothingSelectedError
 from staycast.operators.matrix import MissingFeatureError
 from staycast.operators.vocabulary import MAX_CATEGORIES_SETTING
 from staycast.plans import (
+    calibration,
     cohorts,
     components,
     diagnostics,
@@ -56,6 +57,7 @@ JOB_MODULES = (
     forecast,
     validation,
     diagnostics,
+    calibration,
     ensembles,
     scoring,
     exploration,

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.learning.settings import FULL, MEDIUM, QUICK
-from staycast.plans import diagnostics, forecast, training, validation
+from staycast.plans import calibration, diagnostics, forecast, pruning, training, validation
 from staycast.streaming import forecasts
 
 # No limit on the rounds, so that it is always the patience that ends a fit.
@@ -104,6 +104,16 @@ def feature_family_influence(spark: SparkSession, input_dir: str, output_dir: st
     return diagnostics.feature_family_influence(spark, input_dir, output_dir, QUICK)
 
 
+def pruned_feature_training(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A trial of comparing the models of the pruned feature table with those of the whole one."""
+    return pruning.pruned_feature_training(spark, input_dir, output_dir, budget=QUICK)
+
+
+def survival_calibration(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A trial of measuring how well the churn probabilities are calibrated."""
+    return calibration.survival_calibration(spark, input_dir, output_dir, FULL)
+
+
 def stream_forecast_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial of scoring a stream."""
     return forecasts.stream_forecast_scoring(spark, input_dir, output_dir, QUICK)
