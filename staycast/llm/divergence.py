@@ -7,6 +7,7 @@ p and q of a term diverge by (p - q)^2 / (p + q), the term's part of the triangu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,15 +64,14 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     Every row is a document, repeated or not, ids and other columns are ignored, and no rows give no rows.
     """
     vocabulary, counts = frequent_terms(docs, audit.min_docs)
-    counts = stored(counts)
     groups = stored(_groups(docs, vocabulary, counts))
-    cells = _with_totals(counts, groups, audit)
     shares = {"p": audit.share("occurrences", "total"), "q": audit.share("lang_occurrences", "lang_total")}
-    cells = stored(cells.withColumns(shares).select(*GROUP, "term", "p", "q", "n_terms", "n_sources"))
+    tiles = _tiles(_with_totals(counts, groups, audit).withColumns(shares), groups, audit)
+    columns = "lang string, source string, part string, item binary, value bigint"
+    found = stored(map_groups(tiles, _TILE, partial(_audit_tile, top_terms=audit.top_terms), columns))
 
-    overused = cells.where("p > q").selectExpr(*GROUP, "string(term) AS item", "(p - q) * (p - q) div (p + q) AS value")
-    top_terms = _ranked(overused, "term").where(F.col("rank") <= audit.top_terms)
-    return _ranked(_pair_divergences(cells, groups, audit), "pair").union(top_terms)
+    pairs = found.where("part = 'pair'").groupBy(*GROUP, "part", "item").agg(F.sum("value").alias("value"))
+    return _ranked(pairs).union(_ranked(found.where("part = 'term'")).where(F.col("rank") <= audit.top_terms))
 
 
 def _groups(docs: DataFrame, vocabulary: DataFrame, counts: DataFrame) -> DataFrame:
@@ -93,26 +93,50 @@ def _with_totals(counts: DataFrame, groups: DataFrame, audit: Audit) -> DataFram
     return salted_join(counts.drop(*GROUP), groups, "group", ["term"], "inner")
 
 
-def _pair_divergences(cells: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
-    """Each source's ``value`` against every other ``item`` of its language, added up from tiles of bounded size.
+def _tiles(cells: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
+    """Each source's shares ``p`` and its language's ``q``, dealt into tiles of bounded size.
 
     A tile has two blocks of sources and a slice of the terms. Only the terms that a source uses are rows. One
     more row per source and slice, without a term, has the share that the source gives to all the others.
     """
     n_slices = F.greatest(F.ceil(F.col("n_terms") / audit.tile_terms), F.lit(1))
     n_blocks = F.ceil(F.col("n_sources") / audit.tile_sources)
-    used = cells.drop("q").withColumn("slice", F.pmod(F.xxhash64("term"), n_slices))
-    unused = groups.withColumns({"term": F.lit(None).cast("binary"), "p": audit.share("0", "total")})
+    used = cells.select(*GROUP, "term", "p", "q", "n_terms", "n_sources")
+    used = used.withColumn("slice", F.pmod(F.xxhash64("term"), n_slices))
+    least = audit.share("0", "total")
+    unused = groups.withColumns({"term": F.lit(None).cast("binary"), "p": least, "q": least})
     unused = unused.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).select(used.columns)
     placed = used.union(unused).withColumn("block", F.pmod(F.xxhash64("source"), n_blocks))
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-    tiled = placed.withColumns(sides).drop("partner", "n_sources")
-    sums = map_groups(tiled, _TILE, _tile_divergences, "lang string, source string, item string, value bigint")
-    return sums.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    return placed.withColumns(sides).drop("partner", "n_sources")
 
 
-def _tile_divergences(tile: pa.RecordBatch) -> Columns:
+def _audit_tile(tile: pa.RecordBatch, top_terms: int) -> Columns:
+    """A tile's part of both lists. Each share lies in one tile of a block with itself, which proposes the terms."""
+    parts = {"pair": _tile_divergences(tile)}
+    if tile["left"][0] == tile["right"][0]:
+        parts["term"] = _most_overused(tile, top_terms)
+    rows = pa.concat_batches(list(parts.values()))
+    return {
+        "lang": pa.repeat(tile["lang"][0], len(rows)),
+        "part": [part for part, of_part in parts.items() for _ in range(len(of_part))],
+        **dict(zip(rows.column_names, rows.columns)),
+    }
+
+
+def _most_overused(tile: pa.RecordBatch, top_terms: int) -> pa.RecordBatch:
+    """The ``top_terms`` of each source among a tile's terms."""
+    p, q = tile["p"].to_numpy(), tile["q"].to_numpy()
+    overused = _items(tile["source"], tile["term"], (p - q) ** 2 // (p + q)).filter(p > q)
+    overused = overused.append_column("owner", overused["source"].dictionary_encode().indices)
+    ordered = overused.sort_by([("owner", "ascending"), ("value", "descending"), ("item", "ascending")])
+    owners = ordered["owner"].to_numpy()
+    return ordered.drop_columns("owner").filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < top_terms)
+
+
+def _tile_divergences(tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Each source's divergence from every other on the opposite side of a tile, over the tile's terms."""
     facts, p = tile.slice(0, 1).to_pylist()[0], tile["p"].to_numpy()
     sources, terms = tile["source"].dictionary_encode(), tile["term"].dictionary_encode()
     rows, n_present = sources.indices.to_numpy(), len(terms.dictionary)
@@ -129,14 +153,14 @@ def _tile_divergences(tile: pa.RecordBatch) -> Columns:
     for own, partners, sums in zip(shares, compared, values):
         sums[partners] = (own - shares[partners]) ** 2 // (own + shares[partners]) @ times
     firsts, seconds = np.nonzero(compared | compared.T)
-    return {
-        "lang": [facts["lang"]] * len(firsts),
-        "source": sources.dictionary.take(firsts),
-        "item": sources.dictionary.take(seconds),
-        "value": (values + values.T)[firsts, seconds],
-    }
+    names = sources.dictionary
+    return _items(names.take(firsts), names.take(seconds), (values + values.T)[firsts, seconds])
+
+
+def _items(sources: pa.Array, items: pa.Array, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"source": sources, "item": items.cast(pa.binary()), "value": values})
 
 
-def _ranked(values: DataFrame, part: str) -> DataFrame:
+def _ranked(values: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(GROUP).orderBy(F.desc("value"), "item"))
-    return values.select(*GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
+    return values.withColumn("rank", rank).withColumn("item", F.col("item").cast("string"))

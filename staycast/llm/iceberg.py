@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import Ragged, run_heads, tally
@@ -75,13 +75,10 @@ def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = FIRST_LEN
     texts = docs.select(*[or_empty(name).alias(name) for name in GROUP], or_empty("text").cast("binary").alias("text"))
     levels, frontier, n_read, length = [], None, None, first_length
     while True:
-        counts = _count_level(texts, frontier, length)
-        totals = F.sum("n_docs").alias("n_docs"), F.sum("occurrences").alias("lang_occurrences")
-        survivors = counts.groupBy("lang", "prefix", F.isnotnull("source").alias("complete")).agg(*totals)
-        survivors = stored(survivors.where(F.col("n_docs") >= min_docs))
-        levels.append(_completed(counts, survivors))
+        survivors = stored(_survivors(_count_level(texts, frontier, length), min_docs))
+        levels.append(_completed(survivors))
 
-        growing = survivors.where("NOT complete")
+        growing = survivors.where("source IS NULL")
         n_growing, n_live = growing.agg(F.count("*"), F.sum("lang_occurrences")).first()
         if not n_growing:
             return FrequentTerms(*(reduce(DataFrame.union, tables) for tables in zip(*levels)))
@@ -95,14 +92,28 @@ def _count_level(texts: DataFrame, frontier: Frontier | None, length: int) -> Da
     columns = "lang string, source string, prefix binary, n_docs bigint, occurrences bigint"
     partial_counts = map_batches(texts, partial(_count_prefixes, frontier=frontier, length=length), columns)
     totals = [F.sum(name).alias(name) for name in ("n_docs", "occurrences")]
-    return stored(partial_counts.groupBy(*GROUP, "prefix").agg(*totals))
+    return partial_counts.groupBy(*GROUP, "prefix").agg(*totals)
 
 
-def _completed(counts: DataFrame, survivors: DataFrame) -> FrequentTerms:
-    kept = survivors.where("complete").drop("complete")
-    used = counts.drop("n_docs").where("source IS NOT NULL").join(kept.drop("n_docs"), ["lang", "prefix"])
-    term = F.expr("substring(prefix, 1, length(prefix) - 1)")
-    return FrequentTerms(*(table.withColumn("term", term).drop("prefix") for table in (kept, used)))
+def _survivors(counts: DataFrame, min_docs: int) -> DataFrame:
+    """The counts of the prefixes in enough documents, with their language's ``n_docs`` and ``lang_occurrences``.
+
+    A prefix has at most a row per source by now, and one of these ``is_first``.
+    """
+    # The prefix leads, because Spark sorts fastest when the first key tells most rows apart.
+    same_prefix = Window.partitionBy("prefix", "lang")
+    totals = {
+        "n_docs": F.sum("n_docs").over(same_prefix),
+        "lang_occurrences": F.sum("occurrences").over(same_prefix),
+        "is_first": F.col("source") == F.min("source").over(same_prefix),
+    }
+    return counts.withColumns(totals).where(F.col("n_docs") >= min_docs)
+
+
+def _completed(survivors: DataFrame) -> FrequentTerms:
+    used = survivors.where("source IS NOT NULL").withColumn("term", F.expr("substring(prefix, 1, length(prefix) - 1)"))
+    vocabulary = used.where("is_first").select("lang", "term", "n_docs", "lang_occurrences")
+    return FrequentTerms(vocabulary, used.select(*GROUP, "term", "occurrences", "lang_occurrences"))
 
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch], frontier: Frontier | None, length: int) -> Iterator[Columns]:

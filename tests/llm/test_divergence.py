@@ -60,6 +60,13 @@ def test_awkward_rows_are_audited_like_plain_counting(spark, audit):
     assert tuples(audit_sources(corpus(spark, mixed_rows()), audit)) == in_order(plain_audit(mixed_rows(), audit))
 
 
+def test_tied_terms_rank_by_their_bytes_within_and_across_tiles(spark):
+    tied = " ".join(first + second for first in "abzéｚ🙂" for second in "abcdefgh")
+    rows = [("en", "a", tied), ("en", "b", "other " * 200), ("en", "c", tied), ("en", "d", None)]
+    audit = Audit(min_docs=1, top_terms=3, tile_sources=2, tile_terms=16)
+    assert tuples(audit_sources(corpus(spark, rows), audit)) == in_order(plain_audit(rows, audit))
+
+
 @pytest.mark.parametrize("max_words", [sieve.MAX_WORDS, 1], ids=["roomy sieve", "full sieve"])
 def test_rare_prefixes_are_not_extended_and_a_full_sieve_changes_only_the_work(spark, monkeypatch, max_words):
     count_level, counted = iceberg._count_level, []
