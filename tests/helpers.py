@@ -1,6 +1,7 @@
 """Building small input folders, comparing results, looking at outputs and stopping jobs midway."""
 
 import csv
+import gzip
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -94,8 +95,8 @@ def current_version(output):
 def csv_rows(folder):
     """The header and the rows of all CSV files below a folder, as Python's own parser reads them."""
     headers, rows = set(), []
-    for path in sorted(Path(folder).rglob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
+    for path in sorted([*Path(folder).rglob("*.csv"), *Path(folder).rglob("*.csv.gz")]):
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", newline="", encoding="utf-8") as file:
             header, *body = csv.reader(file)
         headers.add(tuple(header))
         rows += body
