@@ -84,7 +84,7 @@ OPTIONS = {
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
     "Sequence[float]": {"nargs": "+", "type": float},
-    "Layout": {"choices": ("csv", "csv.gz", "parquet")},
+    "Layout": {"choices": ("csv", "csv.gz", "parquet", "compact")},
     "Budget | None": {"choices": tuple(BUDGETS), "help": "cap the cost of training (default: full)"},
 }
 
