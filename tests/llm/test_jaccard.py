@@ -102,3 +102,9 @@ def test_no_rows_give_no_rows(no_documents):
 def test_the_job_returns_what_its_sql_states(spark, sample_dir):
     expected = sql_over(jobs_sql.SHINGLE_COMPONENTS, sample_dir)
     assert_same_rows(jobs.jaccard_join(spark, sample_dir).toArrow(), expected)
+
+
+def test_shingles_are_ranked_by_sieves_of_ever_more_common_ones(spark):
+    sets = spark.range(60).selectExpr("array(xxhash64(0), xxhash64(1, id DIV 15), xxhash64(2, id DIV 3)) AS shingles")
+    shingles = np.array(sets.first().shingles)
+    assert sum(grade.passes(shingles).astype(int) for grade in jaccard._grades(sets)).tolist() == [3, 2, 1]
