@@ -12,12 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from staycast.llm import jobs
+from staycast.llm import averaging, jobs
 from staycast.llm.arrays import Ragged
 from staycast.llm.averaging import fit_on_shards
 from staycast.llm.factorization import Descent, FactorizationMachine, Fitting
 from staycast.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
+from staycast.session import session_settings
 from staycast.sources.tables import small_table
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, tuples
 
@@ -97,6 +99,19 @@ def test_the_fit_is_the_weighted_mean_of_its_shards_round_by_round(spark):
         assert values == pytest.approx(getattr(descent.machine(state), name))
 
 
+def test_a_shard_reaches_its_task_as_rows_and_never_as_one_large_value(spark, monkeypatch):
+    map_batches, handed_over = averaging.map_batches, []
+    monkeypatch.setattr(averaging, "map_batches", lambda it, *rest: handed_over.append(it) or map_batches(it, *rest))
+    examples = spark.range(600).selectExpr("id AS key", "id % 2 = 0 AS label", "unhex('000102') AS features")
+    descent = Descent(600, 300, np.ones(3), 0, Fitting(steps=2, shard_values=600, rounds=1))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        in_pieces = fit_on_shards(examples, 1_800, descent)
+    (shards,) = handed_over
+    assert shards.select(*[F.max(F.length(name)) for name, kind in shards.dtypes if kind == "binary"]).first() == (3,)
+    assert sorted(shards.select("shard", F.spark_partition_id()).distinct().collect()) == [(0, 0), (1, 1), (2, 2)]
+    assert in_pieces.weights.tolist() == fit_on_shards(examples, 1_800, descent).weights.tolist()
+
+
 def test_pairs_are_learned_across_shards(spark):
     texts, labels = remarks(1, 500)
     averaged = train(spark, *remarks(0, 2_000), fitting=Fitting(shard_values=20_000))
