@@ -2,8 +2,31 @@
 
 import pytest
 
+from staycast.learning.settings import SPEND, Boosting, Recipe
+from staycast.learning.training import Training
+from staycast.operators.matrix import FeatureMatrix
 from staycast.plans import features
 
+STUMPS = Boosting("boost", max_rounds=2, patience=1, max_depth=1, feature_share=1.0)
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """A run of two folds on 180 training accounts, whose spend follows one feature, and 20 test accounts."""
+    keys = "if(id < 180, 'train', 'test1') AS split", "id AS acc_id", "4 AS week"
+    rows = spark.range(0, 200, 1, 2).selectExpr(*keys, "array(1D, id / 200) AS features")
+    labelled = rows.where("split = 'train'").selectExpr("acc_id", "week", "acc_id / 20 AS total_amount_spent")
+    recipe = Recipe(SPEND, STUMPS, STUMPS, min_splits=0, folds=2)
+    return Training(recipe, FeatureMatrix(rows, ("flat", "signal")), labelled, str(tmp_path), "planted")
+
+
+@pytest.fixture
+def joins(monkeypatch):
+    """The features of each join of the feature table with chosen rows."""
+    join, joined = FeatureMatrix.join_weeks, []
+    monkeypatch.setattr(FeatureMatrix, "join_weeks", lambda it, weeks: joined.append(it.names) or join(it, weeks))
+    return joined
+
 
 def test_the_panel_gives_up_its_shuffle_files_once_it_is_written(spark, tiny_dir, tmp_path, monkeypatch):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,3 +38,11 @@ def test_the_panel_gives_up_its_shuffle_files_once_it_is_written(spark, tiny_dir
     with pytest.raises(InterruptedError, match="true"):
         features.ensure_features(spark, tiny_dir, str(tmp_path))
     assert spark.conf.get(setting) == "false"
+
+
+def test_held_out_rows_are_assessed_from_the_rows_that_the_fits_read(run, joins):
+    assessed = sorted(run.assessed.collect())
+    assert joins == [("flat", "signal"), ("signal",)] and [row.acc_id for row in assessed] == list(range(180))
+    assert sorted(run.held_out(["flat"]).rows.select("acc_id", "fold", "features").collect()) == [
+        (row.acc_id, row.fold, [1.0]) for row in assessed
+    ]
