@@ -46,3 +46,8 @@ def test_held_out_rows_are_assessed_from_the_rows_that_the_fits_read(run, joins)
     assert sorted(run.held_out(["flat"]).rows.select("acc_id", "fold", "features").collect()) == [
         (row.acc_id, row.fold, [1.0]) for row in assessed
     ]
+
+
+def test_out_of_fold_predictions_take_no_join_of_their_own(run, joins):
+    assert sorted(row.acc_id for row in run.out_of_fold.dropna().collect()) == list(range(180))
+    assert run.test_predictions.dropna().count() == 20 and joins == [("flat", "signal"), ("signal",)]
