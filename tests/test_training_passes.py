@@ -1,5 +1,7 @@
 """The learning jobs move their wide rows seldom, and keep no more of them on disk than they need."""
 
+from dataclasses import replace
+
 import pytest
 
 from staycast.learning.settings import SPEND, Boosting, Recipe
@@ -51,3 +53,9 @@ def test_held_out_rows_are_assessed_from_the_rows_that_the_fits_read(run, joins)
 def test_out_of_fold_predictions_take_no_join_of_their_own(run, joins):
     assert sorted(row.acc_id for row in run.out_of_fold.dropna().collect()) == list(range(180))
     assert run.test_predictions.dropna().count() == 20 and joins == [("flat", "signal"), ("signal",)]
+
+
+def test_learners_that_are_compared_share_their_rows(run, joins):
+    rivals = [run.with_learner(replace(STUMPS, algorithm=name)) for name in ("first", "second")]
+    first, second = (sorted(rival.assessed.collect()) for rival in rivals)
+    assert first == second and len(first) == 180 and joins == [("flat", "signal"), ("signal",)]
