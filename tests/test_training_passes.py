@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from staycast.learning import training
 from staycast.learning.settings import SPEND, Boosting, Recipe
 from staycast.learning.training import Training
 from staycast.operators.matrix import FeatureMatrix
@@ -59,3 +60,10 @@ def test_learners_that_are_compared_share_their_rows(run, joins):
     rivals = [run.with_learner(replace(STUMPS, algorithm=name)) for name in ("first", "second")]
     first, second = (sorted(rival.assessed.collect()) for rival in rivals)
     assert first == second and len(first) == 180 and joins == [("flat", "signal"), ("signal",)]
+
+
+def test_constant_features_are_found_without_shuffling_the_sample(run, monkeypatch, capsys):
+    monkeypatch.setattr(training, "varying_features", lambda sample: sample.rows.explain() or [])
+    assert run.importances == [(0, "flat"), (0, "signal")]
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
