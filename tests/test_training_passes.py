@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from staycast.learning import training
+from staycast.learning import boosting, training
 from staycast.learning.settings import SPEND, Boosting, Recipe
 from staycast.learning.training import Training
 from staycast.operators.matrix import FeatureMatrix
@@ -67,3 +67,13 @@ def test_constant_features_are_found_without_shuffling_the_sample(run, monkeypat
     assert run.importances == [(0, "flat"), (0, "signal")]
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "Exchange" not in plan
+
+
+def test_no_checkpoint_follows_the_last_block(run, monkeypatch):
+    materialize, written = boosting.materialize, []
+    monkeypatch.setattr(boosting, "BLOCKS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    two_blocks = replace(run, recipe=replace(run.recipe, selector=replace(STUMPS, block_step=0)))
+    assert two_blocks.importances == [(0, "flat"), (2, "signal")]
+    sample, both_sides_between_the_blocks = 1, 2
+    assert len(written) == sample + both_sides_between_the_blocks
