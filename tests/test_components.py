@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from staycast.operators import components as operator
 from staycast.operators.components import Histories, fit_components, leading_vector
 from staycast.operators.matrix import FeatureMatrix
 from staycast.plans.components import weekly_pca_loadings
@@ -53,6 +54,24 @@ def test_scores_equal_a_singular_value_decomposition(spark, tmp_path):
         assert found == pytest.approx(expected, abs=1e-6)
 
 
+def test_moments_take_no_merging_of_maps_and_are_the_same_in_portions_of_any_size(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    values = rng.normal(size=(200, 4, 3)) * (rng.random((200, 1, 3)) < [1, 1, 0.05]) + [0, 1e7, 0]
+    values[:, 1, 0] = 0.1
+    histories = histories_of(spark, values)
+    monkeypatch.setattr(Histories, "courses", lambda _: pytest.fail("The weeks were merged entry by entry."))
+    for size in (20, 1 << 20):
+        monkeypatch.setattr(operator, "PORTION_VALUES", size, raising=False)
+        fit = fit_components(histories)
+        assert fit.means == pytest.approx(values.mean(axis=0).T, rel=1e-12) and fit.deviations[0, 1] == 0
+        assert fit.deviations == pytest.approx(values.std(axis=0).T, rel=1e-8)
+
+
+def test_accounts_without_any_value_count_as_zeros(spark):
+    assert not fit_components(histories_of(spark, np.zeros((3, 4, 2)))).deviations.any()
+    assert fit_components(histories_of(spark, [[[4]] * 4, [[0]] * 4])).means.tolist() == [[2.0] * 4]
+
+
 @pytest.mark.parametrize(
     ("covariance", "loading"),
     [

@@ -147,3 +147,8 @@ def test_no_array_is_rebuilt_for_each_of_its_elements(spark, tiny_dir, plan_of):
     for matrix in (table, table.select(table.names[::-1]), with_playstyle_ratios(measures)):
         bodies = list(lambda_bodies(plan_of(matrix.rows)))
         assert bodies and not [body for body in bodies if "filter(" in body or "concat(" in body]
+
+
+def test_the_panel_builds_no_struct_for_each_of_its_cells(spark, tiny_dir, plan_of):
+    bodies = list(lambda_bodies(plan_of(features.shared_panel(read_logs(spark, tiny_dir)).rows)))
+    assert bodies and not [body for body in bodies if "struct(" in body]
