@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from staycast.plans.ingest import log_files_ingest, trade_csv_scan
 from staycast.plans.quality import log_quality_report
 from staycast.plans.rollups import payment_weekly
 from staycast.session import session_settings
+from staycast.sources.csv_files import read_lines
 from staycast.sources.schemas import LOG_FIELDS, LOG_NAMES, SPLITS, SchemaError
 from staycast.sources.tables import read_labels, read_log, small_table
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, csv_rows, current_version, write_tables
@@ -82,6 +84,21 @@ def test_a_rejected_line_is_numbered_within_its_file_however_that_is_divided(spa
         assert file_lines[line["line_id"] - 1] == line["line_text"]
 
 
+@pytest.mark.parametrize("task_bytes", [64, 1 << 20], ids=["divided files", "several files in a task"])
+def test_lines_are_numbered_without_shuffling_their_text(spark, tmp_path, capsys, task_bytes):
+    texts = {f"{size}.csv": ["x" * (number % 7) for number in range(size)] for size in range(1, 100, 4)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    sizes = {"spark.sql.files.maxPartitionBytes": str(task_bytes), "spark.sql.files.openCostInBytes": "256"}
+    with session_settings(spark, {**sizes, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = read_lines(spark, str(tmp_path))
+        numbered.explain("formatted")
+        found = sorted(map(tuple, numbered.collect()))
+    assert found == sorted((n, name, line) for name, lines in texts.items() for n, line in enumerate(lines, start=1))
+    moved = re.findall(r"\) (?:Exchange|BroadcastExchange|Sort)\nInput (.*)", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if "line_text" in columns]
+
+
 def test_csv_files_give_the_features_and_defects_of_the_same_rows_as_tables(spark, tiny_dir, tmp_path):
     (tmp_path / "in").mkdir()
     tables = {}
